@@ -70,4 +70,4 @@ def slot_positions(window_size: int, width: int) -> np.ndarray:
 def _position_scales(width: int) -> np.ndarray:
     # Every dimension has its own wavelength. This differs from Vaswani et al. (2017), where a
     # sine and the cosine after it share one; stored models depend on the difference.
-    return POSITION_BASE ** (2.0 * np.arange(width) / width)
+    return np.array([POSITION_BASE ** (2 * i / width) for i in range(width)])

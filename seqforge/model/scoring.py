@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqforge.errors import ModelError
 from seqforge.model.example_set import Batch, ExampleSet, sum_by_index
 from seqforge.model.network import Network, backpropagate, mean_squares
 from seqforge.model.store import snapshot_groups
@@ -39,6 +40,8 @@ def score(
     measures: Sequence[str] = ("loss",),
 ) -> DataFrame:
     """The `keep` columns of every example, followed by the chosen `MEASURES`."""
+    if network.shape != examples.shape:
+        raise ModelError(f"The model has {network.shape}, but the examples have {examples.shape}.")
     formulas = [MEASURES[name][1] for name in measures]
 
     def compute(batch: Batch) -> list[np.ndarray]:

@@ -45,6 +45,22 @@ def epoch_task_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tasks.with_task_totals(epochs, load_table(spark, tables_dir, "task_ends"))
 
 
+def epoch_shuffle_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bytes that each epoch shuffled, also for runs whose tasks are only in event logs."""
+    return _totals_of_all_tasks(spark, tables_dir, "shuffle_read_bytes", "shuffle_write_bytes")
+
+
+def epoch_task_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each epoch's longest, shortest and mean task, from listeners and event logs together."""
+    durations = ("max_duration_ms", "min_duration_ms", "avg_duration_ms")
+    return _totals_of_all_tasks(spark, tables_dir, *durations)
+
+
+def epoch_failed_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each epoch's task attempts and failures, from listeners and event logs together."""
+    return _totals_of_all_tasks(spark, tables_dir, "tasks", "failed_tasks")
+
+
 def epoch_resource_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heap and CPU use at the end of each epoch, and the heap's peak during it."""
     epochs = load_table(spark, tables_dir, "run_epochs")
@@ -117,6 +133,13 @@ def _epoch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.epoch_metrics(*(load_table(spark, tables_dir, name) for name in names))
 
 
+def _totals_of_all_tasks(spark: SparkSession, tables_dir: str, *measures: str) -> DataFrame:
+    epochs = load_table(spark, tables_dir, "run_epochs").select(*tasks.EPOCH_KEY)
+    reported = load_table(spark, tables_dir, "task_ends")
+    attempts = tasks.all_tasks(reported, _event_logs(spark, tables_dir))
+    return tasks.with_task_totals(epochs, attempts).select(*tasks.EPOCH_KEY, *measures)
+
+
 def _metric_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics_csv.parse_appended_metrics(load_lines(spark, tables_dir, "stats_lines"))
 

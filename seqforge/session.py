@@ -11,13 +11,9 @@ BROADCAST_LIMIT_KEY = "spark.seqforge.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None) -> SparkSession:
     """Start a session for the command line. Without `master`, `spark-submit` decides."""
-    builder = SparkSession.builder.appName("seqforge").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("seqforge").config("spark.ui.enabled", "false")
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,6 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 
 def _file_ids(paths: Sequence[str]) -> dict[str, int]:
-    stems = (posixpath.basename(path).split(".")[0] for path in paths)
+    stems = (unquote(posixpath.basename(path)).split(".")[0] for path in paths)
     numbers = [int(match[1]) for match in map(_FILE_NUMBER.fullmatch, stems) if match]
     return dict(zip(paths, numbers if len(set(numbers)) == len(paths) else range(len(paths))))

@@ -53,9 +53,14 @@ SCHEMAS = {
 }
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where an input table lives. It may be one file or a folder of files."""
+    return f"{tables_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read `<tables_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    """Read an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(

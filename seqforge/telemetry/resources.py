@@ -11,7 +11,6 @@ from seqforge.operators.intervals import aggregate_in_intervals
 BYTES_PER_MB = 1024 * 1024
 
 _MICROS_PER_MINUTE = 60_000_000
-_MINUTES_PER_DAY = 24 * 60
 
 
 def heap_used() -> Column:
@@ -53,16 +52,16 @@ def epoch_resources(epochs: DataFrame, samples: DataFrame) -> DataFrame:
 def heap_trend(samples: DataFrame) -> DataFrame:
     """Per run: the peak heap use, and its least-squares growth in MB per minute.
 
-    Moments are taken per day, with times counted from that day's start, and then pooled. Times
-    counted from 1970 would cost the digits that tell close samples apart.
+    Moments are taken per minute, with times counted from that minute's start, and then pooled.
+    Times counted from 1970 would cost the digits that tell close samples apart.
     """
-    micros, day_micros = F.unix_micros("sampled_at"), _MICROS_PER_MINUTE * _MINUTES_PER_DAY
-    count, time, use = F.count("*"), micros % day_micros, heap_used() / BYTES_PER_MB
-    days = (
-        samples.where(heap_used().isNotNull())
-        .groupBy("run_id", integer_divide(micros, day_micros).alias("day"))
+    micros = F.unix_micros("sampled_at")
+    time, use = micros % _MICROS_PER_MINUTE, heap_used() / BYTES_PER_MB
+    minutes = (
+        samples.where(use.isNotNull())
+        .groupBy("run_id", (micros - time).alias("start"))
         .agg(
-            count.alias("samples"),
+            F.count("*").alias("samples"),
             F.max(use).alias("peak"),
             F.avg(time).alias("mean_time"),
             F.avg(use).alias("mean_use"),
@@ -70,21 +69,20 @@ def heap_trend(samples: DataFrame) -> DataFrame:
             F.covar_pop(time, use).alias("covariance"),
         )
     )
-    run, weight = Window.partitionBy("run_id"), F.col("samples")
-    origin = F.min(F.struct("day", "mean_time")).over(run)
-    shift = (F.col("day") - origin.day) * day_micros + (F.col("mean_time") - origin.mean_time)
+    origin = F.min(F.struct("start", "mean_time")).over(Window.partitionBy("run_id"))
+    since_origin = (F.col("start") - origin["start"]) + (F.col("mean_time") - origin["mean_time"])
 
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
+    def pooled(value: Column) -> Column:
+        return F.sum(F.col("samples") * value) / F.sum("samples")
 
-    offset, mean_use = F.col("offset"), F.col("mean_use")
-    variance = mean(F.col("variance") + offset * offset) - mean(offset) * mean(offset)
-    covariance = mean(F.col("covariance") + offset * mean_use) - mean(offset) * mean(mean_use)
+    x, y = F.col("since_origin"), F.col("mean_use")
+    variance = pooled(F.col("variance") + x * x) - pooled(x) * pooled(x)
+    covariance = pooled(F.col("covariance") + x * y) - pooled(x) * pooled(y)
     return (
-        days.withColumn("offset", shift)
+        minutes.withColumn("since_origin", since_origin)
         .groupBy("run_id")
         .agg(
-            F.sum(weight).alias("samples"),
+            F.sum("samples").alias("samples"),
             F.max("peak").alias("peak_used_mb"),
             (F.try_divide(covariance, variance) * _MICROS_PER_MINUTE).alias("mb_per_minute"),
         )

@@ -47,6 +47,11 @@ def attributed_tasks(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def all_tasks(reported: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """The tasks that listeners reported, plus those of runs that only left an event log."""
+    return reported.unionByName(attributed_tasks(log_lines), allowMissingColumns=True)
+
+
 def task_totals(tasks: DataFrame) -> DataFrame:
     """Counts, shuffle bytes and durations per epoch that has a task. Works on streams too."""
     return (

@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.brute_force import Corpus
+from tests.odd_tables import odd_rows, write_tables
+from tests.support import WITHOUT_BROADCASTS, settings
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -36,3 +41,21 @@ def small_tables(data_dir):
 @pytest.fixture(scope="session")
 def medium_tables(data_dir):
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd tables"), odd_rows())
+
+
+@pytest.fixture(params=["small_tables", "odd_tables"])
+def any_tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small", "odd", "odd without broadcasts"])
+def scenario(request, spark, small_tables, odd_tables):
+    """A folder of tables with its brute-force corpus, under each way to look vectors up."""
+    tables = small_tables if request.param == "small" else odd_tables
+    with settings(spark, WITHOUT_BROADCASTS if "without" in request.param else {}):
+        yield tables, Corpus.load(tables)

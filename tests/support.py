@@ -8,8 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from seqforge.session import BROADCAST_LIMIT_KEY
 from seqforge.sources.tables import SCHEMAS
 
+# Makes the small test inputs take the plans that are meant for large ones.
+WITHOUT_BROADCASTS = {BROADCAST_LIMIT_KEY: 500, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @contextmanager
 def settings(spark, values):
@@ -41,7 +45,7 @@ def run_sql(statement, tables_dir):
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(pattern)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(frame, expected):

@@ -50,8 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     train = command("train", _train)
-    for field in dataclasses.fields(TrainingPaths):
-        train.add_argument(field.name, nargs="?", default=field.default, help="default: %(default)s")
+    for name, default in vars(TrainingPaths()).items():
+        train.add_argument(name, nargs="?", default=default, help="default: %(default)s")
     train.add_argument("master", nargs="?", help="default: that of spark-submit, or local[*]")
     train.add_argument("--hold-out", action="store_true", help="do not fit the validation split")
     train.add_argument("--snapshots", help="folder that receives every epoch's model")

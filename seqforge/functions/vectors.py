@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seqforge.functions.numbers import is_finite
-
 # Base of the position encoding's wavelengths.
 POSITION_BASE = 10000.0
 
@@ -25,13 +24,16 @@ def zeros(width: int) -> Column:
 
 
 def all_finite(vector: Column) -> Column:
-    """Whether a vector is free of nulls, NaN and infinities."""
-    return F.forall(vector, is_finite)
+    """Whether a vector has values, and none of them is null, NaN or infinite. Never null."""
+    # NaN sorts above infinity, and a search that fails in an array with nulls gives null. Unlike
+    # a lambda over the values, this stays inside generated code.
+    finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
+    return F.coalesce(finite, F.lit(False))
 
 
 def is_usable(vector: Column, width: int) -> Column:
     """Whether a vector has exactly `width` values, all finite. Never null."""
-    return F.coalesce((F.size(vector) == width) & all_finite(vector), F.lit(False))
+    return (F.size(vector) == width) & all_finite(vector)
 
 
 def add(left: Column, right: Column) -> Column:

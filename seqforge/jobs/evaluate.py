@@ -9,7 +9,7 @@ from seqforge.jobs.ingest import read_training_input
 from seqforge.model.example_set import ExampleSet
 from seqforge.model.scoring import evaluate_snapshots
 from seqforge.model.settings import TrainingSettings
-from seqforge.operators.windows import sliding_windows
+from seqforge.operators.windows import chunk_windows
 
 
 def evaluate_on_files(
@@ -25,8 +25,8 @@ def evaluate_on_files(
     The split is the one that training with the same seed uses.
     """
     spark, size = weights.sparkSession, settings.window_size
-    dictionary, tokens = read_training_input(spark, embedding_path, token_path)
-    windows = sliding_windows(tokens, size, keys=["file_id"]).withColumn(
+    dictionary, chunks = read_training_input(spark, embedding_path, token_path, size)
+    windows = chunk_windows(chunks, size).withColumn(
         "held_out", is_held_out("file_id", "pos", seed=settings.seed)
     )
     report = evaluate_snapshots(ExampleSet.of(windows, dictionary, size), weights)

@@ -16,7 +16,6 @@ from pyspark.ml.util import (
     DefaultParamsWriter,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seqforge.functions.sampling import VALIDATION_SHARE, is_held_out, split_name
 from seqforge.model.example_set import ExampleSet
@@ -116,7 +115,7 @@ class NextTokenRegressor(_DictionaryStage, Estimator):
         settings = TrainingSettings(
             **{field: self.getOrDefault(name) for name, field in _SETTING_FIELDS.items()}
         )
-        windows = dataset.where(F.col("split") == "train") if "split" in dataset.columns else dataset
+        windows = dataset.where("split = 'train'") if "split" in dataset.columns else dataset
         with training_set(
             windows,
             self._dictionary(dataset),

@@ -89,7 +89,8 @@ class ClusteredCandidates:
             interested = np.flatnonzero(wanted)
             for tile in _tiles(len(interested), len(members)):
                 rows = interested[tile]
-                counts[rows] += (members @ queries[rows].T > thresholds[rows]).sum(0, np.int32)
+                above = members @ queries.take(rows, axis=0).T > thresholds[rows]
+                counts[rows] += above.view(np.uint8).sum(0, np.min_scalar_type(len(members)))
         return counts
 
     def approximate_best(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,29 +98,30 @@ class ClusteredCandidates:
 
         The closest group is searched first, then every group that is likely to beat its best.
         """
-        tokens, best = np.full(len(queries), self.tokens[0]), np.full(len(queries), -np.inf)
+        coarse, units = queries.astype(np.float32), self.units.astype(np.float32)
+        chosen, best = np.zeros(len(queries), np.intp), np.full(len(queries), -np.inf, np.float32)
 
         def search(wanted_by_group: np.ndarray) -> None:
             for start, end, wanted in zip([0, *self.ends], self.ends, wanted_by_group):
                 interested = np.flatnonzero(wanted)
                 for tile in _tiles(len(interested), end - start):
                     rows = interested[tile]
-                    cosines = queries[rows] @ self.units[start:end].T
+                    cosines = coarse.take(rows, axis=0) @ units[start:end].T
                     winners = cosines.argmax(axis=1)
                     highest = cosines[np.arange(len(rows)), winners]
                     better = highest > best[rows]
-                    tokens[rows[better]] = self.tokens[start + winners[better]]
+                    chosen[rows[better]] = start + winners[better]
                     best[rows[better]] = highest[better]
 
-        to_centres = self.centres @ queries.T
+        to_centres = self.centres.astype(np.float32) @ coarse.T
         closest = to_centres == to_centres.max(axis=0)
         search(closest)
         search((self._bounds(to_centres, self.likely_reach) > best) & ~closest)
-        return tokens, best
+        return self.tokens[chosen], np.einsum("ij,ij->i", queries, self.units[chosen])
 
     def _bounds(self, to_centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        low, high = self.along[:, :, None]
-        sideways = np.sqrt(np.maximum(1 - to_centres**2, 0)) * reach[:, None]
+        low, high, reach = np.vstack([self.along, reach]).astype(to_centres.dtype)[:, :, None]
+        sideways = np.sqrt(np.abs(1 - to_centres**2)) * reach
         return np.maximum(to_centres * low, to_centres * high) + sideways + _BOUND_SLACK
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from seqforge.functions.vectors import slot_positions
 from seqforge.model.candidates import (
     SIMILARITY_RESOLUTION,
     Candidates,
@@ -64,12 +63,12 @@ def generate_tokens(
     if not dictionary.fits_broadcast:
         return _generate_stepwise(endings, dictionary, network, steps)
     width = network.shape.width
-    positions = slot_positions(network.shape.window_size, width).ravel()
 
     def search(candidates: Candidates, batch: Batch) -> list[np.ndarray]:
-        contexts, tokens, similarities = batch.contexts, [], []
+        contexts, tokens, similarities = batch.contexts(), [], []
         for _ in range(steps):
-            chosen, cosines = candidates.best(directions(network.predict(contexts + positions)), 1)
+            predictions = network.predict(contexts + batch.positions)
+            chosen, cosines = candidates.best(directions(predictions), 1)
             contexts = np.hstack([contexts[:, width:], candidates.vectors[chosen[:, 0]]])
             tokens.append(candidates.tokens[chosen])
             similarities.append(cosines)
@@ -156,7 +155,7 @@ def _search(
     keep: Sequence[str],
 ) -> DataFrame:
     """One result row per example and dictionary shard; none if there are no candidates."""
-    examples = examples.read_as(rows_per_slice=_QUERIES_PER_SLICE)
+    examples = examples.read_as(slice_size=_QUERIES_PER_SLICE)
     if not examples.dictionary.fits_broadcast:
         return _search_shards(examples, index_type, search, schema, keep)
     tokens, vectors = examples.reader.broadcast_vectors()
@@ -194,7 +193,7 @@ def _search_shards(
         if not tile.num_rows or not shard.num_rows:
             return arrow_schema.empty_table()
         compute = functools.partial(search, index_type.of(*vector_matrix(shard, shape.width)))
-        results = [reader.apply(compute, rows, keep, arrow_schema) for rows in tile.to_batches()]
+        results = [reader.apply(compute, rows, arrow_schema, keep) for rows in tile.to_batches()]
         return pa.Table.from_batches(results)
 
     tiled = queries.select(one_of(tiles, *keep).alias("tile"), each_of(shards).alias("shard"), "*")

@@ -8,8 +8,9 @@ way.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from seqforge.functions.vectors import slot_positions
 from seqforge.model.network import Shape
@@ -32,22 +33,46 @@ MAX_COLLECTED_PARTIALS = 64
 
 @dataclass(frozen=True)
 class Batch:
-    """Dense examples. `known` has a flag for each context slot and one for the target."""
+    """Examples as `indexes` into a matrix of `vectors`: one per context slot, then the target.
 
-    contexts: np.ndarray
-    features: np.ndarray
-    labels: np.ndarray
-    known: np.ndarray
-    rows: pa.RecordBatch
+    An unknown token has the index -1, where the matrix holds zeros. Dense arrays are built on
+    first use. `columns` has further values per example, and `row_ends` tells where the examples
+    of each Spark row end, as long as the batch is whole.
+    """
+
+    vectors: np.ndarray
+    positions: np.ndarray
+    indexes: np.ndarray
+    columns: Mapping[str, np.ndarray]
+    row_ends: np.ndarray | None = None
 
     def __len__(self) -> int:
-        return len(self.labels)
+        return len(self.indexes)
+
+    def __getitem__(self, chosen: slice | np.ndarray) -> Batch:
+        columns = {name: values[chosen] for name, values in self.columns.items()}
+        return Batch(self.vectors, self.positions, self.indexes[chosen], columns)
+
+    @property
+    def known(self) -> np.ndarray:
+        """Whether the dictionary has each token."""
+        return self.indexes >= 0
 
-    def column(self, name: str) -> np.ndarray:
-        """Another column of the rows, with one value per example."""
-        values = self.rows.column(name)
-        flat = values.flatten() if pa.types.is_list(values.type) else values
-        return flat.to_numpy(zero_copy_only=False)
+    def contexts(self) -> np.ndarray:
+        """A new array with each example's context vectors end to end, without positions."""
+        return self.vectors.take(self.indexes[:, :-1], axis=0).reshape(len(self), -1)
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        """The position-encoded contexts."""
+        features = self.contexts()
+        features += self.positions
+        return features
+
+    @cached_property
+    def labels(self) -> np.ndarray:
+        """The targets' vectors."""
+        return self.vectors.take(self.indexes[:, -1], axis=0)
 
 
 Computation = Callable[[Batch], Sequence[np.ndarray]]
@@ -59,27 +84,45 @@ class BatchReader:
 
     shape: Shape
     vectors: Broadcast | None
-    rows_per_slice: int = WINDOWS_PER_SLICE
+    slice_size: int | None = WINDOWS_PER_SLICE
     dtype: type = np.float64
 
-    def batches(self, rows: pa.RecordBatch) -> Iterator[Batch]:
-        """Expand the `window` column of some rows, a slice at a time."""
-        shape = self.shape
-        positions = slot_positions(shape.window_size, shape.width).ravel().astype(self.dtype)
-        for start in range(0, rows.num_rows, self.rows_per_slice):
-            piece = rows.slice(start, self.rows_per_slice)
-            vectors, known = self._look_up(piece.column("window").flatten().to_numpy())
-            vectors = vectors.reshape(-1, shape.inputs + shape.width)
-            contexts, labels = vectors[:, : shape.inputs], vectors[:, shape.inputs :]
-            known = known.reshape(len(vectors), -1)
-            yield Batch(contexts, contexts + positions, labels, known, piece)
+    def batches(self, rows: pa.RecordBatch, uses: Sequence[str] = ()) -> Iterator[Batch]:
+        """The examples in the `window` column of some rows, in slices or as a whole."""
+        size, width = self.shape.window_size, self.shape.width
+        windows = rows.column("window")
+        if pa.types.is_list(windows.type):
+            values, lengths = windows.flatten().to_numpy(), windows.value_lengths().to_numpy()
+        else:
+            stored = np.float64 if self.vectors is None else np.int64
+            parts = [np.frombuffer(part.as_buffer(), stored) for part in windows]
+            values, lengths = np.concatenate(parts), np.array([len(part) for part in parts])
+        vectors, indexes = self._look_up(values)
+        indexes = indexes.reshape(-1, size + 1)
+        whole = Batch(
+            vectors,
+            slot_positions(size, width).ravel().astype(self.dtype),
+            indexes,
+            {name: _numpy_column(rows.column(name)) for name in uses},
+            lengths.cumsum() // (len(values) // len(indexes)),
+        )
+        if self.slice_size is None:
+            yield whole
+        else:
+            for start in range(0, len(whole), self.slice_size):
+                yield whole[start : start + self.slice_size]
 
     def apply(
-        self, compute: Computation, rows: pa.RecordBatch, keep: Sequence[str], schema: pa.Schema
+        self,
+        compute: Computation,
+        rows: pa.RecordBatch,
+        schema: pa.Schema,
+        keep: Sequence[str],
+        uses: Sequence[str] = (),
     ) -> pa.RecordBatch:
         """The `keep` columns of some rows, followed by the columns that `compute` returns."""
         with np.errstate(over="ignore", invalid="ignore"):
-            slices = [compute(batch) for batch in self.batches(rows)]
+            slices = [compute(batch) for batch in self.batches(rows, uses)]
         computed = [_arrow_column(np.concatenate(column)) for column in zip(*slices)]
         return pa.record_batch([*map(rows.column, keep), *computed], schema.names).cast(schema)
 
@@ -90,21 +133,22 @@ class BatchReader:
 
     def _look_up(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.vectors is None:
-            vectors = values.reshape(-1, self.shape.width).astype(self.dtype)
-            known = ~np.isnan(vectors[:, 0])
-            vectors[~known] = 0
-            return vectors, known
+            joined = values.reshape(-1, self.shape.width)
+            indexes = np.where(np.isnan(joined[:, 0]), -1, np.arange(len(joined)))
+            return _with_zero_row(joined).astype(self.dtype, copy=False), indexes
         tokens, matrices = self.vectors.value
+        # A worker process keeps the broadcast between tasks, so it converts the matrix only once.
         if self.dtype not in matrices:
             matrices[self.dtype] = matrices[np.float64].astype(self.dtype)
-        # An unknown token gets the index -1, and the matrix ends with a row of zeros.
-        indexes = tokens.get_indexer(values)
-        return matrices[self.dtype].take(indexes, axis=0), indexes >= 0
+        return matrices[self.dtype], tokens.get_indexer(values)
 
 
 @dataclass(frozen=True)
 class ExampleSet:
-    """Rows whose column `window` holds one or more windows end to end, and a way to read them."""
+    """Rows whose column `window` holds one or more windows end to end, and a way to read them.
+
+    The column is an array, or that array's raw bytes, which Spark stores and moves much faster.
+    """
 
     rows: DataFrame
     reader: BatchReader
@@ -123,8 +167,8 @@ class ExampleSet:
             return cls(_join_vectors(rows, dictionary), BatchReader(shape, None), dictionary)
         entries = dictionary.entries.select("token", "embedding").toArrow()
         tokens, vectors = vector_matrix(entries, dictionary.width)
-        matrix = np.vstack([vectors, np.zeros(dictionary.width)])
-        shared = rows.sparkSession.sparkContext.broadcast((pd.Index(tokens), {np.float64: matrix}))
+        matrices = {np.float64: _with_zero_row(vectors)}
+        shared = rows.sparkSession.sparkContext.broadcast((pd.Index(tokens), matrices))
         return cls(rows, BatchReader(shape, shared), dictionary)
 
     @property
@@ -136,8 +180,8 @@ class ExampleSet:
         """The same examples after `rows` were filtered, extended, cached or stored."""
         return replace(self, rows=rows)
 
-    def read_as(self, **options: int | type) -> ExampleSet:
-        """The same examples with another `rows_per_slice` or `dtype`."""
+    def read_as(self, **options: int | type | None) -> ExampleSet:
+        """The same examples with another `slice_size` or `dtype`."""
         return replace(self, reader=replace(self.reader, **options))
 
     def derive(
@@ -153,7 +197,7 @@ class ExampleSet:
 
         def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in inputs:
-                yield reader.apply(compute, rows, keep, arrow_schema)
+                yield reader.apply(compute, rows, arrow_schema, keep, uses)
 
         return self.rows.select(*keep, *uses, "window").mapInArrow(run, output)
 
@@ -182,12 +226,15 @@ class ExampleSet:
         reader = self.reader
 
         def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            batches = (batch for rows in inputs for batch in reader.batches(rows, uses))
             with np.errstate(over="ignore", invalid="ignore"):
-                total = sum(compute(batch) for rows in inputs for batch in reader.batches(rows))
+                total = sum(map(compute, batches))
             if np.ndim(total):
                 yield pa.record_batch({"total": _arrow_column(total.reshape(1, -1))})
 
-        return self.rows.select(*uses, "window").mapInArrow(run, "total array<double>")
+        needed = [*uses, "window"]
+        rows = self.rows if self.rows.columns == needed else self.rows.select(*needed)
+        return rows.mapInArrow(run, StructType().add("total", ArrayType(DoubleType())))
 
     def output_schema(self, schema: str, keep: Sequence[str]) -> StructType:
         """The `keep` columns followed by those of `schema`."""
@@ -225,6 +272,15 @@ def _join_vectors(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
 
 
+def _with_zero_row(vectors: np.ndarray) -> np.ndarray:
+    return np.vstack([vectors, np.zeros(vectors.shape[1])])
+
+
+def _numpy_column(values: pa.Array) -> np.ndarray:
+    flat = values.flatten() if pa.types.is_list(values.type) else values
+    return flat.to_numpy(zero_copy_only=False)
+
+
 def _arrow_column(values: np.ndarray) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values)

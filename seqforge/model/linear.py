@@ -29,7 +29,7 @@ def fit_ridge(examples: ExampleSet, penalty: float = 0.001) -> LinearMap | None:
 
     def second_moments(batch: Batch) -> np.ndarray:
         # The position encoding is a constant, so it is left out here and moved into the bias.
-        columns = np.hstack([np.ones((len(batch), 1)), batch.contexts, batch.labels])
+        columns = np.hstack([np.ones((len(batch), 1)), batch.contexts(), batch.labels])
         return (columns.T @ columns).ravel()
 
     total = examples.total(second_moments)

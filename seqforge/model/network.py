@@ -78,20 +78,21 @@ def mean_squares(errors: np.ndarray) -> np.ndarray:
 def backpropagate(
     layers: list[np.ndarray], features: np.ndarray, labels: np.ndarray, scale: float
 ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Each example's loss, and a pair (inputs, slopes) for each of W1, b1, W2 and b2.
+    """The examples' total loss, and a pair (inputs, slopes) for each of W1, b1, W2 and b2.
 
     The outer product of an example's inputs and slopes is the derivative of its loss, times
-    `scale`. The slope of ReLU at 0 is 0.
+    `scale`. The slope of ReLU at 0 is 0. All arguments may be stacks, with one entry per worker.
     """
     hidden, errors = _forward(layers, features)
     errors -= labels
-    losses = mean_squares(errors)
-    errors *= 2 * scale / labels.shape[-1]
-    hidden_errors = errors @ np.swapaxes(layers[2], -1, -2)
+    *stack, count, width = errors.shape
+    loss = (errors.reshape(*stack, 1, -1) @ errors.reshape(*stack, -1, 1)).reshape(stack) / width
+    errors *= 2 * scale / width
+    hidden_errors = errors @ layers[2].swapaxes(-1, -2)
     hidden_errors *= hidden > 0
-    ones = np.ones_like(hidden[..., :1])
+    ones = np.ones((count, 1), errors.dtype)
     factors = [(features, hidden_errors), (ones, hidden_errors), (hidden, errors), (ones, errors)]
-    return losses, factors
+    return loss, factors
 
 
 def _forward(layers: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -145,10 +145,10 @@ def ablate_context(examples: ExampleSet, network: Network) -> DataFrame:
         def loss(features: np.ndarray) -> float:
             return mean_squares(network.predict(features) - batch.labels).sum()
 
-        sums = [loss(batch.features), loss(batch.contexts)]
+        sums = [loss(batch.features), loss(batch.contexts())]
         for slot in slots:
             blanked, span = batch.features.copy(), slice(slot * width, (slot + 1) * width)
-            blanked[:, span] -= batch.contexts[:, span]
+            blanked[:, span] = batch.positions[span]
             sums.append(loss(blanked))
         return [variants, np.array(sums), np.full(len(variants), len(batch))]
 
@@ -217,7 +217,7 @@ def _snapshot_sums(examples: ExampleSet, weights: DataFrame) -> DataFrame:
 def _batch_sums(
     networks: dict[int, Network], previous: Network | None, batch: Batch
 ) -> list[np.ndarray]:
-    held_out = batch.column("held_out")
+    held_out = batch.columns["held_out"]
     sides = np.stack([~held_out, held_out]).astype(float)
     before = mean_squares(previous.predict(batch.features) - batch.labels) if previous else np.nan
     sums = []

@@ -120,7 +120,7 @@ def save_snapshots(weights: DataFrame, path: str) -> None:
 
 
 def load_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of all models in a folder, with their `epoch`, after checking that each is whole."""
+    """The cells of all models in a folder, with their `epoch`, once each is known to be whole."""
     epochs = _epochs_of(files.glob(spark, f"{path}/epoch=*"))
     if not epochs:
         raise ModelError(f"There is no model under {path}.")

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,18 +147,18 @@ def training_set(
     rounds = settings.rounds_per_epoch(size_hint)
     packs = max(1, math.ceil(size_hint / (rounds * SHARES_PER_PACK * settings.share_size)))
     tasks = min(packs, max(core_count(spark), math.ceil(packs / MAX_PACKS_PER_TASK)))
+    packs -= packs % tasks
     marked = with_window(windows).select(
-        random_key("order", settings.seed, *keys).alias("draw"),
-        "window",
-        (F.lit(False) if held_out is None else held_out).alias("held_out"),
+        *keys, "window", (F.lit(False) if held_out is None else held_out).alias("held_out")
     )
-    packed = _pack(marked, rounds, packs, tasks, fit_on_all)
-    examples = ExampleSet.of_packed(packed, dictionary, settings.window_size)
+    single = ExampleSet.of_packed(marked, dictionary, settings.window_size)
+    drawn = single.rows.withColumn("draw", random_key("order", settings.seed, *keys))
+    examples = single.over(_pack(drawn, rounds, packs, tasks, fit_on_all))
 
     with temporary_folder(spark, "training-set") as folder:
         examples.rows.write.partitionBy("round_no").parquet(f"{folder}/packs")
         stored = spark.read.schema(examples.rows.schema).parquet(f"{folder}/packs")
-        everything = examples.over(stored).read_as(rows_per_slice=1)
+        everything = examples.over(stored)
         train, validation = _moments(everything, tasks * rounds)
         if not fit_on_all and not train.examples:
             raise NoExamplesError("The training split is empty.")
@@ -174,27 +175,31 @@ def training_set(
                 rows.unpersist()
 
 
-def _pack(marked: DataFrame, rounds: int, packs: int, tasks: int, fit_on_all: bool) -> DataFrame:
+def _pack(drawn: DataFrame, rounds: int, packs: int, tasks: int, fit_on_all: bool) -> DataFrame:
     """Deal windows into `packs` packs and `tasks` files for each averaging round."""
-    pack = F.pmod("draw", F.lit(rounds * packs))
+
+    def pack(group: pa.Table) -> pa.Table:
+        ordered = group.sort_by("draw")
+        return pa.table(
+            {
+                "held_out": [ordered["held_out"].to_numpy()],
+                "window": [ordered["window"].combine_chunks().flatten().to_numpy().tobytes()],
+                "round_no": group["round_no"][:1],
+            }
+        )
+
     fitted = F.lit(fit_on_all) | ~F.col("held_out")
-    placed = marked.withColumns(
-        {
-            "pack": pack,
-            "file_no": (pack % (rounds * tasks)).cast("int"),
-            "round_no": F.when(fitted, (pack % rounds).cast("int")).otherwise(_NO_ROUND),
-        }
-    )
+    numbers = {
+        "file_no": F.pmod("draw", F.lit(rounds * tasks)).cast("int"),
+        "round_no": F.when(fitted, F.pmod("draw", F.lit(rounds)).cast("int")).otherwise(_NO_ROUND),
+        "pack_no": F.pmod("draw", F.lit(rounds * packs)),
+    }
     return (
-        placed.repartitionById(rounds * tasks, "file_no")
-        .groupBy("file_no", "round_no", "pack")
-        .agg(F.sort_array(F.collect_list(F.struct("draw", "window", "held_out"))).alias("examples"))
-        .select(
-            "pack",
-            F.col("examples.held_out").alias("held_out"),
-            F.flatten("examples.window").alias("window"),
-            "round_no",
-        )
+        drawn.select("draw", "held_out", "window")
+        .withColumns(numbers)
+        .repartitionById(rounds * tasks, "file_no")
+        .groupBy(*numbers)
+        .applyInArrow(pack, "held_out array<boolean>, window binary, round_no int")
     )
 
 
@@ -214,6 +219,6 @@ def _moments(examples: ExampleSet, tasks: int) -> list[Moments]:
 
 def _by_split(batch: Batch, *terms: np.ndarray) -> np.ndarray:
     """For the training and then the validation split: its size and the column sums of `terms`."""
-    held_out = batch.column("held_out")
+    held_out = batch.columns["held_out"]
     sides = np.stack([~held_out, held_out]).astype(float)
     return np.hstack([sides.sum(axis=1, keepdims=True), *(sides @ term for term in terms)]).ravel()

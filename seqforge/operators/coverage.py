@@ -6,14 +6,14 @@ tokens determine every figure.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.partitioning import salted_join
-from seqforge.operators.windows import token_chunks, window_count
+from seqforge.operators.windows import gapless_chunks, token_chunks, window_count
 from seqforge.sources.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8%.
@@ -25,23 +25,23 @@ def file_coverage(files: DataFrame, tokens: DataFrame, status: DataFrame, size:
 
     `tokens` has `file_id`, `pos` and `token`; `status` comes from `token_status`.
     """
-    flagged = materialize(
-        salted_join(tokens, status, ["token"], ["file_id", "pos"], "left").select(
-            "file_id", "pos", "token", F.coalesce("known", F.lit(False)).alias("known")
-        ),
-        "token-coverage",
+    unknown_id = F.when(~F.col("known").eqNullSafe(True), F.col("token"))
+    masked = salted_join(tokens, status, ["token"], ["file_id", "pos"], "left").withColumn(
+        "token", unknown_id
     )
+    chunks = materialize(gapless_chunks(masked, size, keys=["file_id"]).drop("positions"), "chunks")
     unknown = (
-        flagged.where(~F.col("known"))
+        chunks.select("file_id", F.explode(F.slice("tokens", 1, F.col("own"))).alias("token"))
+        .where(F.col("token").isNotNull())
         .groupBy("file_id")
         .agg(
             F.count("*").alias("unknown_tokens"),
             F.count_distinct("token").alias("distinct_unknown"),
         )
     )
-    figures = _window_figures(F.lit(size)) | {"tokens": F.col("own")}
+    figures = _window_figures() | {"tokens": F.col("own")}
     windows = (
-        _unknown_places(flagged, size, ["file_id"])
+        chunks.withColumns({"unknown": _places(F.isnotnull), "window_size": F.lit(size)})
         .groupBy("file_id")
         .agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
     )
@@ -95,11 +95,12 @@ def yield_by_window_size(
 ) -> DataFrame:
     """Per window size: examples, sequences that have one, unknown targets and clean examples."""
     flagged = dictionary.attach(tokens, F.col("token"), "known", F.lit(True)).withColumn(
-        "known", F.when(F.col("token").isNotNull(), F.col("known").isNotNull())
+        "token", F.when(F.col("token").isNotNull(), F.col("known").isNotNull())
     )
-    figures = _window_figures(F.col("window_size"))
+    figures = _window_figures()
     per_sequence = (
-        _unknown_places(flagged, max(sizes), ["seq_id"])
+        token_chunks(flagged, max(sizes))
+        .withColumn("unknown", _places(lambda known: ~known))
         .withColumn("window_size", F.explode(F.lit(list(sizes))))
         .groupBy("seq_id", "window_size")
         .agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
@@ -128,36 +129,37 @@ def distinct_windows(tokens: DataFrame, sizes: Sequence[int]) -> DataFrame:
     One pass feeds fixed-size HyperLogLog sketches, so no window is shuffled.
     """
     chunks = token_chunks(tokens, max(sizes))
-    start = F.col("start")
-    starts = chunks.select("tokens", F.explode(F.sequence(F.lit(1), "own")).alias("start"))
-
-    def summary(size: int) -> Column:
-        complete = start + size <= F.size("tokens")
-
-        def distinct(length: int) -> Column:
-            fingerprint = F.when(complete, F.xxhash64(F.slice("tokens", start, length)))
-            return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_PRECISION))
-
-        return F.struct(
+    starts = chunks.selectExpr("tokens", "explode(sequence(1, own)) AS at")
+    fingerprints = [
+        f"if(at + {size} <= size(tokens), xxhash64(slice(tokens, at, {length})), NULL) AS {name}"
+        for size in sizes
+        for name, length in ((f"context_{size}", size), (f"example_{size}", size + 1))
+    ]
+
+    def distinct(name: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_PRECISION))
+
+    summaries = [
+        F.struct(
             F.lit(size).alias("window_size"),
-            F.count_if(complete).alias("examples"),
-            distinct(size).alias("distinct_contexts"),
-            distinct(size + 1).alias("distinct_examples"),
+            F.count(f"example_{size}").alias("examples"),
+            distinct(f"context_{size}").alias("distinct_contexts"),
+            distinct(f"example_{size}").alias("distinct_examples"),
         )
-
-    return starts.agg(F.array(*map(summary, sizes)).alias("sizes")).select(F.inline("sizes"))
+        for size in sizes
+    ]
+    sketched = starts.selectExpr(*fingerprints).agg(F.array(*summaries).alias("sizes"))
+    return sketched.select(F.inline("sizes"))
 
 
-def _unknown_places(flagged: DataFrame, lookahead: int, keys: Sequence[str]) -> DataFrame:
-    """Chunks of the `known` flags, with the indexes of the `unknown` tokens in each."""
-    chunks = token_chunks(flagged.withColumn("token", F.col("known")), lookahead, keys=keys)
-    places = F.transform("tokens", lambda known, index: F.when(~known, index))
-    return chunks.withColumn("unknown", F.array_compact(places))
+def _places(is_unknown: Callable[[Column], Column]) -> Column:
+    """The indexes of a chunk's unknown tokens."""
+    return F.array_compact(F.transform("tokens", lambda token, at: F.when(is_unknown(token), at)))
 
 
-def _window_figures(size: Column) -> dict[str, Column]:
-    """The window counts of one row of `_unknown_places`."""
-    examples = window_count(size)
+def _window_figures() -> dict[str, Column]:
+    """A chunk's window counts, given its `window_size` and the places of its `unknown` tokens."""
+    size, examples = F.col("window_size"), window_count("window_size")
     # Between two unknown tokens, a clean window starts after the first and ends before the second.
     clean_between = F.zip_with(
         F.concat(F.array(F.lit(-1)), "unknown"),

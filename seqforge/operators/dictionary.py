@@ -34,7 +34,7 @@ class Dictionary:
     @classmethod
     def from_table(cls, table: DataFrame, allow_empty: bool = False) -> Dictionary:
         """Use a table with one row per `token`. The width is its commonest vector length."""
-        width, size = commonest_width(table)
+        width, size = commonest_width(vector_shapes(table))
         if size == 0 and not allow_empty:
             raise NoVectorsError(f"No token has a finite vector of {width} values.")
         return cls.of_width(table, width, size)
@@ -54,19 +54,11 @@ class Dictionary:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Dictionary:
         """Build the dictionary from the lines of embedding exports."""
-        return cls.from_entries(materialize(embedding_entries(lines), "embedding-entries"))
-
-    @classmethod
-    def from_entries(cls, entries: DataFrame) -> Dictionary:
-        """Build the dictionary from stored rows of `embedding_entries`."""
-        width, size = commonest_width(entries)
+        versions = materialize(vector_versions(embedding_entries(lines)), "vector-versions")
+        width, size = commonest_width(versions)
         if size == 0:
             raise NoVectorsError(f"The embedding files hold no finite vector of {width} values.")
-        latest = latest_vectors(entries, width).withColumn("token", F.col("token").cast("long"))
-        stored = materialize(latest.select("token", "word", "embedding"), "dictionary")
-        dictionary = cls(stored, width, size)
-        # Lines bound the number of tokens; count the tokens only if that could change the plan.
-        return dictionary if dictionary.fits_broadcast else cls(stored, width, stored.count())
+        return cls.of_width(latest_vectors(versions, width), width, size)
 
     @property
     def size_in_bytes(self) -> int:
@@ -100,46 +92,55 @@ class Dictionary:
         return lookup_join(keyed, lookup, ["_token"], self.size_in_bytes, salt_by).drop("_token")
 
 
-def commonest_width(vectors: DataFrame) -> tuple[int, int]:
-    """The commonest length of `embedding` (tie: the smaller), and its number of finite vectors."""
-    commonest = (
-        vectors.where(F.size("embedding") > 0)
-        .groupBy(F.size("embedding").alias("width"))
-        .agg(F.count("*").alias("vectors"), F.count_if(all_finite(F.col("embedding"))))
-        .orderBy(F.desc("vectors"), "width")
-        .first()
+def vector_shapes(table: DataFrame) -> DataFrame:
+    """Describe each vector of a table in the terms of `vector_versions`."""
+    return table.where(F.size("embedding") > 0).select(
+        F.size("embedding").alias("width"),
+        F.lit(1).alias("vectors"),
+        all_finite(F.col("embedding")).cast("int").alias("versions"),
     )
+
+
+def vector_versions(entries: DataFrame) -> DataFrame:
+    """Reduce `embedding_entries` to one row per `token` and vector `width`.
+
+    `vectors` counts its lines and `versions` the finite ones. `word` and `embedding` come from the
+    last finite line in file order.
+    """
+    finite = all_finite(F.col("embedding"))
+    last = F.max_by(F.struct("word", "embedding"), F.when(finite, line_order("file_id")))
+    return entries.groupBy("token", F.size("embedding").alias("width")).agg(
+        F.count("*").alias("vectors"),
+        F.count_if(finite).alias("versions"),
+        last["word"].alias("word"),
+        last["embedding"].alias("embedding"),
+    )
+
+
+def commonest_width(shapes: DataFrame) -> tuple[int, int]:
+    """The width with the most vectors (tie: the smaller), and its tokens with a finite vector."""
+    commonest = _widths_by_frequency(shapes).first()
     if commonest is None:
         raise NoVectorsError("The embedding input holds no vector.")
-    width, _, finite = commonest
-    return width, finite
+    return commonest.width, commonest.known
 
 
 def width_profile(entries: DataFrame) -> DataFrame:
     """Vectors, tokens and non-finite vectors per length. `is_dim` marks the commonest length."""
-    profile = materialize(
-        entries.groupBy(F.size("embedding").alias("width")).agg(
-            F.count("*").alias("vectors"),
-            F.count_distinct("token").alias("tokens"),
-            F.count_if(~all_finite(F.col("embedding"))).alias("nonfinite_vectors"),
-        ),
-        "widths",
+    shapes = _stored_shapes(entries)
+    width, _ = commonest_width(shapes)
+    return shapes.groupBy("width").agg(
+        F.sum("vectors").alias("vectors"),
+        F.count("*").alias("tokens"),
+        F.sum(shapes["vectors"] - shapes["versions"]).alias("nonfinite_vectors"),
+        (F.col("width") == width).alias("is_dim"),
     )
-    commonest = profile.orderBy(F.desc("vectors"), "width").first()
-    if commonest is None:
-        raise NoVectorsError("The embedding input holds no vector.")
-    return profile.withColumn("is_dim", F.col("width") == commonest.width)
 
 
-def latest_vectors(entries: DataFrame, width: int) -> DataFrame:
-    """Each token's last usable entry in file order, and its number of usable `versions`."""
-    last = F.max_by(F.struct("word", "embedding"), line_order("file_id"))
-    return (
-        entries.where(is_usable(F.col("embedding"), width))
-        .groupBy("token")
-        .agg(last.alias("last"), F.count("*").alias("versions"))
-        .select("token", "last.*", "versions")
-    )
+def latest_vectors(versions: DataFrame, width: int) -> DataFrame:
+    """From `vector_versions`: each token's last usable vector, and how many `versions` it had."""
+    usable = versions.where((F.col("width") == width) & (F.col("versions") > 0))
+    return usable.select("token", "word", "embedding", "versions")
 
 
 def unusable_vectors(entries: DataFrame, width: int) -> DataFrame:
@@ -152,15 +153,9 @@ def unusable_vectors(entries: DataFrame, width: int) -> DataFrame:
 
 def token_status(entries: DataFrame) -> DataFrame:
     """One row per token in the exports; `known` tells whether any of its vectors is usable."""
-    shapes = materialize(
-        entries.groupBy("token", F.size("embedding").alias("width")).agg(
-            F.count("*").alias("vectors"), F.bool_or(all_finite(F.col("embedding"))).alias("finite")
-        ),
-        "vector-shapes",
-    )
-    widths = shapes.groupBy("width").agg(F.sum("vectors").alias("vectors"))
-    width = widths.orderBy(F.desc("vectors"), "width").limit(1).select("width").scalar()
-    usable = shapes.select("token", ((F.col("width") == width) & F.col("finite")).alias("usable"))
+    shapes = _stored_shapes(entries)
+    width = _widths_by_frequency(shapes).limit(1).select("width").scalar()
+    usable = shapes.withColumn("usable", (F.col("width") == width) & (F.col("versions") > 0))
     return usable.groupBy("token").agg(F.bool_or("usable").alias("known"))
 
 
@@ -194,3 +189,12 @@ def changed_tokens(old: Dictionary, new: Dictionary) -> DataFrame:
         .where(F.coalesce("before", zeros(old.width)) != F.coalesce("after", zeros(new.width)))
         .select("token")
     )
+
+
+def _stored_shapes(entries: DataFrame) -> DataFrame:
+    return materialize(vector_versions(entries).drop("word", "embedding"), "vector-shapes")
+
+
+def _widths_by_frequency(shapes: DataFrame) -> DataFrame:
+    counts = [F.expr("sum(vectors) AS vectors"), F.expr("count_if(versions > 0) AS known")]
+    return shapes.groupBy("width").agg(*counts).orderBy(F.desc("vectors"), "width")

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqforge.functions.numbers import integer_divide
 from seqforge.operators.partitioning import spread
 
 DEFAULT_WINDOW_SIZE = 4
@@ -22,22 +21,55 @@ REGION_CHUNKS = 4096
 # Below this size Spark gives a Parquet file a single task.
 _SINGLE_SPLIT_BYTES = 4 * 1024 * 1024
 
+# A set, so that repeated rows collapse before the shuffle.
+_ORDERED_TOKENS = "sort_array(collect_set(struct(pos, token)))"
+
+# Hands each chunk the `count` tokens after it, however sparse or far away the later chunks are.
+# Only chunk heads take part, and `count` of them are enough since each holds a token. They are
+# passed back within regions of neighbouring chunks, and one head per region is passed back between
+# regions, so no window partition grows large. The first chunk and the first region lend to nobody,
+# which lets the scans skip all short sequences.
+_FOLLOWING_TOKENS = """
+    WITH heads AS (
+        SELECT {keys}, chunk, chunk DIV {region_chunks} AS region,
+            slice({ordered_tokens}, 1, {count}) AS head
+        FROM {{tokens}} WHERE pos >= {chunk_positions} GROUP BY {keys}, chunk
+    ), far_heads AS (
+        SELECT {keys}, chunk, slice({ordered_tokens}, 1, {count}) AS head
+        FROM {{tokens}} WHERE pos >= {chunk_positions}L * {region_chunks} GROUP BY {keys}, chunk
+    ), region_heads AS (
+        SELECT {keys}, min(chunk) AS chunk, chunk DIV {region_chunks} AS region,
+            slice(flatten(sort_array(collect_list(head))), 1, {count}) AS head
+        FROM far_heads GROUP BY {keys}, chunk DIV {region_chunks}
+    ), lent_by_regions AS (
+        SELECT {keys}, chunk, lag(region, 1, 0) OVER (PARTITION BY {keys} ORDER BY region),
+            slice(flatten(collect_list(head) OVER (
+                PARTITION BY {keys} ORDER BY region ROWS BETWEEN CURRENT ROW AND {count} FOLLOWING
+            )), 1, {count})
+        FROM region_heads
+    )
+    SELECT {keys},
+        coalesce(
+            lag(chunk) OVER (PARTITION BY {keys}, region ORDER BY chunk), if(region = 0, 0, NULL)
+        ) AS chunk,
+        slice(flatten(collect_list(head) OVER (
+            PARTITION BY {keys}, region ORDER BY chunk
+            ROWS BETWEEN CURRENT ROW AND {count} FOLLOWING
+        )), 1, {count}) AS following
+    FROM (SELECT * FROM heads UNION ALL SELECT * FROM lent_by_regions)
+"""
+
 
 def sliding_windows(
-    tokens: DataFrame,
-    size: int = DEFAULT_WINDOW_SIZE,
-    *,
-    keys: Sequence[str] = ("seq_id",),
-    carry: Sequence[str] = (),
+    tokens: DataFrame, size: int = DEFAULT_WINDOW_SIZE, *, keys: Sequence[str] = ("seq_id",)
 ) -> DataFrame:
-    """One row per `size + 1` neighbouring tokens: `keys`, `carry`, `pos`, `context` and `target`.
+    """One row per `size + 1` neighbouring tokens: `keys`, `pos`, `context` and `target`.
 
-    `tokens` needs `keys`, `pos` and `token`. Repeated rows count once, null tokens are left out
-    and gaps in `pos` close up. Windows are not padded and do not cross sequences. `carry` names
-    columns that are constant within a sequence.
+    `tokens` needs `keys`, `pos` and `token`; keys and positions must not be null. Repeated rows
+    count once, null tokens are left out and gaps in `pos` close up. Windows are not padded and do
+    not cross sequences.
     """
-    chunks = token_chunks(tokens, size, keys=keys, carry=carry)
-    return chunk_windows(chunks, size).drop("target_pos")
+    return chunk_windows(token_chunks(tokens, size, keys=keys), size).drop("target_pos")
 
 
 def token_chunks(
@@ -45,7 +77,6 @@ def token_chunks(
     lookahead: int,
     *,
     keys: Sequence[str] = ("seq_id",),
-    carry: Sequence[str] = (),
     chunk_positions: int = CHUNK_POSITIONS,
     region_chunks: int = REGION_CHUNKS,
 ) -> DataFrame:
@@ -54,48 +85,75 @@ def token_chunks(
     The arrays `positions` and `tokens` start with the chunk's `own` tokens and go on with up to
     `lookahead` tokens of later chunks. `chunk` orders the chunks of a sequence.
     """
-    if lookahead < 1:
-        raise ValueError(f"A window needs at least one context token, not {lookahead}.")
-    placed = tokens.where(F.col("token").isNotNull()).select(
-        *keys,
-        *carry,
-        "pos",
-        "token",
-        integer_divide(F.greatest("pos", F.lit(0)), chunk_positions).alias("chunk"),
+    _check_size(lookahead)
+    placed = tokens.where("token IS NOT NULL").selectExpr(
+        *_quoted(keys), "pos", "token", f"greatest(pos, 0) DIV {chunk_positions} AS chunk"
     )
     bodies = (
         spread(placed, *keys, "chunk", bytes_per_core=_SINGLE_SPLIT_BYTES)
         .groupBy(*keys, "chunk")
-        .agg(_ordered_tokens().alias("body"), *[F.first(name).alias(name) for name in carry])
+        .agg(F.expr(f"{_ORDERED_TOKENS} AS body"))
+    )
+    statement = _FOLLOWING_TOKENS.format(
+        keys=", ".join(_quoted(keys)),
+        count=lookahead,
+        ordered_tokens=_ORDERED_TOKENS,
+        chunk_positions=chunk_positions,
+        region_chunks=region_chunks,
     )
-    following = _following_tokens(placed, keys, lookahead, chunk_positions, region_chunks)
-    extended = F.coalesce(F.concat("body", "following"), "body")
-    return bodies.join(following.hint("shuffle_hash"), [*keys, "chunk"], "left").select(
-        *keys,
-        *carry,
+    following = tokens.sparkSession.sql(statement, tokens=placed)
+    return bodies.join(following.hint("shuffle_hash"), [*keys, "chunk"], "left").selectExpr(
+        *_quoted(keys),
         "chunk",
-        F.size("body").alias("own"),
-        extended.getField("pos").alias("positions"),
-        extended.getField("token").alias("tokens"),
+        "size(body) AS own",
+        "coalesce(concat(body.pos, following.pos), body.pos) AS positions",
+        "coalesce(concat(body.token, following.token), body.token) AS tokens",
     )
 
 
-def window_count(size: int | Column) -> Column:
-    """How many windows of a size start in a row of `token_chunks`."""
-    return F.greatest(F.least("own", F.size("tokens") - size), F.lit(0))
+def gapless_chunks(
+    tokens: DataFrame,
+    lookahead: int,
+    *,
+    keys: Sequence[str] = ("seq_id",),
+    chunk_positions: int = CHUNK_POSITIONS,
+) -> DataFrame:
+    """`token_chunks` for tokens that are numbered from 0 without gaps, as the loaders number them.
+
+    A token's position then tells which chunks need it, so the input is read only once.
+    """
+    _check_size(lookahead)
+    first = f"greatest(pos - {lookahead}, 0) DIV {chunk_positions}"
+    copies = f"explode(sequence({first}, pos DIV {chunk_positions})) AS chunk"
+    return (
+        tokens.selectExpr(*_quoted(keys), "pos", "token", copies)
+        .groupBy(*keys, "chunk")
+        .agg(F.expr("sort_array(collect_list(struct(pos, token))) AS body"))
+        .selectExpr(
+            *_quoted(keys),
+            "chunk",
+            f"least(size(body), {chunk_positions}) AS own",
+            "body.pos AS positions",
+            "body.token AS tokens",
+        )
+    )
+
+
+def window_count(size: int | str) -> Column:
+    """How many windows start in a chunk. `size` is a number or the name of a column."""
+    return F.expr(f"greatest(least(own, size(tokens) - {size}), 0)")
 
 
 def chunk_windows(chunks: DataFrame, size: int) -> DataFrame:
-    """The windows that start in each row of `token_chunks`, for any size up to its lookahead."""
-    kept = [name for name in chunks.columns if name not in ("chunk", "own", "positions", "tokens")]
+    """The windows that start in each chunk, for any size up to its lookahead."""
+    keys = [name for name in chunks.columns if name not in ("chunk", "own", "positions", "tokens")]
     starts = F.posexplode(F.slice("positions", 1, window_count(size))).alias("start", "pos")
-    start = F.col("start")
-    return chunks.select(*kept, "positions", "tokens", starts).select(
-        *kept,
+    return chunks.select("*", starts).selectExpr(
+        *_quoted(keys),
         "pos",
-        F.slice("tokens", start + 1, size).alias("context"),
-        F.get("tokens", start + size).alias("target"),
-        F.get("positions", start + size).alias("target_pos"),
+        f"slice(tokens, start + 1, {size}) AS context",
+        f"tokens[start + {size}] AS target",
+        f"positions[start + {size}] AS target_pos",
     )
 
 
@@ -105,64 +163,19 @@ def sequence_endings(tokens: DataFrame, size: int = DEFAULT_WINDOW_SIZE) -> Data
     # each task has seen of a sequence are shuffled.
     from_end = F.dense_rank().over(Window.partitionBy("seq_id").orderBy(F.desc("pos")))
     return (
-        tokens.where(F.col("token").isNotNull())
-        .select("seq_id", "pos", "token", from_end.alias("from_end"))
+        tokens.where("token IS NOT NULL")
+        .withColumn("from_end", from_end)
         .where(F.col("from_end") <= size)
         .groupBy("seq_id")
-        .agg(_ordered_tokens().getField("token").alias("context"))
+        .agg(F.expr(f"{_ORDERED_TOKENS}.token AS context"))
         .where(F.size("context") == size)
     )
 
 
-def _ordered_tokens() -> Column:
-    # A set, so that repeated rows collapse before the shuffle.
-    return F.sort_array(F.collect_set(F.struct("pos", "token")))
-
-
-def _following_tokens(
-    placed: DataFrame, keys: Sequence[str], count: int, chunk_positions: int, region_chunks: int
-) -> DataFrame:
-    """The `count` tokens after each chunk, however sparse or far away the later chunks are.
-
-    Only chunk heads take part. They are passed back within regions of neighbouring chunks, and
-    one head per region is passed back between regions, so no window partition grows large. The
-    first chunk and region lend to nobody, which lets the scan skip all short sequences.
-    """
-
-    def heads_from(position: int) -> DataFrame:
-        return (
-            placed.where(F.col("pos") >= position)
-            .groupBy(*keys, "chunk")
-            .agg(F.slice(_ordered_tokens(), 1, count).alias("head"))
-            .withColumn("region", integer_divide(F.col("chunk"), region_chunks))
-        )
-
-    def first_tokens(heads: Column) -> Column:
-        return F.slice(F.flatten(heads), 1, count)
+def _check_size(size: int) -> None:
+    if size < 1:
+        raise ValueError(f"A window needs at least one context token, not {size}.")
 
-    def from_here(order: WindowSpec) -> Column:
-        # Every head holds a token, so `count` heads are always enough.
-        return first_tokens(F.collect_list("head").over(order.rowsBetween(0, count - 1)))
 
-    by_region = Window.partitionBy(*keys).orderBy("region")
-    from_later_regions = (
-        heads_from(chunk_positions * region_chunks)
-        .groupBy(*keys, "region")
-        .agg(
-            F.min("chunk").alias("chunk"),
-            first_tokens(F.sort_array(F.collect_list("head"))).alias("head"),
-        )
-        .select(
-            *keys,
-            "chunk",
-            from_here(by_region).alias("head"),
-            F.lag("region", 1, 0).over(by_region).alias("region"),
-        )
-    )
-    by_chunk = Window.partitionBy(*keys, "region").orderBy("chunk")
-    borrower = F.coalesce(F.lag("chunk").over(by_chunk), F.when(F.col("region") == 0, 0))
-    return (
-        heads_from(chunk_positions)
-        .unionByName(from_later_regions)
-        .select(*keys, borrower.alias("chunk"), from_here(by_chunk).alias("following"))
-    )
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

@@ -31,7 +31,7 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dropped_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids and vector values that are silently dropped from lines that still load."""
-    return discarded_cells(parse_inputs(*_both_inputs(spark, tables_dir)))
+    return discarded_cells(*_both_inputs(spark, tables_dir))
 
 
 def token_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embedding_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the embedding files into a copy of the stored dictionary, and say what each token got."""
+    """Merge the embedding files into a copy of the stored dictionary, with each token's action."""
     table = dictionary_table(spark, new_folder(spark, "dictionary"))
     table.replace(load_table(spark, tables_dir, "token_vectors"))
     return upsert_vectors(table, load_lines(spark, tables_dir, "embedding_lines"))

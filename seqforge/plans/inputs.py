@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seqforge.functions.sampling import is_held_out
 from seqforge.model.example_set import ExampleSet
 from seqforge.model.network import Network, Shape
+from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import latest_snapshot
+from seqforge.model.training_set import TrainingSet, training_set
 from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE, sliding_windows
+from seqforge.session import concurrently
 from seqforge.sources.tables import load_table
 
 
@@ -36,13 +42,42 @@ def latest_model(spark: SparkSession, tables_dir: str) -> tuple[Dictionary, Netw
     return dictionary, latest_snapshot(stored_weights(spark, tables_dir), shape)[1]
 
 
+def windows_and_dictionary(
+    spark: SparkSession, tables_dir: str, size: int = DEFAULT_WINDOW_SIZE
+) -> tuple[DataFrame, Dictionary]:
+    """Every window of the token feed, and the stored dictionary."""
+    windows, dictionary = concurrently(
+        spark,
+        lambda: sliding_windows(corpus_tokens(spark, tables_dir), size),
+        lambda: stored_dictionary(spark, tables_dir),
+    )
+    return windows, dictionary
+
+
 def corpus_examples(spark: SparkSession, tables_dir: str) -> ExampleSet:
     """Every window of the token feed, ready to be scored."""
-    windows = sliding_windows(corpus_tokens(spark, tables_dir))
-    return ExampleSet.of(windows, stored_dictionary(spark, tables_dir), DEFAULT_WINDOW_SIZE)
+    return ExampleSet.of(*windows_and_dictionary(spark, tables_dir), DEFAULT_WINDOW_SIZE)
 
 
 def examples_and_model(spark: SparkSession, tables_dir: str) -> tuple[ExampleSet, Network]:
     """`corpus_examples` and the newest snapshot."""
-    examples = corpus_examples(spark, tables_dir)
-    return examples, latest_snapshot(stored_weights(spark, tables_dir), examples.shape)[1]
+    windows, dictionary = windows_and_dictionary(spark, tables_dir)
+    shape = Shape(DEFAULT_WINDOW_SIZE, dictionary.width)
+    examples, (_, network) = concurrently(
+        spark,
+        lambda: ExampleSet.of(windows, dictionary, DEFAULT_WINDOW_SIZE),
+        lambda: latest_snapshot(stored_weights(spark, tables_dir), shape),
+    )
+    return examples, network
+
+
+def corpus_training_set(
+    spark: SparkSession, tables_dir: str, settings: TrainingSettings, hold_out: bool
+) -> AbstractContextManager[TrainingSet]:
+    """The token feed packed for training, with or without a validation split."""
+    return training_set(
+        *windows_and_dictionary(spark, tables_dir, settings.window_size),
+        settings,
+        size_hint=corpus_tokens(spark, tables_dir).count(),
+        held_out=is_held_out("seq_id", "pos", seed=settings.seed) if hold_out else None,
+    )

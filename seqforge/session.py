@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_LIMIT_KEY = "spark.seqforge.maxBroadcastBytes"
@@ -32,6 +35,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, whose jobs share the cluster instead of taking turns."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those SQL settings that the user has not chosen."""

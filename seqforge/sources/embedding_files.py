@@ -10,6 +10,9 @@ from seqforge.functions.text import split_fields
 from seqforge.operators.partitioning import computed_once
 from seqforge.sources.lines import with_count_before
 
+# On cells made of these characters a cast is already strict, so one test serves the whole line.
+_PLAIN_CELLS = r"\A[^,]*+,[^,]*+,[-+.,0-9eE]*+\z"
+
 
 def parse_embedding_lines(lines: DataFrame) -> DataFrame:
     """Parse every line of a batch or a stream, keeping the bad ones.
@@ -29,7 +32,8 @@ def parse_embedding_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("token").isNull(), "bad_id")
         .when(F.array_max("values").isNull(), "no_numbers")
     )
-    parsed = computed_once(split, values=F.transform("cells", to_vector_value))
+    values = F.when(F.col("line").rlike(_PLAIN_CELLS), F.col("cells").try_cast("array<double>"))
+    parsed = computed_once(split, values=values.otherwise(F.transform("cells", to_vector_value)))
     return parsed.withColumn("reason", reason)
 
 

@@ -18,10 +18,10 @@ from seqforge.functions.numbers import integer_divide
 from seqforge.operators.ordering import with_total_before
 from seqforge.operators.partitioning import lookup_join, spread
 from seqforge.sources.tables import load_table, local_table
+from seqforge.sources.workspace import materialize
 
 BLOCK_LINES = 65536
 
-_URI_PREFIX = r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*"
 _FILE_NUMBER = re.compile(r"\D*(\d{1,18})\D*")
 _MAX_PIECE_BYTES = 1 << 44
 _LISTING_ROW_BYTES = 64
@@ -46,20 +46,21 @@ def read_lines(
     listing = local_table(
         spark,
         [
-            {"path": re.sub(_URI_PREFIX, "", file), "id": ids[whole], "piece": piece}
+            # A scan spells a URI without a host with one slash, and the listing with three.
+            {"path": file.replace(":///", ":/", 1), "id": ids[whole], "piece": piece}
             for file, (whole, piece) in pieces.items()
         ],
         "path string, id bigint, piece bigint",
     )
     scanned = text.select(
-        F.regexp_replace("_metadata.file_path", _URI_PREFIX, "").alias("path"),
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
     listing_bytes = sum(len(file) + _LISTING_ROW_BYTES for file in pieces)
     return lookup_join(scanned, listing, ["path"], listing_bytes, salt_by=["split_start"]).select(
-        F.col("id").alias(id_column),
+        F.coalesce("id", F.raise_error(F.concat(F.lit("Unlisted file "), "path"))).alias(id_column),
         (F.col("piece") * _MAX_PIECE_BYTES + F.col("split_start")).alias("block"),
         "line_no",
         "line",
@@ -84,9 +85,16 @@ def line_order(*leading: str) -> Column:
 def with_count_before(
     lines: DataFrame, name: str, count: Column, across_files: bool = False
 ) -> DataFrame:
-    """Add `name`: the sum of `count` over the earlier lines of the file, or of all files."""
+    """Add `name`: the sum of `count` over the earlier lines of the file, or of all files.
+
+    That takes two passes, so the lines are stored first. They are then parsed only once, and both
+    passes see the same blocks even if the cluster is resized and would split the files otherwise.
+    """
     keys, blocks = ([], ["file_id", "block"]) if across_files else (["file_id"], ["block"])
-    return with_total_before(lines, name, count, keys=keys, blocks=blocks, order=["line_no"])
+    stored = materialize(lines.withColumn("_count", count), "lines")
+    return with_total_before(
+        stored, name, F.col("_count"), keys=keys, blocks=blocks, order=["line_no"]
+    ).drop("_count")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Tokenizer output: headerless lines of the form `word,[id id ...],frequency`."""
+"""Tokenizer output: headerless lines of the form `word,[id id ...],frequency`.
+
+There is no quoting and no trimming. Empty fields at the end of a line do not count.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqforge.functions.numbers import to_integer
@@ -10,59 +13,67 @@ from seqforge.functions.text import split_fields
 from seqforge.operators.partitioning import computed_once
 from seqforge.sources.lines import with_count_before
 
+# Three fields, of which the last is spelled like an integer.
+LINE_PATTERN = r"\A[^,]*+,[^,]*+,[+-]?[0-9]++,*+\z"
+
 
 def parse_token_lines(lines: DataFrame) -> DataFrame:
-    """Parse every line of a batch or a stream, keeping the bad ones.
+    """Parse every line for validation, keeping the bad ones.
 
-    Adds `word`, `frequency`, the id list as text (`cells`) and as numbers (`values`, null where a
-    cell is no integer), and `reason`, which is null unless the line has to be discarded.
+    Adds the id list as text (`cells`) and as numbers (`values`, null where a cell is no integer),
+    and `reason`, which is null unless the line has to be discarded.
     """
-    fields = F.col("fields")
-    split = lines.withColumn("fields", split_fields(F.col("line"), ",")).select(
-        *lines.columns,
-        F.size(fields).alias("field_count"),
-        F.get(fields, 0).alias("word"),
-        split_fields(F.translate(F.get(fields, 1), "[]", ""), " ").alias("cells"),
-        to_integer(F.get(fields, 2)).alias("frequency"),
-    )
+    fields = split_fields(F.col("line"), ",")
     reason = (
-        F.when(F.col("field_count") != 3, "field_count")
-        .when(F.col("frequency").isNull(), "bad_frequency")
+        F.when(F.size(fields) != 3, "field_count")
+        .when(_frequency().isNull(), "bad_frequency")
         .when(F.array_max("values").isNull(), "no_ids")
     )
-    parsed = computed_once(split, values=F.transform("cells", lambda cell: to_integer(cell)))
-    return parsed.withColumn("reason", reason).drop("field_count")
+    with_cells = lines.withColumn("cells", _id_cells(F.get(fields, 1)))
+    return computed_once(with_cells, values=_integers(F.col("cells"))).withColumn("reason", reason)
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
     """One row per id, addressed by `line_no` and `id_no`. Needs no shuffle and works on streams."""
-    return _accepted(lines).select(
-        "file_id", "line_no", F.posexplode("ids").alias("id_no", "token"), "word", "frequency"
-    )[["file_id", "line_no", "id_no", "word", "token", "frequency"]]
+    ids = _with_ids(lines).select("*", F.posexplode("ids").alias("id_no", "token"))
+    return ids.select("file_id", "line_no", "id_no", "word", "token", "frequency")
 
 
 def file_tokens(lines: DataFrame, across_files: bool = False) -> DataFrame:
     """One row per id, with `pos` counting from 0 in each file or through all files in id order."""
-    accepted = _accepted(lines).select("file_id", "block", "line_no", "word", "ids", "frequency")
     return (
-        with_count_before(accepted, "first_pos", F.size("ids"), across_files)
+        with_count_before(_with_ids(lines), "first_pos", F.size("ids"), across_files)
         .select("*", F.posexplode("ids").alias("id_no", "token"))
-        .select(
-            "file_id",
-            (F.col("first_pos") + F.col("id_no")).alias("pos"),
-            "word",
-            "token",
-            "frequency",
-        )
+        .selectExpr("file_id", "first_pos + id_no AS pos", "word", "token", "frequency")
     )
 
 
 def write_token_files(vocabulary: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one line per word. The part files, taken in name order, are sorted by word."""
-    line = F.format_string("%s,[%d],%d", "word", "token", "frequency")
+    line = F.concat("word", F.lit(",["), "token", F.lit("],"), "frequency")
     vocabulary.orderBy("word").select(line).write.mode(mode).text(path)
 
 
-def _accepted(lines: DataFrame) -> DataFrame:
-    parsed = parse_token_lines(lines).where(F.col("reason").isNull())
-    return computed_once(parsed, ids=F.array_compact("values"))
+def _with_ids(lines: DataFrame) -> DataFrame:
+    """The valid lines with their `word`, `frequency` and integer `ids`."""
+    ids = F.array_compact(_integers(_id_cells(_field(2))))
+    fielded = lines.withColumns({"word": _field(1), "frequency": _frequency()})
+    parsed = computed_once(fielded, ids=F.when(F.col("frequency").isNotNull(), ids))
+    return parsed.where("size(ids) > 0").drop("line")
+
+
+def _field(number: int) -> Column:
+    # Cheaper than splitting, and right for any line that has that many fields.
+    return F.substring_index(F.substring_index("line", ",", number), ",", -1)
+
+
+def _frequency() -> Column:
+    return F.when(F.col("line").rlike(LINE_PATTERN), _field(3).try_cast("int"))
+
+
+def _id_cells(field: Column) -> Column:
+    return split_fields(F.replace(F.replace(field, F.lit("[")), F.lit("]")), " ")
+
+
+def _integers(cells: Column) -> Column:
+    return F.transform(cells, lambda cell: to_integer(cell))

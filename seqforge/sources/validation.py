@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from seqforge.sources.embedding_files import parse_embedding_lines
 from seqforge.sources.token_files import parse_token_lines
 
+# A token line in its usual form, from which nothing can be discarded.
+_FLAWLESS_TOKEN_LINE = r"\A[^,]*+,\[[0-9]{1,9}(?: [0-9]{1,9}){0,15}\],[0-9]{1,9}\z"
+
 
 def parse_inputs(token_lines: DataFrame, embedding_lines: DataFrame) -> DataFrame:
     """The parsed lines of both inputs in one table, told apart by `source`."""
@@ -19,13 +22,15 @@ def parse_inputs(token_lines: DataFrame, embedding_lines: DataFrame) -> DataFram
     return tokens.unionByName(embeddings)
 
 
-def discarded_lines(parsed: DataFrame) -> DataFrame:
+def discarded_lines(token_lines: DataFrame, embedding_lines: DataFrame) -> DataFrame:
     """The lines that yield no row, each with the first rule that it breaks."""
+    parsed = parse_inputs(_unusual(token_lines), embedding_lines)
     return parsed.where(F.col("reason").isNotNull()).drop("cells", "values")
 
 
-def discarded_cells(parsed: DataFrame) -> DataFrame:
+def discarded_cells(token_lines: DataFrame, embedding_lines: DataFrame) -> DataFrame:
     """The cells that are silently dropped from lines that are otherwise accepted."""
+    parsed = parse_inputs(_unusual(token_lines), embedding_lines)
     indexes = F.transform("values", lambda value, index: F.when(value.isNull(), index))
     return (
         parsed.where(F.col("reason").isNull() & F.exists("values", F.isnull))
@@ -48,3 +53,7 @@ def file_quality(parsed: DataFrame) -> DataFrame:
         F.sum(kept).alias("kept_cells"),
         (F.sum(cells) - F.sum(kept)).alias("dropped_cells"),
     )
+
+
+def _unusual(token_lines: DataFrame) -> DataFrame:
+    return token_lines.where(~F.col("line").rlike(_FLAWLESS_TOKEN_LINE))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from seqforge.sources.tables import write_table
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_LOCAL_FOLDER_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -31,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
-        return f"file://{_local_folder().name}"
+        with _LOCAL_FOLDER_LOCK:
+            return f"file://{_local_folder().name}"
     raise StorageError(f"Set {CHECKPOINT_KEY} to a folder that all executors can reach.")
 
 

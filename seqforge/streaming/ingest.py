@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqforge.functions.vectors import is_usable
-from seqforge.operators.dictionary import commonest_width
+from seqforge.operators.dictionary import commonest_width, vector_shapes
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
+from seqforge.session import core_count
 from seqforge.sources.embedding_files import embedding_entries
 from seqforge.sources.keyed_table import KeyedTable
 from seqforge.sources.token_files import line_tokens
@@ -36,13 +37,16 @@ def maintain_dictionary(
     The width is that of `initial`. Every row names the line that it came from, so a line that
     arrives late never replaces the vector of a later one.
     """
-    width, _ = commonest_width(initial)
+    width, _ = commonest_width(vector_shapes(initial))
     no_line = F.lit(None).cast("long")
     table.replace(initial.withColumns({"file_id": no_line, "line_no": no_line}), version=0)
     origin = F.struct("file_id", "line_no")
 
     def commit(batch: DataFrame, version: int) -> None:
         entry = F.struct("word", "embedding", "file_id", "line_no")
+        cores = core_count(table.spark)
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         newest = (
             embedding_entries(batch)
             .where(is_usable(F.col("embedding"), width))

@@ -7,95 +7,128 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from seqforge.functions.numbers import integer_divide
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
 
-BLOCK_BITS = 12
+# A state key covers 2^12 positions of 2^5 neighbouring sequence ids.
+POSITION_BITS = 12
+SEQUENCE_BITS = 5
 
 
 def completed_windows(
-    tokens: DataFrame, size: int = DEFAULT_WINDOW_SIZE, block_bits: int = BLOCK_BITS
+    tokens: DataFrame, size: int = DEFAULT_WINDOW_SIZE, position_bits: int = POSITION_BITS
 ) -> DataFrame:
     """`seq_id`, `pos`, `context`, `target` and `completed_at` for `size + 1` adjacent positions.
 
     No window spans a gap, since the gap may still be filled, so no row is ever withdrawn.
 
-    State is kept per block of positions, which splits a hot sequence over many keys. A block
-    remembers one bit per position, to recognize repeats, and only those tokens that an incomplete
-    window still waits with: a handful, unless the feed has holes.
+    State is kept per tile of bounded size: a hot sequence spreads over many keys, and short ones
+    share a key, laid end to end on one axis of places. A tile remembers the ranges of places that
+    it has seen, to recognize repeats, and only the few tokens at the ends of those ranges, with
+    which a window may still be completed.
     """
-    block_size = 1 << block_bits
-    if not 1 <= size <= block_size:
-        raise ValueError(f"The window size must be from 1 to {block_size}, not {size}.")
-    home = F.shiftright("pos", block_bits)
-    # The first tokens of a block also end the last windows of the block before it.
-    blocks = F.sequence(F.shiftright(F.col("pos") - size, block_bits), home)
-    slots = [f"token_{slot}" for slot in range(size + 1)]
-    columns = ["seq_id", "pos", "completed_at", *slots]
-    return (
+    if size < 1:
+        raise ValueError(f"A window needs at least one context token, not {size}.")
+    # The first tokens of a block of positions also end the last windows of the block before it.
+    blocks = F.sequence(
+        F.shiftright(F.col("pos") - size, position_bits), F.shiftright("pos", position_bits)
+    )
+    band = F.shiftright("seq_id", SEQUENCE_BITS)
+    first_id = F.shiftleft("band", SEQUENCE_BITS)
+    first_pos = F.shiftleft("block", position_bits)
+    # One unused place after each sequence keeps windows from running into the next.
+    stride = (1 << position_bits) + size + 1
+    placed = (
         tokens.where(F.col("token").isNotNull())
-        .select("*", F.explode(blocks).alias("block"))
-        .select("seq_id", "block", "pos", "token", F.unix_micros("emitted_at").alias("sent"))
-        .groupBy("seq_id", "block")
+        .select("*", band.cast("long").alias("band"), F.explode(blocks).alias("block"))
+        .select(
+            "band",
+            F.col("block").cast("long"),
+            ((F.col("seq_id") - first_id) * stride + (F.col("pos") - first_pos)).alias("place"),
+            F.col("token").cast("long"),
+            F.unix_micros("emitted_at").alias("sent"),
+        )
+    )
+    # A stateful operator is slow per row, so tokens enter it and windows leave it in parcels.
+    parcels = (
+        placed.mapInArrow(_parcel_tokens, "band bigint, block bigint, tokens binary")
+        .groupBy("band", "block")
         .applyInPandasWithState(
-            functools.partial(_advance_block, size, block_size, columns),
-            ", ".join(f"{name} bigint" for name in columns),
-            "seen binary, waiting binary",
+            functools.partial(_advance_tile, size),
+            "band bigint, block bigint, windows array<bigint>",
+            "bounds binary, waiting binary",
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .select(
-            "seq_id",
-            "pos",
-            F.array(*slots[:-1]).alias("context"),
-            F.col(slots[-1]).alias("target"),
-            F.timestamp_micros("completed_at").alias("completed_at"),
-        )
     )
+    at, windows = F.col("at"), F.col("windows")
+    starts = F.sequence(F.lit(0), F.size(windows) - 1, F.lit(size + 3))
+    return parcels.withColumn("at", F.explode(starts)).select(
+        (first_id + integer_divide(windows[at], stride)).alias("seq_id"),
+        (first_pos + windows[at] % stride).alias("pos"),
+        F.slice(windows, at + 2, size).alias("context"),
+        windows[at + size + 1].alias("target"),
+        F.timestamp_micros(windows[at + size + 2]).alias("completed_at"),
+    )
+
 
+def _parcel_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each stretch of a batch that belongs to one tile, after sorting the batch."""
+    for batch in batches:
+        ordered = batch.sort_by([("band", "ascending"), ("block", "ascending")])
+        band, block, *fields = (column.to_numpy() for column in ordered.columns)
+        starts = np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (block[1:] != block[:-1])])
+        tokens = [part.tobytes() for part in np.split(np.stack(fields), starts[1:], axis=1)]
+        yield pa.record_batch({"band": band[starts], "block": block[starts], "tokens": tokens})
 
-def _advance_block(
-    size: int,
-    block_size: int,
-    columns: list[str],
-    key: tuple[int, int],
-    arrivals: Iterator[pd.DataFrame],
-    state: GroupState,
+
+def _advance_tile(
+    size: int, key: tuple[int, int], arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add a block's new tokens to its state and emit the windows that they complete."""
-    seq_id, block = key
-    origin, span = block * block_size, np.arange(size + 1)
-    seen = np.zeros(block_size + size, bool)
-    token, sent = np.zeros((2, len(seen)), np.int64)
-    if state.exists:
-        bits, waiting = state.get
-        seen[:] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(seen))
-        places, *values = np.frombuffer(waiting, np.int64).reshape(3, -1)
-        token[places], sent[places] = values
-
-    def complete() -> np.ndarray:
-        return np.logical_and.reduce([seen[slot : slot + block_size] for slot in span])
-
-    before = complete()
+    """Add a tile's new tokens to its state, and emit the windows that they complete.
+
+    Each window is laid out as its first place, its tokens and the time of its latest token.
+    """
+    saved = state.get if state.exists else (b"", b"")
+    bounds, waiting = np.frombuffer(saved[0], np.int64), _token_columns(saved[1])
     for frame in arrivals:
-        _, _, pos, *values = frame.to_numpy().T
-        places = pos - origin
-        seen[places] = True
-        token[places], sent[places] = values
-    after = complete()
-
-    needed = np.zeros_like(seen)
-    for slot in span:
-        needed[slot : slot + block_size] |= ~after
-    places = np.flatnonzero(seen & needed)
-    waiting = np.stack([places, token[places], sent[places]])
-    state.update((np.packbits(seen).tobytes().rstrip(b"\0"), waiting.tobytes()))
-
-    starts = np.flatnonzero(after & ~before)
-    if len(starts):
-        members = span[:, None] + starts
-        heading = [np.full(len(starts), seq_id), origin + starts, sent[members].max(axis=0)]
-        yield pd.DataFrame(np.vstack([*heading, token[members]]).T, columns=columns)
+        arrived = np.hstack([_token_columns(parcel) for parcel in frame["tokens"]])
+        bounds, waiting, (places, tokens, times) = _absorb(size, bounds, waiting, arrived)
+        if places.size:
+            windows = np.vstack([places[0], tokens, times.max(axis=0)]).T.ravel()
+            yield pd.DataFrame({"band": key[:1], "block": key[1:], "windows": [windows]})
+    state.update((bounds.tobytes(), waiting.tobytes()))
+
+
+def _token_columns(parcel: bytes) -> np.ndarray:
+    return np.frombuffer(parcel, np.int64).reshape(3, -1)
+
+
+def _absorb(
+    size: int, bounds: np.ndarray, waiting: np.ndarray, arrived: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The new state, and the members of the new windows by field, slot and window.
+
+    `bounds` alternates the starts and ends of the seen ranges. Each token is a column of place,
+    id and time.
+    """
+    places, first_copy = np.unique(arrived[0], return_index=True)
+    new = arrived[:, first_copy[bounds.searchsorted(places, "right") % 2 == 0]]
+    edges = np.setxor1d(new[0], new[0] + 1, assume_unique=True)
+    bounds = np.setxor1d(bounds, edges, assume_unique=True)
+
+    pool = np.hstack([new, waiting])
+    order = pool[0].argsort(kind="stable")
+    pool, is_new = pool[:, order], order < new.shape[1]
+    places = pool[0]
+    complete = np.flatnonzero(places[size:] - places[:-size] == size) + np.arange(size + 1)[:, None]
+    completed_now = complete[:, is_new[complete].any(axis=0)]
+
+    range_end = bounds.searchsorted(places, "right")
+    to_edge = np.minimum(places - bounds[range_end - 1], bounds[range_end] - 1 - places)
+    return bounds, pool[:, to_edge < size], pool[:, completed_now]

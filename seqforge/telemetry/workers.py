@@ -62,7 +62,7 @@ def average_models(reports: DataFrame) -> DataFrame:
 
 
 def model_drift(reports: DataFrame, outlier_factor: float = 3) -> DataFrame:
-    """How far each worker's model is from the average, and whether that is far beyond the median."""
+    """Each worker's distance from the averaged model, and whether it is far beyond the median."""
     averages = (
         average_models(reports.withColumn("velocity", F.lit(None).cast("array<double>")))
         .where(F.col("workers") >= 2)
@@ -82,7 +82,7 @@ def model_drift(reports: DataFrame, outlier_factor: float = 3) -> DataFrame:
 
 
 def step_losses(reports: DataFrame, every: int = 10) -> DataFrame:
-    """The workers' losses at every `every`-th step of each run; statistics cover the finite ones."""
+    """The workers' losses at every `every`-th step of a run; statistics cover finite ones."""
     step = F.col("first_step").cast("long") + F.col("offset")
     finite = F.when(is_finite(F.col("loss")), F.col("loss"))
     return (

@@ -275,7 +275,8 @@ def _event_log_lines(rng):
 
     def dataset():
         level = {flag: rng.random() < 0.5 for flag in ("Use Disk", "Use Memory", "Deserialized")}
-        fields = {"RDD ID": rng.randrange(12), "Name": rng.choice(["a, b", 'say "x"', "two\nlines"])}
+        name = rng.choice(["a, b", 'say "x"', "two\nlines"])
+        fields = {"RDD ID": rng.randrange(12), "Name": name}
         fields |= {"Number of Partitions": 4, "Storage Level": some(level) | {"Replication": 2}}
         return some(fields)
 

@@ -215,7 +215,8 @@ def test_an_ml_pipeline_fits_saves_and_restores(spark, small_tables, tmp_path):
     tokens = inputs.corpus_tokens(spark, small_tables)
     vectors = table_path(small_tables, "token_vectors")
     regressor = NextTokenRegressor(dictionaryPath=vectors, windowSize=2, epochs=3)
-    fitted = Pipeline(stages=[SlidingWindows(windowSize=2), ValidationSplit(), regressor]).fit(tokens)
+    stages = [SlidingWindows(windowSize=2), ValidationSplit(), regressor]
+    fitted = Pipeline(stages=stages).fit(tokens)
     fitted.save(str(tmp_path / "model"))
     scored = PipelineModel.load(str(tmp_path / "model")).transform(tokens)
     assert_same_rows(scored, fitted.transform(tokens).toArrow())

@@ -1,5 +1,6 @@
 """The building blocks that replace per-group windows and range joins, against brute force."""
 
+import math
 import random
 import statistics
 from collections import Counter
@@ -16,16 +17,17 @@ from tests.support import WITHOUT_BROADCASTS, rows_of, settings
 @pytest.mark.parametrize("per_key", [True, False])
 def test_running_totals_cross_blocks(spark, per_key):
     rng = random.Random(0)
-    rows = sorted((rng.randrange(3), rng.randrange(-9, 9), n, rng.randint(-2, 5)) for n in range(400))
+    rows = sorted((n % 3, rng.randrange(-9, 9), n, rng.randint(-2, 5)) for n in range(400))
     expected, totals = [], Counter()
     for row in rows:
         group = row[0] if per_key else None
         expected.append((*row, totals[group]))
         totals[group] += row[3]
-    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "key int, block int, n int, size int")
+    rng.shuffle(rows)
+    frame = spark.createDataFrame(rows, "key int, block int, n int, size int")
     keys, blocks = (["key"], ["block"]) if per_key else ([], ["key", "block"])
-    result = with_total_before(frame, "before", F.col("size"), keys=keys, blocks=blocks, order=["n"])
-    assert rows_of(result, *frame.columns, "before") == expected
+    result = with_total_before(frame, "total", F.col("size"), keys=keys, blocks=blocks, order=["n"])
+    assert rows_of(result, *frame.columns, "total") == expected
 
 
 def test_medians_are_exact_at_any_magnitude(spark):
@@ -53,7 +55,8 @@ def test_intervals_of_any_length_see_each_point_once(spark):
     spans += [(key, 1000 + n, at, at) for n, (key, at, _) in enumerate(points[:20])]
     expected = []
     for key, number, start, end in spans:
-        inside = [v for k, at, v in points if k == key and start <= at and (end is None or at <= end)]
+        limit = math.inf if end is None else end
+        inside = [value for owner, at, value in points if owner == key and start <= at <= limit]
         expected.append((key, number, sum(inside) if inside else None))
 
     def timed(rows, schema, *names):

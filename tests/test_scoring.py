@@ -18,7 +18,8 @@ def ordered(frame, *keys):
 def test_snapshot_comparison(spark, scenario):
     tables, corpus = scenario
     features, labels = corpus.features, corpus.labels
-    losses = np.array([brute_force.losses(corpus.model(e), features, labels) for e in corpus.epochs])
+    models = map(corpus.model, corpus.epochs)
+    losses = np.array([brute_force.losses(model, features, labels) for model in models])
     result = ordered(scoring.snapshot_comparison(spark, tables), "epoch")
     assert list(result.epoch) == corpus.epochs
     assert_allclose(result.mse, losses.mean(axis=1), rtol=1e-11)
@@ -36,7 +37,7 @@ def test_context_ablation(spark, scenario):
         blanked = [(*ids[:slot], None, *ids[slot + 1 :]) for ids in corpus.windows.context]
         variants[f"slot_{slot}"] = corpus.encode(blanked)
     model, labels = corpus.model(), corpus.labels
-    expected = [brute_force.losses(model, features, labels).mean() for features in variants.values()]
+    expected = [brute_force.losses(model, x, labels).mean() for x in variants.values()]
     result = ordered(scoring.context_ablation(spark, tables), "variant")
     assert list(result.variant) == list(variants)
     assert_allclose(result.mse, expected, rtol=1e-11)

@@ -94,7 +94,7 @@ def test_one_pass_over_the_feed_beats_the_baseline(spark, medium_tables):
 def test_a_long_sequence_is_split_over_many_state_keys(spark, tmp_path):
     rows = [(1, pos, pos % 7, None, None, START) for pos in range(1600)]
     feed = stream_table(spark, write_tables(tmp_path, {"sequence_tokens": rows}), "sequence_tokens")
-    windows = completed_windows(feed, size=3, block_bits=4)
+    windows = completed_windows(feed, size=3, position_bits=4)
     query = append_to_table(windows, f"{tmp_path}/out", StreamRun(f"{tmp_path}/checkpoint"))
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal >= 100

@@ -162,7 +162,8 @@ def test_an_epoch_holds_each_training_example_once(spark, scenario, fit_on_all):
     assert len(totals) == 3
     assert_allclose(sum(totals), np.r_[len(labels), labels.sum(axis=0)], atol=1e-3)
     losses = brute_force.losses(corpus.model(), corpus.features, corpus.labels)
-    assert_allclose([train.mse, validation.mse], [losses[~held_out].mean(), losses[held_out].mean()])
+    assert_allclose(train.mse, losses[~held_out].mean())
+    assert_allclose(validation.mse, losses[held_out].mean())
     baseline = ((corpus.labels[held_out] - corpus.labels[~held_out].mean(axis=0)) ** 2).mean()
     assert data.validation.constant_mse(data.train.mean_label) == pytest.approx(baseline)
 

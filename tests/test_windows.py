@@ -12,7 +12,13 @@ from seqforge.functions.sampling import is_held_out, split_name
 from seqforge.operators.coverage import distinct_windows, yield_by_window_size
 from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.examples import build_examples
-from seqforge.operators.windows import CHUNK_POSITIONS, chunk_windows, sliding_windows, token_chunks
+from seqforge.operators.windows import (
+    CHUNK_POSITIONS,
+    chunk_windows,
+    gapless_chunks,
+    sliding_windows,
+    token_chunks,
+)
 from seqforge.plans import features
 from tests.brute_force import Corpus
 from tests.support import rows_of
@@ -46,6 +52,14 @@ def test_windows_do_not_depend_on_how_sequences_are_cut(spark, corpus, size, chu
     assert rows_of(chunk_windows(chunks, size)) == expected
 
 
+@pytest.mark.parametrize(("lookahead", "chunk"), [(1, 1), (2, 5), (7, 3)])
+def test_gapless_chunks_equal_the_general_ones(spark, lookahead, chunk):
+    rows = [(length, pos, pos * length) for length in range(18) for pos in range(length)]
+    tokens = spark.createDataFrame(rows, TOKENS)
+    expected = rows_of(token_chunks(tokens, lookahead, chunk_positions=chunk))
+    assert rows_of(gapless_chunks(tokens, lookahead, chunk_positions=chunk)) == expected
+
+
 def test_one_huge_sequence_spreads_over_the_partitions(spark):
     count = 100 * CHUNK_POSITIONS
     tokens = spark.range(count).selectExpr("0L AS seq_id", "id AS pos", "xxhash64(id) AS token")
@@ -75,7 +89,7 @@ def test_examples_by_hand(spark):
 
 
 def test_the_smaller_of_two_equally_common_widths_wins(spark):
-    vectors = [(1, [1.0] * 3), (2, [1.0] * 3), (3, [1.0] * 2), (4, [math.nan] * 2), (5, []), (6, [])]
+    vectors = list(enumerate([[1.0] * 3, [1.0] * 3, [1.0] * 2, [math.nan] * 2, [], []], start=1))
     dictionary = Dictionary.from_table(spark.createDataFrame(vectors, VECTORS))
     assert (dictionary.width, rows_of(dictionary.entries, "token")) == (2, [(3,)])
 

@@ -7,6 +7,7 @@ import dataclasses
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,7 @@ from seqforge.plans.catalog import QUERIES
 from seqforge.session import build_session
 from seqforge.sources.lines import read_lines, with_line_numbers
 from seqforge.sources.tables import write_table
+from seqforge.sources.workspace import job_workspace
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -29,8 +31,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seqforge").setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        args.handler(build_session(args.master), args)
+        # A query leaves its models and reports in the workspace; other commands leave nothing.
+        with nullcontext() if args.handler is _query else job_workspace(spark):
+            args.handler(spark, args)
     except SeqforgeError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

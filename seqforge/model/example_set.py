@@ -205,15 +205,16 @@ class ExampleSet:
         self,
         compute: Callable[[Batch], np.ndarray],
         uses: Sequence[str] = (),
-        tasks: int | None = None,
+        is_scan: bool = False,
     ) -> np.ndarray | None:
         """The sum of a fixed-size vector over all batches, or None if there are no examples.
 
-        Each task adds up its own batches. If `tasks` promises that there are few of them, their
-        sums are fetched directly, which saves a stage in every averaging round.
+        Each task adds up its own batches, and a shuffle adds up the tasks. If the rows are a plain
+        scan, so that the tasks can be counted beforehand, and these are few, their sums are fetched
+        directly instead. That saves a stage in every averaging round.
         """
         partials = self.partial_totals(compute, uses)
-        if tasks is not None and tasks <= MAX_COLLECTED_PARTIALS:
+        if is_scan and self.rows.rdd.getNumPartitions() <= MAX_COLLECTED_PARTIALS:
             sums = partials.toArrow().column("total").combine_chunks()
             return sums.flatten().to_numpy().reshape(len(sums), -1).sum(0) if len(sums) else None
         cells = sum_by_index(partials).toArrow().sort_by("index")

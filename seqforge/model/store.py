@@ -23,7 +23,7 @@ from seqforge.errors import ModelError
 from seqforge.model.network import Network, Shape
 from seqforge.session import broadcast_limit, shuffle_width
 from seqforge.sources import files
-from seqforge.sources.tables import local_table
+from seqforge.sources.tables import local_table, write_table
 
 CELL_SCHEMA = "param string, row_no int, col_no int, weight double, velocity double"
 MANIFEST = "_model.json"
@@ -51,7 +51,7 @@ def save_network(
     cells = network_table(spark, network)
     if not with_velocity:
         cells = cells.withColumn("velocity", F.lit(None).cast("double"))
-    cells.coalesce(1).write.mode("overwrite").parquet(path)
+    write_table(cells.coalesce(1), path, "overwrite")
     shape = network.shape
     size = {"cells": shape.size, "window_size": shape.window_size, "width": shape.width}
     files.publish_text(spark, f"{path}/{MANIFEST}", json.dumps({**(details or {}), **size}))

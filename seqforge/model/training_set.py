@@ -30,7 +30,11 @@ from seqforge.session import core_count
 from seqforge.sources.workspace import temporary_folder
 
 SHARES_PER_PACK = 16
-MAX_PACKS_PER_TASK = 256
+MAX_PACKS_PER_FILE = 8192
+# A small averaging round gets a file per core, up to this many. A large one is read in parallel
+# through its small row groups, which keeps the number of files in proportion to the data.
+_MAX_SMALL_FILES = 32
+_PACK_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary": "false"}
 # The averaging round of examples that are only ever scored.
 _NO_ROUND = -1
 
@@ -89,7 +93,6 @@ class TrainingSet:
 
     everything: ExampleSet
     rounds: Sequence[ExampleSet]
-    tasks_per_round: int
     train: Moments
     validation: Moments
     fit_on_all: bool
@@ -120,7 +123,7 @@ class TrainingSet:
             losses = mean_squares(errors)
             return _by_split(batch, np.stack([losses, matches(errors, losses)], axis=1))
 
-        total = examples.total(compute, ["held_out"], self.tasks_per_round * len(self.rounds))
+        total = examples.total(compute, ["held_out"], is_scan=True)
         train, validation = (np.zeros(6) if total is None else total).reshape(2, -1).tolist()
         return Score(*train), Score(*validation)
 
@@ -146,20 +149,21 @@ def training_set(
     checked_shape(settings.window_size, dictionary.width)
     rounds = settings.rounds_per_epoch(size_hint)
     packs = max(1, math.ceil(size_hint / (rounds * SHARES_PER_PACK * settings.share_size)))
-    tasks = min(packs, max(core_count(spark), math.ceil(packs / MAX_PACKS_PER_TASK)))
-    packs -= packs % tasks
+    small_files = min(packs, core_count(spark), _MAX_SMALL_FILES)
+    files = max(small_files, math.ceil(packs / MAX_PACKS_PER_FILE))
     marked = with_window(windows).select(
         *keys, "window", (F.lit(False) if held_out is None else held_out).alias("held_out")
     )
     single = ExampleSet.of_packed(marked, dictionary, settings.window_size)
     drawn = single.rows.withColumn("draw", random_key("order", settings.seed, *keys))
-    examples = single.over(_pack(drawn, rounds, packs, tasks, fit_on_all))
+    examples = single.over(_pack(drawn, rounds, packs, files, fit_on_all))
 
     with temporary_folder(spark, "training-set") as folder:
-        examples.rows.write.partitionBy("round_no").parquet(f"{folder}/packs")
-        stored = spark.read.schema(examples.rows.schema).parquet(f"{folder}/packs")
+        path = f"{folder}/packs"
+        examples.rows.write.options(**_PACK_OPTIONS).partitionBy("round_no").parquet(path)
+        stored = spark.read.schema(examples.rows.schema).parquet(path)
         everything = examples.over(stored)
-        train, validation = _moments(everything, tasks * rounds)
+        train, validation = _moments(everything)
         if not fit_on_all and not train.examples:
             raise NoExamplesError("The training split is empty.")
         cached = [
@@ -169,14 +173,14 @@ def training_set(
         # Descent runs in single precision, which is twice as fast; sums and scores use doubles.
         by_round = [everything.over(rows).read_as(dtype=np.float32) for rows in cached]
         try:
-            yield TrainingSet(everything, by_round, tasks, train, validation, fit_on_all)
+            yield TrainingSet(everything, by_round, train, validation, fit_on_all)
         finally:
             for rows in cached:
                 rows.unpersist()
 
 
-def _pack(drawn: DataFrame, rounds: int, packs: int, tasks: int, fit_on_all: bool) -> DataFrame:
-    """Deal windows into `packs` packs and `tasks` files for each averaging round."""
+def _pack(drawn: DataFrame, rounds: int, packs: int, files: int, fit_on_all: bool) -> DataFrame:
+    """Deal windows into `packs` packs and `files` files for each averaging round."""
 
     def pack(group: pa.Table) -> pa.Table:
         ordered = group.sort_by("draw")
@@ -189,26 +193,27 @@ def _pack(drawn: DataFrame, rounds: int, packs: int, tasks: int, fit_on_all: boo
         )
 
     fitted = F.lit(fit_on_all) | ~F.col("held_out")
+    pack_no = F.pmod("draw", F.lit(rounds * packs))
     numbers = {
-        "file_no": F.pmod("draw", F.lit(rounds * tasks)).cast("int"),
-        "round_no": F.when(fitted, F.pmod("draw", F.lit(rounds)).cast("int")).otherwise(_NO_ROUND),
-        "pack_no": F.pmod("draw", F.lit(rounds * packs)),
+        "file_no": (pack_no % (rounds * files)).cast("int"),
+        "round_no": F.when(fitted, (pack_no % rounds).cast("int")).otherwise(_NO_ROUND),
+        "pack_no": pack_no,
     }
     return (
         drawn.select("draw", "held_out", "window")
         .withColumns(numbers)
-        .repartitionById(rounds * tasks, "file_no")
-        .groupBy(*numbers)
+        .repartitionById(rounds * files, "file_no")
+        .groupBy("pack_no", "round_no", "file_no")
         .applyInArrow(pack, "held_out array<boolean>, window binary, round_no int")
     )
 
 
-def _moments(examples: ExampleSet, tasks: int) -> list[Moments]:
+def _moments(examples: ExampleSet) -> list[Moments]:
     def compute(batch: Batch) -> np.ndarray:
         squares = [np.einsum("ij,ij->i", side, side) for side in (batch.features, batch.labels)]
         return _by_split(batch, np.stack(squares, axis=1), batch.features, batch.labels)
 
-    total = examples.total(compute, ["held_out"], tasks)
+    total = examples.total(compute, ["held_out"], is_scan=True)
     if total is None:
         raise NoExamplesError("No sequence has enough tokens to fill a window.")
     return [

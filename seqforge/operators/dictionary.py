@@ -33,10 +33,12 @@ class Dictionary:
 
     @classmethod
     def from_table(cls, table: DataFrame, allow_empty: bool = False) -> Dictionary:
-        """Use a table with one row per `token`. The width is its commonest vector length."""
+        """Use a table with one row per `token`. The width is its commonest vector length.
+
+        A table without a known token raises, unless `allow_empty` is set and it has a width.
+        """
         width, size = commonest_width(vector_shapes(table))
-        if size == 0 and not allow_empty:
-            raise NoVectorsError(f"No token has a finite vector of {width} values.")
+        _check_vectors(width, None if allow_empty else size)
         return cls.of_width(table, width, size)
 
     @classmethod
@@ -54,11 +56,9 @@ class Dictionary:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Dictionary:
         """Build the dictionary from the lines of embedding exports."""
-        versions = materialize(vector_versions(embedding_entries(lines)), "vector-versions")
-        width, size = commonest_width(versions)
-        if size == 0:
-            raise NoVectorsError(f"The embedding files hold no finite vector of {width} values.")
-        return cls.of_width(latest_vectors(versions, width), width, size)
+        vectors, width, size = exported_vectors(lines)
+        _check_vectors(width, size)
+        return cls.of_width(vectors, width, size)
 
     @property
     def size_in_bytes(self) -> int:
@@ -77,19 +77,21 @@ class Dictionary:
         name: str,
         value: Column | None = None,
         salt_by: Sequence[str] | None = None,
+        copies: int = 1,
     ) -> DataFrame:
         """Add the column `name`: `token`'s vector, or null for an unknown token.
 
         `value` may replace the vector by an expression over `embedding`. It is computed once per
-        dictionary entry rather than once per row.
+        dictionary entry rather than once per row. A plan with several such lookups states their
+        number in `copies`, so that together they respect the broadcast limit.
         """
         lookup = self.entries.select(
             F.col("token").alias("_token"),
             (F.col("embedding") if value is None else value).alias(name),
         )
         keyed = rows.withColumn("_token", token.cast("long"))
-        salt_by = salt_by or rows.columns
-        return lookup_join(keyed, lookup, ["_token"], self.size_in_bytes, salt_by).drop("_token")
+        size = copies * self.size_in_bytes
+        return lookup_join(keyed, lookup, ["_token"], size, salt_by or rows.columns).drop("_token")
 
 
 def vector_shapes(table: DataFrame) -> DataFrame:
@@ -118,17 +120,26 @@ def vector_versions(entries: DataFrame) -> DataFrame:
 
 
 def commonest_width(shapes: DataFrame) -> tuple[int, int]:
-    """The width with the most vectors (tie: the smaller), and its tokens with a finite vector."""
+    """The width with the most vectors (tie: the smaller), and its tokens with a finite vector.
+
+    Both are 0 without vectors.
+    """
     commonest = _widths_by_frequency(shapes).first()
-    if commonest is None:
-        raise NoVectorsError("The embedding input holds no vector.")
-    return commonest.width, commonest.known
+    return (commonest.width, commonest.known) if commonest else (0, 0)
+
+
+def exported_vectors(lines: DataFrame) -> tuple[DataFrame, int, int]:
+    """The last usable vector of each token in embedding exports, their width and their number."""
+    versions = materialize(vector_versions(embedding_entries(lines)), "vector-versions")
+    width, size = commonest_width(versions)
+    return latest_vectors(versions, width), width, size
 
 
 def width_profile(entries: DataFrame) -> DataFrame:
     """Vectors, tokens and non-finite vectors per length. `is_dim` marks the commonest length."""
     shapes = _stored_shapes(entries)
     width, _ = commonest_width(shapes)
+    _check_vectors(width)
     return shapes.groupBy("width").agg(
         F.sum("vectors").alias("vectors"),
         F.count("*").alias("tokens"),
@@ -191,6 +202,13 @@ def changed_tokens(old: Dictionary, new: Dictionary) -> DataFrame:
     )
 
 
+def _check_vectors(width: int, known: int | None = None) -> None:
+    if width == 0:
+        raise NoVectorsError("The embedding input holds no vector.")
+    if known == 0:
+        raise NoVectorsError(f"The embedding input holds no finite vector of {width} values.")
+
+
 def _stored_shapes(entries: DataFrame) -> DataFrame:
     return materialize(vector_versions(entries).drop("word", "embedding"), "vector-shapes")
 

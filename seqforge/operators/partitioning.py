@@ -24,10 +24,9 @@ def spread(
     """
     spark = rows.sparkSession
     cores = core_count(spark)
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) < cores:
+    if not 0 < files.input_file_count(rows) < cores:
         return rows
-    size = sum(files.file_size(spark, unquote(path)) for path in paths)
+    size = sum(files.file_size(spark, unquote(path)) for path in rows.inputFiles())
     return rows.repartition(cores, *keys) if size <= cores * bytes_per_core else rows
 
 

@@ -11,6 +11,7 @@ from seqforge.functions.sampling import DEFAULT_SEED, uniform
 from seqforge.model import decoding, scoring
 from seqforge.model.example_set import ExampleSet
 from seqforge.operators.ordering import with_overall
+from seqforge.operators.partitioning import salted_join
 from seqforge.operators.windows import (
     DEFAULT_WINDOW_SIZE,
     chunk_windows,
@@ -152,9 +153,8 @@ def next_token_decode(spark: SparkSession, tables_dir: str, count: int = 5) -> D
     dictionary, network = inputs.latest_model(spark, tables_dir)
     endings = sequence_endings(inputs.corpus_tokens(spark, tables_dir))
     suggestions = decoding.suggest_tokens(endings, dictionary, network, count)
-    return dictionary.attach(suggestions, F.col("token"), "word", F.col("word")).select(
-        "seq_id", "rank", "token", "word", "similarity"
-    )
+    named = salted_join(suggestions, dictionary.entries, ["token"], ["seq_id"], "left")
+    return named.select("seq_id", "rank", "token", "word", "similarity")
 
 
 def greedy_generation(spark: SparkSession, tables_dir: str, steps: int = 8) -> DataFrame:

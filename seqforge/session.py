@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_KEY = "spark.seqforge.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
@@ -32,7 +33,8 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Partition count for a shuffle that is followed by heavy work on every row."""
-    return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores, chosen = core_count(spark), spark.conf.get(SHUFFLE_PARTITIONS_KEY, None)
+    return max(cores, int(chosen)) if chosen else 2 * cores
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

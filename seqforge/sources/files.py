@@ -2,40 +2,65 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seqforge.errors import StorageError
 
+_SPARK_OUTPUT = re.compile(r"part-\d+.*|_SUCCESS|_temporary|_model\.json.*|\..*\.crc")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is present."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int:
     """A file's length in bytes."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getLen()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path in name order that matches a pattern, without fetching the others."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def input_file_count(rows: DataFrame) -> int:
+    """The length of `rows.inputFiles()`, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but earlier Spark output, so a mistyped path costs no data."""
+    system, location = locate(spark, path)
+    for status in system.listStatus(location) if system.exists(location) else []:
+        found = status.getPath()
+        if not _SPARK_OUTPUT.fullmatch(found.getName()):
+            raise StorageError(f"Not replacing {path}: it holds {found.toString()}.")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder with its parents and return its full URI."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
     return system.makeQualified(location).toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -45,7 +70,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file so that readers see all of it or nothing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     pending = location.suffix(".pending")
     stream = system.create(pending)
     try:
@@ -56,12 +81,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise StorageError(f"Could not create {path}.")
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder. Only `workspace.temporary_folder`, which made it, calls this."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqforge.functions.numbers import to_double, to_integer
 from seqforge.operators.partitioning import computed_once
 from seqforge.session import core_count, default_settings, shuffle_width
+from seqforge.sources.files import check_replaceable
 from seqforge.sources.lines import line_order, with_count_before
 
 # The columns of the per-epoch metrics file and their types, in file order.
@@ -63,6 +64,7 @@ def write_metrics_by_run(report: DataFrame, path: str, mode: str = "errorifexist
 
 def write_summary(summary: DataFrame, path: str) -> None:
     """Replace the folder `path` by one `Metric,Value` file with a single run's statistics."""
+    check_replaceable(summary.sparkSession, path)
     rows = summary.select("Metric", "Value").repartition(1)
     rows.write.mode("overwrite").csv(path, **_WRITE_OPTIONS)
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seqforge.sources.files import check_replaceable
+
 LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 
 # Declared rather than inferred: a stream needs the schema up front, and a batch read saves a job.
@@ -85,6 +87,8 @@ def stream_table(
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write `rows` as Parquet and return the stored table."""
+    if mode == "overwrite":
+        check_replaceable(rows.sparkSession, path)
     has_vectors = any(dtype == "array<double>" for _, dtype in rows.dtypes)
     rows.write.mode(mode).options(**_VECTOR_OPTIONS if has_vectors else {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,11 +15,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from seqforge.errors import StorageError
+from seqforge.session import default_settings
 from seqforge.sources import files
 from seqforge.sources.tables import write_table
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+_WORKSPACE_KEY = "spark.seqforge.workspace"
 _LOCAL_FOLDER_LOCK = threading.Lock()
 
 
@@ -40,19 +42,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for results that a returned DataFrame still reads."""
-    return f"{shared_folder(spark)}/seqforge/{label}-{uuid.uuid4().hex}"
+    """An unused path for results that a returned DataFrame still reads.
+
+    It lies in this application's part of the shared folder, or in the current `job_workspace`.
+    """
+    application = f"{shared_folder(spark)}/seqforge-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(_WORKSPACE_KEY, application)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that is removed when the block ends."""
     folder = new_folder(spark, label)
-    files.make_folder(spark, folder)
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
     try:
         yield folder
     finally:
-        files.remove_own_folder(spark, folder)
+        system.delete(location, True)
+
+
+@contextmanager
+def job_workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in one temporary folder, which goes with the block.
+
+    DataFrames that read them must be used up inside it.
+    """
+    with temporary_folder(spark, "job") as folder:
+        with default_settings(spark, {_WORKSPACE_KEY: folder}):
+            yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

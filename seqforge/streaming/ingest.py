@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqforge.functions.vectors import is_usable
-from seqforge.operators.dictionary import commonest_width, vector_shapes
+from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
 from seqforge.session import core_count
 from seqforge.sources.embedding_files import embedding_entries
@@ -37,7 +37,7 @@ def maintain_dictionary(
     The width is that of `initial`. Every row names the line that it came from, so a line that
     arrives late never replaces the vector of a later one.
     """
-    width, _ = commonest_width(vector_shapes(initial))
+    width = Dictionary.from_table(initial, allow_empty=True).width
     no_line = F.lit(None).cast("long")
     table.replace(initial.withColumns({"file_id": no_line, "line_no": no_line}), version=0)
     origin = F.struct("file_id", "line_no")

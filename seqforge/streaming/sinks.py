@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seqforge.session import default_settings
+from seqforge.session import SHUFFLE_PARTITIONS_KEY, default_settings, shuffle_width
 
 # Without a watermark, state grows with the stream, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -33,7 +33,8 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a prepared stream."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with default_settings(spark, _STATE_ON_DISK):
+        partitions = {SHUFFLE_PARTITIONS_KEY: str(shuffle_width(spark))}
+        with default_settings(spark, _STATE_ON_DISK | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

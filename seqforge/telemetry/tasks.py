@@ -48,8 +48,9 @@ def attributed_tasks(log_lines: DataFrame) -> DataFrame:
 
 
 def all_tasks(reported: DataFrame, log_lines: DataFrame) -> DataFrame:
-    """The tasks that listeners reported, plus those of runs that only left an event log."""
-    return reported.unionByName(attributed_tasks(log_lines), allowMissingColumns=True)
+    """The tasks that listeners reported, plus those that only an event log knows."""
+    only_logged = attributed_tasks(log_lines).join(_once(reported), TASK_KEY, "left_anti")
+    return reported.unionByName(only_logged, allowMissingColumns=True)
 
 
 def task_totals(tasks: DataFrame) -> DataFrame:

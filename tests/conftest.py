@@ -13,8 +13,9 @@ from tests.support import WITHOUT_BROADCASTS, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Each task gets a second attempt, as on a cluster, so that tests can make tasks fail.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 from seqforge.session import BROADCAST_LIMIT_KEY
 from seqforge.sources.tables import SCHEMAS
@@ -36,6 +37,17 @@ def rows_of(frame, *columns):
     return sorted(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
 
 
+def failing_once(frame):
+    """The same rows, but every task that computes them dies at the end of its first attempt."""
+
+    def run(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    return frame.mapInArrow(run, frame.schema)
+
+
 def run_sql(statement, tables_dir):
     """Run a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:

@@ -33,7 +33,7 @@ from seqforge.sources.tables import load_table, table_path
 from seqforge.telemetry.monitor import RunMonitor
 from tests import brute_force
 from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, failing_once, rows_of, run_sql, settings
 
 STEPS = sql_definitions(SQL_FOLDER, SQL_FOLDER / "steps")
 
@@ -162,22 +162,36 @@ def test_unusable_input_ends_with_a_clear_message(
     assert message in capsys.readouterr().err
 
 
+def test_a_command_leaves_no_intermediate_tables(spark, raw_input, tmp_path):
+    with settings(spark, {"spark.checkpoint.dir": tmp_path / "shared"}):
+        assert run("tokens", raw_input[1], tmp_path / "table") == 0
+    assert not list((tmp_path / "shared").rglob("*.parquet"))
+
+
+def test_a_folder_with_other_content_is_never_replaced(spark, raw_input, tmp_path, capsys):
+    (tmp_path / "notes.txt").write_text("keep")
+    assert run("tokens", raw_input[1], tmp_path, "--mode", "overwrite") == 1
+    assert "Not replacing" in capsys.readouterr().err
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_query_runs_from_the_command_line(spark, odd_tables, tmp_path):
     assert run("query", "heap_growth", odd_tables, "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
 
 
-def test_the_monitor_attributes_shuffles_to_their_epoch(spark):
+def test_the_monitor_attributes_shuffles_and_failures_to_their_epoch(spark):
     monitor = RunMonitor(spark, TrainingSettings())
     with monitor.recording():
         with monitor.phase(1, "fit"):
             spark.range(1000).repartition(4).count()
         spark.range(1000).repartition(4).count()
         with monitor.phase(2, "fit"):
-            spark.range(10).collect()
+            failing_once(spark.range(10, numPartitions=3)).collect()
     report = monitor.epoch_report()
     first, second = rows_of(report, "Epoch", "TotalShuffleReadBytes", "TotalShuffleWriteBytes")
     assert first[1] == first[2] > 0 and second == (2, 0, 0)
+    assert rows_of(report, "Epoch", "FailedTaskCount") == [(1, 0), (2, 3)]
 
 
 def test_merging_the_same_vectors_again_changes_nothing(spark, odd_tables, tmp_path):
@@ -187,6 +201,8 @@ def test_merging_the_same_vectors_again_changes_nothing(spark, odd_tables, tmp_p
     merged = maintain.upsert_vectors(table, lines).drop("action").toArrow()
     again = maintain.upsert_vectors(table, lines)
     assert {row.action for row in again.collect()} == {"kept", "unchanged"}
+    nothing = maintain.upsert_vectors(table, lines.where("line = ''"))
+    assert {row.action for row in nothing.collect()} == {"kept"}
     assert_same_rows(table.read(), merged)
 
 

@@ -10,6 +10,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from seqforge.errors import NoExamplesError
+from seqforge.model import example_set
 from seqforge.model import training as training_loop
 from seqforge.model.example_set import ExampleSet
 from seqforge.model.local_sgd import averaging_round
@@ -23,7 +24,7 @@ from seqforge.plans import corpus as corpus_queries
 from seqforge.plans import features, inputs, training
 from tests import brute_force
 from tests.brute_force import PARAMS, Corpus, flat
-from tests.support import settings
+from tests.support import failing_once, settings
 
 
 def packed(spark, tables, options, windows=None, **layout):
@@ -168,16 +169,26 @@ def test_an_epoch_holds_each_training_example_once(spark, scenario, fit_on_all):
     assert data.validation.constant_mse(data.train.mean_label) == pytest.approx(baseline)
 
 
-def test_the_seed_and_not_the_partitioning_decides_the_model(spark, small_tables):
-    def weights(seed, partitions):
+def test_the_seed_decides_the_model_and_partitioning_or_retries_do_not(spark, small_tables):
+    def weights(seed, windows):
         options = TrainingSettings(epochs=2, seed=seed)
-        windows = features.sliding_windows(spark, small_tables).repartition(partitions)
         with packed(spark, small_tables, options, windows) as data:
             return training_loop.fit(data, options)[0].weights
 
-    first = weights(seed=1, partitions=1)
-    assert_allclose(weights(seed=1, partitions=7), first, rtol=0, atol=1e-12)
-    assert not np.allclose(weights(seed=2, partitions=1), first)
+    windows = features.sliding_windows(spark, small_tables)
+    first = weights(1, windows.repartition(1))
+    assert_allclose(weights(1, failing_once(windows.repartition(7))), first, rtol=0, atol=1e-12)
+    assert not np.allclose(weights(2, windows), first)
+
+
+def test_many_tasks_are_averaged_by_a_shuffle_to_the_same_model(spark, medium_tables, monkeypatch):
+    options = TrainingSettings()
+    with packed(spark, medium_tables, options) as data:
+        start = training_loop.initial_network(data, options)
+        fetched = averaging_round(data.rounds[0], start, options).network
+        monkeypatch.setattr(example_set, "MAX_COLLECTED_PARTIALS", 0)
+        shuffled = averaging_round(data.rounds[0], start, options).network
+    assert_allclose(shuffled.weights, fetched.weights, rtol=0, atol=1e-14)
 
 
 def test_training_leaves_no_cache_and_no_files_behind(spark, odd_tables, tmp_path):
@@ -262,6 +273,19 @@ def test_hyperparameter_search(spark, medium_tables, tmp_path):
     assert (saved["window_size"], saved["learning_rate"]) == (best.window_size, best.learning_rate)
 
 
+def test_a_window_size_without_examples_gets_no_error_and_cannot_win(spark, odd_tables):
+    rows = training.hyperparameter_search(spark, odd_tables, [2, 600], [0.01]).collect()
+    assert rows[0].is_best and rows[1] == (600, 0.01, 0, None, None, False)
+
+
+def test_a_packaged_model_scores_like_the_snapshot(spark, odd_tables):
+    corpus = Corpus.load(odd_tables)
+    splits = training.model_load(spark, odd_tables).toPandas()
+    losses = brute_force.losses(corpus.model(), corpus.features, corpus.labels)
+    assert splits.examples.sum() == len(losses)
+    assert splits.examples @ splits.mse == pytest.approx(losses.sum(), rel=1e-12)
+
+
 def test_linear_baseline_is_the_ridge_solution(spark, scenario):
     tables, corpus = scenario
     x, y = corpus.features, corpus.labels
@@ -281,7 +305,7 @@ def test_monitored_training_measures_every_epoch(spark, small_tables):
     report = report.sort_values("Epoch", ignore_index=True)
     assert report.shape == (3, 17) and report.notna().all(axis=None)
     assert report.Timestamp.is_monotonic_increasing and report.TrainingLoss.is_monotonic_decreasing
-    assert (report.MaxTaskDuration > 0).all()
+    assert (report.MaxTaskDuration > 0).all() and report.TotalShuffleWriteBytes[0] > 0
     assert report.AvgTaskDuration.between(report.MinTaskDuration, report.MaxTaskDuration).all()
     assert report.TotalMemoryMB.between(report.UsedMemoryMB, report.MaxMemoryMB).all()
     assert report.ProcessCpuLoad.between(0, 100).all()

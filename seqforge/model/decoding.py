@@ -25,9 +25,9 @@ from seqforge.model.candidates import (
     ClusteredCandidates,
     directions,
 )
-from seqforge.model.example_set import Batch, ExampleSet, vector_matrix
+from seqforge.model.example_set import Batch, ExampleSet
 from seqforge.model.network import Network
-from seqforge.operators.dictionary import Dictionary
+from seqforge.operators.dictionary import Dictionary, vector_matrix
 from seqforge.session import broadcast_limit, shuffle_width
 from seqforge.sources.workspace import materialize
 
@@ -158,11 +158,10 @@ def _search(
     examples = examples.read_as(slice_size=_QUERIES_PER_SLICE)
     if not examples.dictionary.fits_broadcast:
         return _search_shards(examples, index_type, search, schema, keep)
-    tokens, vectors = examples.reader.broadcast_vectors()
-    spark = examples.rows.sparkSession
-    if not vectors.any():
+    spark, matrix = examples.rows.sparkSession, examples.dictionary.shared_matrix.value
+    if not matrix["vectors"].any():
         return spark.createDataFrame([], examples.output_schema(schema, keep))
-    shared = spark.sparkContext.broadcast(vars(index_type.of(tokens, vectors)))
+    shared = spark.sparkContext.broadcast(vars(index_type.of(**matrix)))
     return examples.derive(lambda batch: search(index_type(**shared.value), batch), schema, keep)
 
 
@@ -192,7 +191,7 @@ def _search_shards(
     def run(tile: pa.Table, shard: pa.Table) -> pa.Table:
         if not tile.num_rows or not shard.num_rows:
             return arrow_schema.empty_table()
-        compute = functools.partial(search, index_type.of(*vector_matrix(shard, shape.width)))
+        compute = functools.partial(search, index_type.of(**vector_matrix(shard, shape.width)))
         results = [reader.apply(compute, rows, arrow_schema, keep) for rows in tile.to_batches()]
         return pa.Table.from_batches(results)
 

@@ -126,21 +126,18 @@ class BatchReader:
         computed = [_arrow_column(np.concatenate(column)) for column in zip(*slices)]
         return pa.record_batch([*map(rows.column, keep), *computed], schema.names).cast(schema)
 
-    def broadcast_vectors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens and vectors of a dictionary that was broadcast."""
-        tokens, matrices = self.vectors.value
-        return tokens.to_numpy(), matrices[np.float64][:-1]
-
     def _look_up(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if self.vectors is None:
             joined = values.reshape(-1, self.shape.width)
             indexes = np.where(np.isnan(joined[:, 0]), -1, np.arange(len(joined)))
             return _with_zero_row(joined).astype(self.dtype, copy=False), indexes
-        tokens, matrices = self.vectors.value
-        # A worker process keeps the broadcast between tasks, so it converts the matrix only once.
-        if self.dtype not in matrices:
-            matrices[self.dtype] = matrices[np.float64].astype(self.dtype)
-        return matrices[self.dtype], tokens.get_indexer(values)
+        # A worker process keeps the broadcast between tasks, so it prepares the lookup only once.
+        shared = self.vectors.value
+        if self.dtype not in shared:
+            matrix = _with_zero_row(shared["vectors"]).astype(self.dtype, copy=False)
+            shared[self.dtype] = pd.Index(shared["tokens"]), matrix
+        tokens, matrix = shared[self.dtype]
+        return matrix, tokens.get_indexer(values)
 
 
 @dataclass(frozen=True)
@@ -165,11 +162,7 @@ class ExampleSet:
         shape = Shape(window_size, dictionary.width)
         if not dictionary.fits_broadcast:
             return cls(_join_vectors(rows, dictionary), BatchReader(shape, None), dictionary)
-        entries = dictionary.entries.select("token", "embedding").toArrow()
-        tokens, vectors = vector_matrix(entries, dictionary.width)
-        matrices = {np.float64: _with_zero_row(vectors)}
-        shared = rows.sparkSession.sparkContext.broadcast((pd.Index(tokens), matrices))
-        return cls(rows, BatchReader(shape, shared), dictionary)
+        return cls(rows, BatchReader(shape, dictionary.shared_matrix), dictionary)
 
     @property
     def shape(self) -> Shape:
@@ -253,13 +246,6 @@ def sum_by_index(partials: DataFrame) -> DataFrame:
     return cells.groupBy("index").agg(F.sum("total").alias("total"))
 
 
-def vector_matrix(entries: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of some dictionary entries in ascending order, and their vectors as a matrix."""
-    ordered = entries.sort_by("token")
-    values = ordered.column("embedding").combine_chunks().flatten().to_numpy()
-    return ordered.column("token").to_numpy(), values.reshape(-1, width)
-
-
 def _join_vectors(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Replace the ids in `window` by their vectors, end to end; NaN marks an unknown token."""
     identity = [name for name in rows.columns if name != "window"]

@@ -9,6 +9,7 @@ lost executor costs only the rereading of its files.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -39,6 +40,26 @@ _PACK_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictiona
 _NO_ROUND = -1
 
 
+@dataclass(frozen=True)
+class Layout:
+    """An epoch's averaging rounds, and the packs and files of each.
+
+    Only `files` depends on the cluster, and it has no bearing on the trained model.
+    """
+
+    rounds: int
+    packs: int
+    files: int
+
+    @classmethod
+    def plan(cls, examples: int, settings: TrainingSettings, cores: int) -> Layout:
+        """The layout for about that many examples."""
+        rounds = settings.rounds_per_epoch(examples)
+        packs = max(1, math.ceil(examples / (rounds * SHARES_PER_PACK * settings.share_size)))
+        files = max(min(packs, cores, _MAX_SMALL_FILES), math.ceil(packs / MAX_PACKS_PER_FILE))
+        return cls(rounds, packs, files)
+
+
 @dataclass(frozen=True)
 class Moments:
     """Sums over a set of examples, from which its means and spreads follow."""
@@ -147,16 +168,13 @@ def training_set(
     """
     spark = windows.sparkSession
     checked_shape(settings.window_size, dictionary.width)
-    rounds = settings.rounds_per_epoch(size_hint)
-    packs = max(1, math.ceil(size_hint / (rounds * SHARES_PER_PACK * settings.share_size)))
-    small_files = min(packs, core_count(spark), _MAX_SMALL_FILES)
-    files = max(small_files, math.ceil(packs / MAX_PACKS_PER_FILE))
+    layout = Layout.plan(size_hint, settings, core_count(spark))
     marked = with_window(windows).select(
         *keys, "window", (F.lit(False) if held_out is None else held_out).alias("held_out")
     )
     single = ExampleSet.of_packed(marked, dictionary, settings.window_size)
     drawn = single.rows.withColumn("draw", random_key("order", settings.seed, *keys))
-    examples = single.over(_pack(drawn, rounds, packs, files, fit_on_all))
+    examples = single.over(_pack(drawn, layout, fit_on_all))
 
     with temporary_folder(spark, "training-set") as folder:
         path = f"{folder}/packs"
@@ -166,21 +184,31 @@ def training_set(
         train, validation = _moments(everything)
         if not fit_on_all and not train.examples:
             raise NoExamplesError("The training split is empty.")
-        cached = [
-            stored.where(F.col("round_no") == number).select("window").persist()
-            for number in range(rounds)
-        ]
         # Descent runs in single precision, which is twice as fast; sums and scores use doubles.
-        by_round = [everything.over(rows).read_as(dtype=np.float32) for rows in cached]
-        try:
+        for_descent = everything.read_as(dtype=np.float32)
+        with _cached_rounds(stored, layout.rounds) as cached:
+            by_round = [for_descent.over(rows) for rows in cached]
             yield TrainingSet(everything, by_round, train, validation, fit_on_all)
-        finally:
-            for rows in cached:
-                rows.unpersist()
 
 
-def _pack(drawn: DataFrame, rounds: int, packs: int, files: int, fit_on_all: bool) -> DataFrame:
-    """Deal windows into `packs` packs and `files` files for each averaging round."""
+@contextmanager
+def _cached_rounds(stored: DataFrame, rounds: int) -> Iterator[list[DataFrame]]:
+    """Cache each averaging round on first use, under a name that storage reports can show."""
+    spark, suffix = stored.sparkSession, uuid.uuid4().hex[:8]
+    names = [f"training_examples_{number}_{suffix}" for number in range(rounds)]
+    try:
+        for number, name in enumerate(names):
+            stored.where(f"round_no = {number}").select("window").createTempView(name)
+            spark.catalog.cacheTable(name)
+        yield [spark.table(name) for name in names]
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+
+
+def _pack(drawn: DataFrame, layout: Layout, fit_on_all: bool) -> DataFrame:
+    """Deal windows into packs by their `draw`; each partition holds the packs of one file."""
+    rounds, packs, files = layout.rounds, layout.packs, layout.files
 
     def pack(group: pa.Table) -> pa.Table:
         ordered = group.sort_by("draw")

@@ -25,10 +25,9 @@ def file_coverage(files: DataFrame, tokens: DataFrame, status: DataFrame, size:
 
     `tokens` has `file_id`, `pos` and `token`; `status` comes from `token_status`.
     """
-    unknown_id = F.when(~F.col("known").eqNullSafe(True), F.col("token"))
-    masked = salted_join(tokens, status, ["token"], ["file_id", "pos"], "left").withColumn(
-        "token", unknown_id
-    )
+    looked_up = salted_join(tokens, status, ["token"], ["file_id", "pos"], "left")
+    # Known tokens become null, so the chunks hold the unknown ids in their places.
+    masked = looked_up.withColumn("token", F.when(~F.col("known").eqNullSafe(True), F.col("token")))
     chunks = materialize(gapless_chunks(masked, size, keys=["file_id"]).drop("positions"), "chunks")
     unknown = (
         chunks.select("file_id", F.explode(F.slice("tokens", 1, F.col("own"))).alias("token"))
@@ -94,6 +93,7 @@ def yield_by_window_size(
     tokens: DataFrame, dictionary: Dictionary, sizes: Sequence[int]
 ) -> DataFrame:
     """Per window size: examples, sequences that have one, unknown targets and clean examples."""
+    # The chunks hold, in place of each token, whether it is known.
     flagged = dictionary.attach(tokens, F.col("token"), "known", F.lit(True)).withColumn(
         "token", F.when(F.col("token").isNotNull(), F.col("known").isNotNull())
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,28 +73,36 @@ class Dictionary:
         """Whether every executor may hold a copy."""
         return self.size_in_bytes <= broadcast_limit(self.entries.sparkSession)
 
+    @cached_property
+    def shared_matrix(self) -> Broadcast | None:
+        """The entries as a broadcast `vector_matrix`, or None if they are too large for that."""
+        if not self.fits_broadcast:
+            return None
+        fetched = self.entries.select("token", "embedding").toArrow()
+        return self.entries.sparkSession.sparkContext.broadcast(vector_matrix(fetched, self.width))
+
     def attach(
-        self,
-        rows: DataFrame,
-        token: Column,
-        name: str,
-        value: Column | None = None,
-        salt_by: Sequence[str] | None = None,
-        copies: int = 1,
+        self, rows: DataFrame, token: Column, name: str, value: Column | None = None
     ) -> DataFrame:
         """Add the column `name`: `token`'s vector, or null for an unknown token.
 
         `value` may replace the vector by an expression over `embedding`. It is computed once per
-        dictionary entry rather than once per row. A plan with several such lookups states their
-        number in `copies`, so that together they respect the broadcast limit.
+        dictionary entry rather than once per row.
         """
         lookup = self.entries.select(
             F.col("token").alias("_token"),
             (F.col("embedding") if value is None else value).alias(name),
         )
         keyed = rows.withColumn("_token", token.cast("long"))
-        size = copies * self.size_in_bytes
-        return lookup_join(keyed, lookup, ["_token"], size, salt_by or rows.columns).drop("_token")
+        salt_by = [column for column, dtype in rows.dtypes if dtype != "array<double>"]
+        return lookup_join(keyed, lookup, ["_token"], self.size_in_bytes, salt_by).drop("_token")
+
+
+def vector_matrix(entries: pa.Table, width: int) -> dict[str, np.ndarray]:
+    """The `tokens` of some dictionary entries in ascending order, and their `vectors` as rows."""
+    ordered = entries.sort_by("token")
+    values = ordered["embedding"].combine_chunks().flatten().to_numpy()
+    return {"tokens": ordered["token"].to_numpy(), "vectors": values.reshape(-1, width)}
 
 
 def vector_shapes(table: DataFrame) -> DataFrame:

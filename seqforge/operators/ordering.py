@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from seqforge.session import shuffle_width
 from seqforge.sources.workspace import materialize
 
-# A bucket of `magnitude_bucket` spans a thousandth of its values' size.
-_BUCKETS_PER_LOG_UNIT = 1000
+# A bucket of `magnitude_bucket` spans half a percent of its values' size.
+_BUCKETS_PER_LOG_UNIT = 200
 _SMALLEST_RESOLVED_VALUE = 1e-12
 
 
@@ -113,18 +113,15 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ).drop("_bucket")
 
 
-def median_of_ranks(value: Column, lower: Column, ties: Column, size: Column) -> list[Column]:
-    """For a histogram row: `value` if it is the group's lower, and its upper, middle value."""
-    middles = (F.shiftright(size - 1, 1), F.shiftright(size, 1))
-    return [F.when(middle.between(lower, lower + ties - 1), value) for middle in middles]
-
-
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact median of `value` per group; for an even count, the mean of the middle two."""
-    low, high = median_of_ranks(
-        F.col(value).cast("double"), F.col("lower"), F.col("ties"), F.col("group_size")
-    )
-    median = (F.max(low) + F.max(high)) / 2
+    lower, size = F.col("lower"), F.col("group_size")
+
+    def value_at(rank: Column) -> Column:
+        holds_rank = (lower <= rank) & (rank < lower + F.col("ties"))
+        return F.max(F.when(holds_rank, F.col(value).cast("double")))
+
+    median = (value_at(F.shiftright(size - 1, 1)) + value_at(F.shiftright(size, 1))) / 2
     return value_ranks(rows, keys, value).groupBy(*keys).agg(median.alias(name))
 
 

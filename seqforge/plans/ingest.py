@@ -11,6 +11,7 @@ from seqforge.jobs.maintain import dictionary_table, upsert_vectors
 from seqforge.operators.coverage import file_coverage, missing_tokens
 from seqforge.operators.dictionary import token_status, width_profile
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
+from seqforge.session import concurrently
 from seqforge.sources.embedding_files import embedding_entries, parse_embedding_lines
 from seqforge.sources.lines import load_lines
 from seqforge.sources.tables import load_table
@@ -83,8 +84,12 @@ def embedding_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per token file, how many of its tokens and windows the embedding files cover."""
     token_lines, embedding_lines = _both_inputs(spark, tables_dir)
     files = load_table(spark, tables_dir, "token_lines").select("file_id").distinct()
-    status = token_status(embedding_entries(embedding_lines))
-    return file_coverage(files, file_tokens(token_lines), status, DEFAULT_WINDOW_SIZE)
+    tokens, status = concurrently(
+        spark,
+        lambda: file_tokens(token_lines),
+        lambda: token_status(embedding_entries(embedding_lines)),
+    )
+    return file_coverage(files, tokens, status, DEFAULT_WINDOW_SIZE)
 
 
 def missing_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

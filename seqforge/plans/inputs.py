@@ -39,7 +39,13 @@ def latest_model(spark: SparkSession, tables_dir: str) -> tuple[Dictionary, Netw
     """The stored dictionary and the newest snapshot."""
     dictionary = stored_dictionary(spark, tables_dir)
     shape = Shape(DEFAULT_WINDOW_SIZE, dictionary.width)
-    return dictionary, latest_snapshot(stored_weights(spark, tables_dir), shape)[1]
+    # Whoever needs the model is about to score, so the vectors are fetched at the same time.
+    (_, network), _ = concurrently(
+        spark,
+        lambda: latest_snapshot(stored_weights(spark, tables_dir), shape),
+        lambda: dictionary.shared_matrix,
+    )
+    return dictionary, network
 
 
 def windows_and_dictionary(
@@ -61,14 +67,12 @@ def corpus_examples(spark: SparkSession, tables_dir: str) -> ExampleSet:
 
 def examples_and_model(spark: SparkSession, tables_dir: str) -> tuple[ExampleSet, Network]:
     """`corpus_examples` and the newest snapshot."""
-    windows, dictionary = windows_and_dictionary(spark, tables_dir)
-    shape = Shape(DEFAULT_WINDOW_SIZE, dictionary.width)
-    examples, (_, network) = concurrently(
+    windows, (dictionary, network) = concurrently(
         spark,
-        lambda: ExampleSet.of(windows, dictionary, DEFAULT_WINDOW_SIZE),
-        lambda: latest_snapshot(stored_weights(spark, tables_dir), shape),
+        lambda: sliding_windows(corpus_tokens(spark, tables_dir)),
+        lambda: latest_model(spark, tables_dir),
     )
-    return examples, network
+    return ExampleSet.of(windows, dictionary, DEFAULT_WINDOW_SIZE), network
 
 
 def corpus_training_set(

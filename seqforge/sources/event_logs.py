@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.sources.lines import line_order, read_lines
@@ -60,7 +60,7 @@ def task_end_events(lines: DataFrame) -> DataFrame:
     info = F.col("`Task Info`")
     read = F.col("`Task Metrics`.`Shuffle Read Metrics`")
     written = F.col("`Task Metrics`.`Shuffle Write Metrics`")
-    read_bytes = _or_zero(read["Remote Bytes Read"]) + _or_zero(read["Local Bytes Read"])
+    read_bytes = F.zeroifnull(read["Remote Bytes Read"]) + F.zeroifnull(read["Local Bytes Read"])
     return (
         _events(lines, ["TaskEnd"], TASK_END_FIELDS)
         .where(info["Task ID"].isNotNull())
@@ -72,7 +72,7 @@ def task_end_events(lines: DataFrame) -> DataFrame:
             info["Executor ID"].alias("executor"),
             F.try_subtract(info["Finish Time"], info["Launch Time"]).alias("duration_ms"),
             read_bytes.alias("shuffle_read_bytes"),
-            _or_zero(written["Shuffle Bytes Written"]).alias("shuffle_write_bytes"),
+            F.zeroifnull(written["Shuffle Bytes Written"]).alias("shuffle_write_bytes"),
             F.coalesce(info["Failed"], F.lit(False)).alias("failed"),
         )
     )
@@ -114,8 +114,8 @@ def block_events(lines: DataFrame) -> DataFrame:
         "run_id",
         "event_order",
         info["Block ID"].alias("block_id"),
-        _or_zero(info["Memory Size"]).alias("memory_bytes"),
-        _or_zero(info["Disk Size"]).alias("disk_bytes"),
+        F.zeroifnull(info["Memory Size"]).alias("memory_bytes"),
+        F.zeroifnull(info["Disk Size"]).alias("disk_bytes"),
     )
 
 
@@ -152,7 +152,3 @@ def _events(lines: DataFrame, kinds: Sequence[str], fields: str) -> DataFrame:
         .select("run_id", "event_order", F.inline("values"))
         .where(F.col("Event").isin(names))
     )
-
-
-def _or_zero(count: Column) -> Column:
-    return F.coalesce(count, F.lit(0))

@@ -22,8 +22,9 @@ from seqforge.sources.workspace import materialize
 
 BLOCK_LINES = 65536
 
-_FILE_NUMBER = re.compile(r"\D*(\d{1,18})\D*")
+_FILE_NUMBER = re.compile(r"(-\d+)|\D*(\d+)\D*")
 _MAX_PIECE_BYTES = 1 << 44
+_MAX_TASK_LINES = 1 << 33
 _LISTING_ROW_BYTES = 64
 
 
@@ -58,10 +59,12 @@ def read_lines(
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
+    # The low bits of `line_no` count a task's lines, so blocks never reach the next split.
+    in_split = integer_divide(F.col("line_no") % _MAX_TASK_LINES, BLOCK_LINES)
     listing_bytes = sum(len(file) + _LISTING_ROW_BYTES for file in pieces)
     return lookup_join(scanned, listing, ["path"], listing_bytes, salt_by=["split_start"]).select(
         F.coalesce("id", F.raise_error(F.concat(F.lit("Unlisted file "), "path"))).alias(id_column),
-        (F.col("piece") * _MAX_PIECE_BYTES + F.col("split_start")).alias("block"),
+        (F.col("piece") * _MAX_PIECE_BYTES + F.col("split_start") + in_split).alias("block"),
         "line_no",
         "line",
     )
@@ -105,5 +108,6 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 def _file_ids(paths: Sequence[str]) -> dict[str, int]:
     stems = (unquote(posixpath.basename(path)).split(".")[0] for path in paths)
-    numbers = [int(match[1]) for match in map(_FILE_NUMBER.fullmatch, stems) if match]
-    return dict(zip(paths, numbers if len(set(numbers)) == len(paths) else range(len(paths))))
+    numbers = [int(match[1] or match[2]) for match in map(_FILE_NUMBER.fullmatch, stems) if match]
+    usable = len({number for number in numbers if -(2**63) <= number < 2**63}) == len(paths)
+    return dict(zip(paths, numbers if usable else range(len(paths))))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.functions.numbers import integer_divide
-from seqforge.operators.ordering import median_of_ranks, up_to_row, with_total_before
+from seqforge.operators.ordering import group_medians, with_total_before
 from seqforge.operators.partitioning import salted_join
 from seqforge.sources.event_logs import job_stage_events, task_end_events
+from seqforge.sources.workspace import materialize
 
 TASK_KEY = ["run_id", "task_id"]
 EPOCH_KEY = ["run_id", "epoch"]
@@ -95,41 +96,21 @@ def phase_costs(tasks: DataFrame) -> DataFrame:
 
 
 def stage_balance(tasks: DataFrame, straggler_factor: float = 3) -> DataFrame:
-    """Per stage: median and longest duration, stragglers, and how uneven the shuffle data is.
-
-    Tasks are first reduced to a histogram of whole milliseconds. Its size is limited by how long
-    a task can run, not by how many there are, so the exact median is cheap for any stage.
-    """
-    stage_key = ["run_id", "stage_id"]
-    moved = F.coalesce("shuffle_read_bytes", F.lit(0)) + F.coalesce("shuffle_write_bytes", F.lit(0))
-    succeeded = tasks.where(~F.col("failed")).withColumn("bytes", moved.cast("double"))
-    histogram = (
-        _once(succeeded, "stage_id", "duration_ms", "bytes")
-        .groupBy(*stage_key, "duration_ms")
-        .agg(
-            F.count("*").alias("ties"),
-            F.sum("bytes").alias("bytes"),
-            F.max("bytes").alias("max_bytes"),
-        )
-    )
-    stage, duration, ties = Window.partitionBy(*stage_key), F.col("duration_ms"), F.col("ties")
-    ranked = histogram.withColumns(
-        {
-            "lower": F.sum(ties).over(up_to_row(stage.orderBy(duration))) - ties,
-            "size": F.sum(ties).over(stage),
-        }
-    )
-    low, high = median_of_ranks(duration.cast("double"), F.col("lower"), ties, F.col("size"))
-    straggling = duration > straggler_factor * F.col("median_ms")
+    """Per stage: exact median and longest duration, stragglers, and how uneven its shuffle is."""
+    stage_key, duration = ["run_id", "stage_id"], F.col("duration_ms")
+    moved = F.zeroifnull("shuffle_read_bytes").cast("double") + F.zeroifnull("shuffle_write_bytes")
+    measured = tasks.where(~F.col("failed")).withColumn("bytes", moved)
+    succeeded = materialize(_once(measured, "stage_id", "duration_ms", "bytes"), "stage-tasks")
+    medians = group_medians(succeeded, stage_key, "duration_ms", "median_ms")
     return (
-        ranked.withColumn("median_ms", (F.max(low).over(stage) + F.max(high).over(stage)) / 2)
+        salted_join(succeeded, medians, stage_key, ["task_id"])
         .groupBy(*stage_key)
         .agg(
-            F.sum(ties).alias("tasks"),
+            F.count("*").alias("tasks"),
             F.max("median_ms").alias("median_ms"),
             F.max(duration).alias("max_ms"),
-            F.sum(F.when(straggling, ties).otherwise(0)).alias("stragglers"),
-            F.try_divide(F.max("max_bytes"), F.sum("bytes") / F.sum(ties)).alias("shuffle_skew"),
+            F.count_if(duration > straggler_factor * F.col("median_ms")).alias("stragglers"),
+            F.try_divide(F.max("bytes"), F.avg("bytes")).alias("shuffle_skew"),
         )
     )
 
@@ -219,4 +200,4 @@ def _attempt_counts() -> list[Column]:
 
 
 def _total(name: str) -> Column:
-    return F.sum(F.coalesce(name, F.lit(0))).alias(name)
+    return F.sum(F.zeroifnull(name)).alias(name)

@@ -125,8 +125,8 @@ def _token_lines(rng):
 
     long_file = [line() for _ in range(300)]
     long_file[40:40] = DIRTY_TOKEN_LINES
-    short_files = {3: ["a,[1 2],1"], 4: [""], 5: ["a,[1 2 3 4],1"], 60: ["a,[1 2 3 4 5],1"]}
-    return _numbered(rng, {0: DIRTY_TOKEN_LINES, 10**12: long_file} | short_files)
+    short_files = {-3: ["a,[1 2],1"], 4: [""], 5: ["a,[1 2 3 4],1"], 60: ["a,[1 2 3 4 5],1"]}
+    return _numbered(rng, {0: DIRTY_TOKEN_LINES, 2**63 - 1: long_file} | short_files)
 
 
 def _embedding_lines(rng):

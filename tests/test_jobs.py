@@ -1,7 +1,9 @@
 """Whole jobs, from text files to stored results, through the command line and as ML pipelines."""
 
 import csv
+import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -26,6 +28,7 @@ from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.examples import build_examples
 from seqforge.operators.windows import sliding_windows
 from seqforge.plans import features, inputs
+from seqforge.plans.catalog import QUERIES
 from seqforge.plans.definitions import SQL_FOLDER, sql_definitions
 from seqforge.sources.lines import load_lines
 from seqforge.sources.metrics_csv import read_metrics
@@ -175,6 +178,11 @@ def test_a_folder_with_other_content_is_never_replaced(spark, raw_input, tmp_pat
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(QUERIES)
+
+
 def test_a_query_runs_from_the_command_line(spark, odd_tables, tmp_path):
     assert run("query", "heap_growth", odd_tables, "--output", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6

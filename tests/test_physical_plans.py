@@ -54,3 +54,8 @@ def test_the_dictionary_is_broadcast_only_within_the_limit(spark, small_tables,
 def test_scoring_sends_ids_and_not_vectors_to_python(spark, small_tables, capsys):
     plan = plan_of(spark, small_tables, "mlp_predict", capsys)
     assert "MapInArrow" in plan and "embedding" not in plan
+
+
+def test_sequence_endings_are_cut_down_before_the_shuffle(spark, small_tables, capsys):
+    plan = plan_of(spark, small_tables, "context_flatten", capsys)
+    assert re.search(r"dense_rank\(.*\), 4, Partial", plan)

@@ -14,6 +14,7 @@ from seqforge.jobs.ingest import read_embeddings, read_metric_history, read_toke
 from seqforge.model import store
 from seqforge.model.network import Network, Shape
 from seqforge.operators.corpus import build_vocabulary
+from seqforge.operators.dictionary import Dictionary
 from seqforge.sources import files, metrics_csv, workspace
 from seqforge.sources.event_logs import read_event_logs
 from seqforge.sources.keyed_table import KeyedTable
@@ -27,10 +28,11 @@ def numbered_lines(spark, path):
     return rows_of(with_line_numbers(read_lines(spark, str(path))), "file_id", "line_no", "line")
 
 
-def test_line_order_survives_many_splits(spark, tmp_path):
-    lines = [str(number) * (number % 3) for number in range(3000)]
+@pytest.mark.parametrize(("count", "split_bytes"), [(3000, 500), (200_000, 600_000)])
+def test_line_order_survives_splits_and_blocks(spark, tmp_path, count, split_bytes):
+    lines = [str(number) * (number % 3) for number in range(count)]
     (tmp_path / "part-r-00007").write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert numbered_lines(spark, tmp_path) == [(7, *pair) for pair in enumerate(lines, 1)]
 
 
@@ -81,6 +83,15 @@ def test_embedding_lines_by_hand(spark, tmp_path):
     ]
 
 
+def test_the_width_comes_from_the_files(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(7, 100)) * 1e-4
+    lines = [",".join(map(str, [token, "word", *row])) for token, row in enumerate(vectors)]
+    (tmp_path / "embeddings.csv").write_text("\n".join(lines))
+    dictionary = Dictionary.from_lines(read_lines(spark, str(tmp_path)))
+    assert (dictionary.size, dictionary.width) == (7, 100)
+    assert_equal(dictionary.shared_matrix.value["vectors"], vectors)
+
+
 def test_a_vocabulary_is_written_as_sorted_token_files(spark, small_tables, tmp_path):
     vocabulary = build_vocabulary(load_table(spark, small_tables, "documents"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -18,7 +18,7 @@ from seqforge.model.network import Network, Shape, backpropagate, mean_squares
 from seqforge.model.selection import fit_until_plateau
 from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import load_network, saved_epochs
-from seqforge.model.training_set import training_set
+from seqforge.model.training_set import Layout, training_set
 from seqforge.operators.windows import sliding_windows
 from seqforge.plans import corpus as corpus_queries
 from seqforge.plans import features, inputs, training
@@ -57,6 +57,14 @@ def test_averaging_gets_more_frequent_with_the_corpus_but_stays_bounded():
     assert [TrainingSettings().rounds_per_epoch(size) for size in sizes] == [1, 1, 2, 7, 64, 1024]
 
 
+@pytest.mark.parametrize("examples", [10**9, 10**11, 10**13])
+def test_files_and_packs_stay_manageable_on_a_large_cluster(examples):
+    layout = Layout.plan(examples, TrainingSettings(), cores=8000)
+    files = layout.rounds * layout.files
+    assert examples / (layout.rounds * layout.packs) <= 2560
+    assert 10**5 < examples / files < 25 * 10**6 and files < 500_000
+
+
 def test_gradients_match_finite_differences():
     random, shape = np.random.default_rng(0), Shape(2, 3)
     weights = random.normal(size=shape.size)
@@ -195,6 +203,7 @@ def test_training_leaves_no_cache_and_no_files_behind(spark, odd_tables, tmp_pat
     with settings(spark, {"spark.checkpoint.dir": tmp_path}):
         with packed(spark, odd_tables, TrainingSettings()) as data:
             assert list(tmp_path.rglob("*.parquet"))
+            assert all(examples.rows.storageLevel.useMemory for examples in data.rounds)
     assert not list(tmp_path.rglob("*.parquet"))
     assert not any(examples.rows.storageLevel.useMemory for examples in data.rounds)
 

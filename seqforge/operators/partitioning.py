@@ -22,12 +22,19 @@ def spread(
 
     Larger inputs come back untouched, so the extra shuffle never grows with the data.
     """
+    if is_small_input(rows, bytes_per_core):
+        return rows.repartition(core_count(rows.sparkSession), *keys)
+    return rows
+
+
+def is_small_input(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> bool:
+    """Whether `rows` come from fewer files than there are cores, and those files are small."""
     spark = rows.sparkSession
     cores = core_count(spark)
     if not 0 < files.input_file_count(rows) < cores:
-        return rows
+        return False
     size = sum(files.file_size(spark, unquote(path)) for path in rows.inputFiles())
-    return rows.repartition(cores, *keys) if size <= cores * bytes_per_core else rows
+    return size <= cores * bytes_per_core
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

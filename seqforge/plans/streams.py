@@ -9,7 +9,9 @@ from seqforge.jobs.maintain import dictionary_table
 from seqforge.model.network import Shape
 from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import earliest_snapshot, network_table
+from seqforge.operators.partitioning import is_small_input
 from seqforge.plans import inputs
+from seqforge.session import core_count
 from seqforge.sources.keyed_table import KeyedTable
 from seqforge.sources.tables import load_table, stream_table
 from seqforge.sources.workspace import new_folder
@@ -25,7 +27,7 @@ def stream_token_ingest(
 ) -> DataFrame:
     """Load token lines into the token table as they arrive."""
     output, run = _locations(spark, folder)
-    ingest_tokens(stream_table(spark, tables_dir, "token_lines"), output, run).awaitTermination()
+    ingest_tokens(_line_stream(spark, tables_dir, "token_lines"), output, run).awaitTermination()
     return spark.read.parquet(output)
 
 
@@ -34,7 +36,7 @@ def stream_embedding_upsert(
 ) -> DataFrame:
     """Keep a copy of the stored dictionary current as embedding lines arrive."""
     output, run = _locations(spark, folder)
-    lines = stream_table(spark, tables_dir, "embedding_lines")
+    lines = _line_stream(spark, tables_dir, "embedding_lines")
     stored, table = load_table(spark, tables_dir, "token_vectors"), dictionary_table(spark, output)
     maintain_dictionary(lines, stored, table, run).awaitTermination()
     return table.read()
@@ -101,6 +103,14 @@ def stream_heap_pressure(
     return table.read()
 
 
+def _line_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A line table as a stream. While it has just a few small files, all cores help to parse."""
+    lines = stream_table(spark, tables_dir, name)
+    if is_small_input(load_table(spark, tables_dir, name)):
+        return lines.repartition(core_count(spark), "line_no")
+    return lines
+
+
 def _locations(spark: SparkSession, folder: str | None) -> tuple[str, StreamRun]:
     """Output path and checkpoint. The `folder` of an earlier call resumes that stream."""
     folder = folder or new_folder(spark, "stream")

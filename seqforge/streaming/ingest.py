@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from seqforge.functions.vectors import is_usable
 from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
-from seqforge.session import core_count
 from seqforge.sources.embedding_files import embedding_entries
 from seqforge.sources.keyed_table import KeyedTable
 from seqforge.sources.token_files import line_tokens
@@ -44,9 +43,6 @@ def maintain_dictionary(
 
     def commit(batch: DataFrame, version: int) -> None:
         entry = F.struct("word", "embedding", "file_id", "line_no")
-        cores = core_count(table.spark)
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)
         newest = (
             embedding_entries(batch)
             .where(is_usable(F.col("embedding"), width))

@@ -64,6 +64,7 @@ def closing_statistics(runs: DataFrame, executors: DataFrame, datasets: DataFram
     """
     entries = F.sort_array(F.collect_list(F.struct("rdd_id", "entry"))).getField("entry")
     storage = datasets.groupBy("run_id").agg(F.array_join(entries, "; ").alias("storage"))
+    # The metric names of the summary file.
     statistics = {
         "Total Training Time (ms)": F.unix_millis("ended_at") - F.unix_millis("started_at"),
         "Total Executors": F.coalesce("executors", F.lit(0)) + 1,

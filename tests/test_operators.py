@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from seqforge.operators.intervals import aggregate_in_intervals
 from seqforge.operators.ordering import group_medians, with_total_before
 from seqforge.operators.partitioning import salted_join
+from seqforge.telemetry.tasks import duration_quantiles
 from tests.support import WITHOUT_BROADCASTS, rows_of, settings
 
 
@@ -80,3 +81,22 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
         rows = joined.select("name", F.spark_partition_id()).collect()
     assert Counter(name for name, _ in rows) == {"hot": 8000, None: 1000}
     assert len({partition for name, partition in rows if name}) > 3
+
+
+def test_duration_quantiles_are_real_durations_close_in_rank(spark):
+    rng = random.Random(0)
+    groups = {
+        epoch: [int(rng.lognormvariate(5, 2)) for _ in range(count)]
+        for epoch, count in enumerate([1, 2, 10, 101, 30_000])
+    }
+    attempts = [(epoch, duration) for epoch, group in groups.items() for duration in group]
+    rows = [(1, task, *attempt) for task, attempt in enumerate([*attempts, (None, 5)])]
+    schema = "run_id bigint, task_id bigint, epoch int, duration_ms bigint"
+    result = duration_quantiles(spark.createDataFrame(rows + rows[::7], schema)).collect()
+    assert {row.epoch: row.tasks for row in result} == {key: len(groups[key]) for key in groups}
+    for row in result:
+        durations = groups[row.epoch]
+        for share, estimate in ((0.5, row.p50_ms), (0.9, row.p90_ms), (0.99, row.p99_ms)):
+            assert estimate in durations
+            assert sum(value < estimate for value in durations) <= (share + 0.005) * row.tasks
+            assert sum(value <= estimate for value in durations) >= (share - 0.005) * row.tasks

@@ -189,6 +189,15 @@ def test_the_seed_decides_the_model_and_partitioning_or_retries_do_not(spark, sm
     assert not np.allclose(weights(2, windows), first)
 
 
+def test_losing_the_cached_examples_does_not_change_the_model(spark, small_tables):
+    options = TrainingSettings(epochs=2)
+    with packed(spark, small_tables, options) as data:
+        expected, _ = training_loop.fit(data, options)
+        for result in training_loop.fit_epochs(data, options):
+            spark.catalog.clearCache()
+    assert_allclose(result.network.weights, expected.weights, rtol=0, atol=1e-12)
+
+
 def test_many_tasks_are_averaged_by_a_shuffle_to_the_same_model(spark, medium_tables, monkeypatch):
     options = TrainingSettings()
     with packed(spark, medium_tables, options) as data:

@@ -10,6 +10,7 @@ from seqforge.model.example_set import ExampleSet
 from seqforge.model.scoring import evaluate_snapshots
 from seqforge.model.settings import TrainingSettings
 from seqforge.operators.windows import chunk_windows
+from seqforge.sources.files import check_replaceable
 
 
 def evaluate_on_files(
@@ -25,6 +26,8 @@ def evaluate_on_files(
     The split is the one that training with the same seed uses.
     """
     spark, size = weights.sparkSession, settings.window_size
+    if mode == "overwrite":
+        check_replaceable(spark, report_path)
     dictionary, chunks = read_training_input(spark, embedding_path, token_path, size)
     windows = chunk_windows(chunks, size).withColumn(
         "held_out", is_held_out("file_id", "pos", seed=settings.seed)

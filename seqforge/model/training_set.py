@@ -1,7 +1,7 @@
 """Laying examples out once, so that every averaging round reads only its own.
 
 A seeded hash deals the windows into packs of a few thousand and orders them inside. Packs are
-stored by round in the shared checkpoint folder, as token ids if the dictionary can be broadcast.
+stored in the shared checkpoint folder, as token ids if the dictionary can be broadcast.
 The layout does not depend on how the input was partitioned, a hot sequence dissolves in it, and a
 lost executor costs only the rereading of its files.
 """
@@ -28,6 +28,7 @@ from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import checked_shape
 from seqforge.operators.dictionary import Dictionary
 from seqforge.session import core_count
+from seqforge.sources.tables import SMALL_ROW_GROUPS
 from seqforge.sources.workspace import temporary_folder
 
 SHARES_PER_PACK = 16
@@ -35,7 +36,7 @@ MAX_PACKS_PER_FILE = 8192
 # A small averaging round gets a file per core, up to this many. A large one is read in parallel
 # through its small row groups, which keeps the number of files in proportion to the data.
 _MAX_SMALL_FILES = 32
-_PACK_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.enable.dictionary": "false"}
+_PACK_OPTIONS = SMALL_ROW_GROUPS | {"parquet.enable.dictionary": "false"}
 # The averaging round of examples that are only ever scored.
 _NO_ROUND = -1
 

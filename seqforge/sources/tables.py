@@ -54,6 +54,10 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
+# A reader decodes thousands of rows at once, but never more than a row group. Tables whose rows
+# hold thousands of values need small groups to keep that in bounds.
+SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 1024 * 1024}
+
 # Whole vectors repeat, but their single values are too many for Parquet's value dictionary. These
 # options write such tables almost twice as fast as the defaults, at half the size.
 _VECTOR_OPTIONS = {
@@ -85,12 +89,15 @@ def stream_table(
     )
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, mode: str = "errorifexists", **options: str | int
+) -> DataFrame:
     """Write `rows` as Parquet and return the stored table."""
     if mode == "overwrite":
         check_replaceable(rows.sparkSession, path)
-    has_vectors = any(dtype == "array<double>" for _, dtype in rows.dtypes)
-    rows.write.mode(mode).options(**_VECTOR_OPTIONS if has_vectors else {}).parquet(path)
+    if any(dtype == "array<double>" for _, dtype in rows.dtypes):
+        options = _VECTOR_OPTIONS | options
+    rows.write.mode(mode).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

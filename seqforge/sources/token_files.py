@@ -48,10 +48,10 @@ def file_tokens(lines: DataFrame, across_files: bool = False) -> DataFrame:
     )
 
 
-def write_token_files(vocabulary: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_token_files(vocabulary: DataFrame, path: str) -> None:
     """Write one line per word. The part files, taken in name order, are sorted by word."""
     line = F.concat("word", F.lit(",["), "token", F.lit("],"), "frequency")
-    vocabulary.orderBy("word").select(line).write.mode(mode).text(path)
+    vocabulary.orderBy("word").select(line).write.text(path)
 
 
 def _with_ids(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seqforge.errors import StorageError
 from seqforge.session import default_settings
 from seqforge.sources import files
-from seqforge.sources.tables import write_table
+from seqforge.sources.tables import SMALL_ROW_GROUPS, write_table
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -75,7 +75,7 @@ def job_workspace(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several branches read."""
-    return write_table(rows, new_folder(rows.sparkSession, label))
+    return write_table(rows, new_folder(rows.sparkSession, label), **SMALL_ROW_GROUPS)
 
 
 @functools.cache

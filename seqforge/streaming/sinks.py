@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seqforge.errors import StorageError
 from seqforge.session import SHUFFLE_PARTITIONS_KEY, default_settings, shuffle_width
+from seqforge.sources import files
 
 # Without a watermark, state grows with the stream, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -55,6 +57,11 @@ def commit_each_batch(
     After a stop, Spark replays the batch that was in flight. If its version is already committed,
     the batch is only read through, so that the state of upstream operators still advances.
     """
+    if is_committed(1) and not files.exists(rows.sparkSession, f"{run.checkpoint}/offsets"):
+        raise StorageError(
+            f"The output holds batches of another stream than {run.checkpoint}, "
+            "whose own first batches would be taken for replays."
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_committed(batch_id + 1):

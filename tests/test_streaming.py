@@ -5,12 +5,15 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from seqforge.errors import StorageError
 from seqforge.plans import streams
 from seqforge.plans.catalog import QUERIES
 from seqforge.plans.definitions import SQL_FOLDER, sql_definitions
 from seqforge.sources import files
+from seqforge.sources.keyed_table import KeyedTable
 from seqforge.sources.tables import stream_table
 from seqforge.streaming.sinks import StreamRun, append_to_table
+from seqforge.streaming.telemetry import track_task_totals
 from seqforge.streaming.windows import completed_windows
 from tests import brute_force
 from tests.odd_tables import START, arrow_table, odd_rows, write_tables
@@ -74,6 +77,14 @@ def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, m
     assert_same_rows(result, run_sql(DEFINITIONS["stream_scoring"], tmp_path))
 
 
+def test_a_new_checkpoint_on_an_old_table_is_refused(spark, odd_tables, tmp_path):
+    tasks = stream_table(spark, odd_tables, "task_ends")
+    table = KeyedTable(spark, f"{tmp_path}/table", ["run_id", "epoch"])
+    track_task_totals(tasks, table, StreamRun(f"{tmp_path}/first")).awaitTermination()
+    with pytest.raises(StorageError, match="another stream"):
+        track_task_totals(tasks, table, StreamRun(f"{tmp_path}/second"))
+
+
 def test_stream_training_sees_every_window_exactly_once(spark, tmp_path):
     job = tmp_path / "job"
     for batch in deliveries(tmp_path, "sequence_tokens"):

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_KEY = "spark.seqforge.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+ROWS_PER_SALT_KEY = "spark.seqforge.rowsPerSalt"
+DEFAULT_ROWS_PER_SALT = 5_000
 
 
 def build_session(master: str | None = None) -> SparkSession:
@@ -26,6 +28,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def rows_per_salt(spark: SparkSession) -> int:
+    """How many rows of one key a join leaves together before it splits them over tasks."""
+    return int(spark.conf.get(ROWS_PER_SALT_KEY, str(DEFAULT_ROWS_PER_SALT)))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

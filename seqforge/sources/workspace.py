@@ -22,6 +22,7 @@ from seqforge.sources.tables import SMALL_ROW_GROUPS, write_table
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 _WORKSPACE_KEY = "spark.seqforge.workspace"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LOCAL_FOLDER_LOCK = threading.Lock()
 
 
@@ -74,8 +75,13 @@ def job_workspace(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and cut their lineage, for results that several branches read."""
-    return write_table(rows, new_folder(rows.sparkSession, label), **SMALL_ROW_GROUPS)
+    """Compute `rows` once and cut their lineage, for results that several branches read.
+
+    The shuffle files behind them are freed as soon as the table is complete.
+    """
+    spark = rows.sparkSession
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        return write_table(rows, new_folder(spark, label), **SMALL_ROW_GROUPS)
 
 
 @functools.cache

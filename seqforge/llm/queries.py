@@ -6,14 +6,9 @@ from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-import zlib
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqforge.llm.arrays import Ragged
 from seqforge.llm.bpe import encode_documents
 from seqforge.llm.documents import load_documents, load_labels
 from seqforge.llm.jaccard_join import JaccardJoin
@@ -153,19 +148,8 @@ def token_shard_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as token shards; per document read back, its place, length and CRC-32."""
     docs, path = load_documents(spark, sf_dir), new_folder(spark, "token-shards")
     write_token_shards(docs, path, tokenizer_path(WORD_BPE), END_OF_DOCUMENT)
-
-    @F.arrow_udf("bigint")
-    def checksum(ids: pa.Array) -> pa.Array:
-        values = ids.flatten().to_numpy().astype("<i4", copy=False)
-        rows = Ragged.from_sizes(values, pc.list_value_length(ids).to_numpy()).rows()
-        return pa.array(map(zlib.crc32, rows), pa.int64())
-
-    return read_token_shards(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
-    )
+    stored = read_token_shards(spark, path, as_bytes=True)
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -87,8 +87,11 @@ def write_token_shards(
     return write_table(placed, f"{path}/manifest")
 
 
-def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: `doc_id`, `start` (the number of ids before it) and `ids`."""
+def read_token_shards(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """Per stored document: `doc_id`, `start` (the number of ids before it), `n_tokens` and `ids`.
+
+    `ids` is an array or, with `as_bytes`, little-endian unsigned 32-bit integers.
+    """
     if not files.exists(spark, f"{path}/manifest"):
         raise StorageError(f"{path} holds no finished token shards.")
     folder = files.make_folder(spark, path)
@@ -101,12 +104,14 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
             if len(content) != segment["length"] or not content.startswith(_TAG):
                 raise StorageError(f"{name} is damaged at byte {segment['offset']}.")
             doc_ids, ids = _unpack_segment(content)
-            starts = segment["start"] + ids.offsets[:-1]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": ids.to_arrow()})
+            columns = {"doc_id": doc_ids, "start": segment["start"] + ids.offsets[:-1]}
+            values = [row.astype("<u4").tobytes() for row in ids.rows()] if as_bytes else ids.to_arrow()
+            yield pa.record_batch(columns | {"n_tokens": ids.sizes, "ids": values})
 
     manifest = spark.read.schema(f"{_SEGMENT_SCHEMA}, start bigint").parquet(f"{path}/manifest")
-    segments = manifest.repartition(shuffle_width(spark))
-    return segments.mapInArrow(read_segments, "doc_id bigint, start bigint, ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}"
+    return manifest.repartition(shuffle_width(spark)).mapInArrow(read_segments, schema)
 
 
 def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import json
 import os
 from abc import ABC, abstractmethod
@@ -29,7 +30,7 @@ from seqforge.llm.arrays import Ragged, byte_strings, is_space, raw_bytes
 # Each look-up in the memory has a fixed cost, so tokenizing kernels take longer runs of text.
 TOKENIZER_SLICE_BYTES = 8 << 20
 MEMORY_BYTES = 48 << 20
-PIECES_PER_CALL = 4_096
+PIECES_PER_CALL = 256
 
 # The word patterns of the common byte-level tokenizers: one keeps white space, one drops it.
 SPACED_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +38,7 @@ BARE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
 # Under both patterns, these marks start a new word when they follow a letter.
 _MARKS = ".,!?;:#$%&*"
+_SEPARATOR = "0"
 # In UTF-8, the last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -173,7 +175,7 @@ class _TokenizersFile(Vocabulary):
         settings = json.loads(content)
         by_piece = encodes_piecewise(settings)
         self.collapses_space = by_piece and _COLLAPSE_SPACE in _steps(settings["normalizer"])
-        self._memory = PieceMemory(self.encode_strings) if by_piece else None
+        self._memory = PieceMemory(self._encode_pieces) if by_piece else None
 
     def encode(self, texts: pa.Array) -> Ragged:
         return self._memory.encode_texts(texts) if self._memory else super().encode(texts)
@@ -186,6 +188,18 @@ class _TokenizersFile(Vocabulary):
         names = [self.model.id_to_token(token) or "" for token in range(count)]
         return np.array([name.startswith("<0x") or "\ufffd" in decode([name]) for name in names])
 
+    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Plain words are joined by a digit and share one call, which halves their cost.
+
+        Both word patterns make that digit a token of its own, so it shows where each word ends.
+        """
+        is_plain = [piece.removeprefix(" ").isalpha() for piece in pieces]
+        others = [piece for piece, plain in zip(pieces, is_plain) if not plain]
+        words = _SEPARATOR.join([*itertools.compress(pieces, is_plain), ""])
+        (separator,), joined, *rest = self.encode_strings([_SEPARATOR, words, *others])
+        next_id, next_other = iter(joined).__next__, iter(rest).__next__
+        return [list(iter(next_id, separator)) if plain else next_other() for plain in is_plain]
+
     def _load(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -244,7 +258,8 @@ def encodes_piecewise(settings: dict) -> bool:
 
 def _stays_in_one_piece(added_token: dict) -> bool:
     looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
-    return not looks_around and not any(c.isspace() or c in _MARKS for c in added_token["content"])
+    can_be_cut = any(c.isspace() or c in _MARKS + _SEPARATOR for c in added_token["content"])
+    return not (looks_around or can_be_cut)
 
 
 def _steps(stage: dict | None) -> list[dict]:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,12 +95,20 @@ def write_table(
     """Write `rows` as Parquet and return the stored table."""
     if mode == "overwrite":
         check_replaceable(rows.sparkSession, path)
-    if any(dtype == "array<double>" for _, dtype in rows.dtypes):
-        options = _VECTOR_OPTIONS | options
-    rows.write.mode(mode).options(**options).parquet(path)
+    _writer(rows).mode(mode).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Write `rows` as a new Parquet table with a folder for each value of `column`."""
+    _writer(rows).partitionBy(column).parquet(path)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    has_vectors = any(dtype == "array<double>" for _, dtype in rows.dtypes)
+    return rows.write.options(**_VECTOR_OPTIONS) if has_vectors else rows.write
+
+
 def local_table(
     spark: SparkSession, data: Mapping[str, Any] | Sequence[Mapping[str, Any]], schema: str
 ) -> DataFrame:

@@ -11,7 +11,9 @@ from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
 from seqforge.sources.embedding_files import embedding_entries
 from seqforge.sources.keyed_table import KeyedTable
+from seqforge.sources.tables import write_table
 from seqforge.sources.token_files import line_tokens
+from seqforge.sources.workspace import temporary_folder
 from seqforge.streaming.sinks import StreamRun, append_to_table, commit_each_batch
 from seqforge.streaming.windows import completed_windows
 
@@ -50,8 +52,11 @@ def maintain_dictionary(
             .agg(F.max_by(entry, origin).alias("entry"))
             .select("token", "entry.*")
         )
-        current = table.read().where("file_id IS NOT NULL").select("token", origin.alias("current"))
-        is_newer = F.col("current").isNull() | (origin > F.col("current"))
-        table.upsert(newest.join(current, "token", "left").where(is_newer).drop("current"), version)
+        with temporary_folder(table.spark, "arrivals") as folder:
+            newest = write_table(newest, f"{folder}/newest")
+            exported = table.read(near=newest).where("file_id IS NOT NULL")
+            paired = newest.join(exported.select("token", origin.alias("current")), "token", "left")
+            is_newer = F.col("current").isNull() | (origin > F.col("current"))
+            table.upsert(paired.where(is_newer).drop("current"), version)
 
     return commit_each_batch(lines, commit, table.has_version, run)

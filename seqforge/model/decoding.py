@@ -1,9 +1,9 @@
 """From predicted vectors back to tokens.
 
 A dictionary that can be broadcast is searched where the prediction is made, without a shuffle. A
-larger one is cut into shards of broadcast size. Tiles of examples then meet each shard in a
-cogroup, and Spark merges the shards' few results per example. Either way, similarities exist only
-as matrix tiles inside a task and never as rows.
+larger one is cut into shards of broadcast size. For an exact answer, tiles of examples then meet
+each shard in a cogroup, and Spark merges the shards' few results per example; an approximate one
+comes from `routing`. Similarities exist only as matrix tiles inside a task and never as rows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from seqforge.model.candidates import (
 )
 from seqforge.model.example_set import Batch, ExampleSet
 from seqforge.model.network import Network
+from seqforge.model.routing import search_nearest_clusters
 from seqforge.operators.dictionary import Dictionary, vector_matrix
 from seqforge.session import broadcast_limit, shuffle_width
 from seqforge.sources.workspace import materialize
@@ -103,9 +104,10 @@ def decode_approximately(examples: ExampleSet, network: Network, keys: Sequence[
     def search(candidates: ClusteredCandidates, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         return candidates.approximate_best(directions(network.predict(batch.features)))
 
-    found = _search(examples, ClusteredCandidates, search, "token bigint, similarity double", keys)
     if examples.dictionary.fits_broadcast:
-        return found
+        schema = "token bigint, similarity double"
+        return _search(examples, ClusteredCandidates, search, schema, keys)
+    found = search_nearest_clusters(examples, network, keys)
     return found.groupBy(*keys).agg(
         F.min_by("token", F.struct(-F.col("similarity"), "token")).alias("token"),
         F.max("similarity").alias("similarity"),

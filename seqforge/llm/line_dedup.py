@@ -23,8 +23,11 @@ from seqforge.llm.documents import let
 from seqforge.operators.skew import balanced_join, hot_keys
 from seqforge.sources.workspace import materialize
 
-# Lines are read as UTF-32, in which a shingle is found without scanning from the start.
-_CHAR_BYTES = 4
+# In an encoding of fixed width, a shingle is found without scanning the line from its start.
+# Verification reads UTF-32. Signatures read UTF-16, where a rare character takes two units.
+_CHAR_BYTES, _UNIT_BYTES = 4, 2
+# The minimum of n hashes lies above this many n-ths of their range for one line in 3,000.
+_CEILING_FACTOR = 8
 # Taking the minimum over this many shingles within a row spares the aggregation most of its work.
 _SHINGLES_PER_ROW = 16
 _BLANKS = " \t\x0b\x0c\r"
@@ -97,22 +100,25 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     The permutations flip different leading bits of one shingle hash. Each therefore takes its
     minimum from another part of the hash range, as independent ones would from other shingles.
+    Each search starts from a ceiling that few hashes undercut, which keeps its branches predictable.
     """
-    width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * _SHINGLES_PER_ROW
-    encoded = lines.select("line_id", "doc_id", F.encode("line", "UTF-32").alias("chars"))
+    width, stride = _UNIT_BYTES * similarity.shingle_chars, _UNIT_BYTES * _SHINGLES_PER_ROW
+    encoded = lines.select("line_id", "doc_id", F.encode("line", "UTF-16LE").alias("chars"))
     last_start = F.greatest(F.length("chars") - width + 1, F.lit(1))
-    stretches = encoded.withColumn("last", last_start).withColumn(
+    share = F.least(_CEILING_FACTOR * _UNIT_BYTES / last_start, F.lit(1.0))
+    ceiling = (share * ((1 << 32) - 1) - (1 << 31)).cast("int")
+    stretches = encoded.withColumns({"last": last_start, "ceiling": ceiling}).withColumn(
         "start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride)))
     )
     names = [f"shingle_{step}" for step in range(_SHINGLES_PER_ROW)]
-    starts = (F.least(F.col("start") + offset, "last") for offset in range(0, stride, _CHAR_BYTES))
+    starts = (F.least(F.col("start") + offset, "last") for offset in range(0, stride, _UNIT_BYTES))
     hashes = (F.hash(F.substring("chars", start, width)) for start in starts)
     hashed = stretches.withColumns(dict(zip(names, hashes)))
 
     size = similarity.bands * similarity.band_size
     masks = ((number << 32) // size - (1 << 31) for number in range(size))
     permuted = (", ".join(f"{name} ^ int({mask})" for name in names) for mask in masks)
-    minima = [F.expr(f"min(least({values}))") for values in permuted]
+    minima = [F.expr(f"min(least(ceiling, {values}))") for values in permuted]
     bands = (
         F.xxhash64(F.lit(band), *minima[band :: similarity.bands])
         for band in range(similarity.bands)

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqforge.llm.arrays import Ragged, byte_strings, mix, raw_bytes, runs, text_slices
+from seqforge.llm.arrays import Ragged, mix, runs, text_slices
 from seqforge.llm.components import connected_components, with_root
 from seqforge.llm.documents import SLICE_BYTES
 from seqforge.llm.shingles import Similarity
@@ -155,8 +156,10 @@ def _tally_shared_shingles(
 
     return (
         texts.mapInArrow(post, _packet_schema(_POSTING))
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(count_holders, _packet_schema(_TALLY))
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up, ", ".join(f"{name} bigint" for name in _TALLY))
     )
@@ -183,22 +186,25 @@ def _tally(
 
 
 def _packet_schema(columns: Mapping[str, type]) -> str:
-    return "bucket bigint, " + ", ".join(f"{name} binary" for name in columns)
+    return "bucket int, " + ", ".join(f"{name} binary" for name in columns)
 
 
 def _pack(columns: Mapping[str, np.ndarray], hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its share of each column as bytes, far cheaper to shuffle than rows."""
+    """One row per bucket with its share of each column, compressed: far cheaper than rows."""
     bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     starts, sizes = runs(bucket[order])
-    packets = {"bucket": bucket[order[starts]].astype(np.int64)}
+    packets = {"bucket": bucket[order[starts]].astype(np.int32)}
+    compress = zstandard.ZstdCompressor(level=1).compress
     for name, values in columns.items():
-        shares = Ragged.from_sizes(values[order].view(np.uint8), sizes * values.itemsize)
-        packets[name] = byte_strings(shares, pa.large_binary()).cast(pa.binary())
+        shares = Ragged.from_sizes(values[order], sizes).rows()
+        packets[name] = pa.array(map(compress, shares), pa.binary())
     return pa.record_batch(packets)
 
 
 def _unpack(packets: pa.Table, columns: Mapping[str, type]) -> list[np.ndarray]:
+    decompress = zstandard.ZstdDecompressor().decompress
     return [
-        np.frombuffer(b"".join(packets[name].to_pylist()), kind) for name, kind in columns.items()
+        np.frombuffer(b"".join(map(decompress, packets[name].to_pylist())), kind)
+        for name, kind in columns.items()
     ]

@@ -60,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
     train.add_argument("master", nargs="?", help="default: that of spark-submit, or local[*]")
     train.add_argument("--hold-out", action="store_true", help="do not fit the validation split")
     train.add_argument("--snapshots", help="folder that receives every epoch's model")
+    train.add_argument("--resume", action="store_true", help="go on after the last saved epoch")
     for field in dataclasses.fields(TrainingSettings):
         _add_setting(train, field.name)
 
@@ -92,7 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on token and embedding files; save the model, its epoch metrics and a run summary."""
     paths = TrainingPaths(args.embeddings, args.tokens, args.model, args.statistics)
-    history = train_on_files(spark, paths, _settings(args), not args.hold_out, args.snapshots)
+    history = train_on_files(
+        spark, paths, _settings(args), not args.hold_out, args.snapshots, args.resume
+    )
     history.show(args.epochs)
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from seqforge.functions.sampling import is_held_out
-from seqforge.jobs.ingest import read_training_input
+from seqforge.jobs.ingest import file_windows, read_training_input
 from seqforge.model.example_set import ExampleSet
 from seqforge.model.scoring import evaluate_snapshots
 from seqforge.model.settings import TrainingSettings
-from seqforge.operators.windows import chunk_windows
 from seqforge.sources.files import check_replaceable
 
 
@@ -28,8 +27,8 @@ def evaluate_on_files(
     spark, size = weights.sparkSession, settings.window_size
     if mode == "overwrite":
         check_replaceable(spark, report_path)
-    dictionary, chunks = read_training_input(spark, embedding_path, token_path, size)
-    windows = chunk_windows(chunks, size).withColumn(
+    dictionary, lines = read_training_input(spark, embedding_path, token_path)
+    windows = file_windows(lines, size).withColumn(
         "held_out", is_held_out("file_id", "pos", seed=settings.seed)
     )
     report = evaluate_snapshots(ExampleSet.of(windows, dictionary, size), weights)

@@ -37,6 +37,7 @@ _SETTING_FIELDS = {
     "windowSize": "window_size",
     "epochs": "epochs",
     "averagingFrequency": "averaging_frequency",
+    "roundsPerEpoch": "rounds_per_epoch",
     "seed": "seed",
 }
 _DEFAULTS = {
@@ -110,6 +111,7 @@ class NextTokenRegressor(_DictionaryStage, Estimator):
     averagingFrequency = _param(
         "averagingFrequency", "minibatches between two averagings", TypeConverters.toInt
     )
+    roundsPerEpoch = _param("roundsPerEpoch", "averagings in an epoch", TypeConverters.toInt)
 
     def _fit(self, dataset: DataFrame) -> NextTokenModel:
         settings = TrainingSettings(
@@ -120,7 +122,7 @@ class NextTokenRegressor(_DictionaryStage, Estimator):
             windows,
             self._dictionary(dataset),
             settings,
-            size_hint=windows.count(),
+            count=windows.count(),
             keys=self._window_key(),
         ) as data:
             network, _ = fit(data, settings)

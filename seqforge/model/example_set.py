@@ -2,8 +2,8 @@
 
 Matrix products are the one thing that Spark's expressions do badly, so they run on Arrow batches.
 If the dictionary can be broadcast, only token ids cross into Python and the vectors are looked up
-there. A larger dictionary is joined in the JVM first. The computations see the same `Batch` either
-way.
+there. A larger dictionary is joined block by block first. The computations see the same `Batch`
+either way.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from seqforge.functions.vectors import slot_positions
 from seqforge.model.network import Shape
+from seqforge.operators.block_lookup import replace_ids_by_vectors
 from seqforge.operators.dictionary import Dictionary
 
 # Windows per NumPy call: enough to hide the call overhead, few enough to stay in the CPU cache.
 WINDOWS_PER_SLICE = 1024
-# With more tasks than this, their partial sums are added up by a shuffle.
-MAX_COLLECTED_PARTIALS = 64
+# Partial sums of more bytes than this, over all tasks, are added up by a shuffle.
+MAX_FETCHED_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ class ExampleSet:
 
     @classmethod
     def of(cls, windows: DataFrame, dictionary: Dictionary, window_size: int) -> ExampleSet:
-        """Examples from `context` and `target`. The remaining columns must identify a row."""
+        """Examples from `context` and `target`."""
         return cls.of_packed(with_window(windows), dictionary, window_size)
 
     @classmethod
@@ -161,7 +162,8 @@ class ExampleSet:
         """Examples from a `window` column of token ids, `window_size + 1` per example."""
         shape = Shape(window_size, dictionary.width)
         if not dictionary.fits_broadcast:
-            return cls(_join_vectors(rows, dictionary), BatchReader(shape, None), dictionary)
+            joined = replace_ids_by_vectors(rows, "window", dictionary)
+            return cls(joined, BatchReader(shape, None), dictionary)
         return cls(rows, BatchReader(shape, dictionary.shared_matrix), dictionary)
 
     @property
@@ -198,16 +200,16 @@ class ExampleSet:
         self,
         compute: Callable[[Batch], np.ndarray],
         uses: Sequence[str] = (),
-        is_scan: bool = False,
+        length: int | None = None,
     ) -> np.ndarray | None:
         """The sum of a fixed-size vector over all batches, or None if there are no examples.
 
-        Each task adds up its own batches, and a shuffle adds up the tasks. If the rows are a plain
-        scan, so that the tasks can be counted beforehand, and these are few, their sums are fetched
-        directly instead. That saves a stage in every averaging round.
+        Each task adds up its own batches, and a shuffle adds up the tasks. For stored rows, whose
+        tasks can be counted beforehand, pass the vector's `length`: sums that take only a few
+        megabytes in all are then fetched directly, which saves a stage in every averaging round.
         """
         partials = self.partial_totals(compute, uses)
-        if is_scan and self.rows.rdd.getNumPartitions() <= MAX_COLLECTED_PARTIALS:
+        if length and 8 * length * self.rows.rdd.getNumPartitions() <= MAX_FETCHED_BYTES:
             sums = partials.toArrow().column("total").combine_chunks()
             return sums.flatten().to_numpy().reshape(len(sums), -1).sum(0) if len(sums) else None
         cells = sum_by_index(partials).toArrow().sort_by("index")
@@ -246,19 +248,6 @@ def sum_by_index(partials: DataFrame) -> DataFrame:
     return cells.groupBy("index").agg(F.sum("total").alias("total"))
 
 
-def _join_vectors(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Replace the ids in `window` by their vectors, end to end; NaN marks an unknown token."""
-    identity = [name for name in rows.columns if name != "window"]
-    places = rows.select(*identity, F.posexplode("window").alias("place", "token"))
-    vector = F.coalesce("vector", F.array_repeat(F.lit(float("nan")), dictionary.width))
-    in_order = F.sort_array(F.collect_list(F.struct("place", vector.alias("vector"))))
-    return (
-        dictionary.attach(places, F.col("token"), "vector")
-        .groupBy(*identity)
-        .agg(F.flatten(in_order.getField("vector")).alias("window"))
-    )
-
-
 def _with_zero_row(vectors: np.ndarray) -> np.ndarray:
     return np.vstack([vectors, np.zeros(vectors.shape[1])])
 

@@ -27,7 +27,7 @@ from seqforge.model.scoring import matches
 from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import checked_shape
 from seqforge.operators.dictionary import Dictionary
-from seqforge.session import core_count
+from seqforge.session import caches_examples, core_count
 from seqforge.sources.tables import SMALL_ROW_GROUPS
 from seqforge.sources.workspace import temporary_folder
 
@@ -54,8 +54,8 @@ class Layout:
 
     @classmethod
     def plan(cls, examples: int, settings: TrainingSettings, cores: int) -> Layout:
-        """The layout for about that many examples."""
-        rounds = settings.rounds_per_epoch(examples)
+        """The layout for that many examples."""
+        rounds = settings.rounds_per_epoch
         packs = max(1, math.ceil(examples / (rounds * SHARES_PER_PACK * settings.share_size)))
         files = max(min(packs, cores, _MAX_SMALL_FILES), math.ceil(packs / MAX_PACKS_PER_FILE))
         return cls(rounds, packs, files)
@@ -145,7 +145,7 @@ class TrainingSet:
             losses = mean_squares(errors)
             return _by_split(batch, np.stack([losses, matches(errors, losses)], axis=1))
 
-        total = examples.total(compute, ["held_out"], is_scan=True)
+        total = examples.total(compute, ["held_out"], length=6)
         train, validation = (np.zeros(6) if total is None else total).reshape(2, -1).tolist()
         return Score(*train), Score(*validation)
 
@@ -156,26 +156,25 @@ def training_set(
     dictionary: Dictionary,
     settings: TrainingSettings,
     *,
-    size_hint: int,
+    count: int,
     keys: Sequence[str] = ("seq_id", "pos"),
     held_out: Column | None = None,
     fit_on_all: bool = False,
 ) -> Iterator[TrainingSet]:
     """Pack `windows` for the length of a block, and release their storage afterwards.
 
-    `keys` identify a window. `size_hint` is roughly their number and only shapes the layout; the
-    number of tokens will do. The windows marked by `held_out` form the validation split, which is
-    trained on as well if `fit_on_all` is set.
+    `keys` identify a window, and `count` is the exact number of windows. Those marked by `held_out`
+    form the validation split, which is trained on as well if `fit_on_all` is set.
     """
     spark = windows.sparkSession
     checked_shape(settings.window_size, dictionary.width)
-    layout = Layout.plan(size_hint, settings, core_count(spark))
+    layout = Layout.plan(count, settings, core_count(spark))
     marked = with_window(windows).select(
         *keys, "window", (F.lit(False) if held_out is None else held_out).alias("held_out")
     )
-    single = ExampleSet.of_packed(marked, dictionary, settings.window_size)
-    drawn = single.rows.withColumn("draw", random_key("order", settings.seed, *keys))
-    examples = single.over(_pack(drawn, layout, fit_on_all))
+    drawn = marked.withColumn("draw", random_key("order", settings.seed, *keys))
+    packs = _pack(drawn, layout, fit_on_all, as_bytes=dictionary.fits_broadcast)
+    examples = ExampleSet.of_packed(packs, dictionary, settings.window_size)
 
     with temporary_folder(spark, "training-set") as folder:
         path = f"{folder}/packs"
@@ -187,36 +186,38 @@ def training_set(
             raise NoExamplesError("The training split is empty.")
         # Descent runs in single precision, which is twice as fast; sums and scores use doubles.
         for_descent = everything.read_as(dtype=np.float32)
-        with _cached_rounds(stored, layout.rounds) as cached:
-            by_round = [for_descent.over(rows) for rows in cached]
+        with _rounds(stored, layout.rounds, caches_examples(spark)) as rounds:
+            by_round = [for_descent.over(rows) for rows in rounds]
             yield TrainingSet(everything, by_round, train, validation, fit_on_all)
 
 
 @contextmanager
-def _cached_rounds(stored: DataFrame, rounds: int) -> Iterator[list[DataFrame]]:
-    """Cache each averaging round on first use, under a name that storage reports can show."""
+def _rounds(stored: DataFrame, rounds: int, cache: bool) -> Iterator[list[DataFrame]]:
+    """Each averaging round's rows, cached on first use under a name that storage reports show."""
     spark, suffix = stored.sparkSession, uuid.uuid4().hex[:8]
     names = [f"training_examples_{number}_{suffix}" for number in range(rounds)]
     try:
         for number, name in enumerate(names):
             stored.where(f"round_no = {number}").select("window").createTempView(name)
-            spark.catalog.cacheTable(name)
+            if cache:
+                spark.catalog.cacheTable(name)
         yield [spark.table(name) for name in names]
     finally:
         for name in names:
             spark.catalog.dropTempView(name)
 
 
-def _pack(drawn: DataFrame, layout: Layout, fit_on_all: bool) -> DataFrame:
+def _pack(drawn: DataFrame, layout: Layout, fit_on_all: bool, as_bytes: bool) -> DataFrame:
     """Deal windows into packs by their `draw`; each partition holds the packs of one file."""
     rounds, packs, files = layout.rounds, layout.packs, layout.files
 
     def pack(group: pa.Table) -> pa.Table:
         ordered = group.sort_by("draw")
+        ids = ordered["window"].combine_chunks().flatten().to_numpy()
         return pa.table(
             {
                 "held_out": [ordered["held_out"].to_numpy()],
-                "window": [ordered["window"].combine_chunks().flatten().to_numpy().tobytes()],
+                "window": [ids.tobytes() if as_bytes else ids],
                 "round_no": group["round_no"][:1],
             }
         )
@@ -228,12 +229,13 @@ def _pack(drawn: DataFrame, layout: Layout, fit_on_all: bool) -> DataFrame:
         "round_no": F.when(fitted, (pack_no % rounds).cast("int")).otherwise(_NO_ROUND),
         "pack_no": pack_no,
     }
+    window_type = "binary" if as_bytes else "array<bigint>"
     return (
         drawn.select("draw", "held_out", "window")
         .withColumns(numbers)
         .repartitionById(rounds * files, "file_no")
         .groupBy("pack_no", "round_no", "file_no")
-        .applyInArrow(pack, "held_out array<boolean>, window binary, round_no int")
+        .applyInArrow(pack, f"held_out array<boolean>, window {window_type}, round_no int")
     )
 
 
@@ -242,11 +244,12 @@ def _moments(examples: ExampleSet) -> list[Moments]:
         squares = [np.einsum("ij,ij->i", side, side) for side in (batch.features, batch.labels)]
         return _by_split(batch, np.stack(squares, axis=1), batch.features, batch.labels)
 
-    total = examples.total(compute, ["held_out"], is_scan=True)
+    shape = examples.shape
+    total = examples.total(compute, ["held_out"], length=2 * (3 + shape.inputs + shape.width))
     if total is None:
         raise NoExamplesError("No sequence has enough tokens to fill a window.")
     return [
-        Moments(round(side[0]), side[1], side[2], *np.split(side[3:], [examples.shape.inputs]))
+        Moments(round(side[0]), side[1], side[2], *np.split(side[3:], [shape.inputs]))
         for side in total.reshape(2, -1)
     ]
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqforge.operators.dictionary import Dictionary
-from seqforge.operators.partitioning import salted_join
+from seqforge.operators.skew import balanced_join
 from seqforge.operators.windows import gapless_chunks, token_chunks, window_count
 from seqforge.sources.workspace import materialize
 
@@ -25,7 +25,7 @@ def file_coverage(files: DataFrame, tokens: DataFrame, status: DataFrame, size:
 
     `tokens` has `file_id`, `pos` and `token`; `status` comes from `token_status`.
     """
-    looked_up = salted_join(tokens, status, ["token"], ["file_id", "pos"], "left")
+    looked_up = balanced_join(tokens, status, ["token"], ["file_id", "pos"], "left")
     # Known tokens become null, so the chunks hold the unknown ids in their places.
     masked = looked_up.withColumn("token", F.when(~F.col("known").eqNullSafe(True), F.col("token")))
     chunks = materialize(gapless_chunks(masked, size, keys=["file_id"]).drop("positions"), "chunks")

@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqforge.operators.skew import balanced_join
 from seqforge.session import broadcast_limit, core_count
 from seqforge.sources import files
 
@@ -58,6 +59,7 @@ def salted_join(
 
     `salt_by` names fact columns that vary within a key. Both sides get a shuffle of their own,
     which also lets adaptive execution split whatever skew remains, or broadcast a small `lookup`.
+    Unlike `balanced_join`, it reads `facts` only once, so it suits those that are dear to compute.
     """
     salted = facts.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -72,7 +74,7 @@ def lookup_join(
     salt_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Broadcast `lookup` if its measured size allows that, and use `salted_join` otherwise."""
+    """Broadcast `lookup` if its measured size allows that, and use `balanced_join` otherwise."""
     if lookup_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup.hint("merge"), keys, salt_by, how)
+    return balanced_join(facts, lookup.hint("merge"), keys, salt_by, how)

@@ -2,7 +2,8 @@
 
 A sequence is never sorted as a whole. It is cut by position into chunks of bounded size, and each
 chunk borrows the first few tokens that follow it. Every window then lies inside the chunk where it
-starts, so the tokens are shuffled once and a huge sequence spreads over the whole cluster.
+starts, and a huge sequence spreads over the whole cluster. Each token is shuffled once, except the
+few at the head of a chunk, which also travel to the chunk before.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.operators.partitioning import spread
+from seqforge.session import shuffle_width
 
 DEFAULT_WINDOW_SIZE = 4
 CHUNK_POSITIONS = 4096
@@ -27,22 +29,22 @@ _ORDERED_TOKENS = "sort_array(collect_set(struct(pos, token)))"
 # Hands each chunk the `count` tokens after it, however sparse or far away the later chunks are.
 # Only chunk heads take part, and `count` of them are enough since each holds a token. They are
 # passed back within regions of neighbouring chunks, and one head per region is passed back between
-# regions, so no window partition grows large. The first chunk and the first region lend to nobody,
-# which lets the scans skip all short sequences.
+# regions, so no window partition grows large. The first chunk lends to nobody, which lets the scan
+# skip all short sequences, and the rank filter cuts the heads in every map task.
 _FOLLOWING_TOKENS = """
-    WITH heads AS (
-        SELECT {keys}, chunk, chunk DIV {region_chunks} AS region,
-            slice({ordered_tokens}, 1, {count}) AS head
-        FROM {{tokens}} WHERE pos >= {chunk_positions} GROUP BY {keys}, chunk
-    ), far_heads AS (
-        SELECT {keys}, chunk, slice({ordered_tokens}, 1, {count}) AS head
-        FROM {{tokens}} WHERE pos >= {chunk_positions}L * {region_chunks} GROUP BY {keys}, chunk
+    WITH ranked AS (
+        SELECT *, dense_rank() OVER (PARTITION BY {keys}, chunk ORDER BY pos) AS place
+        FROM {{tokens}} WHERE pos >= {chunk_positions}
+    ), heads AS (
+        SELECT {keys}, chunk, chunk DIV {region_chunks} AS region, {ordered_tokens} AS head
+        FROM ranked WHERE place <= {count} GROUP BY {keys}, chunk
     ), region_heads AS (
-        SELECT {keys}, min(chunk) AS chunk, chunk DIV {region_chunks} AS region,
+        SELECT {keys}, min(chunk) AS chunk, region,
             slice(flatten(sort_array(collect_list(head))), 1, {count}) AS head
-        FROM far_heads GROUP BY {keys}, chunk DIV {region_chunks}
+        FROM heads GROUP BY {keys}, region
     ), lent_by_regions AS (
-        SELECT {keys}, chunk, lag(region, 1, 0) OVER (PARTITION BY {keys} ORDER BY region),
+        SELECT {keys}, chunk,
+            if(region = 0, -1, lag(region, 1, 0) OVER (PARTITION BY {keys} ORDER BY region)),
             slice(flatten(collect_list(head) OVER (
                 PARTITION BY {keys} ORDER BY region ROWS BETWEEN CURRENT ROW AND {count} FOLLOWING
             )), 1, {count})
@@ -139,6 +141,42 @@ def gapless_chunks(
     )
 
 
+def chunks_of_runs(
+    runs: DataFrame, lookahead: int, *, keys: Sequence[str], chunk_positions: int = CHUNK_POSITIONS
+) -> DataFrame:
+    """`gapless_chunks` for rows that hold a whole run of tokens: `ids`, from `first_pos` on."""
+    _check_size(lookahead)
+    first = f"greatest(first_pos - {lookahead}, 0) DIV {chunk_positions}"
+    last = f"(first_pos + size(ids) - 1) DIV {chunk_positions}"
+    start = f"greatest(chunk * {chunk_positions}, first_pos)"
+    room = f"(chunk + 1) * {chunk_positions} + {lookahead} - {start}"
+    return (
+        runs.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk")
+        .selectExpr(
+            *_quoted(keys),
+            "chunk",
+            "first_pos",
+            f"slice(ids, int({start} - first_pos) + 1, int({room})) AS ids",
+        )
+        .repartition(shuffle_width(runs.sparkSession), *keys, "chunk")
+        .groupBy(*keys, "chunk")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(first_pos, ids))).ids) AS tokens"))
+        .selectExpr(
+            *_quoted(keys),
+            "chunk",
+            f"least(size(tokens), {chunk_positions}) AS own",
+            f"sequence(chunk * {chunk_positions}, chunk * {chunk_positions} + size(tokens) - 1)"
+            " AS positions",
+            "tokens",
+        )
+    )
+
+
+def total_windows(chunks: DataFrame, size: int) -> int:
+    """How many windows some stored chunks yield."""
+    return chunks.select(F.sum(window_count(size))).first()[0] or 0
+
+
 def window_count(size: int | str) -> Column:
     """How many windows start in a chunk. `size` is a number or the name of a column."""
     return F.expr(f"greatest(least(own, size(tokens) - {size}), 0)")

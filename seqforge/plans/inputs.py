@@ -13,9 +13,17 @@ from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import latest_snapshot
 from seqforge.model.training_set import TrainingSet, training_set
 from seqforge.operators.dictionary import Dictionary
-from seqforge.operators.windows import DEFAULT_WINDOW_SIZE, sliding_windows
+from seqforge.operators.partitioning import spread
+from seqforge.operators.windows import (
+    DEFAULT_WINDOW_SIZE,
+    chunk_windows,
+    sliding_windows,
+    token_chunks,
+    total_windows,
+)
 from seqforge.session import concurrently
 from seqforge.sources.tables import load_table
+from seqforge.sources.workspace import materialize
 
 
 def corpus_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +68,12 @@ def windows_and_dictionary(
     return windows, dictionary
 
 
+def stored_chunks(spark: SparkSession, tables_dir: str, size: int) -> DataFrame:
+    """The token feed's chunks, cut once for a job that both counts and reads their windows."""
+    chunks = materialize(token_chunks(corpus_tokens(spark, tables_dir), size), "chunks")
+    return spread(chunks, "seq_id", "chunk")
+
+
 def corpus_examples(spark: SparkSession, tables_dir: str) -> ExampleSet:
     """Every window of the token feed, ready to be scored."""
     return ExampleSet.of(*windows_and_dictionary(spark, tables_dir), DEFAULT_WINDOW_SIZE)
@@ -79,9 +93,16 @@ def corpus_training_set(
     spark: SparkSession, tables_dir: str, settings: TrainingSettings, hold_out: bool
 ) -> AbstractContextManager[TrainingSet]:
     """The token feed packed for training, with or without a validation split."""
+    size = settings.window_size
+    chunks, dictionary = concurrently(
+        spark,
+        lambda: stored_chunks(spark, tables_dir, size),
+        lambda: stored_dictionary(spark, tables_dir),
+    )
     return training_set(
-        *windows_and_dictionary(spark, tables_dir, settings.window_size),
+        chunk_windows(chunks, size),
+        dictionary,
         settings,
-        size_hint=corpus_tokens(spark, tables_dir).count(),
+        count=total_windows(chunks, size),
         held_out=is_held_out("seq_id", "pos", seed=settings.seed) if hold_out else None,
     )

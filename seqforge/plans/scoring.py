@@ -16,8 +16,7 @@ from seqforge.operators.windows import (
     DEFAULT_WINDOW_SIZE,
     chunk_windows,
     sequence_endings,
-    token_chunks,
-    window_count,
+    total_windows,
 )
 from seqforge.plans import inputs
 from seqforge.sources.tables import load_table
@@ -138,10 +137,10 @@ def sampled_snapshot_loss(
 ) -> DataFrame:
     """Every snapshot's loss, estimated from one repeatable sample, with a standard error."""
     size = DEFAULT_WINDOW_SIZE
-    chunks = token_chunks(inputs.corpus_tokens(spark, tables_dir), size)
+    chunks = inputs.stored_chunks(spark, tables_dir, size)
     drawn = chunk_windows(chunks, size).where(uniform("sample", seed, "seq_id", "pos") < share)
     sample = ExampleSet.of(drawn, inputs.stored_dictionary(spark, tables_dir), size)
-    total = chunks.select(F.zeroifnull(F.sum(window_count(size)))).scalar()
+    total = F.lit(total_windows(chunks, size)).cast("long")
     estimates = scoring.estimate_snapshot_losses(sample, inputs.stored_weights(spark, tables_dir))
     return estimates.select(
         "epoch", total.alias("examples"), "sampled", "mse_estimate", "standard_error"

@@ -65,7 +65,7 @@ def stream_training(
     spark: SparkSession,
     tables_dir: str,
     folder: str | None = None,
-    settings: TrainingSettings = TrainingSettings(min_rounds_per_epoch=12),
+    settings: TrainingSettings = TrainingSettings(rounds_per_epoch=12),
 ) -> DataFrame:
     """Train the earliest snapshot on the token feed as it arrives, and return its weights.
 

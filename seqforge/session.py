@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_KEY = "spark.seqforge.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+CACHE_EXAMPLES_KEY = "spark.seqforge.cacheTrainingExamples"
 ROWS_PER_SALT_KEY = "spark.seqforge.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 5_000
 
@@ -28,6 +29,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def caches_examples(spark: SparkSession) -> bool:
+    """Whether training keeps its examples on the executors, instead of rereading their files."""
+    return spark.conf.get(CACHE_EXAMPLES_KEY, "true").lower() == "true"
+
+
 def rows_per_salt(spark: SparkSession) -> int:
     """How many rows of one key a join leaves together before it splits them over tasks."""
     return int(spark.conf.get(ROWS_PER_SALT_KEY, str(DEFAULT_ROWS_PER_SALT)))

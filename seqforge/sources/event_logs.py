@@ -5,18 +5,14 @@ Each reader parses one kind of event against a fixed schema that holds only the
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.sources.lines import line_order, read_lines
 
-# Where a job says what it works for. This package's own runs use a property of their own, so that
-# the job group stays free for whoever may want to cancel them.
 JOB_GROUP_PROPERTY = "spark.jobGroup.id"
-PHASE_PROPERTY = "seqforge.phase"
 
 TASK_END_FIELDS = """
     `Stage ID`: bigint,
@@ -26,10 +22,6 @@ TASK_END_FIELDS = """
         `Shuffle Read Metrics`: struct<`Remote Bytes Read`: bigint, `Local Bytes Read`: bigint>,
         `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>>
 """
-JOB_STAGE_FIELDS = f"""
-    `Stage IDs`: array<bigint>,
-    `Properties`: struct<`{JOB_GROUP_PROPERTY}`: string, `{PHASE_PROPERTY}`: string>
-"""
 JOB_DATASET_FIELDS = """
     `Stage Infos`: array<struct<`RDD Info`: array<struct<
         `RDD ID`: bigint, `Name`: string, `Number of Partitions`: bigint,
@@ -41,16 +33,16 @@ BLOCK_FIELDS = (
 )
 EXECUTOR_FIELDS = "`Executor ID`: string"
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
-_ROLLED_PIECE = re.compile(r"(.*/eventlog_v2_[^/]+)/events_(\d+)_[^/]*")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ROLLED_PIECE = r"^(.*/eventlog_v2_[^/]+)/events_(\d+)_[^/]*$"
 
 
 def read_event_logs(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of logs as a line table. A log is one file or one folder of rolled pieces."""
 
-    def piece_of(file: str) -> tuple[str, int]:
-        rolled = _ROLLED_PIECE.fullmatch(file)
-        return (rolled[1], int(rolled[2])) if rolled else (file, 0)
+    def piece_of(file: Column) -> tuple[Column, Column]:
+        number = F.regexp_extract(file, _ROLLED_PIECE, 2).try_cast("long")
+        return F.regexp_replace(file, _ROLLED_PIECE, "$1"), F.zeroifnull(number)
 
     return read_lines(spark, path, "run_id", piece_of)
 
@@ -78,14 +70,14 @@ def task_end_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def job_stage_events(lines: DataFrame) -> DataFrame:
-    """One row per stage that a starting job lists, with the job's `job_group`."""
-    properties = F.col("Properties")
-    return _events(lines, ["JobStart"], JOB_STAGE_FIELDS).select(
+def job_stage_events(lines: DataFrame, group_property: str = JOB_GROUP_PROPERTY) -> DataFrame:
+    """One row per stage that a starting job lists; `job_group` is that property of the job."""
+    fields = f"`Stage IDs`: array<bigint>, Properties: struct<`{group_property}`: string>"
+    return _events(lines, ["JobStart"], fields).select(
         "run_id",
         "event_order",
         F.explode("`Stage IDs`").alias("stage_id"),
-        F.coalesce(properties[PHASE_PROPERTY], properties[JOB_GROUP_PROPERTY]).alias("job_group"),
+        F.col("Properties")[group_property].alias("job_group"),
     )
 
 
@@ -137,18 +129,22 @@ def _events(lines: DataFrame, kinds: Sequence[str], fields: str) -> DataFrame:
     may_match = line.contains("\\u00")
     for name in names:
         may_match = line.contains(name) | may_match
-    # The parser ignores whatever follows the first value, but not inside an array.
+    # The parser ignores whatever follows the first value. So the line becomes the first element of
+    # an array, and counts only if the parser gets to a last one that no line can foresee.
+    seal = F.xxhash64(line).cast("string")
     values = F.from_json(
-        F.concat(F.lit("["), line, F.lit("]")),
+        F.concat(F.lit("["), line, F.lit(',{"Event":"'), seal, F.lit('"}]')),
         f"array<struct<Event: string, {fields}>>",
         _STRICT_JSON,
     )
+    parsed = lines.where(may_match).select(
+        "run_id",
+        line_order().alias("event_order"),
+        seal.alias("seal"),
+        F.explode(F.array(values)).alias("values"),
+    )
     return (
-        lines.where(may_match & F.rtrim(line, F.lit(" \t")).endswith("}"))
-        .select(
-            "run_id", line_order().alias("event_order"), F.explode(F.array(values)).alias("values")
-        )
-        .where(F.size("values") == 1)
-        .select("run_id", "event_order", F.inline("values"))
+        parsed.where((F.size("values") == 2) & (F.get("values", 1)["Event"] == F.col("seal")))
+        .select("run_id", "event_order", F.inline(F.slice("values", 1, 1)))
         .where(F.col("Event").isin(names))
     )

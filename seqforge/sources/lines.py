@@ -6,23 +6,20 @@ where a block is a stretch of neighbouring lines that is small enough for one ta
 
 from __future__ import annotations
 
-import posixpath
-import re
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.functions.numbers import integer_divide
-from seqforge.operators.ordering import with_total_before
+from seqforge.operators.ordering import with_global_total_before, with_total_before
 from seqforge.operators.partitioning import lookup_join, spread
-from seqforge.sources.tables import load_table, local_table
+from seqforge.sources.tables import load_table
 from seqforge.sources.workspace import materialize
 
 BLOCK_LINES = 65536
 
-_FILE_NUMBER = re.compile(r"(-\d+)|\D*(\d+)\D*")
+_FILE_NUMBER = r"^(?:(-\d+)|\D*(\d+)\D*)$"
 _MAX_PIECE_BYTES = 1 << 44
 _MAX_TASK_LINES = 1 << 33
 _LISTING_ROW_BYTES = 64
@@ -32,27 +29,21 @@ def read_lines(
     spark: SparkSession,
     path: str,
     id_column: str = "file_id",
-    piece_of: Callable[[str], tuple[str, int]] = lambda file: (file, 0),
+    piece_of: Callable[[Column], tuple[Column, Column]] = lambda file: (file, F.lit(0)),
 ) -> DataFrame:
     """Read a text file, folder or pattern as a line table. Large files are read in parallel.
 
     A file's id is the number in its name (`part-r-00007` is 7) if all files have different ones,
     and its place in path order otherwise. For files that were rolled into pieces, `piece_of` maps
     a path to the name of the whole and the piece's number. `line_no` only orders the lines; see
-    `with_line_numbers`.
+    `with_line_numbers`. Empty files do not count.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    pieces = {file: piece_of(file) for file in text.inputFiles()}
-    ids = _file_ids(sorted({whole for whole, _ in pieces.values()}))
-    listing = local_table(
-        spark,
-        [
-            # A scan spells a URI without a host with one slash, and the listing with three.
-            {"path": file.replace(":///", ":/", 1), "id": ids[whole], "piece": piece}
-            for file, (whole, piece) in pieces.items()
-        ],
-        "path string, id bigint, piece bigint",
-    )
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file = F.col("_metadata.file_path")
+    whole, piece = piece_of(file)
+    pieces = found.select(file.alias("path"), whole.alias("whole"), piece.cast("long").alias("piece"))
+    listing, listing_bytes = _with_file_ids(pieces)
     scanned = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -61,7 +52,6 @@ def read_lines(
     )
     # The low bits of `line_no` count a task's lines, so blocks never reach the next split.
     in_split = integer_divide(F.col("line_no") % _MAX_TASK_LINES, BLOCK_LINES)
-    listing_bytes = sum(len(file) + _LISTING_ROW_BYTES for file in pieces)
     return lookup_join(scanned, listing, ["path"], listing_bytes, salt_by=["split_start"]).select(
         F.coalesce("id", F.raise_error(F.concat(F.lit("Unlisted file "), "path"))).alias(id_column),
         (F.col("piece") * _MAX_PIECE_BYTES + F.col("split_start") + in_split).alias("block"),
@@ -106,8 +96,22 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("_lines_before") + 1).drop("_lines_before")
 
 
-def _file_ids(paths: Sequence[str]) -> dict[str, int]:
-    stems = (unquote(posixpath.basename(path)).split(".")[0] for path in paths)
-    numbers = [int(match[1] or match[2]) for match in map(_FILE_NUMBER.fullmatch, stems) if match]
-    usable = len({number for number in numbers if -(2**63) <= number < 2**63}) == len(paths)
-    return dict(zip(paths, numbers if usable else range(len(paths))))
+def _with_file_ids(pieces: DataFrame) -> tuple[DataFrame, int]:
+    """Replace the name of each `whole` file by its `id`; also returns the size of that listing."""
+    name = F.regexp_replace(F.substring_index("whole", "/", -1), "%[0-9A-Fa-f]{2}", "_")
+    groups = (F.regexp_extract(F.substring_index(name, ".", 1), _FILE_NUMBER, n) for n in (1, 2))
+    numbered = pieces.withColumn("id", F.concat(*groups).try_cast("long"))
+    is_ambiguous, size = (
+        numbered.groupBy("id")
+        .agg(
+            (F.col("id").isNull() | (F.min("whole") != F.max("whole"))).alias("ambiguous"),
+            F.sum(F.octet_length("path") + _LISTING_ROW_BYTES).alias("size"),
+        )
+        .agg(F.bool_or("ambiguous"), F.zeroifnull(F.sum("size")))
+        .first()
+    )
+    if is_ambiguous:
+        wholes = pieces.select("whole").distinct()
+        places = with_global_total_before(wholes, "id", F.lit(1), order=["whole"])
+        numbered = pieces.join(places, "whole")
+    return numbered.drop("whole"), size

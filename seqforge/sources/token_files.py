@@ -48,6 +48,11 @@ def file_tokens(lines: DataFrame, across_files: bool = False) -> DataFrame:
     )
 
 
+def line_ids(lines: DataFrame) -> DataFrame:
+    """The valid lines with nothing but their place and their array of `ids`."""
+    return _with_ids(lines).drop("word", "frequency")
+
+
 def write_token_files(vocabulary: DataFrame, path: str) -> None:
     """Write one line per word. The part files, taken in name order, are sorted by word."""
     line = F.concat("word", F.lit(",["), "token", F.lit("],"), "frequency")

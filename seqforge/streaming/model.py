@@ -83,7 +83,7 @@ def train_continuously(
             windows = write_table(batch.drop("completed_at"), f"{folder}/windows")
             count = windows.count()
             if count:
-                with training_set(windows, dictionary, one_pass, size_hint=count) as data:
+                with training_set(windows, dictionary, one_pass, count=count) as data:
                     network, _ = fit(data, one_pass, network)
         save_network(spark, network, epoch_path(models_path, version), {"examples": seen + count})
 

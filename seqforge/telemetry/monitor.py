@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqforge.model.settings import TrainingSettings
-from seqforge.sources.event_logs import PHASE_PROPERTY, read_event_logs
+from seqforge.sources import files
+from seqforge.sources.event_logs import read_event_logs
 from seqforge.sources.tables import SCHEMAS, local_table
 from seqforge.sources.workspace import new_folder
 from seqforge.telemetry import probes
@@ -20,6 +24,10 @@ from seqforge.telemetry.runs import closing_statistics, epoch_metrics
 from seqforge.telemetry.storage import cached_datasets
 from seqforge.telemetry.tasks import attributed_tasks
 
+logger = logging.getLogger(__name__)
+
+# Jobs carry their epoch in a property of their own, so that the job group stays the caller's.
+PHASE_PROPERTY = "seqforge.phase"
 _PHASE_END = {"fit": "fit_ended_at", "evaluate": "ended_at"}
 
 
@@ -27,7 +35,8 @@ class RunMonitor:
     """Notes each epoch's times, results and resources. The run starts when this is created.
 
     Tasks are not held in memory. They go to an event log in the shared folder, which Spark reads
-    back for the reports once `recording` has ended.
+    back for the reports once `recording` has ended. A probe that fails leaves gaps in the reports
+    and a warning in the log, but never stops the training.
     """
 
     def __init__(self, spark: SparkSession, settings: TrainingSettings) -> None:
@@ -41,9 +50,17 @@ class RunMonitor:
         # A CPU load covers the time since the last reading, so the first reading only sets it up.
         self._sample()
 
-    def recording(self) -> AbstractContextManager[None]:
+    @contextmanager
+    def recording(self) -> Iterator[None]:
         """Log the application's events for the length of a block."""
-        return probes.event_log(self._spark, self._log_folder)
+        event_log = ExitStack()
+        with _tolerated("start the event log"):
+            event_log.enter_context(probes.event_log(self._spark, self._log_folder))
+        try:
+            yield
+        finally:
+            with _tolerated("finish the event log"):
+                event_log.close()
 
     @contextmanager
     def phase(self, epoch: int, name: str) -> Iterator[None]:
@@ -60,15 +77,26 @@ class RunMonitor:
         record[_PHASE_END[name]] = _now()
 
     def note(self, epoch: int, **results: float | None) -> None:
-        """Record an epoch's `training_loss`, `training_accuracy` and `validation_accuracy`."""
-        self._epochs[epoch].update(results)
+        """Record an epoch's `training_loss`, `training_accuracy` and `validation_accuracy`.
+
+        Also logs its duration, and the CPU load and heap of the application's own JVM.
+        """
+        record, sample = self._epochs[epoch], self._samples[-1]
+        record.update(results)
+        milliseconds = (_now() - record["started_at"]).total_seconds() * 1000
+        resources = ""
+        if "heap_total" in sample:
+            used = (sample["heap_total"] - sample["heap_free"]) >> 20
+            resources = f", process CPU {sample['process_cpu']:.0%}"
+            resources += f", system CPU {sample['system_cpu']:.0%}, heap {used} MB"
+        logger.info("Epoch %d took %.0f ms%s", epoch, milliseconds, resources)
 
     def epoch_report(self) -> DataFrame:
         """`run_id` and the 17 metric columns of each epoch."""
         return epoch_metrics(
             local_table(self._spark, list(self._epochs.values()), SCHEMAS["run_epochs"]),
             self._run(),
-            attributed_tasks(self._log_lines),
+            attributed_tasks(self._log_lines, PHASE_PROPERTY),
             local_table(self._spark, self._samples, SCHEMAS["resource_samples"]),
         )
 
@@ -83,6 +111,7 @@ class RunMonitor:
 
     @cached_property
     def _log_lines(self) -> DataFrame:
+        files.make_folder(self._spark, self._log_folder)
         lines = read_event_logs(self._spark, self._log_folder)
         return lines.withColumn("run_id", F.lit(self.run_id))
 
@@ -92,7 +121,17 @@ class RunMonitor:
 
     def _sample(self) -> None:
         sample = {"sample_id": len(self._samples), "run_id": self.run_id, "sampled_at": _now()}
-        self._samples.append(sample | probes.read_resources(self._spark))
+        with _tolerated("read the heap and the CPU load"):
+            sample |= probes.read_resources(self._spark)
+        self._samples.append(sample)
+
+
+@contextmanager
+def _tolerated(action: str) -> Iterator[None]:
+    try:
+        yield
+    except (Py4JError, PySparkException) as error:
+        logger.warning("Could not %s: %s", action, error)
 
 
 def _now() -> datetime:

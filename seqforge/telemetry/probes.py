@@ -33,7 +33,7 @@ def event_log(spark: SparkSession, folder: str) -> Iterator[None]:
         settings.set(key, value)
     location = _class(spark, "java.net.URI")(files.make_folder(spark, folder))
     listener = _class(spark, "org.apache.spark.scheduler.EventLoggingListener")(
-        "events", context.applicationAttemptId(), location, settings, context.hadoopConfiguration()
+        "run-0", context.applicationAttemptId(), location, settings, context.hadoopConfiguration()
     )
     listener.start()
     context.addSparkListener(listener)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqforge.functions.numbers import integer_divide
 from seqforge.operators.ordering import group_medians, with_total_before
 from seqforge.operators.partitioning import salted_join
-from seqforge.sources.event_logs import job_stage_events, task_end_events
+from seqforge.sources.event_logs import JOB_GROUP_PROPERTY, job_stage_events, task_end_events
 from seqforge.sources.workspace import materialize
 
 TASK_KEY = ["run_id", "task_id"]
@@ -19,10 +19,11 @@ _MEASURED = ("duration_ms", "shuffle_read_bytes", "shuffle_write_bytes", "failed
 _BLOCK_MS = 60_000
 
 
-def attributed_tasks(log_lines: DataFrame) -> DataFrame:
+def attributed_tasks(log_lines: DataFrame, group_property: str = JOB_GROUP_PROPERTY) -> DataFrame:
     """One row per finished task in event logs, with the `epoch` and `phase` that it worked for.
 
-    A task's first event counts. Several jobs may list a stage; the first one ran it.
+    A task's first event counts. Several jobs may list a stage; the first one ran it, and its
+    `group_property` names the epoch and the phase.
     """
     details = F.struct("stage_id", "executor", *_MEASURED)
     tasks = (
@@ -32,7 +33,7 @@ def attributed_tasks(log_lines: DataFrame) -> DataFrame:
         .select(*TASK_KEY, "first.*")
     )
     stages = (
-        job_stage_events(log_lines)
+        job_stage_events(log_lines, group_property)
         .groupBy("run_id", "stage_id")
         .agg(F.min_by("job_group", "event_order").alias("job_group"))
         .where(F.col("job_group").rlike(PHASE_PATTERN))

@@ -1,12 +1,16 @@
 """Whole jobs, from text files to stored results, through the command line and as ML pipelines."""
 
 import csv
+import logging
 import re
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
+from py4j.protocol import Py4JError
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
@@ -30,9 +34,11 @@ from seqforge.operators.windows import sliding_windows
 from seqforge.plans import features, inputs
 from seqforge.plans.catalog import QUERIES
 from seqforge.plans.definitions import SQL_FOLDER, sql_definitions
+from seqforge.sources.keyed_table import KeyedTable
 from seqforge.sources.lines import load_lines
 from seqforge.sources.metrics_csv import read_metrics
 from seqforge.sources.tables import load_table, table_path
+from seqforge.telemetry import probes
 from seqforge.telemetry.monitor import RunMonitor
 from tests import brute_force
 from tests.odd_tables import odd_rows
@@ -140,6 +146,58 @@ def test_training_from_files_twice(spark, raw_input, tmp_path):
     assert spark.read.csv(str(tmp_path / "report"), header=True).count() == 2
 
 
+def test_a_stopped_run_resumes_to_the_same_weights(spark, raw_input, tmp_path, monkeypatch, caplog):
+    paths = train_jobs.TrainingPaths(*raw_input, f"{tmp_path}/model", f"{tmp_path}/stats")
+    options = TrainingSettings(epochs=3)
+    history = train_jobs.train_on_files(spark, paths, options).toArrow()
+    expected, note = load_network(spark, paths.model), RunMonitor.note
+
+    def stop_in_second_epoch(monitor, epoch, **results):
+        if epoch == 2:
+            raise InterruptedError
+        note(monitor, epoch, **results)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunMonitor, "note", stop_in_second_epoch)
+        train_jobs.train_on_files(spark, paths, options)
+    with pytest.raises(ModelError, match="other settings"):
+        train_jobs.train_on_files(spark, paths, TrainingSettings(seed=1), resume=True)
+
+    caplog.clear()
+    caplog.set_level(logging.INFO, "seqforge")
+    assert_same_rows(train_jobs.train_on_files(spark, paths, options, resume=True), history)
+    assert load_network(spark, paths.model).weights == pytest.approx(expected.weights, abs=1e-12)
+    lines = re.findall(r"Epoch (\d) took \d+ ms, process CPU .*, heap \d+ MB", caplog.text)
+    assert lines == ["2", "3"]
+
+
+def test_failing_probes_cost_neither_the_model_nor_the_report(
+    spark, raw_input, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise Py4JError("a failure made up for the test")
+
+    monkeypatch.setattr(probes, "event_log", fail)
+    monkeypatch.setattr(probes, "read_resources", fail)
+    paths = train_jobs.TrainingPaths(*raw_input, f"{tmp_path}/model", f"{tmp_path}/stats")
+    train_jobs.train_on_files(spark, paths, TrainingSettings(epochs=1))
+    assert load_network(spark, paths.model).weights.any()
+    report = read_metrics(spark, paths.epoch_metrics)
+    assert rows_of(report, "Epoch", "UsedMemoryMB", "MaxTaskDuration") == [(1, None, 0)]
+
+
+def test_training_on_the_supplied_files_beats_the_baseline(spark, medium_tables, tmp_path):
+    for name in ("embedding_lines", "token_lines"):
+        (tmp_path / name).mkdir()
+        lines = pd.read_parquet(table_path(medium_tables, name)).sort_values("line_no")
+        for file_id, file in lines.groupby("file_id"):
+            (tmp_path / name / f"{file_id}.txt").write_text("\n".join(file.line), encoding="utf-8")
+    folders = (f"{tmp_path}/{name}" for name in ("embedding_lines", "token_lines", "model", "stats"))
+    first, *_, last = train_jobs.train_on_files(spark, train_jobs.TrainingPaths(*folders)).collect()
+    assert last.epoch == 10 and last.training_loss < first.training_loss
+    assert last.mse < 0.9 * last.baseline_mse
+
+
 def test_the_model_is_saved_before_a_report_can_fail(spark, raw_input, tmp_path):
     (tmp_path / "blocked").write_text("in the way")
     paths = train_jobs.TrainingPaths(*raw_input, f"{tmp_path}/model", f"{tmp_path}/blocked")
@@ -224,6 +282,25 @@ def test_windows_merged_in_stages_equal_a_rebuild(spark, odd_tables, tmp_path):
     assert rows_of(merged) == [(*row, "unchanged") for row in rows_of(sliding_windows(tokens))]
 
 
+def test_a_late_token_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    tokens = spark.range(400).selectExpr("id DIV 10 AS seq_id", "id % 10 AS pos", "id AS token")
+    table = KeyedTable(spark, str(tmp_path), maintain.WINDOW_KEY, max_changes=0)
+    late = tokens.where("token = 75")
+    maintain.store_windows(table, tokens.where("token != 75"))
+    before = set(table.read().inputFiles())
+    (own,) = {Path(file).parent.name for file in table.read(near=late).inputFiles()}
+
+    maintain.merge_arrivals(table, tokens, late)
+    after = set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in before ^ after} == {own} and before & after
+    assert table.obsolete_folders(0) != table.obsolete_folders()
+    for folder in table.obsolete_folders():
+        assert Path(folder).name == own
+        shutil.rmtree(folder)
+    windows = sliding_windows(tokens)
+    assert rows_of(table.read(), *windows.columns) == rows_of(windows)
+
+
 def test_refreshed_examples_equal_a_rebuild(spark, odd_tables, tmp_path):
     tokens = inputs.corpus_tokens(spark, odd_tables)
     old = inputs.stored_dictionary(spark, odd_tables)

@@ -1,10 +1,17 @@
 """Properties of the plans that matter at scale but that no result on small data would show."""
 
 import re
+from functools import partial
 
+import numpy as np
 import pytest
 
+from seqforge.model.candidates import directions
+from seqforge.model.settings import TrainingSettings
+from seqforge.operators.windows import sliding_windows
 from seqforge.plans.catalog import QUERIES
+from seqforge.plans.inputs import stored_dictionary
+from seqforge.telemetry.monitor import RunMonitor
 from tests.support import WITHOUT_BROADCASTS, settings
 
 LAZY_QUERIES = [
@@ -31,6 +38,44 @@ def plan_of(spark, tables, name, capsys):
     return capsys.readouterr().out
 
 
+def shuffled_bytes(spark, *builders):
+    """The bytes that building and running each of some DataFrames writes to shuffles."""
+    monitor = RunMonitor(spark, TrainingSettings())
+    with monitor.recording():
+        for number, build in enumerate(builders, 1):
+            with monitor.phase(number, "fit"):
+                build().write.format("noop").mode("append").save()
+    return [row.TotalShuffleWriteBytes for row in monitor.epoch_report().orderBy("Epoch").collect()]
+
+
+def test_one_long_sequence_shuffles_no_more_than_many_short_ones(spark):
+    def windows(length):
+        columns = f"id DIV {length} AS seq_id", f"id % {length} AS pos", "xxhash64(id) AS token"
+        return lambda: sliding_windows(spark.range(400_000).selectExpr(*columns))
+
+    one, many = shuffled_bytes(spark, windows(400_000), windows(4_000))
+    assert 0 < one <= 1.1 * many
+
+
+def test_a_large_dictionary_shuffles_far_less_than_the_examples_vectors(spark, medium_tables):
+    names = ("training_examples", "mlp_predict")
+    with settings(spark, WITHOUT_BROADCASTS):
+        moved = shuffled_bytes(spark, *(partial(QUERIES[n], spark, medium_tables) for n in names))
+    vector_bytes = QUERIES["sliding_windows"](spark, medium_tables).count() * 5 * 32 * 8
+    assert 0 < max(moved) < vector_bytes / 6
+
+
+def test_routing_by_cluster_nearly_always_finds_the_nearest_token(spark, small_tables):
+    predicted = QUERIES["mlp_predict"](spark, small_tables).orderBy("seq_id", "pos").toPandas()
+    vectors = stored_dictionary(spark, small_tables).shared_matrix.value["vectors"]
+    queries, units = directions(np.stack(predicted.prediction)), directions(vectors).T
+    best = np.concatenate([(part @ units).max(axis=1) for part in np.array_split(queries, 20)])
+    with settings(spark, WITHOUT_BROADCASTS):
+        found = QUERIES["approx_next_token_decode"](spark, small_tables).toPandas()
+    shortfall = best - found.sort_values(["seq_id", "pos"]).similarity.to_numpy()
+    assert (np.abs(shortfall) < 1e-6).mean() >= 0.95 and 0 <= shortfall.mean() + 1e-12 <= 0.005
+
+
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_python_no_cross_join_and_no_single_partition(spark, small_tables, name, capsys):
     plan = plan_of(spark, small_tables, name, capsys)

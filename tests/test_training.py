@@ -2,9 +2,12 @@
 
 import json
 import logging
+import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from seqforge.model.training_set import Layout, training_set
 from seqforge.operators.windows import sliding_windows
 from seqforge.plans import corpus as corpus_queries
 from seqforge.plans import features, inputs, training
+from seqforge.session import CACHE_EXAMPLES_KEY
 from tests import brute_force
 from tests.brute_force import PARAMS, Corpus, flat
 from tests.support import failing_once, settings
@@ -30,7 +34,7 @@ from tests.support import failing_once, settings
 def packed(spark, tables, options, windows=None, **layout):
     windows = windows or sliding_windows(inputs.corpus_tokens(spark, tables))
     dictionary = inputs.stored_dictionary(spark, tables)
-    return training_set(windows, dictionary, options, size_hint=windows.count(), **layout)
+    return training_set(windows, dictionary, options, count=windows.count(), **layout)
 
 
 def saved_manifest(folder):
@@ -52,9 +56,31 @@ def test_impossible_settings_are_refused(bad):
         TrainingSettings(**bad)
 
 
-def test_averaging_gets_more_frequent_with_the_corpus_but_stays_bounded():
-    sizes = [0, 100, 10**4, 10**7, 10**9, 10**13]
-    assert [TrainingSettings().rounds_per_epoch(size) for size in sizes] == [1, 1, 2, 7, 64, 1024]
+def test_the_averaging_schedule_does_not_depend_on_the_size_of_the_corpus():
+    options = TrainingSettings(rounds_per_epoch=2_000)
+    assert {Layout.plan(size, options, cores=8).rounds for size in (1, 10**7, 10**13)} == {2_000}
+
+
+def test_repeated_feed_rows_and_the_cache_leave_the_weights_unchanged(spark, small_tables, tmp_path):
+    feed = pq.read_table(f"{small_tables}/sequence_tokens.parquet")
+    pq.write_table(pa.concat_tables([feed] * 3), tmp_path / "sequence_tokens.parquet")
+    shutil.copy(f"{small_tables}/token_vectors.parquet", tmp_path)
+    options = TrainingSettings(epochs=2)
+    expected = training.mlp_fit(spark, small_tables, options).toPandas()
+    with settings(spark, {CACHE_EXAMPLES_KEY: False}):
+        repeated = training.mlp_fit(spark, str(tmp_path), options).toPandas()
+    assert_allclose(repeated.weight, expected.weight, rtol=0, atol=1e-12)
+
+
+def test_the_learning_rate_changes_the_descent_but_not_its_start(spark, small_tables):
+    with packed(spark, small_tables, TrainingSettings()) as data:
+        start = training_loop.initial_network(data, TrainingSettings.seed)
+        frozen, slow, usual = (
+            training_loop.fit(data, TrainingSettings(learning_rate=rate, epochs=3))[0]
+            for rate in (1e-30, 1e-6, 0.01)
+        )
+        assert data.evaluate(slow)[0].mse > 1.5 * data.evaluate(usual)[0].mse
+    assert_allclose(frozen.weights, start.weights, rtol=1e-6)
 
 
 @pytest.mark.parametrize("examples", [10**9, 10**11, 10**13])
@@ -158,7 +184,7 @@ def test_an_epoch_holds_each_training_example_once(spark, scenario, fit_on_all):
     tables, corpus = scenario
     held_out = (corpus.windows.pos % 3 == 0).to_numpy()
     labels = corpus.labels if fit_on_all else corpus.labels[~held_out]
-    options = TrainingSettings(min_rounds_per_epoch=3)
+    options = TrainingSettings(rounds_per_epoch=3)
     layout = {"held_out": F.col("pos") % 3 == 0, "fit_on_all": fit_on_all}
     with packed(spark, tables, options, **layout) as data:
         totals = [
@@ -201,9 +227,9 @@ def test_losing_the_cached_examples_does_not_change_the_model(spark, small_table
 def test_many_tasks_are_averaged_by_a_shuffle_to_the_same_model(spark, medium_tables, monkeypatch):
     options = TrainingSettings()
     with packed(spark, medium_tables, options) as data:
-        start = training_loop.initial_network(data, options)
+        start = training_loop.initial_network(data, options.seed)
         fetched = averaging_round(data.rounds[0], start, options).network
-        monkeypatch.setattr(example_set, "MAX_COLLECTED_PARTIALS", 0)
+        monkeypatch.setattr(example_set, "MAX_FETCHED_BYTES", 0)
         shuffled = averaging_round(data.rounds[0], start, options).network
     assert_allclose(shuffled.weights, fetched.weights, rtol=0, atol=1e-14)
 
@@ -235,7 +261,11 @@ def test_mlp_fit_beats_the_baseline_and_saves_its_model(spark, medium_tables, tm
 
 @pytest.mark.parametrize(
     "changes",
-    [{"batch_size": 1, "averaging_frequency": 20}, {"momentum": 0.0}, {"learning_rate": 0.1}],
+    [
+        {"batch_size": 1, "averaging_frequency": 20, "learning_rate": 0.01 / 32},
+        {"momentum": 0.0},
+        {"learning_rate": 0.015},
+    ],
 )
 def test_training_is_stable_under_other_settings(spark, small_tables, changes):
     options = TrainingSettings(epochs=3, window_size=2, **changes)
@@ -254,7 +284,7 @@ def test_empty_inputs_and_splits_raise(spark, odd_tables):
         packed(spark, odd_tables, options, held_out=F.lit(True)).__enter__()
     with packed(spark, odd_tables, options) as data:
         with pytest.raises(NoExamplesError, match="validation split"):
-            fit_until_plateau(data, options, training_loop.initial_network(data, options))
+            fit_until_plateau(data, options, training_loop.initial_network(data, options.seed))
 
 
 def test_early_stopping_improves_on_the_snapshot(spark, medium_tables, tmp_path):

@@ -15,6 +15,7 @@ from seqforge.operators.examples import build_examples
 from seqforge.operators.windows import (
     CHUNK_POSITIONS,
     chunk_windows,
+    chunks_of_runs,
     gapless_chunks,
     sliding_windows,
     token_chunks,
@@ -58,6 +59,14 @@ def test_gapless_chunks_equal_the_general_ones(spark, lookahead, chunk):
     tokens = spark.createDataFrame(rows, TOKENS)
     expected = rows_of(token_chunks(tokens, lookahead, chunk_positions=chunk))
     assert rows_of(gapless_chunks(tokens, lookahead, chunk_positions=chunk)) == expected
+    in_fours = [
+        (length, first, [pos * length for pos in range(first, min(first + 4, length))])
+        for length in range(18)
+        for first in range(0, length, 4)
+    ]
+    runs = spark.createDataFrame(in_fours, "seq_id bigint, first_pos bigint, ids array<bigint>")
+    cut = chunks_of_runs(runs, lookahead, keys=["seq_id"], chunk_positions=chunk)
+    assert rows_of(cut) == expected
 
 
 def test_one_huge_sequence_spreads_over_the_partitions(spark):

@@ -127,7 +127,8 @@ class BytePairCodec:
         for first, count in zip(*runs(ids.offsets[:-1] // _IDS_PER_DECODE)):
             bounds = ids.offsets[first : first + count + 1]
             tokens = ids.values[bounds[0] : bounds[-1]]
-            spelled = self._bytes.take(np.where((0 <= tokens) & (tokens < unknown), tokens, unknown))
+            is_known = (0 <= tokens) & (tokens < unknown)
+            spelled = self._bytes.take(np.where(is_known, tokens, unknown))
             rows = byte_strings(spelled.regroup(bounds - bounds[0]), pa.large_binary())
             texts += [row.decode(errors="replace") for row in rows.to_pylist()]
         return texts

@@ -9,6 +9,7 @@ No step samples or caps anything. The only inexactness is that a shingle is its
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ class JaccardJoin:
         named = texts.where(F.col("doc_id").isNotNull())
         common = share(docs.sparkSession, CommonShingles.find(named, similarity))
 
-        def summarize(batch):
+        def summarize(batch: pa.Array) -> dict:
             sets = similarity.sets(batch)
             return {"n_shingles": sets.sizes, "common": common.value.tally(sets)}
 

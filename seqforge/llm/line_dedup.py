@@ -100,7 +100,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     The permutations flip different leading bits of one shingle hash. Each therefore takes its
     minimum from another part of the hash range, as independent ones would from other shingles.
-    Each search starts from a ceiling that few hashes undercut, which keeps its branches predictable.
+    Each search starts from a ceiling that few hashes undercut, so its branches are predictable.
     """
     width, stride = _UNIT_BYTES * similarity.shingle_chars, _UNIT_BYTES * _SHINGLES_PER_ROW
     encoded = lines.select("line_id", "doc_id", F.encode("line", "UTF-16LE").alias("chars"))
@@ -212,8 +212,10 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
     Two lines differ in exactly those shingles in which just one of them differs from the pivot. So
     their short differences give the exact overlap, and no text is read again.
     """
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("count"), F.max("astray").alias("any"))
-    unsettled = materialize(buckets.where("any AND count > 1"), "unsettled-buckets")
+    buckets = placed.groupBy("bucket").agg(
+        F.count("*").alias("count"), F.bool_or("astray").alias("has_stray")
+    )
+    unsettled = materialize(buckets.where("has_stray AND count > 1"), "unsettled-buckets")
     hot = hot_keys(unsettled, ["bucket"])
     lines = balanced_join(placed, unsettled.select("bucket"), ["bucket"], ["line_id"], hot=hot)
     lines = materialize(lines.join(measured, ["line_id", "pivot"]), "unsettled-lines")

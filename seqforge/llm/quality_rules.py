@@ -95,7 +95,7 @@ def apply_quality_rules(
 def _band_medians(measured: DataFrame) -> DataFrame:
     """Per band, its `count` of rows and the `usual` value of each fertility measure.
 
-    Values are rounded to hundredths, so a task hands on a short histogram for even the largest band.
+    Values are rounded to hundredths, so a task hands on a short histogram for any band.
     """
     medians = (
         F.median(F.when(~F.col("base_failed"), F.round(name, 2))).alias(name)

@@ -97,7 +97,10 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 
 
 def domain_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: its tokens, its domain posterior, its rate and its copies in `MIXTURE`."""
+    """Per document: its tokens, likeliest domain, rate and copies in `MIXTURE`, and `posterior`.
+
+    The posterior lists the learned domains in sorted order.
+    """
     docs = load_documents(spark, sf_dir)
     model = fit_language_domains(docs, load_labels(spark, sf_dir))
     rated = mix_domains(docs.select("doc_id", "text"), model, MIXTURE, keep_text=False)

@@ -58,8 +58,8 @@ class Tiling:
         seated = self._sliced(members, layout, cells)
         band, own = F.col("band"), F.col("slice")
         parent = F.when(own > 0, F.xxhash64("neighbourhood", band, F.shiftright(own - 1, 1)))
-        lower = F.xxhash64("neighbourhood", band - 1, own)
-        tiles = F.array(F.xxhash64("neighbourhood", band, own), parent.when(F.col("has_lower"), lower))
+        parent = parent.when(F.col("has_lower"), F.xxhash64("neighbourhood", band - 1, own))
+        tiles = F.array(F.xxhash64("neighbourhood", band, own), parent)
         seats = seated.select(
             F.explode(F.array_compact(tiles)).alias("tile"),
             F.lit(None).cast("long").alias("side"),

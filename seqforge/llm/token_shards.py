@@ -72,7 +72,8 @@ def write_token_shards(
         with system.open_output_stream(pending) as file:
             for part in itertools.chain([first], parts):
                 ids = vocabulary.value.encode(part["text"])
-                ids = Ragged.from_sizes(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
+                ended = np.insert(ids.values, ids.offsets[1:], end_id)
+                ids = Ragged.from_sizes(ended, ids.sizes + 1)
                 place = {"shard": task.partitionId(), "offset": file.tell()}
                 place["length"] = file.write(_pack_segment(part["doc_id"], ids, percentile))
                 segments.append(place | {"n_docs": len(part), "n_tokens": len(ids.values)})
@@ -83,7 +84,8 @@ def write_token_shards(
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     valid = ordered.withColumn("text", F.make_valid_utf8("text"))
     written = materialize(valid.mapInArrow(write_shard, _SEGMENT_SCHEMA), "segments")
-    placed = with_global_total_before(written, "start", F.col("n_tokens"), order=["shard", "offset"])
+    file_order = ["shard", "offset"]
+    placed = with_global_total_before(written, "start", F.col("n_tokens"), order=file_order)
     return write_table(placed, f"{path}/manifest")
 
 
@@ -105,7 +107,7 @@ def read_token_shards(spark: SparkSession, path: str, as_bytes: bool = False) ->
                 raise StorageError(f"{name} is damaged at byte {segment['offset']}.")
             doc_ids, ids = _unpack_segment(content)
             columns = {"doc_id": doc_ids, "start": segment["start"] + ids.offsets[:-1]}
-            values = [row.astype("<u4").tobytes() for row in ids.rows()] if as_bytes else ids.to_arrow()
+            values = _little_endian(ids) if as_bytes else ids.to_arrow()
             yield pa.record_batch(columns | {"n_tokens": ids.sizes, "ids": values})
 
     manifest = spark.read.schema(f"{_SEGMENT_SCHEMA}, start bigint").parquet(f"{path}/manifest")
@@ -119,6 +121,10 @@ def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
     return system, f"{location}/shard-{shard:06d}.pfor"
 
 
+def _little_endian(ids: Ragged) -> list[bytes]:
+    return [row.astype("<u4").tobytes() for row in ids.rows()]
+
+
 def _pack_segment(doc_ids: pa.Array, ids: Ragged, percentile: float) -> bytes:
     documents = np.empty(len(doc_ids), _DOCUMENT)
     documents["doc_id"] = doc_ids.fill_null(0)

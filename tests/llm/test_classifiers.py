@@ -53,7 +53,8 @@ def test_quality_on_held_out_labels(spark, medium_tables):
 
 def test_quality_of_odd_rows_is_the_same_under_any_partitioning(spark):
     rows = [(n, prose(80, n) if n % 2 else f"{prose(1, n)} " * 80, "en") for n in range(60)]
-    marks = [(n, n % 2) for n in range(40)] + [(1, 1), (3, 0), (5, None), (None, 1), (7, 9), (99, 0)]
+    marks = [(n, n % 2) for n in range(40)]
+    marks += [(1, 1), (3, 0), (5, None), (None, 1), (7, 9), (99, 0)]
     labels = spark.createDataFrame(marks, LABEL_SCHEMA)
     results = []
     for order, partitions in ((1, 1), (-1, 3)):

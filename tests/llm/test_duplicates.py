@@ -88,7 +88,8 @@ def near_copy_rows():
 @pytest.mark.parametrize("options", [{}, SALTED], ids=["plain", "salted"])
 def test_union_find_on_a_path_a_star_and_loops(spark, options):
     path = random.Random(3).sample(range(1_000), 8 if options else 60)
-    links = [*itertools.pairwise(path), *((5_000, leaf) for leaf in range(2_000, 2_040)), (7_000,) * 2]
+    star = [(5_000, leaf) for leaf in range(2_000, 2_040)]
+    links = [*itertools.pairwise(path), *star, (7_000, 7_000)]
     expected = roots_of({node for link in links for node in link}, links)
     with settings(spark, options):
         table = spark.createDataFrame([*links, *links[:5], (1, None)], "a long, b long")
@@ -100,7 +101,8 @@ def test_union_find_on_a_path_a_star_and_loops(spark, options):
 def test_hashed_shingle_sets_overlap_like_the_real_ones(texts):
     first, second = Similarity().sets(pa.array(texts)).rows()
     x, y = map(word_shingles, texts)
-    assert (len(first), len(second), len(np.intersect1d(first, second))) == (len(x), len(y), len(x & y))
+    assert (len(first), len(second)) == (len(x), len(y))
+    assert len(np.intersect1d(first, second)) == len(x & y)
 
 
 @given(st.lists(st.sets(st.integers(0, 2_000), min_size=1), min_size=2, max_size=2))
@@ -168,18 +170,27 @@ def test_line_dedup_equals_all_pairs_where_most_variants_are_far_from_the_pivot(
     docs = with_clashes(documents(spark, rows), "line", "doc_key", "gone", "n_removed", "n_kept")
     with settings(spark, SALTED):
         result = dedup_lines(docs, LineSimilarity(bands=8, band_size=1)).collect()
-    cleaned = [
-        (
-            doc_id,
-            text and "\n".join(np.delete(np.array(text.split("\n"), object), expected[doc_id, text])),
-            expected[doc_id, text],
-        )
-        for doc_id, text, _ in rows
-    ]
+    cleaned = []
+    for doc_id, text, _ in rows:
+        gone, lines = expected[doc_id, text], enumerate((text or "").split("\n"))
+        kept = "\n".join(line for number, line in lines if number not in gone)
+        cleaned.append((doc_id, text and kept, gone))
     assert unordered((r.doc_id, r.text, r.removed_lines) for r in result) == unordered(cleaned)
     assert {(row.line, row.doc_key, row["odd.name"]) for row in result} == {("extra",) * 3}
 
 
+def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
+    lines = ((prose(30, n), edited(prose(30, n), 1 + n % 2, n)) for n in range(1_500))
+    pairs = [
+        pair
+        for pair in lines
+        for _, _, jaccard in similar_pairs(enumerate(map(char_shingles, pair)))
+        if jaccard < 0.85
+    ]
+    result = dedup_lines(documents(spark, list(enumerate(map("\n".join, pairs)))))
+    assert result.where("n_removed = 1").count() >= 0.97 * len(pairs) > 100
+
+
 def test_the_line_query_finds_nearly_all_and_nothing_else(spark, small_tables):
     truth = removed_lines([(doc["doc_id"], doc["text"]) for doc in stored_rows(small_tables)])
     expected = {(doc[0], number) for doc, numbers in truth.items() for number in numbers}

@@ -30,7 +30,8 @@ def test_a_passage_is_contained_in_a_far_longer_text_that_it_hardly_resembles(sp
     cases = [(passage, book), (f"{passage} {prose(600, 'other')}", book), (None, ""), ("a", "b")]
     sketches = [SCALED.sketch(F.col(name)) for name in ("part", "whole")]
     pairs = spark.createDataFrame(cases, "part string, whole string")
-    whole, half, blank, tiny = pairs.select(SCALED.containment(*sketches), likeness(*sketches)).collect()
+    estimates = pairs.select(SCALED.containment(*sketches), likeness(*sketches))
+    whole, half, blank, tiny = estimates.collect()
     assert whole[0] == 1 and whole[1] == pytest.approx(0.02, abs=0.01)
     assert half[0] == pytest.approx(0.5, abs=0.12)
     assert tuple(blank) == (None, 1) and tiny[1] == 0
@@ -38,9 +39,10 @@ def test_a_passage_is_contained_in_a_far_longer_text_that_it_hardly_resembles(sp
 
 def test_merged_sketches_contain_what_any_of_their_documents_contains(spark):
     first, second = prose(800, 1), prose(800, 2)
-    merged = SCALED.merge(SCALED.fingerprint(documents(spark, [(1, first), (2, second), (2, None)])))
+    corpus = SCALED.fingerprint(documents(spark, [(1, first), (2, second), (2, None)]))
     probes = [(1, first), (2, f"{second} {first}"), (3, prose(800, 3)), (4, "")]
-    found = dict(SCALED.containment_in(SCALED.fingerprint(documents(spark, probes)), merged).collect())
+    sketched = SCALED.fingerprint(documents(spark, probes))
+    found = dict(SCALED.containment_in(sketched, SCALED.merge(corpus)).collect())
     assert found == {1: 1, 2: pytest.approx(1, abs=0.02), 3: 0}
 
 
@@ -48,4 +50,5 @@ def test_an_empty_table_and_a_plan_without_python_or_shuffles(spark, capsys):
     sketched = SCALED.fingerprint(documents(spark, []))
     assert sketched.collect() == []
     SCALED.fingerprint(documents(spark, [(1, "text")])).explain()
-    assert not any(word in capsys.readouterr().out for word in ("Python", "Exchange"))
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and "Exchange" not in plan

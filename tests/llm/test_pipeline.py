@@ -20,7 +20,8 @@ def tables(spark, tmp_path):
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tables):
     langs = ["en"] * 45 + ["de"] * 15
-    rows = [(n, f"{prose(120, n, lang, 40)}\nAll rights reserved", lang) for n, lang in enumerate(langs)]
+    footer = "\nAll rights reserved"
+    rows = [(n, prose(120, n, lang, 40) + footer, lang) for n, lang in enumerate(langs)]
     exact_copy, rewrapped = (100, rows[7][1], "en"), (101, prose(120, 8, "en", 23), "en")
     table = (102, " | ".join(prose(120, "table").split()), "en")
     docs = documents(spark, [*rows, exact_copy, rewrapped, table, *odd_rows()])

@@ -43,7 +43,7 @@ def test_fertility_equals_a_plain_computation():
     model, text = SentencePieceProcessor(model_file=VOCABULARIES[0]), f"{prose(150, 1)} 𓀀𓀁"
     ids = [token for word in text.split() for token in model.encode(word)]
     windows = [ids[start : start + 128] for start in range(0, len(ids), 128)]
-    nats = sum(-math.log(window.count(token) / len(window)) for window in windows for token in window)
+    nats = sum(-math.log(part.count(token) / len(part)) for part in windows for token in part)
     measured = METER.measure(pa.array(["", text]))
     assert measured["chars_per_token"] == pytest.approx([0, len(text.replace(" ", "")) / len(ids)])
     assert measured["byte_fallback_share"] == pytest.approx([0, 8 / len(ids)])
@@ -63,7 +63,8 @@ def test_each_band_judges_by_its_own_language(spark, options):
         104: ("base", " ".join(words[:20] * 2 + words[20:59])),
     }
     clean = [(n, prose(150, n, lang), lang) for n, lang in enumerate(["en"] * 12 + ["ru"] * 5)]
-    clean += [(50, " ".join(words[:50]), "en"), (51, " ".join(words[:20] + words[40:80] + words[:20]), None)]
+    clean += [(50, " ".join(words[:50]), "en")]
+    clean += [(51, " ".join(words[:20] + words[40:80] + words[:20]), None)]
     rows = clean + [(doc_id, text, "en") for doc_id, (_, text) in junk.items()] + odd_rows()
     with settings(spark, options):
         docs = with_clashes(documents(spark, rows), "kept", "band", "usual", "count", "n_words")
@@ -83,8 +84,8 @@ def test_the_query_matches_its_sql_and_the_labels(spark, medium_tables):
     assert_same_rows(result.select(*expected.column_names), expected)
     truth = {row["doc_id"]: row["quality"] for row in stored_rows(medium_tables, "labels")}
     passed = result.where("NOT base_failed").collect()
-    kept = {label: [row.kept for row in passed if truth.get(row.doc_id) == label] for label in (0, 1)}
-    assert all(kept[1]) and sum(kept[0]) <= 0.1 * len(kept[0])
+    poor, good = ([row.kept for row in passed if truth.get(row.doc_id) == n] for n in (0, 1))
+    assert all(good) and sum(poor) <= 0.1 * len(poor)
 
 
 def test_an_empty_table_without_languages(spark):

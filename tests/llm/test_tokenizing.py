@@ -104,7 +104,8 @@ def test_bpe_on_odd_rows(spark):
 
 def test_decoding_skips_null_and_unknown_ids(spark):
     encoded = spark.createDataFrame([(None,), ([],), ([64, None, -5, 99_999],)], "ids array<int>")
-    assert [row.decoded for row in bpe.decode_documents(encoded, BYTE_BPE).collect()] == ["", "", "a"]
+    decoded = bpe.decode_documents(encoded, BYTE_BPE).collect()
+    assert [row.decoded for row in decoded] == ["", "", "a"]
 
 
 def test_bpe_query(spark, small_tables):

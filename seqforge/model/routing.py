@@ -34,7 +34,8 @@ def search_nearest_clusters(
     output = examples.output_schema("token bigint, similarity double", keys)
     entries = examples.dictionary.entries.where(F.exists("embedding", lambda value: value != 0))
     entries = entries.select("token", "embedding")
-    sample = entries.orderBy(F.xxhash64("token")).limit(CENTRE_SAMPLE_BYTES // (8 * width)).toArrow()
+    shuffled = entries.orderBy(F.xxhash64("token"))
+    sample = shuffled.limit(CENTRE_SAMPLE_BYTES // (8 * width)).toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], output)
     centres = ClusteredCandidates.of(**vector_matrix(sample, width)).centres
@@ -67,5 +68,5 @@ def search_nearest_clusters(
         columns = [*map(tile.column, keys), candidates.tokens[chosen[:, 0]], cosines[:, 0]]
         return pa.table(columns, arrow_schema.names).cast(arrow_schema)
 
-    groups = (side.drop("tiles", "clusters").groupBy("cluster", "tile") for side in (asking, offered))
-    return next(groups).cogroup(next(groups)).applyInArrow(search, output)
+    asked = asking.select("cluster", "tile", *keys, "query").groupBy("cluster", "tile")
+    return asked.cogroup(offered.groupBy("cluster", "tile")).applyInArrow(search, output)

@@ -42,8 +42,8 @@ def read_lines(
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     file = F.col("_metadata.file_path")
     whole, piece = piece_of(file)
-    pieces = found.select(file.alias("path"), whole.alias("whole"), piece.cast("long").alias("piece"))
-    listing, listing_bytes = _with_file_ids(pieces)
+    names = file.alias("path"), whole.alias("whole"), piece.cast("long").alias("piece")
+    listing, listing_bytes = _with_file_ids(found.select(*names))
     scanned = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -192,7 +192,8 @@ def test_training_on_the_supplied_files_beats_the_baseline(spark, medium_tables,
         lines = pd.read_parquet(table_path(medium_tables, name)).sort_values("line_no")
         for file_id, file in lines.groupby("file_id"):
             (tmp_path / name / f"{file_id}.txt").write_text("\n".join(file.line), encoding="utf-8")
-    folders = (f"{tmp_path}/{name}" for name in ("embedding_lines", "token_lines", "model", "stats"))
+    names = ("embedding_lines", "token_lines", "model", "stats")
+    folders = (f"{tmp_path}/{name}" for name in names)
     first, *_, last = train_jobs.train_on_files(spark, train_jobs.TrainingPaths(*folders)).collect()
     assert last.epoch == 10 and last.training_loss < first.training_loss
     assert last.mse < 0.9 * last.baseline_mse

@@ -194,10 +194,12 @@ def test_cache_storage_summary(report):
     log += [block("rdd_2_0", 0, disk=6), block("rdd_3_0", 1), block("rdd_3_0", 0)]
     stored = "StorageLevel(memory, deserialized, 2 replicas)"
     known = f"RDD Name: first, ID: 1, StorageLevel: {stored}, CachedPartitions: 1, "
+    known += "TotalPartitions: 3, MemorySize: 7, DiskSize: 0"
     unknown = "RDD Name: null, ID: 2, StorageLevel: null, CachedPartitions: 1, "
+    unknown += "TotalPartitions: null, MemorySize: 0, DiskSize: 6"
     assert report("cache_storage_summary", event_log_lines=numbered(log)) == [
-        (1, 1, "first", stored, 1, 3, 7, 0, known + "TotalPartitions: 3, MemorySize: 7, DiskSize: 0"),
-        (1, 2, None, None, 1, None, 0, 6, unknown + "TotalPartitions: null, MemorySize: 0, DiskSize: 6"),
+        (1, 1, "first", stored, 1, 3, 7, 0, known),
+        (1, 2, None, None, 1, None, 0, 6, unknown),
     ]
 
 

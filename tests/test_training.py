@@ -61,7 +61,7 @@ def test_the_averaging_schedule_does_not_depend_on_the_size_of_the_corpus():
     assert {Layout.plan(size, options, cores=8).rounds for size in (1, 10**7, 10**13)} == {2_000}
 
 
-def test_repeated_feed_rows_and_the_cache_leave_the_weights_unchanged(spark, small_tables, tmp_path):
+def test_neither_repeated_rows_nor_the_cache_change_the_weights(spark, small_tables, tmp_path):
     feed = pq.read_table(f"{small_tables}/sequence_tokens.parquet")
     pq.write_table(pa.concat_tables([feed] * 3), tmp_path / "sequence_tokens.parquet")
     shutil.copy(f"{small_tables}/token_vectors.parquet", tmp_path)

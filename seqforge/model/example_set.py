@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -216,16 +216,20 @@ class ExampleSet:
         return cells.column("total").to_numpy() if cells.num_rows else None
 
     def partial_totals(
-        self, compute: Callable[[Batch], np.ndarray], uses: Sequence[str] = ()
+        self,
+        compute: Callable[[Batch], np.ndarray],
+        uses: Sequence[str] = (),
+        merge: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
     ) -> DataFrame:
-        """One row per non-empty task: `total`, the sum of `compute` over its batches."""
+        """One row per non-empty task: `total`, its batches' results merged and flattened."""
         reader = self.reader
 
         def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batches = (batch for rows in inputs for batch in reader.batches(rows, uses))
             with np.errstate(over="ignore", invalid="ignore"):
-                total = sum(map(compute, batches))
-            if np.ndim(total):
+                results = map(compute, batches)
+                total = reduce(merge, results, next(results, None))
+            if total is not None:
                 yield pa.record_batch({"total": _arrow_column(total.reshape(1, -1))})
 
         needed = [*uses, "window"]

@@ -69,6 +69,10 @@ class Network:
         """The predicted vector for each row of features."""
         return _forward(self.shape.layers(self.weights), features)[1]
 
+    def hidden(self, features: np.ndarray) -> np.ndarray:
+        """The activations of the hidden units for each row of features."""
+        return _activate(*self.shape.layers(self.weights)[:2], features)
+
 
 def mean_squares(errors: np.ndarray) -> np.ndarray:
     """The loss of each example: the mean of its squared errors."""
@@ -95,11 +99,15 @@ def backpropagate(
     return loss, factors
 
 
-def _forward(layers: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first, first_bias, second, second_bias = layers
+def _activate(first: np.ndarray, first_bias: np.ndarray, features: np.ndarray) -> np.ndarray:
     hidden = features @ first
     hidden += first_bias
-    np.maximum(hidden, 0, out=hidden)
+    return np.maximum(hidden, 0, out=hidden)
+
+
+def _forward(layers: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first, first_bias, second, second_bias = layers
+    hidden = _activate(first, first_bias, features)
     output = hidden @ second
     output += second_bias
     return hidden, output

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqforge.operators.skew import balanced_join
+from seqforge.operators.skew import balanced_join, hot_keys
 from seqforge.session import broadcast_limit, core_count
 from seqforge.sources import files
 
@@ -73,8 +73,13 @@ def lookup_join(
     lookup_bytes: int,
     salt_by: Sequence[str],
     how: str = "left",
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Broadcast `lookup` if its measured size allows that, and use `balanced_join` otherwise."""
+    """Broadcast `lookup` if its measured size allows that, and use `balanced_join` otherwise.
+
+    In a chain of joins, `fact_keys` gives the facts' keys without the earlier joins, for counting.
+    """
     if lookup_bytes <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return balanced_join(facts, lookup.hint("merge"), keys, salt_by, how)
+    hot = hot_keys((facts if fact_keys is None else fact_keys).groupBy(*keys).count(), keys)
+    return balanced_join(facts, lookup.hint("merge"), keys, salt_by, how, hot)

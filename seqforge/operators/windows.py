@@ -146,12 +146,27 @@ def chunks_of_runs(
 ) -> DataFrame:
     """`gapless_chunks` for rows that hold a whole run of tokens: `ids`, from `first_pos` on."""
     _check_size(lookahead)
-    first = f"greatest(first_pos - {lookahead}, 0) DIV {chunk_positions}"
-    last = f"(first_pos + size(ids) - 1) DIV {chunk_positions}"
-    start = f"greatest(chunk * {chunk_positions}, first_pos)"
-    room = f"(chunk + 1) * {chunk_positions} + {lookahead} - {start}"
+    return recut_runs(runs, chunk_positions, lookahead, keys=keys).selectExpr(
+        *_quoted(keys),
+        "chunk",
+        f"least(size(tokens), {chunk_positions}) AS own",
+        f"sequence(chunk * {chunk_positions}, chunk * {chunk_positions} + size(tokens) - 1)"
+        " AS positions",
+        "tokens",
+    )
+
+
+def recut_runs(runs: DataFrame, length: int, overlap: int = 0, *, keys: Sequence[str]) -> DataFrame:
+    """Cut runs of `ids` from `first_pos` on into `tokens` of one `length`, numbered by `chunk`.
+
+    Each piece goes on with the `overlap` ids after it. The last of a sequence may be shorter.
+    """
+    first = f"greatest(first_pos - {overlap}, 0) DIV {length}"
+    last = f"(first_pos + size(ids) - 1) DIV {length}"
+    start = f"greatest(chunk * {length}, first_pos)"
+    room = f"(chunk + 1) * {length} + {overlap} - {start}"
     return (
-        runs.selectExpr("*", f"explode(sequence({first}, {last})) AS chunk")
+        runs.withColumn("chunk", F.expr(f"explode(sequence({first}, {last}))"))
         .selectExpr(
             *_quoted(keys),
             "chunk",
@@ -161,14 +176,6 @@ def chunks_of_runs(
         .repartition(shuffle_width(runs.sparkSession), *keys, "chunk")
         .groupBy(*keys, "chunk")
         .agg(F.expr("flatten(sort_array(collect_list(struct(first_pos, ids))).ids) AS tokens"))
-        .selectExpr(
-            *_quoted(keys),
-            "chunk",
-            f"least(size(tokens), {chunk_positions}) AS own",
-            f"sequence(chunk * {chunk_positions}, chunk * {chunk_positions} + size(tokens) - 1)"
-            " AS positions",
-            "tokens",
-        )
     )
 
 

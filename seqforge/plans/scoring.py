@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seqforge.functions.sampling import DEFAULT_SEED, uniform
 from seqforge.model import decoding, scoring
+from seqforge.model.activity import unit_activity
 from seqforge.model.example_set import ExampleSet
 from seqforge.operators.ordering import with_overall
 from seqforge.operators.partitioning import salted_join
@@ -126,6 +127,12 @@ def gradient_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.gradient_moments(*inputs.examples_and_model(spark, tables_dir))
 
 
+def hidden_unit_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hidden unit's activations in every snapshot, and whether it is never or always on."""
+    examples = inputs.corpus_examples(spark, tables_dir)
+    return unit_activity(examples, inputs.stored_weights(spark, tables_dir))
+
+
 def snapshot_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All snapshots compared example by example, with the best one marked."""
     examples = inputs.corpus_examples(spark, tables_dir)

@@ -8,7 +8,7 @@ from seqforge.sources import metrics_csv
 from seqforge.sources.lines import load_lines
 from seqforge.sources.tables import load_table
 from seqforge.sources.workspace import materialize, new_folder
-from seqforge.telemetry import resources, runs, storage, tasks, workers
+from seqforge.telemetry import postmortem, resources, runs, storage, tasks, workers
 
 
 def epoch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,6 +113,20 @@ def convergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.convergence(_metric_history(spark, tables_dir))
 
 
+def run_postmortem(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each run that broke off or diverged: its last sound epoch, the lost work and its heap."""
+    names = ("training_runs", "run_epochs", "worker_rounds", "task_ends", "resource_samples")
+    started, epochs, reports, reported, samples = (load_table(spark, tables_dir, n) for n in names)
+    attempts = tasks.all_tasks(reported, _event_logs(spark, tables_dir))
+    return postmortem.failed_runs(started, epochs, reports, attempts, samples)
+
+
+def worker_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples trained per second at each number of workers, to see whether more of them pay."""
+    names = ("worker_rounds", "run_epochs", "training_runs")
+    return workers.throughput_by_workers(*(load_table(spark, tables_dir, name) for name in names))
+
+
 def parameter_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model and optimizer state that each averaging round's workers merge into."""
     return workers.average_models(load_table(spark, tables_dir, "worker_rounds"))

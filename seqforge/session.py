@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -57,6 +58,21 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
+@contextmanager
+def visible_log(name: str) -> Iterator[None]:
+    """Let a logger's progress lines through for a block, to stderr if nothing else takes them."""
+    logger = logging.getLogger(name)
+    level = logger.level
+    handler = logging.NullHandler() if logger.hasHandlers() else logging.StreamHandler()
+    logger.setLevel(min(logger.getEffectiveLevel(), logging.INFO))
+    logger.addHandler(handler)
+    try:
+        yield
+    finally:
+        logger.removeHandler(handler)
+        logger.setLevel(level)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those SQL settings that the user has not chosen."""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
 from typing import Any
 
@@ -20,6 +21,7 @@ from seqforge.sources.event_logs import read_event_logs
 from seqforge.sources.tables import SCHEMAS, local_table
 from seqforge.sources.workspace import new_folder
 from seqforge.telemetry import probes
+from seqforge.telemetry.resources import BYTES_PER_MB
 from seqforge.telemetry.runs import closing_statistics, epoch_metrics
 from seqforge.telemetry.storage import cached_datasets
 from seqforge.telemetry.tasks import attributed_tasks
@@ -30,6 +32,14 @@ logger = logging.getLogger(__name__)
 PHASE_PROPERTY = "seqforge.phase"
 _PHASE_END = {"fit": "fit_ended_at", "evaluate": "ended_at"}
 
+EPOCH_LOG_SCHEMA = (
+    "epoch int, examples bigint, training_loss double, started_ms bigint, duration_ms bigint, "
+    "logged_ms bigint, cpu_pct double, used_mb bigint, max_mb bigint, line string"
+)
+# The two parts of the line that is logged as an epoch ends.
+_DURATION_TEXT = "Epoch {epoch} - Duration: {duration_ms} ms"
+_RESOURCE_TEXT = ", CPU Load: {cpu_pct}%, Memory Usage: Used {used_mb} MB, Max: {max_mb} MB"
+
 
 class RunMonitor:
     """Notes each epoch's times, results and resources. The run starts when this is created.
@@ -63,33 +73,53 @@ class RunMonitor:
                 event_log.close()
 
     @contextmanager
-    def phase(self, epoch: int, name: str) -> Iterator[None]:
+    def attributed(self, epoch: int, name: str) -> Iterator[None]:
         """Attribute the jobs of a block to the phase `fit` or `evaluate` of an epoch."""
         context = self._spark.sparkContext
-        started = {"run_id": self.run_id, "epoch": epoch, "started_at": _now()}
-        record = self._epochs.setdefault(epoch, started)
         context.setLocalProperty(PHASE_PROPERTY, f"epoch-{epoch}:{name}")
         try:
             yield
         finally:
             context.setLocalProperty(PHASE_PROPERTY, None)
+
+    @contextmanager
+    def phase(self, epoch: int, name: str) -> Iterator[None]:
+        """Time a block whose jobs are `attributed`. An epoch starts with its first phase."""
+        if epoch not in self._epochs:
+            logger.info("Starting epoch %d", epoch)
+            self._epochs[epoch] = {"run_id": self.run_id, "epoch": epoch, "started_at": _now()}
+        with self.attributed(epoch, name):
+            yield
         self._sample()
-        record[_PHASE_END[name]] = _now()
+        self._epochs[epoch][_PHASE_END[name]] = _now()
 
     def note(self, epoch: int, **results: float | None) -> None:
-        """Record an epoch's `training_loss`, `training_accuracy` and `validation_accuracy`.
+        """Record an epoch's `examples`, its `training_loss` and its two accuracies.
 
-        Also logs its duration, and the CPU load and heap of the application's own JVM.
+        Also logs how long its fitting took, and the CPU load and heap of the application's own JVM.
         """
         record, sample = self._epochs[epoch], self._samples[-1]
         record.update(results)
-        milliseconds = (_now() - record["started_at"]).total_seconds() * 1000
-        resources = ""
+        record["started_ms"] = _unix_millis(record["started_at"])
+        record["duration_ms"] = _unix_millis(record["fit_ended_at"]) - record["started_ms"]
+        line = _DURATION_TEXT.format_map(record)
         if "heap_total" in sample:
-            used = (sample["heap_total"] - sample["heap_free"]) >> 20
-            resources = f", process CPU {sample['process_cpu']:.0%}"
-            resources += f", system CPU {sample['system_cpu']:.0%}, heap {used} MB"
-        logger.info("Epoch %d took %.0f ms%s", epoch, milliseconds, resources)
+            record["cpu_pct"] = round(100 * sample["process_cpu"], 2)
+            record["used_mb"] = (sample["heap_total"] - sample["heap_free"]) // BYTES_PER_MB
+            record["max_mb"] = sample["heap_max"] // BYTES_PER_MB
+            load = "NaN" if math.isnan(record["cpu_pct"]) else record["cpu_pct"]
+            line += _RESOURCE_TEXT.format_map(record | {"cpu_pct": load})
+        record.update(line=line, logged_ms=_unix_millis(_now()))
+        logger.info("%s", line)
+
+    def log_total(self) -> None:
+        """Log the time since the run started."""
+        elapsed = _unix_millis(_now()) - _unix_millis(self._started_at)
+        logger.info("Total duration, loading included: %d ms", elapsed)
+
+    def epoch_log(self) -> DataFrame:
+        """Each epoch's logged `line` with its figures. Those of a failed probe are null."""
+        return local_table(self._spark, list(self._epochs.values()), EPOCH_LOG_SCHEMA)
 
     def epoch_report(self) -> DataFrame:
         """`run_id` and the 17 metric columns of each epoch."""
@@ -136,3 +166,7 @@ def _tolerated(action: str) -> Iterator[None]:
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
+
+
+def _unix_millis(moment: datetime) -> int:
+    return (moment - datetime.fromtimestamp(0, timezone.utc)) // timedelta(milliseconds=1)

@@ -80,6 +80,13 @@ def with_task_totals(epochs: DataFrame, tasks: DataFrame) -> DataFrame:
     return epochs.join(totals, EPOCH_KEY, "left").fillna(0, measures)
 
 
+def epoch_work(tasks: DataFrame) -> DataFrame:
+    """Per epoch that has a task: its attempts, the failed ones, and their time as `task_ms`."""
+    attempts = _once(tasks.where(F.col("epoch").isNotNull()), "epoch", "duration_ms", "failed")
+    task_ms = _total("duration_ms").alias("task_ms")
+    return attempts.groupBy(*EPOCH_KEY).agg(*_attempt_counts(), task_ms)
+
+
 def phase_costs(tasks: DataFrame) -> DataFrame:
     """From `attributed_tasks`: each phase's task time and shuffle, and its share of the epoch."""
     epoch_ms = F.sum("task_ms").over(Window.partitionBy(*EPOCH_KEY))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqforge.functions.numbers import is_finite
 from seqforge.functions.vectors import all_finite, distance
 from seqforge.operators.ordering import group_medians
 from seqforge.operators.partitioning import salted_join
+from seqforge.operators.skew import balanced_join
 from seqforge.sources.workspace import materialize
+from seqforge.telemetry.tasks import EPOCH_KEY
 
 ROUND_KEY = ["run_id", "round_no"]
 REPORT_KEY = [*ROUND_KEY, "worker_id"]
+# Runs that agree in these do the same work per example, so their speeds can be compared.
+WORKLOAD_KEY = ["token_path", "batch_size", "window_size"]
 
 _DISTANCE_RESOLUTION = 1e-9
 
@@ -101,6 +105,41 @@ def step_losses(reports: DataFrame, every: int = 10) -> DataFrame:
     )
 
 
+def throughput_by_workers(reports: DataFrame, epochs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per workload and number of workers: examples per second, `speedup` and `efficiency`.
+
+    Both ratios are taken against the fewest workers that the workload was run with. An epoch's
+    workers are those that saw examples in it, and it counts if its fitting took a positive time.
+    """
+    trained = (
+        reports.where(F.col("examples") > 0)
+        .select(*REPORT_KEY, "epoch", "examples")
+        .distinct()
+        .groupBy(*EPOCH_KEY)
+        .agg(F.count_distinct("worker_id").alias("workers"), F.sum("examples").alias("examples"))
+    )
+    fit_ms = F.unix_millis("fit_ended_at") - F.unix_millis("started_at")
+    timed = epochs.where(fit_ms > 0).select(*EPOCH_KEY, fit_ms.alias("fit_ms"))
+    totals = (
+        balanced_join(timed, runs.select("run_id", *WORKLOAD_KEY), ["run_id"], ["epoch"])
+        .join(trained, EPOCH_KEY)
+        .groupBy(*WORKLOAD_KEY, "workers")
+        .agg(
+            F.count_distinct("run_id").alias("runs"),
+            F.count("*").alias("epochs"),
+            F.sum("examples").alias("examples"),
+            F.sum("fit_ms").alias("fit_ms"),
+        )
+    )
+    fewest_first = Window.partitionBy(*WORKLOAD_KEY).orderBy("workers")
+    rate, workers = 1000.0 * F.col("examples") / F.col("fit_ms"), F.col("workers")
+    speedup = rate / F.first(rate).over(fewest_first)
+    efficiency = speedup * F.first(workers).over(fewest_first) / workers
+    return totals.withColumns(
+        {"examples_per_second": rate, "speedup": speedup, "efficiency": efficiency}
+    )
+
+
 def _sound_models(reports: DataFrame, *extra: str) -> DataFrame:
     """Each report once, if its worker saw examples and sent only finite weights."""
     sound = (F.col("examples") > 0) & (F.size("weights") > 0) & all_finite(F.col("weights"))

@@ -146,6 +146,22 @@ def test_training_from_files_twice(spark, raw_input, tmp_path):
     assert spark.read.csv(str(tmp_path / "report"), header=True).count() == 2
 
 
+def test_each_epoch_is_logged_before_the_next_one_starts(spark, raw_input, tmp_path, caplog):
+    paths = train_jobs.TrainingPaths(*raw_input, f"{tmp_path}/model", f"{tmp_path}/statistics")
+    rows = train_jobs.train_with_live_log(spark, paths, TrainingSettings(epochs=2)).collect()
+    first, second = rows
+    *lines, total = [r.getMessage() for r in caplog.records if r.name == RunMonitor.__module__]
+    assert lines == ["Starting epoch 1", first.line, "Starting epoch 2", second.line]
+    assert int(re.search(r"(\d+) ms", total)[1]) > second.logged_ms - first.started_ms
+    assert first.logged_ms <= second.started_ms and first.examples == second.examples > 0
+    for row in rows:
+        assert None not in row and row.started_ms < row.started_ms + row.duration_ms < row.logged_ms
+        assert 0 < row.used_mb <= row.max_mb and not row.cpu_pct > 100
+        figures = row.epoch, row.duration_ms, row.cpu_pct, row.used_mb, row.max_mb
+        written = [float(number) for number in re.findall(r"-?[\d.]+|NaN", row.line)]
+        np.testing.assert_array_equal(written, figures)
+
+
 def test_a_stopped_run_resumes_to_the_same_weights(spark, raw_input, tmp_path, monkeypatch, caplog):
     paths = train_jobs.TrainingPaths(*raw_input, f"{tmp_path}/model", f"{tmp_path}/stats")
     options = TrainingSettings(epochs=3)
@@ -167,7 +183,7 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, raw_input, tmp_path, m
     caplog.set_level(logging.INFO, "seqforge")
     assert_same_rows(train_jobs.train_on_files(spark, paths, options, resume=True), history)
     assert load_network(spark, paths.model).weights == pytest.approx(expected.weights, abs=1e-12)
-    lines = re.findall(r"Epoch (\d) took \d+ ms, process CPU .*, heap \d+ MB", caplog.text)
+    lines = re.findall(r"Epoch (\d) - Duration: \d+ ms, CPU Load: .* Used \d+ MB", caplog.text)
     assert lines == ["2", "3"]
 
 

@@ -282,3 +282,44 @@ def test_dropped_cells(report):
 def test_files_without_a_vector_have_no_width(report):
     with pytest.raises(NoVectorsError, match="no vector"):
         report("embedding_dim", embedding_lines=numbered(["id,word,v1", "1,a"]))
+
+
+def test_a_postmortem_counts_the_work_after_the_last_sound_epoch(report):
+    logged = [job([1], "epoch-9:fit"), task_end(2, 1, 999), task_end(7, 1, 40, failed=True)]
+    assert report(
+        "run_postmortem",
+        training_runs=[training_run(1), training_run(2, ended=False), *map(training_run, (3, 4))],
+        run_epochs=[
+            *(epoch(1, 1), epoch(1, 2, None), epoch(1, 3), epoch(1, 4)),
+            *(epoch(2, 1, end=None), epoch(3, 1, None), epoch(4, 1, -INF), epoch(5, 1, NAN)),
+        ],
+        worker_rounds=[(1, 1, 1, 3, 160, 10, [1.0, None, INF, NAN], None, None)],
+        task_ends=[task(1, 0, 5), *[task(2, 0, 20, epoch=2)] * 2, task(3, 0, 7, epoch=None)],
+        event_log_lines=numbered(logged, logged),
+        resource_samples=[
+            *(sample(9, 0, 9 * MB, 0), sample(1, 5, 9 * MB, 0)),
+            *(sample(2, 5, 4 * MB, MB), sample(3, 6, MB, None)),
+        ],
+    ) == [
+        (1, False, True, 12, 1, 2, 1, 60, 1 / 3),
+        (2, True, False, None, None, 2, 1, 1039, None),
+        (4, False, True, None, None, 0, 0, 0, None),
+    ]
+
+
+def test_scaling_is_measured_against_the_fewest_workers(report):
+    def saw(number, round_no, worker_id, examples, run_id=1):
+        return run_id, round_no, worker_id, number, examples, 0, None, None, None
+
+    two = [*[saw(1, 1, 1, 100)] * 2, saw(1, 2, 1, 50), saw(1, 2, 2, 50), saw(1, 2, 3, 0)]
+    four = [saw(2, 3, worker_id, 75, run_id) for worker_id in range(4) for run_id in (1, 2, 3)]
+    assert report(
+        "worker_scaling",
+        training_runs=[training_run(1), training_run(2)],
+        run_epochs=[epoch(1, 1, end=100), epoch(1, 3, start=5, end=5)]
+        + [epoch(run_id, 2, end=100) for run_id in (1, 2, 3)],
+        worker_rounds=[*two, *four, saw(3, 4, 1, 10)],
+    ) == [
+        ("tokens", 32, 4, 2, 1, 1, 200, 100, 2000.0, 1.0, 1.0),
+        ("tokens", 32, 4, 4, 2, 2, 600, 200, 3000.0, 1.5, 0.75),
+    ]

@@ -17,6 +17,7 @@ LOOKUP_QUERIES = [
     "loss_by_unknown_tokens",
     "mlp_predict",
     "next_token_decode",
+    "ngram_baseline",
     "stream_scoring",
     "training_examples",
     "window_size_yield",

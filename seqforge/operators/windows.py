@@ -13,8 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqforge.functions.numbers import integer_divide
+from seqforge.operators.ordering import with_total_before
 from seqforge.operators.partitioning import spread
 from seqforge.session import shuffle_width
+from seqforge.sources.workspace import materialize
 
 DEFAULT_WINDOW_SIZE = 4
 CHUNK_POSITIONS = 4096
@@ -88,9 +91,8 @@ def token_chunks(
     `lookahead` tokens of later chunks. `chunk` orders the chunks of a sequence.
     """
     _check_size(lookahead)
-    placed = tokens.where("token IS NOT NULL").selectExpr(
-        *_quoted(keys), "pos", "token", f"greatest(pos, 0) DIV {chunk_positions} AS chunk"
-    )
+    present = tokens.where("token IS NOT NULL").selectExpr(*_quoted(keys), "pos", "token")
+    placed = with_chunk(present, chunk_positions)
     bodies = (
         spread(placed, *keys, "chunk", bytes_per_core=_SINGLE_SPLIT_BYTES)
         .groupBy(*keys, "chunk")
@@ -113,6 +115,36 @@ def token_chunks(
     )
 
 
+def chunks_around(tokens: DataFrame, arrivals: DataFrame, size: int) -> DataFrame:
+    """The stored `seq_id` and `chunk` of all tokens that share a window with one of `arrivals`.
+
+    Such a window can begin in the chunks marked `is_start`, and every window that begins in one of
+    those ends in a listed chunk. Only chunks with a token count, so gaps of any width are bridged.
+    """
+    marked = tokens.select("seq_id", "pos", "token", F.lit(False).alias("is_new")).union(
+        arrivals.select("seq_id", "pos", "token", F.lit(True))
+    )
+    chunks = with_chunk(marked.where("token IS NOT NULL")).groupBy("seq_id", "chunk")
+    filled = materialize(chunks.agg(F.bool_or("is_new").alias("is_new")), "filled-chunks")
+    regions = filled.withColumn("region", integer_divide(F.col("chunk"), REGION_CHUNKS))
+    numbered = with_total_before(
+        regions, "number", F.lit(1), keys=["seq_id"], blocks=["region"], order=["chunk"]
+    )
+    reached = (
+        numbered.where("is_new")
+        .withColumn("step", F.explode(F.sequence(F.lit(-size), F.lit(size))))
+        .groupBy("seq_id", (F.col("number") + F.col("step")).alias("number"))
+        .agg(F.bool_or(F.col("step") <= 0).alias("is_start"))
+    )
+    near = numbered.join(reached, ["seq_id", "number"]).select("seq_id", "chunk", "is_start")
+    return materialize(near, "near-chunks")
+
+
+def with_chunk(rows: DataFrame, chunk_positions: int = CHUNK_POSITIONS) -> DataFrame:
+    """Add the `chunk` that each `pos` lies in."""
+    return rows.withColumn("chunk", F.expr(f"greatest(pos, 0) DIV {chunk_positions}"))
+
+
 def gapless_chunks(
     tokens: DataFrame,
     lookahead: int,

@@ -12,7 +12,7 @@ from seqforge.model import decoding, scoring
 from seqforge.model.activity import unit_activity
 from seqforge.model.example_set import ExampleSet
 from seqforge.operators.ordering import with_overall
-from seqforge.operators.partitioning import salted_join
+from seqforge.operators.skew import balanced_join
 from seqforge.operators.windows import (
     DEFAULT_WINDOW_SIZE,
     chunk_windows,
@@ -158,8 +158,8 @@ def next_token_decode(spark: SparkSession, tables_dir: str, count: int = 5) -> D
     """The `count` likeliest next tokens for the end of every sequence."""
     dictionary, network = inputs.latest_model(spark, tables_dir)
     endings = sequence_endings(inputs.corpus_tokens(spark, tables_dir))
-    suggestions = decoding.suggest_tokens(endings, dictionary, network, count)
-    named = salted_join(suggestions, dictionary.entries, ["token"], ["seq_id"], "left")
+    likeliest = materialize(decoding.suggest_tokens(endings, dictionary, network, count), "tokens")
+    named = balanced_join(likeliest, dictionary.entries, ["token"], ["seq_id"], "left")
     return named.select("seq_id", "rank", "token", "word", "similarity")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seqforge.operators.ordering import up_to_row
 from seqforge.sources.keyed_table import KeyedTable
+from seqforge.sources.tables import write_table
+from seqforge.sources.workspace import temporary_folder
 from seqforge.streaming.sinks import StreamRun, commit_each_batch
 from seqforge.telemetry.resources import heap_used
 from seqforge.telemetry.tasks import task_totals
@@ -31,16 +33,20 @@ def track_heap_pressure(
 
     High samples that are at most `gap_seconds` apart form one episode. The table is the only
     state: a batch's samples are merged with the stored episodes of their runs, so a late sample can
-    extend an episode or join two.
+    extend an episode or join two. Only the buckets of those runs are read.
     """
     gap = gap_seconds * 1_000_000
     used, limit = heap_used().cast("decimal(25,0)"), F.col("heap_max").cast("decimal(25,0)")
     high = samples.where((limit > 0) & (used * 100 >= limit * full_percent))
 
     def commit(batch: DataFrame, version: int) -> None:
-        pieces = _stretches(batch, gap).withColumn("is_new", F.lit(True))
+        with temporary_folder(table.spark, "arrivals") as folder:
+            merge(write_table(_stretches(batch, gap), f"{folder}/stretches"), version)
+
+    def merge(stretches: DataFrame, version: int) -> None:
+        pieces = stretches.withColumn("is_new", F.lit(True))
         if table.version() is not None:
-            stored = table.read().join(pieces, "run_id", "left_semi")
+            stored = table.read(near=pieces).join(pieces, "run_id", "left_semi")
             pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
         labelled = _with_episode_start(pieces, gap)
         episodes = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqforge.functions.numbers import is_finite, plain_decimal
 from seqforge.operators.ordering import group_medians, value_ranks
 from seqforge.operators.partitioning import salted_join
+from seqforge.operators.skew import balanced_join
 from seqforge.sources.metrics_csv import METRIC_COLUMNS
 from seqforge.sources.workspace import materialize
 from seqforge.telemetry.resources import epoch_resources
@@ -102,7 +103,7 @@ def rank_settings(runs: DataFrame, epochs: DataFrame) -> DataFrame:
     )
     medians = materialize(group_medians(outcomes, SETTING_KEY, "loss", "median_loss"), "medians")
     ranks = value_ranks(medians, ["token_path"], "median_loss")
-    ranked = salted_join(medians, ranks, ["token_path", "median_loss"], SETTING_KEY)
+    ranked = balanced_join(medians, ranks, ["token_path", "median_loss"], SETTING_KEY)
     return tried.join(ranked, SETTING_KEY, "left").select(
         *SETTING_KEY,
         "runs",
@@ -131,7 +132,7 @@ def convergence(metrics: DataFrame, settled_within: float = 0.05) -> DataFrame:
     )
     near_best = is_finite(loss) & (loss - F.col("best_loss") <= settled_within * F.abs("best_loss"))
     return (
-        salted_join(history, runs, run_key, ["Epoch"])
+        balanced_join(history, runs, run_key, ["Epoch"])
         .groupBy(*runs.columns)
         .agg(F.min(F.when(near_best, epoch)).alias("settled_epoch"))
         .select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seqforge.functions.numbers import integer_divide
 from seqforge.operators.ordering import group_medians, with_total_before
 from seqforge.operators.partitioning import salted_join
+from seqforge.operators.skew import balanced_join
 from seqforge.sources.event_logs import JOB_GROUP_PROPERTY, job_stage_events, task_end_events
 from seqforge.sources.workspace import materialize
 
@@ -111,7 +112,7 @@ def stage_balance(tasks: DataFrame, straggler_factor: float = 3) -> DataFrame:
     succeeded = materialize(_once(measured, "stage_id", "duration_ms", "bytes"), "stage-tasks")
     medians = group_medians(succeeded, stage_key, "duration_ms", "median_ms")
     return (
-        salted_join(succeeded, medians, stage_key, ["task_id"])
+        balanced_join(succeeded, medians, stage_key, ["task_id"])
         .groupBy(*stage_key)
         .agg(
             F.count("*").alias("tasks"),

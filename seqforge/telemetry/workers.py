@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from seqforge.functions.numbers import is_finite
 from seqforge.functions.vectors import all_finite, distance
 from seqforge.operators.ordering import group_medians
-from seqforge.operators.partitioning import salted_join
 from seqforge.operators.skew import balanced_join
 from seqforge.sources.workspace import materialize
 from seqforge.telemetry.tasks import EPOCH_KEY
@@ -72,15 +71,16 @@ def model_drift(reports: DataFrame, outlier_factor: float = 3) -> DataFrame:
         .where(F.col("workers") >= 2)
         .select(*ROUND_KEY, F.size("weights").alias("length"), F.col("weights").alias("average"))
     )
+    models = materialize(_sound_models(reports), "sound-models")
     distances = materialize(
-        salted_join(_sound_models(reports), averages, [*ROUND_KEY, "length"], ["worker_id"]).select(
+        balanced_join(models, averages, [*ROUND_KEY, "length"], ["worker_id"]).select(
             *REPORT_KEY, distance(F.col("weights"), F.col("average")).alias("distance")
         ),
         "drift",
     )
     medians = group_medians(distances, ROUND_KEY, "distance", "median_distance")
     excess = F.col("distance") - outlier_factor * F.col("median_distance")
-    return salted_join(distances, medians, ROUND_KEY, ["worker_id"]).withColumn(
+    return balanced_join(distances, medians, ROUND_KEY, ["worker_id"]).withColumn(
         "is_outlier", excess > _DISTANCE_RESOLUTION
     )
 

@@ -30,7 +30,7 @@ from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import load_network
 from seqforge.operators.dictionary import Dictionary
 from seqforge.operators.examples import build_examples
-from seqforge.operators.windows import sliding_windows
+from seqforge.operators.windows import chunks_around, sliding_windows
 from seqforge.plans import features, inputs
 from seqforge.plans.catalog import QUERIES
 from seqforge.plans.definitions import SQL_FOLDER, sql_definitions
@@ -318,6 +318,19 @@ def test_a_late_token_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
     assert rows_of(table.read(), *windows.columns) == rows_of(windows)
 
 
+def test_a_late_token_recuts_only_the_chunks_around_it(spark, tmp_path):
+    tokens = spark.range(60).selectExpr("1L AS seq_id", "id * id * 40960 AS pos", "id AS token")
+    table, late = maintain.window_table(spark, str(tmp_path)), tokens.where("token = 20")
+    near = [(1, 10 * number**2, number <= 20) for number in range(16, 25)]
+    assert rows_of(chunks_around(tokens, late, 4)) == near
+
+    maintain.store_windows(table, tokens.where("token != 20"))
+    merged, windows = rows_of(maintain.merge_arrivals(table, tokens, late)), sliding_windows(tokens)
+    assert [row[:-1] for row in merged] == rows_of(windows)
+    actions = ["unchanged"] * 16 + ["updated"] * 4 + ["inserted"] + ["unchanged"] * 35
+    assert [row[-1] for row in merged] == actions
+
+
 def test_refreshed_examples_equal_a_rebuild(spark, odd_tables, tmp_path):
     tokens = inputs.corpus_tokens(spark, odd_tables)
     old = inputs.stored_dictionary(spark, odd_tables)

@@ -13,6 +13,8 @@ A line is known by the 64-bit hash of its trimmed text.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,7 +93,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", _doc_key(docs).alias("doc_key"), "text")
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = keyed.select("doc_id", "doc_key", numbered)
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where(F.col("line") != "")
+    # Trimming the right end scans the whole line, so it is done only where there is a blank.
+    line, blanks = F.col("line"), F.lit(_BLANKS)
+    ends_blank = functools.reduce(operator.or_, map(line.endswith, _BLANKS))
+    bare = F.ltrim(F.when(ends_blank, F.rtrim(line, blanks)).otherwise(line), blanks)
+    trimmed = lines.withColumn("line", bare).where(line != "")
     return trimmed.withColumn("line_id", F.xxhash64("line"))
 
 

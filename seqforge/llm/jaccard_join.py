@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from seqforge.llm.components import connected_components, with_root
 from seqforge.llm.documents import ids_and_texts, share, with_text_columns
+from seqforge.llm.membership import with_maybe_among
 from seqforge.llm.neighbourhoods import TALLY_TYPE, CommonShingles, find_neighbourhoods
 from seqforge.llm.shingles import Similarity
 from seqforge.llm.tiles import Tiling
 from seqforge.operators.skew import balanced_join, hot_keys
 from seqforge.sources.workspace import materialize
 
-_FILTER_WORDS = 1 << 20
-
 
 class JaccardJoin:
     """Prepares the join of `docs` with themselves; the methods give its results.
@@ -108,18 +107,7 @@ def _members(texts: DataFrame, classes: DataFrame, neighbourhoods: DataFrame) ->
     company = placed.groupBy(*key).count().where(F.col("count") > 1)
     hot = hot_keys(company, key)
     wanted = balanced_join(placed, company.select(*key), key, ["doc_id"], hot=hot)
-    likely = _maybe_among(texts, placed).withColumn("digest", _digest())
+    marked = with_maybe_among(texts, placed, "doc_id")
+    likely = marked.where("maybe").drop("maybe").withColumn("digest", _digest())
     found = likely.dropDuplicates(["doc_id", "digest"]).join(wanted, ["doc_id", "digest"])
     return materialize(found.drop("digest"), "members")
-
-
-def _maybe_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows whose `doc_id` is in `ids` and few others, so that the rest is never shuffled.
-
-    The ids are broadcast as a Bloom filter of at most `_FILTER_WORDS` rows, however many they are.
-    """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS)).alias("word")
-    bit = F.expr("shiftleft(1L, hash(doc_id) & 63)")
-    words = F.broadcast(ids.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    marked = texts.select("*", word).join(words, "word")
-    return marked.where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from seqforge.llm.components import connected_components, with_root
 from seqforge.llm.documents import let
+from seqforge.llm.membership import with_maybe_among
 from seqforge.operators.skew import balanced_join, hot_keys
 from seqforge.sources.workspace import materialize
 
@@ -145,7 +146,8 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
     )
     shared = materialize(buckets.where(F.col("count") > 1), "line-buckets")
     pivots, hot = shared.drop("count").hint("shuffle_hash"), hot_keys(shared, ["bucket"])
-    members = balanced_join(entries.drop("count"), pivots, ["bucket"], ["line_id"], hot=hot)
+    likely = with_maybe_among(entries, shared, "bucket").where("maybe").select("bucket", "line_id")
+    members = balanced_join(likely, pivots, ["bucket"], ["line_id"], hot=hot)
     return materialize(members, "bucket-members")
 
 
@@ -158,8 +160,10 @@ def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame)
     known = signatures.join(compared.hint("shuffle_hash"), "line_id", "left")
     wanted = known.where("compared OR count > 1").select("line_id", "compared", "first_doc")
     hot = hot_keys(signatures, ["line_id"])
+    marked = with_maybe_among(lines, members, "line_id")
+    places = marked.withColumn("line", F.when(F.col("maybe"), F.col("line"))).drop("maybe")
     found = balanced_join(
-        lines, wanted.hint("shuffle_hash"), ["line_id"], ["doc_key", "line_no"], hot=hot
+        places, wanted.hint("shuffle_hash"), ["line_id"], ["doc_key", "line_no"], hot=hot
     )
     is_needed = F.col("compared") & F.col("doc_id").eqNullSafe(F.col("first_doc"))
     suspects = found.withColumn("line", F.when(is_needed, F.col("line")))

@@ -58,6 +58,10 @@ class LineSimilarity:
         """Whether sets with this `overlap`, whose sizes add up to `both_sizes`, are alike."""
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 
+    def least_overlap(self, both_sizes: Column) -> Column:
+        """The smallest overlap at which the similarity is `reached`."""
+        return F.ceil(self.percent * both_sizes / (100 + self.percent))
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Remove from `text` every line that is like, or linked through others to, an earlier line.
@@ -189,7 +193,10 @@ def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity
 def _compare_with_pivots(
     pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """Per `line_id` and `pivot`: `alike`, the line's `size`, and the `difference` of their sets."""
+    """Per `line_id` and `pivot`: `alike`, the line's `size`, and its differences from the pivot.
+
+    Those are the shingles that it has `added`, in ascending order, and those that it is `lacking`.
+    """
     width = _CHAR_BYTES * similarity.shingle_chars
 
     def shingles(chars: Column) -> Column:
@@ -205,14 +212,13 @@ def _compare_with_pivots(
     apart = sets.withColumns(
         {
             "size": F.size(F.array_distinct("line")).cast("long"),
-            "added": F.array_except("line", "pivot_line"),
+            "added": F.sort_array(F.array_except("line", "pivot_line")),
             "lacking": F.array_except("pivot_line", "line"),
         }
     )
     overlap = F.col("size") - F.size("added")
     alike = similarity.reached(overlap, F.col("size") + overlap + F.size("lacking"))
-    difference = F.concat("added", "lacking").alias("difference")
-    measured = apart.select("line_id", "pivot", "size", difference, alike.alias("alike"))
+    measured = apart.select("line_id", "pivot", "size", "added", "lacking", alike.alias("alike"))
     return materialize(measured, "pivot-distances")
 
 
@@ -220,7 +226,9 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
     """Links between the roots of similar lines in a bucket, of which one is not with the pivot.
 
     Two lines differ in exactly those shingles in which just one of them differs from the pivot. So
-    their short differences give the exact overlap, and no text is read again.
+    their short differences give the exact overlap, and no text is read again. Most pairs fall to
+    two cheaper tests first: they must have added enough shingles, and sorted lists that share n
+    values share one before their last n - 1.
     """
     buckets = placed.groupBy("bucket").agg(
         F.count("*").alias("count"), F.bool_or("astray").alias("has_stray")
@@ -229,21 +237,24 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
     hot = hot_keys(unsettled, ["bucket"])
     lines = balanced_join(placed, unsettled.select("bucket"), ["bucket"], ["line_id"], hot=hot)
     lines = materialize(lines.join(measured, ["line_id", "pivot"]), "unsettled-lines")
-    names = ("line_id", "root", "size", "difference")
+    names = ("line_id", "root", "size", "added", "lacking")
     strays = lines.where("astray").select("bucket", *(F.col(n).alias(f"stray_{n}") for n in names))
 
     both_sizes = F.col("size") + F.col("stray_size")
-    own, other = F.size("difference"), F.size("stray_difference")
-
-    def alike_if_sharing(differences: Column) -> Column:
-        return similarity.reached((both_sizes - own - other) / 2 + differences, both_sizes)
-
+    added, lacking = ("added", "stray_added"), ("lacking", "stray_lacking")
+    # The overlap of two lines that have no difference in common. Each common one adds 1.
+    at_least = F.col("size") - F.size("added") - F.size("stray_lacking")
+    at_best = at_least + F.least(*map(F.size, lacking))
+    needed = (similarity.least_overlap(both_sizes) - at_best).cast("int")
+    prefixes = (F.slice(name, 1, F.size(name) - needed + 1) for name in added)
+    overlap = at_least + F.size(F.array_intersect(*added)) + F.size(F.array_intersect(*lacking))
     is_open = (
         (F.col("root") != F.col("stray_root"))
         & (~F.col("astray") | (F.col("line_id") < F.col("stray_line_id")))
-        & alike_if_sharing(F.least(own, other))
+        & (needed <= F.least(*map(F.size, added)))
     )
-    is_alike = alike_if_sharing(F.size(F.array_intersect("difference", "stray_difference")))
+    is_possible = (needed <= 0) | (F.size(F.array_intersect(*prefixes)) > 0)
+    is_alike = F.when(is_possible, similarity.reached(overlap, both_sizes))
     pairs = balanced_join(lines, strays, ["bucket"], ["line_id"], hot=hot)
     return pairs.where(F.when(is_open, is_alike)).select("root", "stray_root").distinct()
 

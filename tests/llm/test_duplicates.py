@@ -179,6 +179,18 @@ def test_line_dedup_equals_all_pairs_where_most_variants_are_far_from_the_pivot(
     assert {(row.line, row.doc_key, row["odd.name"]) for row in result} == {("extra",) * 3}
 
 
+def test_line_dedup_equals_all_pairs_where_many_lines_share_only_a_passage(spark):
+    passage = prose(70, "passage")
+    lines = [f"{passage} {prose(14 + n % 9, n)}" for n in range(150)]
+    lines += [f"{line} {prose(6 + 2 * n, -n - 1)}" for n, line in enumerate(lines[:14])]
+    lines += [edited(line, 2, n) for n, line in enumerate(lines[20:26])]
+    rows = list(enumerate(lines))
+    expected = {doc_id for (doc_id, _), gone in removed_lines(rows).items() if gone}
+    result = dedup_lines(documents(spark, rows), LineSimilarity(bands=8, band_size=1))
+    assert {row.doc_id for row in result.where("n_removed > 0").collect()} == expected
+    assert {150, 155, 164} <= expected and 163 not in expected
+
+
 def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
     lines = ((prose(30, n), edited(prose(30, n), 1 + n % 2, n)) for n in range(1_500))
     pairs = [

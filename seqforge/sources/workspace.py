@@ -74,14 +74,16 @@ def job_workspace(spark: SparkSession) -> Iterator[None]:
             yield
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, dictionaries: bool = True) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several branches read.
 
-    The shuffle files behind them are freed as soon as the table is complete.
+    The shuffle files behind them are freed as soon as the table is complete. A table of hashes is
+    written faster without `dictionaries`, which Parquet would try and give up in every row group.
     """
     spark = rows.sparkSession
+    options = SMALL_ROW_GROUPS | ({} if dictionaries else {"parquet.enable.dictionary": "false"})
     with default_settings(spark, _FREE_SHUFFLE_FILES):
-        return write_table(rows, new_folder(spark, label), **SMALL_ROW_GROUPS)
+        return write_table(rows, new_folder(spark, label), **options)
 
 
 @functools.cache

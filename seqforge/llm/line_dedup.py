@@ -75,7 +75,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     (the remaining lines that are not blank) are added or replaced.
     """
     lines = _lines(docs)
-    signatures = materialize(_signatures(lines, similarity), "line-signatures")
+    signatures = materialize(_signatures(lines, similarity), "line-signatures", dictionaries=False)
     members = _bucket_members(signatures)
     suspects = _suspect_lines(lines, signatures, members)
     texts = suspects.where(F.col("line").isNotNull()).select("line_id", "line")
@@ -114,10 +114,12 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Each search starts from a ceiling that few hashes undercut, so its branches are predictable.
     """
     width, stride = _UNIT_BYTES * similarity.shingle_chars, _UNIT_BYTES * _SHINGLES_PER_ROW
-    encoded = lines.select("line_id", "doc_id", F.encode("line", "UTF-16LE").alias("chars"))
+    # No line is null. Saying so takes the null checks out of the innermost loop.
+    chars = F.coalesce(F.encode("line", "UTF-16LE"), F.lit(b""))
+    encoded = lines.select("line_id", "doc_id", chars.alias("chars"))
     last_start = F.greatest(F.length("chars") - width + 1, F.lit(1))
     share = F.least(_CEILING_FACTOR * _UNIT_BYTES / last_start, F.lit(1.0))
-    ceiling = (share * ((1 << 32) - 1) - (1 << 31)).cast("int")
+    ceiling = F.coalesce((share * ((1 << 32) - 1) - (1 << 31)).cast("int"), F.lit(0))
     stretches = encoded.withColumns({"last": last_start, "ceiling": ceiling}).withColumn(
         "start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride)))
     )
@@ -137,13 +139,13 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return hashed.groupBy("line_id").agg(
         F.count_if(F.col("start") == 1).alias("count"),
         F.min("doc_id").alias("first_doc"),
-        F.array(*bands).alias("buckets"),
+        F.struct(*bands).alias("buckets"),
     )
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """`bucket`, `line_id` and the bucket's `pivot`, for the buckets with more than one line."""
-    entries = signatures.select(F.explode("buckets").alias("bucket"), "line_id", "count")
+    entries = signatures.selectExpr("explode(array(buckets.*)) AS bucket", "line_id", "count")
     standing = F.shiftleft("count", 24) + F.pmod("line_id", F.lit(1 << 24))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("count"), F.max_by("line_id", standing).alias("pivot")

@@ -144,17 +144,19 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """`bucket`, `line_id` and the bucket's `pivot`, for the buckets with more than one line."""
-    entries = signatures.selectExpr("explode(array(buckets.*)) AS bucket", "line_id", "count")
+    """`line_id`, `band` and the bucket's `pivot`, for the buckets with more than one line."""
+    entries = signatures.selectExpr(
+        "posexplode(array(buckets.*)) AS (band, bucket)", "line_id", "count"
+    )
     standing = F.shiftleft("count", 24) + F.pmod("line_id", F.lit(1 << 24))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("count"), F.max_by("line_id", standing).alias("pivot")
     )
     shared = materialize(buckets.where(F.col("count") > 1), "line-buckets")
     pivots, hot = shared.drop("count").hint("shuffle_hash"), hot_keys(shared, ["bucket"])
-    likely = with_maybe_among(entries, shared, "bucket").where("maybe").select("bucket", "line_id")
+    likely = with_maybe_among(entries, shared, "bucket").where("maybe").drop("maybe", "count")
     members = balanced_join(likely, pivots, ["bucket"], ["line_id"], hot=hot)
-    return materialize(members, "bucket-members")
+    return materialize(members.drop("bucket"), "bucket-members")
 
 
 def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
@@ -177,18 +179,25 @@ def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame)
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The roots of the graph of all similar pairs that share a bucket."""
+    """The roots of the graph of all similar pairs that share a bucket.
+
+    A pivot has one bucket per band. So one row says in which `bands`, as bits, a line follows it,
+    and two of its followers share a bucket if they share a bit. Beyond 64 bands the bits are used
+    again, which only adds comparisons.
+    """
     pair = ["line_id", "pivot"]
-    followers = members.where(F.col("line_id") != F.col("pivot"))
-    measured = _compare_with_pivots(followers.select(*pair).distinct(), texts, similarity)
+    followers = members.where(F.col("line_id") != F.col("pivot")).groupBy(*pair)
+    pairs = followers.agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
+    measured = _compare_with_pivots(pairs, texts, similarity)
     roots = materialize(connected_components(measured.where("alike").select(*pair)), "line-roots")
 
     pivot_roots = roots.toDF("pivot", "pivot_root")
-    rooted = balanced_join(measured.select(*pair), pivot_roots, ["pivot"], ["line_id"], "left")
+    keys = measured.select(*pair, "bands")
+    rooted = balanced_join(keys, pivot_roots, ["pivot"], ["line_id"], "left")
     astray = (F.col("root") != F.coalesce("pivot_root", "pivot")).alias("astray")
-    rooted = with_root(rooted, roots, "line_id", "root").select(*pair, "root", astray)
-    placed = materialize(followers.join(rooted, pair), "followers")
-    further = _stray_links(placed, measured.drop("alike"), similarity)
+    rooted = with_root(rooted, roots, "line_id", "root").select(*pair, "bands", "root", astray)
+    placed = materialize(rooted, "followers")
+    further = _stray_links(placed, measured.drop("alike", "bands"), similarity)
     return connected_components(roots.union(further))
 
 
@@ -220,8 +229,8 @@ def _compare_with_pivots(
     )
     overlap = F.col("size") - F.size("added")
     alike = similarity.reached(overlap, F.col("size") + overlap + F.size("lacking"))
-    measured = apart.select("line_id", "pivot", "size", "added", "lacking", alike.alias("alike"))
-    return materialize(measured, "pivot-distances")
+    measured = apart.drop("line", "pivot_line").withColumn("alike", alike)
+    return materialize(measured, "pivot-distances", dictionaries=False)
 
 
 def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -232,15 +241,16 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
     two cheaper tests first: they must have added enough shingles, and sorted lists that share n
     values share one before their last n - 1.
     """
-    buckets = placed.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.bool_or("astray").alias("has_stray")
+    pivots = placed.groupBy("pivot").agg(
+        F.count("*").alias("count"), F.bit_or(F.when(F.col("astray"), F.col("bands"))).alias("open")
     )
-    unsettled = materialize(buckets.where("has_stray AND count > 1"), "unsettled-buckets")
-    hot = hot_keys(unsettled, ["bucket"])
-    lines = balanced_join(placed, unsettled.select("bucket"), ["bucket"], ["line_id"], hot=hot)
-    lines = materialize(lines.join(measured, ["line_id", "pivot"]), "unsettled-lines")
-    names = ("line_id", "root", "size", "added", "lacking")
-    strays = lines.where("astray").select("bucket", *(F.col(n).alias(f"stray_{n}") for n in names))
+    unsettled = materialize(pivots.where("open != 0 AND count > 1"), "unsettled-pivots")
+    hot = hot_keys(unsettled, ["pivot"])
+    lines = balanced_join(placed, unsettled.drop("count"), ["pivot"], ["line_id"], hot=hot)
+    lines = lines.where("(bands & open) != 0").drop("open").join(measured, ["line_id", "pivot"])
+    lines = materialize(lines, "unsettled-lines", dictionaries=False)
+    names = ("line_id", "bands", "root", "size", "added", "lacking")
+    strays = lines.where("astray").select("pivot", *(F.col(n).alias(f"stray_{n}") for n in names))
 
     both_sizes = F.col("size") + F.col("stray_size")
     added, lacking = ("added", "stray_added"), ("lacking", "stray_lacking")
@@ -251,13 +261,14 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
     prefixes = (F.slice(name, 1, F.size(name) - needed + 1) for name in added)
     overlap = at_least + F.size(F.array_intersect(*added)) + F.size(F.array_intersect(*lacking))
     is_open = (
-        (F.col("root") != F.col("stray_root"))
+        F.expr("(bands & stray_bands) != 0")
+        & (F.col("root") != F.col("stray_root"))
         & (~F.col("astray") | (F.col("line_id") < F.col("stray_line_id")))
         & (needed <= F.least(*map(F.size, added)))
     )
     is_possible = (needed <= 0) | (F.size(F.array_intersect(*prefixes)) > 0)
     is_alike = F.when(is_possible, similarity.reached(overlap, both_sizes))
-    pairs = balanced_join(lines, strays, ["bucket"], ["line_id"], hot=hot)
+    pairs = balanced_join(lines, strays, ["pivot"], ["line_id"], hot=hot)
     return pairs.where(F.when(is_open, is_alike)).select("root", "stray_root").distinct()
 
 

@@ -27,10 +27,7 @@ from seqforge.operators.skew import balanced_join, hot_keys
 from seqforge.sources.workspace import materialize
 
 # In an encoding of fixed width, a shingle is found without scanning the line from its start.
-# Verification reads UTF-32. Signatures read UTF-16, where a rare character takes two units.
-_CHAR_BYTES, _UNIT_BYTES = 4, 2
-# The minimum of n hashes lies above this many n-ths of their range for one line in 3,000.
-_CEILING_FACTOR = 8
+_ENCODING, _CHAR_BYTES = "UTF-32", 4
 # Taking the minimum over this many shingles within a row spares the aggregation most of its work.
 _SHINGLES_PER_ROW = 16
 _BLANKS = " \t\x0b\x0c\r"
@@ -109,29 +106,25 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `line_id`: its `count`, the `first_doc` that has it and one of `buckets` per band.
 
-    The permutations flip different leading bits of one shingle hash. Each therefore takes its
-    minimum from another part of the hash range, as independent ones would from other shingles.
-    Each search starts from a ceiling that few hashes undercut, so its branches are predictable.
+    Each minimum hashes the shingles again with a seed of its own. The bands therefore agree or
+    differ independently of each other, however few distinct shingles a line has.
     """
-    width, stride = _UNIT_BYTES * similarity.shingle_chars, _UNIT_BYTES * _SHINGLES_PER_ROW
+    width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * _SHINGLES_PER_ROW
     # No line is null. Saying so takes the null checks out of the innermost loop.
-    chars = F.coalesce(F.encode("line", "UTF-16LE"), F.lit(b""))
+    chars = F.coalesce(F.encode("line", _ENCODING), F.lit(b""))
     encoded = lines.select("line_id", "doc_id", chars.alias("chars"))
     last_start = F.greatest(F.length("chars") - width + 1, F.lit(1))
-    share = F.least(_CEILING_FACTOR * _UNIT_BYTES / last_start, F.lit(1.0))
-    ceiling = F.coalesce((share * ((1 << 32) - 1) - (1 << 31)).cast("int"), F.lit(0))
-    stretches = encoded.withColumns({"last": last_start, "ceiling": ceiling}).withColumn(
+    stretches = encoded.withColumn("last", last_start).withColumn(
         "start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride)))
     )
     names = [f"shingle_{step}" for step in range(_SHINGLES_PER_ROW)]
-    starts = (F.least(F.col("start") + offset, "last") for offset in range(0, stride, _UNIT_BYTES))
+    starts = (F.least(F.col("start") + offset, "last") for offset in range(0, stride, _CHAR_BYTES))
     hashes = (F.hash(F.substring("chars", start, width)) for start in starts)
     hashed = stretches.withColumns(dict(zip(names, hashes)))
 
-    size = similarity.bands * similarity.band_size
-    masks = ((number << 32) // size - (1 << 31) for number in range(size))
-    permuted = (", ".join(f"{name} ^ int({mask})" for name in names) for mask in masks)
-    minima = [F.expr(f"min(least(ceiling, {values}))") for values in permuted]
+    seeds = range(similarity.bands * similarity.band_size)
+    permuted = (", ".join(f"hash({seed}, {name})" for name in names) for seed in seeds)
+    minima = [F.expr(f"min(least({values}))") for values in permuted]
     bands = (
         F.xxhash64(F.lit(band), *minima[band :: similarity.bands])
         for band in range(similarity.bands)
@@ -218,7 +211,7 @@ def _compare_with_pivots(
     pivots = texts.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
     half = balanced_join(materialize(pairs, "line-pairs"), pivots, ["pivot"], ["line_id"])
     sets = half.join(texts, "line_id").withColumns(
-        {name: let(F.encode(name, "UTF-32"), shingles) for name in ("line", "pivot_line")}
+        {name: let(F.encode(name, _ENCODING), shingles) for name in ("line", "pivot_line")}
     )
     apart = sets.withColumns(
         {

@@ -3,6 +3,8 @@
 import itertools
 import random
 import re
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -203,6 +205,32 @@ def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark)
     assert result.where("n_removed = 1").count() >= 0.97 * len(pairs) > 100
 
 
+def pairs_with_few_shingles():
+    """Per kind, 1,000 pairs of similar lines. They are random characters, made up for the test."""
+    draw, letters = random.Random(5), string.ascii_letters
+    faces = [chr(code) for code in range(0x1F600, 0x1F640)]
+
+    def text(length, alphabet=letters):
+        return "".join(draw.choices(alphabet, k=length))
+
+    for _ in range(1_000):
+        for length in (12, 17, 22, 27, 32, 35):
+            line = text(length)
+            yield f"{length} characters", line, line[: -((length - 7) // 5)]
+        line, unit = text(15), text(9)
+        yield "wide characters", line, line + text(2, faces)
+        yield "repetitive", unit * 30, unit * 40
+
+
+def test_the_default_bands_find_nearly_all_pairs_of_short_or_repetitive_lines(spark):
+    pairs = list(pairs_with_few_shingles())
+    assert all(any(similar_pairs(enumerate(map(char_shingles, pair)))) for _, *pair in pairs)
+    rows = [(number, "\n".join(pair)) for number, (_, *pair) in enumerate(pairs)]
+    result = dedup_lines(documents(spark, rows)).where("n_removed = 1").collect()
+    found = Counter(pairs[row.doc_id][0] for row in result)
+    assert min(found[kind] for kind, *_ in pairs) >= 970, sorted(found.items())
+
+
 def test_the_line_query_finds_nearly_all_and_nothing_else(spark, small_tables):
     truth = removed_lines([(doc["doc_id"], doc["text"]) for doc in stored_rows(small_tables)])
     expected = {(doc[0], number) for doc, numbers in truth.items() for number in numbers}

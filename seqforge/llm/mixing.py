@@ -8,6 +8,7 @@ have the least squared distance from the targets.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,12 @@ UNKNOWN_DOMAIN = "unknown"
 WORD_FEATURES = 1_024
 
 _ADDED = ["n_tokens", "domain", "posterior", "rate", "copies"]
+# The weights hold if no domain's share falls short by more than this part of its weight.
+_SHARE_TOLERANCE = 0.02
+# A smaller budget is taken only if it leaves at most this part of the shortfall.
+_REMAINING_SHORTFALL = 0.9
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -62,8 +69,9 @@ def fit_domain_model(
 class Mixture:
     """What to mix: `token_share` of the corpus's tokens, divided over the domains by `weights`.
 
-    A rate above 1 repeats documents. The descent ends once a step moves no domain's total by more
-    than `tolerance` of the tokens wanted, or after `max_steps`.
+    A rate above 1 repeats documents. If a domain cannot fill its share at `max_rate`, the whole
+    budget shrinks so that the weights still hold, and a warning says so. A descent ends once a step
+    moves no domain's total by more than `tolerance` of the tokens wanted, or after `max_steps`.
     """
 
     weights: Mapping[str, float]
@@ -77,15 +85,16 @@ class Mixture:
             raise ValueError("A mixture needs weights of 0 or more and a positive size and rate.")
 
     def targets(self, domains: Sequence[str], available: np.ndarray) -> np.ndarray:
-        """The tokens wanted of each domain, but no more than it can give.
+        """The tokens wanted of each domain: its share of the largest budget that all can fill.
 
-        Domains without a weight get none, and the weight of an unknown domain goes to the others.
-        If no domain has a weight, they keep their proportions.
+        Domains without a weight get none, and the weight of an unknown or empty domain goes to the
+        others. If no domain has a weight, they keep their proportions.
         """
-        weights = np.array([self.weights.get(domain, 0.0) for domain in domains])
+        weights = np.array([self.weights.get(domain, 0.0) for domain in domains]) * (available > 0)
         weights = weights if weights.any() else available
-        wanted = self.token_share * available.sum() * weights / (weights.sum() or 1)
-        return np.minimum(wanted, self.max_rate * available)
+        shares = weights / (weights.sum() or 1)
+        affordable = self.max_rate * available[shares > 0] / shares[shares > 0]
+        return shares * affordable.min(initial=self.token_share * available.sum())
 
 
 @dataclass(frozen=True)
@@ -125,6 +134,9 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
 
     A domain's squared error is divided by its available tokens, and a document's gradient by its
     own. The curvature is then at most 1 for any corpus, so a step of length 1 is always safe.
+
+    Part of a scarce domain lies in documents of other domains and cannot be had without them. If it
+    still falls short, the budget shrinks to what it reached, for as long as that helps.
     """
 
     def domain_totals(rate: Column) -> np.ndarray:
@@ -132,18 +144,33 @@ def fit_rates(members: DataFrame, domains: Sequence[str], mixture: Mixture) -> D
         sums = (F.sum(F.col("tokens") * F.col("posterior")[k]) for k in range(len(domains)))
         return np.array([total or 0.0 for total in used.agg(*sums).first()])
 
+    def descend(targets: np.ndarray) -> tuple[Descent, np.ndarray]:
+        descent = Descent(min(mixture.token_share, mixture.max_rate), mixture.max_rate)
+        totals = before = descent.start * available
+        for number in range(mixture.max_steps):
+            ahead = totals + Descent.momentum(number) * (totals - before)
+            # Rounding removes the traces of the order in which partial sums were added.
+            step = ((ahead - targets) / np.maximum(available, 1e-9)).round(9)
+            descent = Descent(descent.start, descent.max_rate, (*descent.steps, step))
+            before, totals = totals, domain_totals(descent.rate(F.col("posterior")))
+            if np.abs(totals - before).max() <= mixture.tolerance * targets.sum():
+                break
+        return descent, totals
+
     available = domain_totals(F.lit(1.0))
     targets = mixture.targets(domains, available)
-    descent = Descent(min(mixture.token_share, mixture.max_rate), mixture.max_rate)
-    totals = before = descent.start * available
-    for number in range(mixture.max_steps):
-        ahead = totals + Descent.momentum(number) * (totals - before)
-        # Rounding removes the traces of the order in which partial sums were added.
-        step = ((ahead - targets) / np.maximum(available, 1e-9)).round(9)
-        descent = Descent(descent.start, descent.max_rate, (*descent.steps, step))
-        before, totals = totals, domain_totals(descent.rate(F.col("posterior")))
-        if np.abs(totals - before).max() <= mixture.tolerance * targets.sum():
+    descent, totals = descend(targets)
+    while (shortfall := _share_shortfall(totals, targets)) > _SHARE_TOLERANCE:
+        smaller = targets * (totals[targets > 0] / targets[targets > 0]).min()
+        if not smaller.any():
             break
+        retried, reached = descend(smaller)
+        if _share_shortfall(reached, smaller) > _REMAINING_SHORTFALL * shortfall:
+            break
+        descent, totals, targets = retried, reached, smaller
+    budget = mixture.token_share * available.sum()
+    if targets.sum() < (1 - mixture.tolerance) * budget:
+        _log.warning("A scarce domain limits the mix to %.0f of %.0f tokens.", totals.sum(), budget)
     return descent
 
 
@@ -185,6 +212,12 @@ def mixed_corpus(rated: DataFrame) -> DataFrame:
     return rated.withColumn("copies", repeats).drop("copies")
 
 
+def _share_shortfall(totals: np.ndarray, targets: np.ndarray) -> float:
+    """The largest part of its share that a domain misses, among those that have a target."""
+    totals, targets = totals[targets > 0], targets[targets > 0]
+    return 1 - (totals / targets * targets.sum() / (totals.sum() or 1)).min(initial=1)
+
+
 def _word_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per text: the roots of its hashed words' relative frequencies, and its number of words."""
     words = word_hashes(texts)

@@ -29,6 +29,26 @@ def test_rates_stay_within_their_bounds_when_a_target_is_out_of_reach(spark):
     assert fitted_rates(spark, rows, Mixture({"a": 1, "absent": 5}, max_rate=2)) == [2, 0]
 
 
+def test_a_scarce_domain_shrinks_the_whole_budget(spark, caplog):
+    rows = [(10, [1.0, 0.0]), (90, [0.0, 1.0])]
+    rates = fitted_rates(spark, rows, Mixture({"a": 1, "b": 1}))
+    assert rates == pytest.approx([1, 1 / 9], abs=1e-3)
+    assert "20 of 50 tokens" in caplog.text
+
+
+def test_the_weights_hold_when_part_of_a_scarce_domain_lies_in_other_documents(spark):
+    rows = [(100, [0.9, 0.1]), (900, [0.05, 0.95])]
+    x, y = fitted_rates(spark, rows, Mixture({"a": 1, "b": 1}))
+    assert x == pytest.approx(1, abs=0.01)
+    assert (90 * x + 45 * y) / (100 * x + 900 * y) == pytest.approx(0.5, abs=0.01)
+
+
+def test_the_budget_stays_when_no_smaller_one_would_meet_the_weights(spark):
+    mixture = Mixture({"a": 1, "b": 1})
+    assert fitted_rates(spark, [(100, [0.7, 0.3])], mixture) == pytest.approx([0.5])
+    assert mixture.targets(["a", "b"], np.array([0.0, 100.0])).tolist() == [0, 50]
+
+
 def test_odd_rows_are_mixed_and_a_scarce_domain_is_repeated(spark):
     langs = ["en"] * 150 + ["ru"] * 30
     rows = [(n, prose(2_000, n, lang), lang) for n, lang in enumerate(langs)] + odd_rows()

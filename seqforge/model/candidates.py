@@ -78,13 +78,13 @@ class ClusteredCandidates:
             ends = np.unique(nearest, return_counts=True)[1].cumsum()
             groups = np.split(flat.units[order], ends[:-1])
             centres = directions(np.array([group.sum(axis=0) for group in groups]))
-        extents = np.array([_extent(group, centre) for group, centre in zip(groups, centres)]).T
+        extents = np.array([extent(group, centre) for group, centre in zip(groups, centres)]).T
         return cls(flat.tokens[order], flat.units[order], ends, centres, extents[:2], *extents[2:])
 
     def count_above(self, queries: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         """Exactly how many candidates' cosines with each query exceed its threshold."""
         counts = np.zeros(len(queries), np.int64)
-        possible = self._bounds(self.centres @ queries.T, self.reach) > thresholds
+        possible = cosine_bounds(self.centres @ queries.T, self.along, self.reach) > thresholds
         for members, wanted in zip(np.split(self.units, self.ends[:-1]), possible):
             interested = np.flatnonzero(wanted)
             for tile in _tiles(len(interested), len(members)):
@@ -116,16 +116,19 @@ class ClusteredCandidates:
         to_centres = self.centres.astype(np.float32) @ coarse.T
         closest = to_centres == to_centres.max(axis=0)
         search(closest)
-        search((self._bounds(to_centres, self.likely_reach) > best) & ~closest)
+        search((cosine_bounds(to_centres, self.along, self.likely_reach) > best) & ~closest)
         return self.tokens[chosen], np.einsum("ij,ij->i", queries, self.units[chosen])
 
-    def _bounds(self, to_centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        low, high, reach = np.vstack([self.along, reach]).astype(to_centres.dtype)[:, :, None]
-        sideways = np.sqrt(np.abs(1 - to_centres**2)) * reach
-        return np.maximum(to_centres * low, to_centres * high) + sideways + _BOUND_SLACK
 
+def cosine_bounds(to_centres: np.ndarray, along: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Per group and query, the highest cosine that a member within the group's extent can have."""
+    low, high, reach = np.vstack([along, reach]).astype(to_centres.dtype)[:, :, None]
+    sideways = np.sqrt(np.abs(1 - to_centres**2)) * reach
+    return np.maximum(to_centres * low, to_centres * high) + sideways + _BOUND_SLACK
 
-def _extent(members: np.ndarray, centre: np.ndarray) -> tuple[float, float, float, float]:
+
+def extent(members: np.ndarray, centre: np.ndarray) -> tuple[float, float, float, float]:
+    """Both ends of `along`, the `reach` and the `likely_reach` of a group of unit vectors."""
     along = members @ centre
     sideways = members - np.outer(along, centre)
     reach = np.linalg.norm(sideways, axis=1).max()

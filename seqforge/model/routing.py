@@ -1,7 +1,8 @@
 """Approximate nearest-token search in a dictionary that is too large to broadcast.
 
-The dictionary is partitioned once, by the nearest of a few hundred centres. A prediction then goes
-only to the clusters of the centres nearest to it, so most predictions and tokens never meet.
+The dictionary is partitioned once, by the nearest of a few hundred centres. A prediction first
+goes to the clusters of the centres nearest to it, and then to every other cluster that is likely to
+beat the best token found there. The bound is the one that a broadcast dictionary is searched by.
 """
 
 from __future__ import annotations
@@ -13,8 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from seqforge.model.candidates import Candidates, ClusteredCandidates, directions
+from seqforge.model.candidates import (
+    Candidates,
+    ClusteredCandidates,
+    cosine_bounds,
+    directions,
+    extent,
+)
 from seqforge.model.example_set import Batch, ExampleSet
 from seqforge.model.network import Network
 from seqforge.operators.dictionary import vector_matrix
@@ -29,7 +37,7 @@ _TILE_BYTES = 128 * 1024 * 1024
 def search_nearest_clusters(
     examples: ExampleSet, network: Network, keys: Sequence[str], probes: int = PROBES
 ) -> DataFrame:
-    """Per example and probed cluster: `keys`, the cluster's best `token` and its `similarity`."""
+    """Per example and searched cluster: `keys`, the cluster's best `token` and its `similarity`."""
     spark, width = examples.rows.sparkSession, examples.shape.width
     output = examples.output_schema("token bigint, similarity double", keys)
     entries = examples.dictionary.entries.where(F.exists("embedding", lambda value: value != 0))
@@ -42,17 +50,44 @@ def search_nearest_clusters(
 
     @F.arrow_udf("bigint")
     def nearest_centre(vectors: pa.Array) -> pa.Array:
-        return pa.array((vectors.flatten().to_numpy().reshape(-1, width) @ centres.T).argmax(1))
+        return pa.array((_matrix(vectors) @ centres.T).argmax(1))
+
+    def measure(cluster: pa.Table) -> pa.Table:
+        number = cluster["cluster"][0].as_py()
+        units = directions(vector_matrix(cluster, width)["vectors"])
+        return pa.table({"cluster": [number], "extent": [list(extent(units, centres[number]))]})
 
     index = materialize(entries.withColumn("cluster", nearest_centre("embedding")), "token-index")
-    filled = np.sort([row.cluster for row in index.select("cluster").distinct().collect()])
+    sizes = index.groupBy("cluster").applyInArrow(measure, "cluster bigint, extent array<double>")
+    filled, extents = map(np.array, zip(*sorted(sizes.collect())))
+    along, likely_reach = extents.T[:2], extents.T[3]
 
     def route(batch: Batch) -> list[np.ndarray]:
         queries = directions(network.predict(batch.features))
         return [queries, filled[np.argsort(-queries @ centres[filled].T, axis=1)[:, :probes]]]
 
+    @F.arrow_udf("array<bigint>")
+    def promising(queries: pa.Array, probed: pa.Array, best: pa.Array) -> pa.Array:
+        bounds = cosine_bounds(centres[filled] @ _matrix(queries).T, along, likely_reach)
+        wanted = (bounds > best.to_numpy()).T
+        np.put_along_axis(wanted, np.searchsorted(filled, _matrix(probed)), False, axis=1)
+        offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, filled[wanted.nonzero()[1]])
+
     routes = examples.derive(route, "query array<double>, clusters array<bigint>", keys)
-    routed = materialize(routes, "routes").withColumn("cluster", F.explode("clusters"))
+    routes = materialize(routes, "routes")
+    probed = materialize(_search_routes(routes, index, keys, width, output), "probed-tokens")
+    so_far = routes.join(probed.groupBy(*keys).agg(F.max("similarity").alias("best")), list(keys))
+    further = so_far.withColumn("clusters", promising("query", "clusters", "best"))
+    further = materialize(further, "further-routes")
+    return probed.union(_search_routes(further, index, keys, width, output))
+
+
+def _search_routes(
+    routes: DataFrame, index: DataFrame, keys: Sequence[str], width: int, output: StructType
+) -> DataFrame:
+    """The best token for each `query` of `routes` in each of its `clusters`."""
+    routed = routes.withColumn("cluster", F.explode("clusters"))
     # A popular cluster's queries are split into tiles. There is one row per centre to broadcast.
     needed = F.ceil(F.count("*") * 8 * width / _TILE_BYTES).cast("int").alias("tiles")
     tiles = F.broadcast(materialize(routed.groupBy("cluster").agg(needed), "cluster-tiles"))
@@ -63,10 +98,13 @@ def search_nearest_clusters(
 
     def search(tile: pa.Table, cluster: pa.Table) -> pa.Table:
         candidates = Candidates.of(**vector_matrix(cluster, width))
-        queries = tile["query"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        chosen, cosines = candidates.best(queries, 1)
+        chosen, cosines = candidates.best(_matrix(tile["query"].combine_chunks()), 1)
         columns = [*map(tile.column, keys), candidates.tokens[chosen[:, 0]], cosines[:, 0]]
         return pa.table(columns, arrow_schema.names).cast(arrow_schema)
 
     asked = asking.select("cluster", "tile", *keys, "query").groupBy("cluster", "tile")
     return asked.cogroup(offered.groupBy("cluster", "tile")).applyInArrow(search, output)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

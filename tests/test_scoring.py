@@ -6,9 +6,14 @@ import pytest
 from numpy.testing import assert_allclose
 
 from seqforge.model.candidates import Candidates, ClusteredCandidates, directions
+from seqforge.model.decoding import decode_approximately
+from seqforge.model.example_set import ExampleSet
+from seqforge.model.network import Network, Shape
+from seqforge.operators.dictionary import Dictionary
 from seqforge.plans import scoring
 from tests import brute_force
 from tests.odd_tables import odd_rows, write_tables
+from tests.support import WITHOUT_BROADCASTS, settings
 
 
 def ordered(frame, *keys):
@@ -103,6 +108,26 @@ def test_approximate_decoding_nearly_always_finds_the_nearest_token(spark, scena
     assert shortfall.mean() <= 0.001
 
 
+def test_routing_goes_on_to_the_clusters_that_can_beat_the_first_probes(spark, record_property):
+    # Random vectors form no tight clusters, so the nearest often lies beyond the first probes.
+    random, shape = np.random.default_rng(0), Shape(2, 32)
+    vectors = random.normal(size=(10_000, shape.width))
+    network = Network(shape, *random.normal(size=(2, shape.size)))
+    rows = [(token, "w", vector) for token, vector in enumerate(vectors.tolist())]
+    entries = spark.createDataFrame(rows, "token bigint, word string, embedding array<double>")
+    windows = spark.range(1_000).selectExpr("id", "array(id, id + 1000) AS context", "id AS target")
+    with settings(spark, WITHOUT_BROADCASTS):
+        examples = ExampleSet.of(windows, Dictionary(entries, shape.width, len(rows)), 2)
+        found = ordered(decode_approximately(examples, network, ["id"]), "id")
+        predicted = examples.derive(
+            lambda batch: [network.predict(batch.features)], "vector array<double>", ["id"]
+        )
+        queries = directions(np.stack(ordered(predicted, "id").vector))
+    recall = (found.token == (queries @ directions(vectors).T).argmax(axis=1)).mean()
+    record_property("recall", recall)
+    assert recall >= 0.99
+
+
 def test_loss_quantiles_are_within_half_a_percent_in_rank(spark, scenario):
     tables, corpus = scenario
     losses = brute_force.losses(corpus.model(), corpus.features, corpus.labels)

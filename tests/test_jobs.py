@@ -301,7 +301,7 @@ def test_windows_merged_in_stages_equal_a_rebuild(spark, odd_tables, tmp_path):
 
 def test_a_late_token_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
     tokens = spark.range(400).selectExpr("id DIV 10 AS seq_id", "id % 10 AS pos", "id AS token")
-    table = KeyedTable(spark, str(tmp_path), maintain.WINDOW_KEY, max_changes=0)
+    table = KeyedTable(spark, str(tmp_path), maintain.WINDOW_KEY)
     late = tokens.where("token = 75")
     maintain.store_windows(table, tokens.where("token != 75"))
     before = set(table.read().inputFiles())

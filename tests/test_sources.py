@@ -140,8 +140,8 @@ def pairs(spark, values):
     return spark.createDataFrame(list(values.items()), "key int, value int")
 
 
-def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+def test_a_keyed_table_follows_upserts_and_deletes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
     expected = {key: 0 for key in range(6)}
     table.replace(pairs(spark, expected))
     for step in range(1, 6):
@@ -153,6 +153,16 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp
     assert rows_of(table.read(version=0)) == [(key, 0) for key in range(6)]
 
 
+def test_the_files_of_a_keyed_table_hold_exactly_its_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(pairs(spark, {1: 0, 2: 0, 3: 0}))
+    table.upsert(pairs(spark, {1: 1, 4: 1}), deleted=pairs(spark, {1: 0, 2: 0}))
+    stored = spark.read.parquet(*table.read().inputFiles())
+    assert rows_of(stored, "key", "value") == [(1, 1), (3, 0), (4, 1)]
+    table.upsert(pairs(spark, {}), deleted=table.read())
+    assert table.read().inputFiles() == [] and rows_of(table.read()) == []
+
+
 def test_a_stopped_commit_leaves_the_old_table_whole(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(StorageError):

@@ -30,6 +30,8 @@ from seqforge.llm.vocabularies import TOKENIZER_SLICE_BYTES, PieceMemory, encode
 SHORT_WORD_BYTES = 256
 _IDS_PER_DECODE = 1 << 19
 _NO_MERGE = 1 << 30
+# The character that stands for a space in a token's name.
+_SPACE = "\u0120"
 
 Ranks = dict[tuple[str, str], int]
 
@@ -142,11 +144,17 @@ class BytePairCodec:
             if stretch in self._special:
                 ids.append(self._special[stretch])
                 continue
-            for word, _ in self._splitter.pre_tokenize_str(stretch):
+            for word in self._words(stretch):
                 merge = merge_short_word if len(word) <= SHORT_WORD_BYTES else merge_long_word
                 ids += map(self._ids.__getitem__, merge(word, self.ranks))
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        """Spelled in the byte alphabet. ASCII letters after at most one space are a single word."""
+        if text.isascii() and text.removeprefix(" ").isalpha():
+            return [text.replace(" ", _SPACE)]
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """Add `ids` and `n_tokens` to each row; a null or empty text has no ids.

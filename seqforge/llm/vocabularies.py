@@ -102,8 +102,10 @@ class PieceMemory:
         return ids
 
     def _learn(self, pieces: pa.Array) -> None:
+        # Unlike `to_pylist`, this makes no Arrow scalar for each piece.
+        strings = pieces.to_numpy(zero_copy_only=False)
         parts = [self._ids] + [
-            Ragged.from_ids(self._encode(pieces.slice(first, PIECES_PER_CALL).to_pylist()))
+            Ragged.from_ids(self._encode(strings[first : first + PIECES_PER_CALL].tolist()))
             for first in range(0, len(pieces), PIECES_PER_CALL)
         ]
         values, sizes = zip(*((part.values, part.sizes) for part in parts))

@@ -201,3 +201,9 @@ def test_empty_tables(spark, tmp_path):
     assert count_tokens(empty, BYTE_BPE, str(tmp_path / "cache")).collect() == []
     assert write_token_shards(empty, str(tmp_path / "shards"), WORD_BPE, 1).collect() == []
     assert read_token_shards(spark, str(tmp_path / "shards")).collect() == []
+
+
+def test_plain_words_are_encoded_without_the_word_pattern(monkeypatch):
+    codec, text = bpe.BytePairCodec(BYTE_BPE), "Plain words and a zqxjWord"
+    monkeypatch.setattr(codec, "_splitter", None)
+    assert as_lists(codec.encode(pa.array([text]))) == [library_ids(BYTE_BPE, text)]

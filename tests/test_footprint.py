@@ -64,3 +64,16 @@ def stored_bytes(frame, folder):
 
 def test_position_encoded_contexts_are_stored_compactly(spark, tables, tmp_path):
     assert stored_bytes(QUERIES["add_positions"](spark, tables), tmp_path) < 4 * SLOT_BYTES / 3
+
+
+@pytest.mark.parametrize("plan", [{}, WITHOUT_BROADCASTS])
+def test_examples_of_files_are_stored_compactly(spark, tmp_path, plan):
+    token_lines = [f"w,[{token}],1" for token in range(TOKENS)] * COPIES
+    for name, lines in {"vectors": EMBEDDING_LINES, "tokens": token_lines}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "1.txt").write_text("\n".join(lines))
+    with settings(spark, plan):
+        paths = (str(tmp_path / name) for name in ("vectors", "tokens", "examples"))
+        examples = build_example_table(spark, *paths)
+    assert examples.count() == TOKENS * COPIES - 4
+    assert stored_bytes(examples, tmp_path) < 5 * SLOT_BYTES / 3

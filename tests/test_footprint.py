@@ -77,3 +77,9 @@ def test_examples_of_files_are_stored_compactly(spark, tmp_path, plan):
         examples = build_example_table(spark, *paths)
     assert examples.count() == TOKENS * COPIES - 4
     assert stored_bytes(examples, tmp_path) < 5 * SLOT_BYTES / 3
+
+
+def test_packs_hold_each_vector_of_a_large_dictionary_once(spark, tables):
+    with settings(spark, WITHOUT_BROADCASTS):
+        with corpus_training_set(spark, tables, ONE_EPOCH, hold_out=False) as data:
+            assert data.everything.rows.toArrow().nbytes < SLOT_BYTES

@@ -83,3 +83,7 @@ def test_packs_hold_each_vector_of_a_large_dictionary_once(spark, tables):
     with settings(spark, WITHOUT_BROADCASTS):
         with corpus_training_set(spark, tables, ONE_EPOCH, hold_out=False) as data:
             assert data.everything.rows.toArrow().nbytes < SLOT_BYTES
+
+
+def test_training_examples_are_stored_compactly(spark, tables, tmp_path):
+    assert stored_bytes(QUERIES["training_examples"](spark, tables), tmp_path) < 5 * SLOT_BYTES / 3

@@ -87,3 +87,9 @@ def test_packs_hold_each_vector_of_a_large_dictionary_once(spark, tables):
 
 def test_training_examples_are_stored_compactly(spark, tables, tmp_path):
     assert stored_bytes(QUERIES["training_examples"](spark, tables), tmp_path) < 5 * SLOT_BYTES / 3
+
+
+def test_a_refresh_shuffles_no_stored_vectors(spark, tables):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        (moved,) = shuffled_bytes(spark, lambda: QUERIES["example_table_refresh"](spark, tables))
+    assert 0 < moved < SLOT_BYTES

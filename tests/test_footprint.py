@@ -93,3 +93,9 @@ def test_a_refresh_shuffles_no_stored_vectors(spark, tables):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         (moved,) = shuffled_bytes(spark, lambda: QUERIES["example_table_refresh"](spark, tables))
     assert 0 < moved < SLOT_BYTES
+
+
+def test_a_group_of_sorted_rows_may_span_batches():
+    batches = (pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 5, 5], [6]))
+    groups = [(key, rows["key"].to_pylist()) for key, rows in training_set._groups(batches, "key")]
+    assert groups == [(1, [1]), (2, [2, 2, 2]), (5, [5, 5]), (6, [6])]

@@ -99,3 +99,16 @@ def test_a_group_of_sorted_rows_may_span_batches():
     batches = (pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 5, 5], [6]))
     groups = [(key, rows["key"].to_pylist()) for key, rows in training_set._groups(batches, "key")]
     assert groups == [(1, [1]), (2, [2, 2, 2]), (5, [5, 5]), (6, [6])]
+
+
+def test_broadcasting_only_the_common_vectors_gives_the_same_model(spark, small_tables):
+    def train():
+        with corpus_training_set(spark, small_tables, ONE_EPOCH, hold_out=True) as data:
+            shared = data.everything.reader.vectors.value["tokens"]
+            return len(shared), fit(data, ONE_EPOCH)[0].weights
+
+    _, expected = train()
+    with settings(spark, {BROADCAST_LIMIT_KEY: 300_000}):
+        shared, weights = train()
+    assert 0 < shared < 1000
+    assert_allclose(weights, expected, rtol=0, atol=1e-12)

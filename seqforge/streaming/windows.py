@@ -18,6 +18,9 @@ from seqforge.operators.windows import DEFAULT_WINDOW_SIZE
 # A state key covers 2^12 positions of 2^5 neighbouring sequence ids.
 POSITION_BITS = 12
 SEQUENCE_BITS = 5
+# Tokens or windows in a parcel. A stateful operator buffers thousands of rows in both directions,
+# whatever their size, so this is what bounds a worker's memory.
+PARCEL_SIZE = 32
 
 
 def completed_windows(
@@ -101,7 +104,9 @@ def _advance_tile(
         bounds, waiting, (places, tokens, times) = _absorb(size, bounds, waiting, arrived)
         if places.size:
             windows = np.vstack([places[0], tokens, times.max(axis=0)]).T.ravel()
-            yield pd.DataFrame({"band": key[:1], "block": key[1:], "windows": [windows]})
+            step = PARCEL_SIZE * (size + 3)
+            parcels = [windows[start : start + step] for start in range(0, len(windows), step)]
+            yield pd.DataFrame({"band": key[0], "block": key[1], "windows": parcels})
     state.update((bounds.tobytes(), waiting.tobytes()))
 
 

@@ -112,3 +112,12 @@ def test_broadcasting_only_the_common_vectors_gives_the_same_model(spark, small_
         shared, weights = train()
     assert 0 < shared < 1000
     assert_allclose(weights, expected, rtol=0, atol=1e-12)
+
+
+def test_a_tile_emits_its_windows_in_small_parcels():
+    state = SimpleNamespace(exists=False, update=lambda value: None)
+    arrivals = [pd.DataFrame({"tokens": [np.tile(np.arange(1000), (3, 1)).tobytes()]})]
+    parcels = pd.concat(stream_windows._advance_tile(4, (0, 0), arrivals, state))["windows"]
+    assert max(map(len, parcels)) <= 32 * 7
+    expected = [[pos, *range(pos, pos + 5), pos + 4] for pos in range(996)]
+    assert np.concatenate(parcels.tolist()).reshape(-1, 7).tolist() == expected

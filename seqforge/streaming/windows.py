@@ -81,11 +81,13 @@ def completed_windows(
 
 
 def _parcel_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch of a batch that belongs to one tile, after sorting the batch."""
+    """Sort each batch by tile, and cut the tokens of each tile into parcels."""
     for batch in batches:
         ordered = batch.sort_by([("band", "ascending"), ("block", "ascending")])
         band, block, *fields = (column.to_numpy() for column in ordered.columns)
-        starts = np.flatnonzero(np.r_[True, (band[1:] != band[:-1]) | (block[1:] != block[:-1])])
+        is_start = np.r_[True, (band[1:] != band[:-1]) | (block[1:] != block[:-1])]
+        is_start[::PARCEL_SIZE] = True
+        starts = np.flatnonzero(is_start)
         tokens = [part.tobytes() for part in np.split(np.stack(fields), starts[1:], axis=1)]
         yield pa.record_batch({"band": band[starts], "block": block[starts], "tokens": tokens})
 

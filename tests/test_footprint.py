@@ -121,3 +121,15 @@ def test_a_tile_emits_its_windows_in_small_parcels():
     assert max(map(len, parcels)) <= 32 * 7
     expected = [[pos, *range(pos, pos + 5), pos + 4] for pos in range(996)]
     assert np.concatenate(parcels.tolist()).reshape(-1, 7).tolist() == expected
+
+
+def test_a_tile_receives_its_tokens_in_small_parcels():
+    places = np.arange(1000)
+    fields = dict.fromkeys(["place", "token", "sent"], places)
+    batch = pa.record_batch({"band": places % 3, "block": places * 0, **fields})
+    (parcels,) = stream_windows._parcel_tokens([batch])
+    unpack = stream_windows._token_columns
+    sent = [(row["band"], unpack(row["tokens"])) for row in parcels.to_pylist()]
+    assert max(tokens.shape[1] for _, tokens in sent) <= 32
+    assert all((tokens % 3 == band).all() for band, tokens in sent)
+    assert sorted(np.concatenate([tokens[0] for _, tokens in sent])) == places.tolist()

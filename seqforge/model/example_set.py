@@ -8,6 +8,7 @@ either way.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -28,6 +29,8 @@ from seqforge.operators.dictionary import Dictionary
 
 # Windows per NumPy call: enough to hide the call overhead, few enough to stay in the CPU cache.
 WINDOWS_PER_SLICE = 1024
+# Bytes of `window` that are unpacked at once. A single row may hold thousands of windows.
+UNPACKED_BYTES = 1024 * 1024
 # Partial sums of more bytes than this, over all tasks, are added up by a shuffle.
 MAX_FETCHED_BYTES = 16 * 1024 * 1024
 
@@ -89,7 +92,12 @@ class BatchReader:
     dtype: type = np.float64
 
     def batches(self, rows: pa.RecordBatch, uses: Sequence[str] = ()) -> Iterator[Batch]:
-        """The examples in the `window` column of some rows, in slices or as a whole."""
+        """The examples in the `window` column of some rows, in slices or by whole rows."""
+        parts = min(len(rows), 1 + rows.column("window").nbytes // UNPACKED_BYTES)
+        for start, end in itertools.pairwise(np.linspace(0, len(rows), parts + 1, dtype=int)):
+            yield from self._unpack(rows.slice(start, end - start), uses)
+
+    def _unpack(self, rows: pa.RecordBatch, uses: Sequence[str]) -> Iterator[Batch]:
         size, width = self.shape.window_size, self.shape.width
         windows = rows.column("window")
         rare = windows.field("rare").flatten() if pa.types.is_struct(windows.type) else None

@@ -133,3 +133,11 @@ def test_a_tile_receives_its_tokens_in_small_parcels():
     assert max(tokens.shape[1] for _, tokens in sent) <= 32
     assert all((tokens % 3 == band).all() for band, tokens in sent)
     assert sorted(np.concatenate([tokens[0] for _, tokens in sent])) == places.tolist()
+
+
+def test_long_rows_are_unpacked_a_few_at_a_time():
+    packs = np.arange(100 * 12_000.0).reshape(100, -1)
+    rows = pa.record_batch({"window": [pack.tobytes() for pack in packs]})
+    batches = list(BatchReader(Shape(1, 1), None, slice_size=None).batches(rows))
+    assert max(len(batch.row_ends) for batch in batches) <= 12
+    assert (np.concatenate([batch.labels for batch in batches])[:, 0] == packs.ravel()[1::2]).all()

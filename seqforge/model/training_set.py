@@ -30,7 +30,7 @@ from seqforge.model.scoring import matches
 from seqforge.model.settings import TrainingSettings
 from seqforge.model.store import checked_shape
 from seqforge.operators.dictionary import Dictionary
-from seqforge.session import caches_examples, core_count
+from seqforge.session import caches_examples, core_count, default_settings
 from seqforge.sources.tables import SMALL_ROW_GROUPS
 from seqforge.sources.workspace import temporary_folder
 
@@ -40,6 +40,8 @@ MAX_PACKS_PER_FILE = 8192
 # through its small row groups, which keeps the number of files in proportion to the data.
 _MAX_SMALL_FILES = 32
 _PACK_OPTIONS = SMALL_ROW_GROUPS | {"parquet.enable.dictionary": "false"}
+# Rows of packs are so long that a worker would otherwise receive, and keep, hundreds at a time.
+_FEW_PACKS_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
 # The averaging round of examples that are only ever scored.
 _NO_ROUND = -1
 
@@ -178,7 +180,10 @@ def training_set(
     drawn = marked.withColumn("draw", random_key("order", settings.seed, *keys))
     packs = _pack(drawn, layout, fit_on_all, list_tokens=not dictionary.fits_broadcast)
 
-    with temporary_folder(spark, "training-set") as folder:
+    with (
+        temporary_folder(spark, "training-set") as folder,
+        default_settings(spark, _FEW_PACKS_PER_BATCH),
+    ):
         if dictionary.fits_broadcast:
             examples = ExampleSet.of_packed(packs, dictionary, settings.window_size)
         else:

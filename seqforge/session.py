@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +20,10 @@ CACHE_EXAMPLES_KEY = "spark.seqforge.cacheTrainingExamples"
 ROWS_PER_SALT_KEY = "spark.seqforge.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 5_000
 
+# How many open blocks of `default_settings` rely on each setting of each session.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None) -> SparkSession:
     """Start a session for the command line. Without `master`, `spark-submit` decides."""
@@ -75,12 +81,22 @@ def visible_log(name: str) -> Iterator[None]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those SQL settings that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, for the length of a block, those SQL settings that the user has not chosen.
+
+    Where blocks overlap, the value of the first stays in force until the last one ends.
+    """
+    with _HOLDERS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        held = [key for key in settings if key in unset or _HOLDERS[spark, key]]
+        _HOLDERS.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _HOLDERS_LOCK:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)

@@ -141,3 +141,22 @@ def test_long_rows_are_unpacked_a_few_at_a_time():
     batches = list(BatchReader(Shape(1, 1), None, slice_size=None).batches(rows))
     assert max(len(batch.row_ends) for batch in batches) <= 12
     assert (np.concatenate([batch.labels for batch in batches])[:, 0] == packs.ravel()[1::2]).all()
+
+
+def test_workers_receive_few_long_rows_at_a_time_during_training(spark, tables):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    rows = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("window"))
+    with corpus_training_set(spark, tables, ONE_EPOCH, hold_out=True):
+        assert max(row.rows for row in rows.mapInArrow(sizes, "rows bigint").collect()) < 25
+
+
+def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.seqforge.madeUpSetting"
+    first, second = default_settings(spark, {key: "1"}), default_settings(spark, {key: "1"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key, None) == "1"
+    assert spark.conf.get(key, None) is None

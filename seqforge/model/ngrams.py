@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqforge.operators.partitioning import lookup_join
+from seqforge.session import broadcast_limit, rows_per_salt, shuffle_width
 from seqforge.sources.workspace import materialize
 
 # A row of the model in a hash table, without the ids of its pattern.
 _ENTRY_BYTES = 112
+_ENTRY = ("token", "matched", "support", "probability")
+_ENDING_GROUPS = 1 << 24
+_ROWS_PER_PARTITION = 400_000
 
 
 @dataclass(frozen=True)
@@ -52,24 +56,73 @@ class NgramModel:
     def predict(self, windows: DataFrame, keys: Sequence[str] = ("seq_id", "pos")) -> DataFrame:
         """Add the entry of the longest pattern that ends each `context` of `order` or more tokens.
 
-        Short patterns are few and hot, long ones many and rare, so each length is joined in the way
-        that its size allows. `keys` identify a window. A model that saw no token gives no rows.
+        Short patterns are few, and are broadcast as far as their size allows. All longer ones meet
+        the windows in a single shuffle. `keys` identify a window. A model that saw no token gives
+        no rows.
         """
         counts = dict(self.entries.groupBy("matched").count().collect())
-        entry = F.struct("token", "matched", "support", "probability")
-        unconditional = self.entries.where(F.col("matched") == 0).select(entry).scalar()
-        predicted = windows.withColumn("_best", unconditional)
-        for length in sorted(counts.keys() - {0}):
-            ending = F.slice(F.col("context").cast("array<long>"), -length, length)
-            entries = self.entries.where(F.col("matched") == length)
-            joined = lookup_join(
-                predicted.withColumn("_pattern", ending),
-                entries.select(F.col("pattern").alias("_pattern"), entry.alias("_longer")),
-                ["_pattern"],
-                counts[length] * (_ENTRY_BYTES + 16 * length),
-                salt_by=keys,
-                fact_keys=windows.select(ending.alias("_pattern")),
+        limit, lengths = broadcast_limit(windows.sparkSession), sorted(counts.keys() - {0})
+        large = [n for n in lengths if counts[n] * (_ENTRY_BYTES + 16 * n) > limit]
+        matched = windows
+        if large:
+            matched = self._with_long_entries(windows, large[0], keys, sum(counts.values()))
+        for length in range(1, large[0]) if large else lengths:
+            entries = self.entries.where(F.col("matched") == length).select(
+                F.col("pattern").alias("_pattern"), F.struct(*_ENTRY).alias(f"_entry_{length}")
             )
-            best = F.coalesce("_longer", "_best")
-            predicted = joined.withColumn("_best", best).drop("_pattern", "_longer")
-        return predicted.where(F.lit(bool(counts))).select("*", "_best.*").drop("_best")
+            keyed = matched.withColumn("_pattern", _ending(length))
+            matched = keyed.join(F.broadcast(entries), "_pattern", "left").drop("_pattern")
+        unconditional = self.entries.where(F.col("matched") == 0).select(F.struct(*_ENTRY)).scalar()
+        best = F.coalesce(*(f"_entry_{length}" for length in reversed(lengths)), unconditional)
+        predicted = matched.withColumn("_best", best).where(F.lit(bool(counts)))
+        return predicted.select(*windows.columns, "_best.*")
+
+    def _with_long_entries(
+        self, windows: DataFrame, shortest: int, keys: Sequence[str], entry_count: int
+    ) -> DataFrame:
+        """Add `_entry_<length>` for each length from `shortest` on; null for an unseen ending.
+
+        Windows and patterns are grouped by their last `shortest` tokens and sorted back to front. A
+        pattern that ends a context is then the last one of its length before that window. A group
+        too large for a partition is split, and each part gets a copy of its patterns.
+        """
+        spark, group = windows.sparkSession, F.pmod(F.hash(_ending(shortest)), _ENDING_GROUPS)
+        sizes = materialize(windows.groupBy(group.alias("_group")).count(), "ngram-groups")
+        total = entry_count + (sizes.select(F.sum("count")).first()[0] or 0)
+        partitions = max(shuffle_width(spark), math.ceil(total / _ROWS_PER_PARTITION))
+        parts = F.ceil(F.col("count") / max(rows_per_salt(spark), total / partitions))
+        split = F.broadcast(sizes.select("_group", parts.alias("_parts")).where("_parts > 1"))
+
+        def dealt(rows: DataFrame, part: Column) -> DataFrame:
+            sized = rows.withColumn("_group", group).join(split, "_group", "left")
+            parted = sized.fillna(1, "_parts").withColumn("_part", part)
+            return parted.withColumn("_group", F.expr("_group + _part")).drop("_parts", "_part")
+
+        entries = self.entries.where(F.col("matched") >= shortest).select(
+            F.col("pattern").alias("context"), F.struct(*_ENTRY).alias("_entry")
+        )
+        rows = dealt(windows, F.pmod(F.hash(*keys), "_parts")).unionByName(
+            dealt(entries, F.expr("explode(sequence(0, _parts - 1))")), allowMissingColumns=True
+        )
+        is_window, lengths = F.col("_entry").isNull(), range(shortest, self.order + 1)
+        before = (
+            Window.partitionBy("_group")
+            .orderBy(F.reverse("context"), is_window)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+
+        def latest(length: int) -> Column:
+            candidate = F.when(F.col("_entry.matched") == length, F.struct("context", "_entry"))
+            return F.last(candidate, ignorenulls=True).over(before).alias(f"_latest_{length}")
+
+        def entry(length: int) -> Column:
+            found = F.col(f"_latest_{length}")
+            fitting = F.when(found["context"] == _ending(length), found["_entry"])
+            return fitting.alias(f"_entry_{length}")
+
+        merged = rows.repartition(partitions, "_group").select("*", *map(latest, lengths))
+        return merged.where(is_window).select(*windows.columns, *map(entry, lengths))
+
+
+def _ending(length: int) -> Column:
+    return F.slice(F.col("context").cast("array<long>"), -length, length)

@@ -160,3 +160,19 @@ def test_a_default_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark
         first.__exit__(None, None, None)
         assert spark.conf.get(key, None) == "1"
     assert spark.conf.get(key, None) is None
+
+
+@pytest.mark.parametrize("limit", [500, 5_000])
+def test_long_ngrams_meet_the_windows_in_one_shuffle(spark, capsys, limit):
+    def tokens(seed):
+        token = f"if(pmod(hash(id, {seed}), 2) = 0, 0, pmod(xxhash64(id, {seed}), 20)) AS token"
+        return spark.range(2_000).selectExpr("id DIV 100 AS seq_id", "id % 100 AS pos", token)
+
+    model = NgramModel.fit(token_chunks(tokens(1), 4), 4)
+    windows = materialize(sliding_windows(tokens(2)), "windows")
+    expected = model.predict(windows).toArrow()
+    with settings(spark, {BROADCAST_LIMIT_KEY: limit, ROWS_PER_SALT_KEY: 1}):
+        predicted = model.predict(windows)
+        predicted.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+        assert_same_rows(predicted, expected)

@@ -176,3 +176,14 @@ def test_long_ngrams_meet_the_windows_in_one_shuffle(spark, capsys, limit):
         predicted.explain()
         assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
         assert_same_rows(predicted, expected)
+
+
+def test_workers_side_by_side_equal_workers_one_by_one(monkeypatch):
+    random, shape = np.random.default_rng(1), Shape(4, WIDTH)
+    network = Network.at_rest(shape, random.normal(size=shape.size) / 20)
+    indexes, positions = random.integers(TOKENS, size=(4000, 5)), np.zeros(shape.inputs, np.float32)
+    batch = Batch(np.array(VECTORS, np.float32), positions, indexes, {}, np.array([2500, 4000]))
+    together = local_sgd._Workers(network, ONE_EPOCH, np.float32).weighted_models(batch)
+    monkeypatch.setattr(local_sgd, "_GROUP_BYTES", 0)
+    alone = local_sgd._Workers(network, ONE_EPOCH, np.float32).weighted_models(batch)
+    assert_allclose(together, alone, rtol=1e-12, atol=1e-12)

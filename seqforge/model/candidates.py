@@ -11,6 +11,7 @@ import numpy as np
 SIMILARITY_RESOLUTION = 1e-9
 
 _SIMILARITIES_PER_TILE = 1 << 19
+_CACHED_SIMILARITIES = 1 << 17
 _CLUSTERING_PASSES = 4
 _LIKELY_DEVIATIONS = 2.5
 _BOUND_SLACK = 1e-6
@@ -82,15 +83,29 @@ class ClusteredCandidates:
         return cls(flat.tokens[order], flat.units[order], ends, centres, extents[:2], *extents[2:])
 
     def count_above(self, queries: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-        """Exactly how many candidates' cosines with each query exceed its threshold."""
+        """Exactly how many candidates' cosines with each query exceed its threshold.
+
+        Single precision settles nearly all of them. A group with a cosine within rounding error of
+        the threshold is counted again in double precision.
+        """
         counts = np.zeros(len(queries), np.int64)
         possible = cosine_bounds(self.centres @ queries.T, self.along, self.reach) > thresholds
-        for members, wanted in zip(np.split(self.units, self.ends[:-1]), possible):
+        # One more dimension lets the product subtract the threshold.
+        coarse = np.c_[queries, -thresholds.clip(-2, 2)].astype(np.float32)
+        units = np.ones((len(self.units), coarse.shape[1]), np.float32)
+        units[:, :-1] = self.units
+        error = 2 * (coarse.shape[1] + 2) * np.finfo(np.float32).eps
+        for start, end, wanted in zip([0, *self.ends], self.ends, possible):
             interested = np.flatnonzero(wanted)
-            for tile in _tiles(len(interested), len(members)):
+            for tile in _tiles(len(interested), end - start, _CACHED_SIMILARITIES):
                 rows = interested[tile]
-                above = members @ queries.take(rows, axis=0).T > thresholds[rows]
-                counts[rows] += above.view(np.uint8).sum(0, np.min_scalar_type(len(members)))
+                margins = units[start:end] @ coarse.take(rows, axis=0).T
+                above = _count_true(margins > error)
+                unsure = np.flatnonzero(above != _count_true(margins >= -error))
+                if unsure.size:
+                    cosines = self.units[start:end] @ queries[rows[unsure]].T
+                    above[unsure] = _count_true(cosines > thresholds[rows[unsure]])
+                counts[rows] += above
         return counts
 
     def approximate_best(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +151,12 @@ def extent(members: np.ndarray, centre: np.ndarray) -> tuple[float, float, float
     return along.min(), along.max(), reach, min(reach, _LIKELY_DEVIATIONS * widest_deviation)
 
 
-def _tiles(rows: int, columns: int) -> list[slice]:
+def _count_true(flags: np.ndarray) -> np.ndarray:
+    """Per column, in the narrowest integers that hold the count."""
+    return flags.view(np.uint8).sum(0, np.min_scalar_type(len(flags)))
+
+
+def _tiles(rows: int, columns: int, size: int = _SIMILARITIES_PER_TILE) -> list[slice]:
     """Row ranges whose similarity matrices have a bounded size."""
-    step = max(1, _SIMILARITIES_PER_TILE // columns)
+    step = max(1, size // columns)
     return [slice(start, start + step) for start in range(0, rows, step)]

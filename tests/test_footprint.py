@@ -187,3 +187,14 @@ def test_workers_side_by_side_equal_workers_one_by_one(monkeypatch):
     monkeypatch.setattr(local_sgd, "_GROUP_BYTES", 0)
     alone = local_sgd._Workers(network, ONE_EPOCH, np.float32).weighted_models(batch)
     assert_allclose(together, alone, rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("spread", [1, 1e-7])
+def test_ranks_are_exact_where_single_precision_cannot_tell_candidates_apart(spread):
+    random = np.random.default_rng(2)
+    vectors = np.repeat(VECTORS[:60], 10, axis=0) + spread * random.normal(size=(TOKENS, WIDTH))
+    queries = directions(random.normal(size=(TOKENS, WIDTH)))
+    cosines = queries @ directions(vectors).T
+    thresholds = np.r_[np.inf, cosines.diagonal()[1:] + 1e-9]
+    counts = ClusteredCandidates.of(np.arange(TOKENS), vectors).count_above(queries, thresholds)
+    assert counts.tolist() == (cosines > thresholds[:, None]).sum(axis=1).tolist()

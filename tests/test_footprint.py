@@ -198,3 +198,9 @@ def test_ranks_are_exact_where_single_precision_cannot_tell_candidates_apart(spr
     thresholds = np.r_[np.inf, cosines.diagonal()[1:] + 1e-9]
     counts = ClusteredCandidates.of(np.arange(TOKENS), vectors).count_above(queries, thresholds)
     assert counts.tolist() == (cosines > thresholds[:, None]).sum(axis=1).tolist()
+
+
+def test_equal_contexts_get_their_vectors_side_by_side(spark, tables):
+    found = QUERIES["context_embedding_lookup"](spark, tables).toArrow()
+    contexts = found["context"].to_pylist()
+    assert len(contexts) == COPIES * (TOKENS - 4) and contexts == sorted(contexts)

@@ -19,6 +19,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stateful Python operator holds this many rows in both directions, whatever their size.
+_FEW_ROWS_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2048"}
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class StreamRun:
         """Start a prepared stream."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = {SHUFFLE_PARTITIONS_KEY: str(shuffle_width(spark))}
-        with default_settings(spark, _STATE_ON_DISK | partitions):
+        with default_settings(spark, _STATE_ON_DISK | _FEW_ROWS_PER_BATCH | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 

@@ -71,7 +71,8 @@ def completed_windows(
     )
     at, windows = F.col("at"), F.col("windows")
     starts = F.sequence(F.lit(0), F.size(windows) - 1, F.lit(size + 3))
-    return parcels.withColumn("at", F.explode(starts)).select(
+    filled = parcels.where(F.size(windows) > 0)
+    return filled.withColumn("at", F.explode(starts)).select(
         (first_id + integer_divide(windows[at], stride)).alias("seq_id"),
         (first_pos + windows[at] % stride).alias("pos"),
         F.slice(windows, at + 2, size).alias("context"),
@@ -98,17 +99,18 @@ def _advance_tile(
     """Add a tile's new tokens to its state, and emit the windows that they complete.
 
     Each window is laid out as its first place, its tokens and the time of its latest token.
+    Spark sends the new states back only along with enough output rows. Tokens that complete no
+    window therefore yield an empty parcel, or the states of all such tiles would pile up.
     """
     saved = state.get if state.exists else (b"", b"")
     bounds, waiting = np.frombuffer(saved[0], np.int64), _token_columns(saved[1])
     for frame in arrivals:
         arrived = np.hstack([_token_columns(parcel) for parcel in frame["tokens"]])
         bounds, waiting, (places, tokens, times) = _absorb(size, bounds, waiting, arrived)
-        if places.size:
-            windows = np.vstack([places[0], tokens, times.max(axis=0)]).T.ravel()
-            step = PARCEL_SIZE * (size + 3)
-            parcels = [windows[start : start + step] for start in range(0, len(windows), step)]
-            yield pd.DataFrame({"band": key[0], "block": key[1], "windows": parcels})
+        windows = np.vstack([places[0], tokens, times.max(axis=0)]).T.ravel()
+        step = PARCEL_SIZE * (size + 3)
+        parcels = [windows[start : start + step] for start in range(0, len(windows) or 1, step)]
+        yield pd.DataFrame({"band": key[0], "block": key[1], "windows": parcels})
     state.update((bounds.tobytes(), waiting.tobytes()))
 
 

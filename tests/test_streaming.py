@@ -1,7 +1,10 @@
 """Streams give the batch answer however rows are ordered, batched, repeated or replayed."""
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +15,7 @@ from seqforge.plans.definitions import SQL_FOLDER, sql_definitions
 from seqforge.sources import files
 from seqforge.sources.keyed_table import KeyedTable
 from seqforge.sources.tables import stream_table
+from seqforge.streaming import windows as stream_windows
 from seqforge.streaming.sinks import StreamRun, append_to_table
 from seqforge.streaming.telemetry import track_task_totals
 from seqforge.streaming.windows import completed_windows
@@ -111,3 +115,26 @@ def test_a_long_sequence_is_split_over_many_state_keys(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal >= 100
     stored = rows_of(spark.read.parquet(f"{tmp_path}/out"), "pos", "target")
     assert stored == [(pos, (pos + 3) % 7) for pos in range(1597)]
+
+
+def test_scoring_hands_a_full_tile_to_its_worker_in_parts(spark, tmp_path, monkeypatch):
+    advance = stream_windows._advance_tile
+    parts = spark.sparkContext.accumulator(0)
+
+    def counting(size, key, arrivals, state):
+        frames = list(arrivals)
+        parts.add(len(frames))
+        return advance(size, key, frames, state)
+
+    monkeypatch.setattr(stream_windows, "_advance_tile", counting)
+    feed = [(seq, pos, pos % 7, None, None, START) for seq in range(32) for pos in range(4, 4096)]
+    tables = write_tables(tmp_path, odd_rows() | {"sequence_tokens": feed})
+    assert rows_of(streams.stream_scoring(spark, tables), "examples") == [(32 * 4088,)]
+    assert parts.value >= 2
+
+
+def test_a_tile_without_new_windows_still_fills_the_batch_that_returns_its_state():
+    state = SimpleNamespace(exists=False, update=lambda value: None)
+    arrivals = [pd.DataFrame({"tokens": [np.tile(np.arange(3), (3, 1)).tobytes()]})]
+    frames = stream_windows._advance_tile(4, (0, 0), arrivals, state)
+    assert [len(parcel) for frame in frames for parcel in frame["windows"]] == [0]

@@ -80,6 +80,7 @@ class Batch:
 
 
 Computation = Callable[[Batch], Sequence[np.ndarray]]
+Arrangement = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -201,19 +202,26 @@ class ExampleSet:
         return replace(self, reader=replace(self.reader, **options))
 
     def derive(
-        self, compute: Computation, schema: str, keep: Sequence[str] = (), uses: Sequence[str] = ()
+        self,
+        compute: Computation,
+        schema: str,
+        keep: Sequence[str] = (),
+        uses: Sequence[str] = (),
+        arrange: Arrangement | None = None,
     ) -> DataFrame:
         """Run `compute` on every batch; it returns one array per column of `schema`.
 
         With `keep` it must return one value per row, and those columns come first in the result.
         Without, it may return a few rows of partial sums. `uses` names the columns that it reads.
+        `arrange` may put the resulting rows of each batch in another order.
         """
         reader, output = self.reader, self.output_schema(schema, keep)
         arrow_schema = to_arrow_schema(output)
 
         def run(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in inputs:
-                yield reader.apply(compute, rows, arrow_schema, keep, uses)
+                result = reader.apply(compute, rows, arrow_schema, keep, uses)
+                yield arrange(result) if arrange else result
 
         return self.rows.select(*keep, *uses, "window").mapInArrow(run, output)
 

@@ -6,11 +6,13 @@ import functools
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqforge.errors import ModelError
-from seqforge.model.example_set import Batch, ExampleSet, sum_by_index
+from seqforge.model.example_set import Arrangement, Batch, ExampleSet, sum_by_index
 from seqforge.model.network import Network, backpropagate, mean_squares
 from seqforge.model.store import snapshot_groups
 from seqforge.operators.ordering import with_overall
@@ -38,6 +40,7 @@ def score(
     network: Network,
     keep: Sequence[str] = (),
     measures: Sequence[str] = ("loss",),
+    arrange: Arrangement | None = None,
 ) -> DataFrame:
     """The `keep` columns of every example, followed by the chosen `MEASURES`."""
     if network.shape != examples.shape:
@@ -49,7 +52,17 @@ def score(
         return [formula(batch, predicted) for formula in formulas]
 
     schema = ", ".join(f"{name} {MEASURES[name][0]}" for name in measures)
-    return examples.derive(compute, schema, keep)
+    return examples.derive(compute, schema, keep, arrange=arrange)
+
+
+def repeats_last(scored: pa.RecordBatch) -> pa.RecordBatch:
+    """Order rows by how often their `prediction` occurs, keeping neighbours together.
+
+    A compressor skips ahead where it finds no match, and so misses repeats among unique values.
+    """
+    first_values = pc.list_element(scored["prediction"], 0).to_numpy()
+    _, groups, counts = np.unique(first_values, return_inverse=True, return_counts=True)
+    return scored.take(counts[groups].argsort(kind="stable"))
 
 
 def matches(errors: np.ndarray, losses: np.ndarray) -> np.ndarray:

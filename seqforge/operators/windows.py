@@ -244,12 +244,23 @@ def in_context_order(windows: DataFrame, count: int, values: int, *leading: Colu
     most of their vectors and a partition holds few different ones. The other columns break ties, so
     a frequent context spreads over many partitions. `leading` columns are sorted by first.
     """
-    needed = math.ceil(8 * values * count / VECTOR_PARTITION_BYTES)
-    partitions = max(core_count(windows.sparkSession), needed)
+    partitions = _vector_partitions(windows, count, values)
     order = [*leading, "context", "target", *windows.drop("context", "target").columns]
-    ordered = windows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    # Catalyst drops a sort that a join follows, unless a generator stands between them.
-    return ordered.select(F.inline(F.array(F.struct("*"))))
+    return _sorted_partitions(windows.repartitionByRange(partitions, *order), *order)
+
+
+def grouped_by_context(windows: DataFrame, size: int, count: int, values: int) -> DataFrame:
+    """Put equal contexts side by side, before about `count` windows each get that many `values`.
+
+    That is cheaper than `in_context_order`, and enough for values that depend on the whole context.
+    Adaptive execution splits the partition of a very frequent one.
+    """
+    # Plain columns take less room in a shuffle than an array.
+    slots = {f"_slot_{slot}": F.get("context", slot) for slot in range(size)}
+    flat = windows.withColumns(slots).drop("context")
+    dealt = flat.hint("rebalance", _vector_partitions(windows, count, values), *map(F.col, slots))
+    grouped = _sorted_partitions(dealt, F.xxhash64(*slots))
+    return grouped.withColumn("context", F.array(*slots)).select(*_quoted(windows.columns))
 
 
 def sequence_endings(tokens: DataFrame, size: int = DEFAULT_WINDOW_SIZE) -> DataFrame:
@@ -267,6 +278,16 @@ def sequence_endings(tokens: DataFrame, size: int = DEFAULT_WINDOW_SIZE) -> Data
     )
 
 
+def _vector_partitions(windows: DataFrame, count: int, values: int) -> int:
+    needed = math.ceil(8 * values * count / VECTOR_PARTITION_BYTES)
+    return max(core_count(windows.sparkSession), needed)
+
+
+def _sorted_partitions(rows: DataFrame, *order: str | Column) -> DataFrame:
+    # Catalyst drops a sort that a join follows, unless a generator stands between them.
+    return rows.sortWithinPartitions(*order).select(F.inline(F.array(F.struct("*"))))
+
+
 def _check_size(size: int) -> None:
     if size < 1:
         raise ValueError(f"A window needs at least one context token, not {size}.")

@@ -17,6 +17,7 @@ from seqforge.operators.partitioning import spread
 from seqforge.operators.windows import (
     DEFAULT_WINDOW_SIZE,
     chunk_windows,
+    grouped_by_context,
     in_context_order,
     sliding_windows,
     token_chunks,
@@ -92,13 +93,16 @@ def corpus_examples(spark: SparkSession, tables_dir: str) -> ExampleSet:
     return ExampleSet.of(*windows_and_dictionary(spark, tables_dir), DEFAULT_WINDOW_SIZE)
 
 
-def examples_and_model(spark: SparkSession, tables_dir: str) -> tuple[ExampleSet, Network]:
-    """`corpus_examples` and the newest snapshot."""
+def examples_and_model(
+    spark: SparkSession, tables_dir: str, by_context: bool = False
+) -> tuple[ExampleSet, Network]:
+    """`corpus_examples` and the newest snapshot. `by_context` puts equal contexts side by side."""
+    tokens = corpus_tokens(spark, tables_dir)
     windows, (dictionary, network) = concurrently(
-        spark,
-        lambda: sliding_windows(corpus_tokens(spark, tables_dir)),
-        lambda: latest_model(spark, tables_dir),
+        spark, lambda: sliding_windows(tokens), lambda: latest_model(spark, tables_dir)
     )
+    if by_context:
+        windows = grouped_by_context(windows, DEFAULT_WINDOW_SIZE, tokens.count(), dictionary.width)
     return ExampleSet.of(windows, dictionary, DEFAULT_WINDOW_SIZE), network
 
 

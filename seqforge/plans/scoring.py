@@ -27,8 +27,13 @@ MARGINS = {"strict": scoring.MATCH_MARGIN, "near": 0.5, "loose": 1.0}
 
 
 def mlp_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest model's predicted next-token vector and its loss, for every example."""
-    return _scored(spark, tables_dir, ["seq_id", "pos"], ["prediction", "loss"])
+    """The newest model's predicted next-token vector and its loss, for every example.
+
+    Equal contexts give equal predictions. They come side by side, where a file stores them once.
+    """
+    examples, network = inputs.examples_and_model(spark, tables_dir, by_context=True)
+    keys, measures = ["seq_id", "pos"], ["prediction", "loss"]
+    return scoring.score(examples, network, keys, measures, arrange=scoring.repeats_last)
 
 
 def mse_loss(spark: SparkSession, tables_dir: str) -> DataFrame:

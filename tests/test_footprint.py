@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from seqforge.jobs.ingest import build_example_table
-from seqforge.model import local_sgd, training_set
+from seqforge.model import local_sgd, scoring, training_set
 from seqforge.model.candidates import ClusteredCandidates, directions
 from seqforge.model.example_set import Batch, BatchReader
 from seqforge.model.network import Network, Shape
@@ -204,3 +204,15 @@ def test_equal_contexts_get_their_vectors_side_by_side(spark, tables):
     found = QUERIES["context_embedding_lookup"](spark, tables).toArrow()
     contexts = found["context"].to_pylist()
     assert len(contexts) == COPIES * (TOKENS - 4) and contexts == sorted(contexts)
+
+
+@pytest.mark.parametrize("plan", [{}, WITHOUT_BROADCASTS])
+def test_equal_predictions_are_stored_compactly(spark, tables, tmp_path, plan):
+    with settings(spark, plan):
+        assert stored_bytes(QUERIES["mlp_predict"](spark, tables), tmp_path) < SLOT_BYTES / 3
+
+
+def test_repeated_predictions_follow_the_unique_ones():
+    values = [[value, 0.0] for value in (5.0, 5.0, 9.0, 1.0, 1.0, np.nan, 3.0)]
+    arranged = scoring.repeats_last(pa.record_batch({"pos": range(7), "prediction": values}))
+    assert arranged["pos"].to_pylist() == [2, 5, 6, 0, 1, 3, 4]

@@ -29,7 +29,7 @@ from seqforge.sources.workspace import materialize
 # In an encoding of fixed width, a shingle is found without scanning the line from its start.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
 # Taking the minimum over this many shingles within a row spares the aggregation most of its work.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 _BLANKS = " \t\x0b\x0c\r"
 _ADDED = ["removed_lines", "n_removed", "n_kept"]
 
@@ -107,12 +107,18 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per `line_id`: its `count`, the `first_doc` that has it and one of `buckets` per band.
 
     Each minimum hashes the shingles again with a seed of its own. The bands therefore agree or
-    differ independently of each other, however few distinct shingles a line has.
+    differ independently of each other, however few distinct shingles a line has. Hashing costs far
+    more than a shuffle of the text, so the copies of a line are united first.
     """
     width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * _SHINGLES_PER_ROW
+    distinct = lines.groupBy("line_id").agg(
+        F.count("*").alias("count"),
+        F.min("doc_id").alias("first_doc"),
+        F.any_value("line").alias("line"),
+    )
     # No line is null. Saying so takes the null checks out of the innermost loop.
     chars = F.coalesce(F.encode("line", _ENCODING), F.lit(b""))
-    encoded = lines.select("line_id", "doc_id", chars.alias("chars"))
+    encoded = distinct.withColumn("chars", chars)
     last_start = F.greatest(F.length("chars") - width + 1, F.lit(1))
     stretches = encoded.withColumn("last", last_start).withColumn(
         "start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride)))
@@ -130,8 +136,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for band in range(similarity.bands)
     )
     return hashed.groupBy("line_id").agg(
-        F.count_if(F.col("start") == 1).alias("count"),
-        F.min("doc_id").alias("first_doc"),
+        F.min("count").alias("count"),
+        F.min("first_doc").alias("first_doc"),
         F.struct(*bands).alias("buckets"),
     )
 

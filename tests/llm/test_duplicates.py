@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from seqforge.llm import queries
+from seqforge.llm import line_dedup, queries
 from seqforge.llm.components import connected_components
 from seqforge.llm.jaccard_join import JaccardJoin
 from seqforge.llm.line_dedup import LineSimilarity, dedup_lines
@@ -239,5 +240,22 @@ def test_the_line_query_finds_nearly_all_and_nothing_else(spark, small_tables):
     assert found <= expected and len(found) >= 0.99 * len(expected)
 
 
+def test_the_copies_of_a_line_are_shingled_once(spark, monkeypatch):
+    encoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counting(line):
+        encoded.add(1)
+        return line.encode("utf-32-be")
+
+    rows = [(number, f"{prose(30, 'shared')}\n{prose(9, number)}") for number in range(3, 43)]
+    lines = line_dedup._lines(documents(spark, rows))
+    monkeypatch.setattr(F, "encode", lambda column, _: counting(column))
+    signatures = line_dedup._signatures(lines, LineSimilarity()).collect()
+    found = sorted((row["count"], row.first_doc) for row in signatures)
+    assert found == [*((1, number) for number in range(3, 43)), (40, 3)]
+    assert encoded.value == 41
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

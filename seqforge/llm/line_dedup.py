@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,12 @@ from seqforge.sources.workspace import materialize
 # In an encoding of fixed width, a shingle is found without scanning the line from its start.
 _ENCODING, _CHAR_BYTES = "UTF-32", 4
 # Taking the minimum over this many shingles within a row spares the aggregation most of its work.
-_SHINGLES_PER_ROW = 32
+# It is a power of two, so that a shingle's offset is added to the row's start by a bitwise or.
+_SHINGLES_PER_ROW = 16
+# Per seed, so many of a line's hashes are expected below its ceiling.
+_HASHES_BELOW_CEILING = 11
+# A shingle is as unlikely to have this 64-bit hash as to have that of another given shingle.
+_DIVIDER = 2**63 - 1
 _BLANKS = " \t\x0b\x0c\r"
 _ADDED = ["removed_lines", "n_removed", "n_kept"]
 
@@ -72,11 +78,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     (the remaining lines that are not blank) are added or replaced.
     """
     lines = _lines(docs)
-    signatures = materialize(_signatures(lines, similarity), "line-signatures", dictionaries=False)
+    signatures = _signatures(lines, similarity)
     members = _bucket_members(signatures)
     suspects = _suspect_lines(lines, signatures, members)
     texts = suspects.where(F.col("line").isNotNull()).select("line_id", "line")
-    texts = materialize(texts.dropDuplicates(["line_id"]), "line-texts")
+    texts = materialize(texts.dropDuplicates(["line_id"]), "line-texts", dictionaries=False)
     roots = _components(members, texts, similarity)
 
     places = with_root(suspects.drop("line"), roots, "line_id", "root")
@@ -109,37 +115,97 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     Each minimum hashes the shingles again with a seed of its own. The bands therefore agree or
     differ independently of each other, however few distinct shingles a line has. Hashing costs far
     more than a shuffle of the text, so the copies of a line are united first.
+
+    Nearly all minima are found below a ceiling. The others, mostly those of repetitive lines, are
+    sought again without it, so the ceiling changes no signature.
     """
-    width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * _SHINGLES_PER_ROW
     distinct = lines.groupBy("line_id").agg(
         F.count("*").alias("count"),
         F.min("doc_id").alias("first_doc"),
         F.any_value("line").alias("line"),
     )
-    # No line is null. Saying so takes the null checks out of the innermost loop.
+    quick = _signatures_below_ceiling(distinct, similarity)
+    quick = materialize(quick, "line-signatures", dictionaries=False)
+    complete = quick.where("complete").drop("complete", "found")
+    partial = materialize(quick.where("NOT complete").drop("buckets"), "partial-signatures")
+    if partial.isEmpty():
+        return complete
+    likely = with_maybe_among(lines, partial, "line_id").where("maybe").select("line_id", "line")
+    rest = _completed(partial.join(likely.dropDuplicates(["line_id"]), "line_id"), similarity)
+    return complete.unionByName(materialize(rest, "late-signatures", dictionaries=False))
+
+
+def _signatures_below_ceiling(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Signatures that hold where they are `complete`: where every minimum is below the ceiling.
+
+    A running minimum that starts low seldom changes, and a change, which the processor cannot
+    predict, takes as long as several hashes. An incomplete line keeps the minima that were `found`,
+    by seed, with nulls for the others.
+    """
+    width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * _SHINGLES_PER_ROW
+    # No line or ceiling is null. Saying so takes the null checks out of the innermost loop.
     chars = F.coalesce(F.encode("line", _ENCODING), F.lit(b""))
-    encoded = distinct.withColumn("chars", chars)
     last_start = F.greatest(F.length("chars") - width + 1, F.lit(1))
-    stretches = encoded.withColumn("last", last_start).withColumn(
+    share = _HASHES_BELOW_CEILING * _CHAR_BYTES / F.col("last")
+    ceiling = F.coalesce(((share - 0.5) * 2**32).try_cast("int"), F.lit(2**31 - 1))
+    encoded = distinct.withColumn("chars", chars).withColumn("last", last_start)
+    stretches = encoded.withColumn("ceiling", ceiling).withColumn(
         "start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride)))
     )
     names = [f"shingle_{step}" for step in range(_SHINGLES_PER_ROW)]
-    starts = (F.least(F.col("start") + offset, "last") for offset in range(0, stride, _CHAR_BYTES))
+    starts = (F.expr(f"least(start | {offset}, last)") for offset in range(0, stride, _CHAR_BYTES))
     hashes = (F.hash(F.substring("chars", start, width)) for start in starts)
     hashed = stretches.withColumns(dict(zip(names, hashes)))
 
     seeds = range(similarity.bands * similarity.band_size)
-    permuted = (", ".join(f"hash({seed}, {name})" for name in names) for seed in seeds)
-    minima = [F.expr(f"min(least({values}))") for values in permuted]
+    permuted = {seed: ", ".join(f"hash({seed}, {name})" for name in names) for seed in seeds}
+    lowest = hashed.groupBy("line_id").agg(
+        *(F.min(name).alias(name) for name in ("count", "first_doc", "ceiling")),
+        *(F.expr(f"min(least(ceiling, {permuted[seed]})) AS minimum_{seed}") for seed in seeds),
+    )
+    minima = [F.col(f"minimum_{seed}") for seed in seeds]
+    complete = F.array_max(F.array(*minima)) < F.col("ceiling")
+    found = F.array(*(F.nullif(minimum, F.col("ceiling")) for minimum in minima))
+    return lowest.select(
+        "line_id",
+        "count",
+        "first_doc",
+        _buckets(minima, similarity),
+        complete.alias("complete"),
+        F.when(~complete, found).alias("found"),
+    )
+
+
+def _completed(partial: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Signatures whose minima, where they were not `found`, come from all shingles of `line`."""
+
+    def minimum(seed: int) -> Column:
+        hashes = F.transform("shingles", lambda shingle: F.hash(F.lit(seed), shingle))
+        return F.coalesce(F.col("found")[seed], F.array_min(hashes))
+
+    sets = partial.withColumn("shingles", F.array_distinct(_shingles("line", similarity, F.hash)))
+    minima = [minimum(seed) for seed in range(similarity.bands * similarity.band_size)]
+    return sets.select("line_id", "count", "first_doc", _buckets(minima, similarity))
+
+
+def _buckets(minima: list[Column], similarity: LineSimilarity) -> Column:
     bands = (
         F.xxhash64(F.lit(band), *minima[band :: similarity.bands])
         for band in range(similarity.bands)
     )
-    return hashed.groupBy("line_id").agg(
-        F.min("count").alias("count"),
-        F.min("first_doc").alias("first_doc"),
-        F.struct(*bands).alias("buckets"),
-    )
+    return F.struct(*bands).alias("buckets")
+
+
+def _shingles(text: str, similarity: LineSimilarity, digest: Callable[[Column], Column]) -> Column:
+    """The `digest` of every shingle of the column `text`, repeats included."""
+    width = _CHAR_BYTES * similarity.shingle_chars
+
+    def digests(chars: Column) -> Column:
+        last_start = F.greatest(F.length(chars) - width + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last_start, F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: digest(F.substring(chars, start, width)))
+
+    return let(F.encode(text, _ENCODING), digests)
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
@@ -151,11 +217,11 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("count"), F.max_by("line_id", standing).alias("pivot")
     )
-    shared = materialize(buckets.where(F.col("count") > 1), "line-buckets")
+    shared = materialize(buckets.where(F.col("count") > 1), "line-buckets", dictionaries=False)
     pivots, hot = shared.drop("count").hint("shuffle_hash"), hot_keys(shared, ["bucket"])
     likely = with_maybe_among(entries, shared, "bucket").where("maybe").drop("maybe", "count")
     members = balanced_join(likely, pivots, ["bucket"], ["line_id"], hot=hot)
-    return materialize(members.drop("bucket"), "bucket-members")
+    return materialize(members.drop("bucket"), "bucket-members", dictionaries=False)
 
 
 def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
@@ -174,7 +240,7 @@ def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame)
     )
     is_needed = F.col("compared") & F.col("doc_id").eqNullSafe(F.col("first_doc"))
     suspects = found.withColumn("line", F.when(is_needed, F.col("line")))
-    return materialize(suspects.drop("compared", "first_doc"), "suspect-lines")
+    return materialize(suspects.drop("compared", "first_doc"), "suspect-lines", dictionaries=False)
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -207,28 +273,22 @@ def _compare_with_pivots(
 
     Those are the shingles that it has `added`, in ascending order, and those that it is `lacking`.
     """
-    width = _CHAR_BYTES * similarity.shingle_chars
-
-    def shingles(chars: Column) -> Column:
-        last_start = F.greatest(F.length(chars) - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last_start, F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(chars, start, width)))
-
     pivots = texts.select(F.col("line_id").alias("pivot"), F.col("line").alias("pivot_line"))
     half = balanced_join(materialize(pairs, "line-pairs"), pivots, ["pivot"], ["line_id"])
     sets = half.join(texts, "line_id").withColumns(
-        {name: let(F.encode(name, _ENCODING), shingles) for name in ("line", "pivot_line")}
+        {name: _shingles(name, similarity, F.xxhash64) for name in ("line", "pivot_line")}
     )
-    apart = sets.withColumns(
+    # One union lists the line's distinct shingles, then the divider, then those that it lacks.
+    united = sets.withColumn("both", F.array_union(F.array_append("line", _DIVIDER), "pivot_line"))
+    apart = united.withColumn("size", F.array_position("both", _DIVIDER) - 1).withColumns(
         {
-            "size": F.size(F.array_distinct("line")).cast("long"),
             "added": F.sort_array(F.array_except("line", "pivot_line")),
-            "lacking": F.array_except("pivot_line", "line"),
+            "lacking": F.slice("both", F.col("size").cast("int") + 2, F.size("both")),
         }
     )
     overlap = F.col("size") - F.size("added")
     alike = similarity.reached(overlap, F.col("size") + overlap + F.size("lacking"))
-    measured = apart.drop("line", "pivot_line").withColumn("alike", alike)
+    measured = apart.drop("line", "pivot_line", "both").withColumn("alike", alike)
     return materialize(measured, "pivot-distances", dictionaries=False)
 
 
@@ -246,7 +306,9 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
     unsettled = materialize(pivots.where("open != 0 AND count > 1"), "unsettled-pivots")
     hot = hot_keys(unsettled, ["pivot"])
     lines = balanced_join(placed, unsettled.drop("count"), ["pivot"], ["line_id"], hot=hot)
-    lines = lines.where("(bands & open) != 0").drop("open").join(measured, ["line_id", "pivot"])
+    likely = with_maybe_among(measured, unsettled, "pivot").where("maybe").drop("maybe")
+    lines = lines.where("(bands & open) != 0").drop("open").hint("shuffle_hash")
+    lines = lines.join(likely, ["line_id", "pivot"])
     lines = materialize(lines, "unsettled-lines", dictionaries=False)
     names = ("line_id", "bands", "root", "size", "added", "lacking")
     strays = lines.where("astray").select("pivot", *(F.col(n).alias(f"stray_{n}") for n in names))

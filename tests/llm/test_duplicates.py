@@ -257,5 +257,33 @@ def test_the_copies_of_a_line_are_shingled_once(spark, monkeypatch):
     assert encoded.value == 41
 
 
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(3, bands=1, band_size=1)])
+def test_signatures_are_the_minima_over_all_shingles(spark, similarity):
+    # Invented words, some repeated so often that their minima lie above the ceiling.
+    texts = [f"{prose(1 + n % 30, n, 'ru')} " * times for n in range(60) for times in (1, 4, 90)]
+    lines = line_dedup._lines(documents(spark, [*enumerate(texts), *odd_rows()]))
+    width, bands = similarity.shingle_chars, similarity.bands
+    shingles = {
+        (row.line_id, row.line[start : start + width].encode("utf-32-be"))
+        for row in lines.collect()
+        for start in range(max(len(row.line) - width + 1, 1))
+    }
+    seeds = range(bands * similarity.band_size)
+    minima = [F.min(F.hash(F.lit(seed), F.hash("shingle"))) for seed in seeds]
+    buckets = F.struct(*(F.xxhash64(F.lit(band), *minima[band::bands]) for band in range(bands)))
+    plain = spark.createDataFrame(list(shingles), "line_id long, shingle binary").groupBy("line_id")
+    counts = lines.groupBy("line_id").agg(F.count("*"), F.min("doc_id"))
+    expected = counts.join(plain.agg(buckets), "line_id").collect()
+    assert sorted(line_dedup._signatures(lines, similarity).collect()) == sorted(expected)
+
+
+def test_the_ceiling_leaves_only_repetitive_lines_to_a_second_pass(spark):
+    rows = [(n, 1, n, prose(1 + n, n)) for n in range(100)] + [(100, 1, 100, "la li lu " * 500)]
+    distinct = spark.createDataFrame(rows, "line_id long, count long, first_doc long, line string")
+    quick = line_dedup._signatures_below_ceiling(distinct, LineSimilarity()).collect()
+    assert [row.line_id for row in quick if not row.complete] == [100]
+    assert all(row.found is None if row.complete else None in row.found for row in quick)
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

@@ -25,6 +25,7 @@ from seqforge.llm.components import connected_components, with_root
 from seqforge.llm.documents import let
 from seqforge.llm.membership import with_maybe_among
 from seqforge.operators.skew import balanced_join, hot_keys
+from seqforge.session import default_settings
 from seqforge.sources.workspace import materialize
 
 # In an encoding of fixed width, a shingle is found without scanning the line from its start.
@@ -36,6 +37,8 @@ _SHINGLES_PER_ROW = 16
 _HASHES_BELOW_CEILING = 11
 # A shingle is as unlikely to have this 64-bit hash as to have that of another given shingle.
 _DIVIDER = 2**63 - 1
+# Set operations fused with a join make one long method, which the JVM is slow to compile.
+_UNFUSED = {"spark.sql.codegen.wholeStage": "false"}
 _BLANKS = " \t\x0b\x0c\r"
 _ADDED = ["removed_lines", "n_removed", "n_kept"]
 
@@ -78,7 +81,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     (the remaining lines that are not blank) are added or replaced.
     """
     lines = _lines(docs)
-    signatures = _signatures(lines, similarity)
+    signatures = _signatures(lines, similarity, docs)
     members = _bucket_members(signatures)
     suspects = _suspect_lines(lines, signatures, members)
     texts = suspects.where(F.col("line").isNotNull()).select("line_id", "line")
@@ -87,9 +90,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
     places = with_root(suspects.drop("line"), roots, "line_id", "root")
     first = F.min(F.struct("doc_id", "doc_key", "line_no")).alias("first")
-    kept = places.groupBy("root").agg(first).select("first.doc_key", "first.line_no")
-    removed = suspects.join(kept, ["doc_key", "line_no"], "left_anti").groupBy("doc_key")
-    return _without_lines(docs, removed.agg(F.sort_array(F.collect_set("line_no")).alias("gone")))
+    kept = places.groupBy("root").agg(first).selectExpr("first.doc_key", "first.line_no AS kept")
+    numbers = suspects.select("doc_key", "line_no").unionByName(kept, allowMissingColumns=True)
+    gone = F.sort_array(F.array_except(F.collect_list("line_no"), F.collect_list("kept")))
+    removed = numbers.repartition("doc_key").groupBy("doc_key").agg(gone.alias("gone"))
+    return _without_lines(docs, removed)
 
 
 def _doc_key(docs: DataFrame) -> Column:
@@ -109,7 +114,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     return trimmed.withColumn("line_id", F.xxhash64("line"))
 
 
-def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _signatures(
+    lines: DataFrame, similarity: LineSimilarity, docs: DataFrame | None = None
+) -> DataFrame:
     """Per `line_id`: its `count`, the `first_doc` that has it and one of `buckets` per band.
 
     Each minimum hashes the shingles again with a seed of its own. The bands therefore agree or
@@ -117,7 +124,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     more than a shuffle of the text, so the copies of a line are united first.
 
     Nearly all minima are found below a ceiling. The others, mostly those of repetitive lines, are
-    sought again without it, so the ceiling changes no signature.
+    sought again without it, so the ceiling changes no signature. Given the `docs` that `lines` come
+    from, that second pass splits only the first document of each such line.
     """
     distinct = lines.groupBy("line_id").agg(
         F.count("*").alias("count"),
@@ -130,6 +138,10 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     partial = materialize(quick.where("NOT complete").drop("buckets"), "partial-signatures")
     if partial.isEmpty():
         return complete
+    if docs is not None:
+        homes = partial.select(F.col("first_doc").alias("doc_id"))
+        marked = with_maybe_among(docs.select("doc_id", "text"), homes, "doc_id")
+        lines = _lines(marked.where("maybe"))
     likely = with_maybe_among(lines, partial, "line_id").where("maybe").select("line_id", "line")
     rest = _completed(partial.join(likely.dropDuplicates(["line_id"]), "line_id"), similarity)
     return complete.unionByName(materialize(rest, "late-signatures", dictionaries=False))
@@ -209,9 +221,9 @@ def _shingles(text: str, similarity: LineSimilarity, digest: Callable[[Column],
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
-    """`line_id`, `band` and the bucket's `pivot`, for the buckets with more than one line."""
+    """`line_id`, `first_doc`, `band` and the bucket's `pivot`, for buckets with several lines."""
     entries = signatures.selectExpr(
-        "posexplode(array(buckets.*)) AS (band, bucket)", "line_id", "count"
+        "posexplode(array(buckets.*)) AS (band, bucket)", "line_id", "count", "first_doc"
     )
     standing = F.shiftleft("count", 24) + F.pmod("line_id", F.lit(1 << 24))
     buckets = entries.groupBy("bucket").agg(
@@ -229,9 +241,10 @@ def _suspect_lines(lines: DataFrame, signatures: DataFrame, members: DataFrame)
 
     `line` is kept only where it will be compared, and there only in its first document.
     """
-    compared = members.select("line_id").distinct().withColumn("compared", F.lit(True))
-    known = signatures.join(compared.hint("shuffle_hash"), "line_id", "left")
-    wanted = known.where("compared OR count > 1").select("line_id", "compared", "first_doc")
+    compared = members.selectExpr("line_id", "first_doc", "true AS compared")
+    repeated = signatures.where("count > 1").selectExpr("line_id", "first_doc", "false AS compared")
+    reasons = compared.union(repeated).groupBy("line_id")
+    wanted = reasons.agg(*(F.max(name).alias(name) for name in ("compared", "first_doc")))
     hot = hot_keys(signatures, ["line_id"])
     marked = with_maybe_among(lines, members, "line_id")
     places = marked.withColumn("line", F.when(F.col("maybe"), F.col("line"))).drop("maybe")
@@ -327,10 +340,12 @@ def _stray_links(placed: DataFrame, measured: DataFrame, similarity: LineSimilar
         & (~F.col("astray") | (F.col("line_id") < F.col("stray_line_id")))
         & (needed <= F.least(*map(F.size, added)))
     )
-    is_possible = (needed <= 0) | (F.size(F.array_intersect(*prefixes)) > 0)
+    is_possible = (needed <= 0) | F.arrays_overlap(*prefixes)
     is_alike = F.when(is_possible, similarity.reached(overlap, both_sizes))
     pairs = balanced_join(lines, strays, ["pivot"], ["line_id"], hot=hot)
-    return pairs.where(F.when(is_open, is_alike)).select("root", "stray_root").distinct()
+    links = pairs.where(F.when(is_open, is_alike)).select("root", "stray_root").distinct()
+    with default_settings(links.sparkSession, _UNFUSED):
+        return materialize(links, "stray-links")
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:

@@ -285,5 +285,21 @@ def test_the_ceiling_leaves_only_repetitive_lines_to_a_second_pass(spark):
     assert all(row.found is None if row.complete else None in row.found for row in quick)
 
 
+def test_the_second_pass_splits_only_the_first_document_of_a_repetitive_line(spark, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counting(text):
+        split.add(1)
+        return text.split("\n")
+
+    rows = [(number, prose(9, number)) for number in range(40)]
+    rows += [(40, "la li lu " * 500), (41, "la li lu " * 500), (None, "do re mi " * 500)]
+    docs = documents(spark, rows)
+    monkeypatch.setattr(F, "split", lambda column, _: counting(column))
+    dedup_lines(docs)
+    assert split.value == 2 * len(rows) + 2
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []

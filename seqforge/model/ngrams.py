ngram_baseline: shuffle each token once for all pattern lengths

Symptom: ngram_baseline wrote and read 937 MB of shuffle for 0.05 GB of input, and its largest broadcast grew with the input, from 71 to 136 MB.
Evidence: Fitting made five pattern arrays per token and shuffled them twice (208 and 198 MB); predicting shuffled arrays and structs (360 MB) and broadcast all entries of the short pattern lengths.
Fix: Rows travel once, as plain columns, dealt by their shortest ending that is not frequent, and all pattern lengths are counted or matched where they arrive. Frequent endings are counted before the shuffle, and only their entries are broadcast, at most 10,000 endings per length.
Effect: at 1 GB of input CPU 1866 -> 1567 s, shuffle 8.34 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 3.77 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 705 -> 671 MB; at 6 GB of input CPU 15760 -> 7286 s, shuffle 59.45 -> 26.64 GB, spill 95.76 -> 15.24 GB, read 12.60 -> 21.56 GB, longest task 155 -> 48 s, peak JVM execution memory of a task 3456 -> 1342 MB; with hot keys, at 1 GB of input CPU 1596 -> 1427 s, shuffle 7.72 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 3.51 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 705 -> 671 MB.

@@ -1,4 +1,9 @@
-"""A next-token predictor that only counts, as a yardstick for the network's token accuracy."""
+"""A next-token predictor that only counts, as a yardstick for the network's token accuracy.
+
+The patterns that precede a token, or that end a context, all end alike. A row is therefore shuffled
+only once, by its ending, and serves every pattern length in the task where it arrives. If that
+ending is frequent, a longer one is taken, and the few frequent patterns are handled apart.
+"""
 
 from __future__ import annotations
 
@@ -15,16 +20,20 @@ from seqforge.sources.workspace import materialize
 # A row of the model in a hash table, without the ids of its pattern.
 _ENTRY_BYTES = 112
 _ENTRY = ("token", "matched", "support", "probability")
-_ENDING_GROUPS = 1 << 24
 _ROWS_PER_PARTITION = 400_000
+# An ending is frequent if fewer than this many of its size fit into a partition.
+_ENDINGS_PER_PARTITION = 4
+# Of each length. It bounds the broadcasts; any further endings are shuffled like the rare ones.
+_MAX_FREQUENT_ENDINGS = 10_000
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Stored `entries`, one for each `pattern` of up to `order` tokens that was ever followed.
+    """Stored `entries`, one for each pattern of up to `order` tokens that was ever followed.
 
-    An entry has the pattern's length as `matched`, its commonest follower as `token` (tie: the
-    smallest id), the count of all its followers as `support`, and the token's `probability`.
+    The pattern stands back to front in `_back_1`, `_back_2` and so on, padded with nulls. An entry
+    has the pattern's length as `matched`, its commonest follower as `token` (tie: the smallest id),
+    the count of all its followers as `support`, and the token's `probability`.
     """
 
     entries: DataFrame
@@ -33,96 +42,185 @@ class NgramModel:
     @classmethod
     def fit(cls, chunks: DataFrame, order: int) -> NgramModel:
         """Count in token chunks that look `order` ahead. Every token follows the empty pattern."""
-        tokens, start, length = F.col("tokens"), F.col("start"), F.col("length")
-        longest = F.least(F.lit(order), F.size(tokens) - start - 1)
-        followers = (
-            chunks.select("own", tokens.cast("array<long>"))
-            .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("own") - 1)))
-            .withColumn("length", F.explode(F.sequence(F.lit(0), longest)))
-            .groupBy(
-                F.slice(tokens, start + 1, length).alias("pattern"),
-                tokens[start + length].alias("token"),
-            )
-            .count()
-        )
-        entries = followers.groupBy("pattern").agg(
-            F.min_by("token", F.struct(-F.col("count"), "token")).alias("token"),
-            F.size("pattern").alias("matched"),
-            F.sum("count").alias("support"),
-            (F.max("count") / F.sum("count")).alias("probability"),
-        )
+        stored = materialize(chunks.select("own", F.col("tokens").cast("array<long>")), "chunks")
+        histories = _histories(stored, order)
+        count = histories.count()
+        partitions = _partitions(histories, order * count)
+        frequent = _FrequentEndings.of(histories, order, count / partitions)
+        group, is_common = frequent.group(), frequent.has_pattern()
+
+        dealt = histories.where(group.isNotNull()).repartition(partitions, group)
+        rare = _patterns(dealt.withColumn("_group", group), order).where(~is_common)
+        # These are few, so their counts are mostly added up before they are shuffled.
+        common = _patterns(histories, order).where(is_common)
+        entries = _entries(rare, order, "_group").unionByName(_entries(common, order))
         return cls(materialize(entries, "ngrams"), order)
 
     def predict(self, windows: DataFrame, keys: Sequence[str] = ("seq_id", "pos")) -> DataFrame:
         """Add the entry of the longest pattern that ends each `context` of `order` or more tokens.
 
-        Short patterns are few, and are broadcast as far as their size allows. All longer ones meet
-        the windows in a single shuffle. `keys` identify a window. A model that saw no token gives
-        no rows.
+        Only the entries of frequent endings are broadcast. All others meet the windows in a single
+        shuffle. `keys` identify a window. The endings are counted first, so `windows` should be
+        cheap to read again. A model that saw no token gives no rows.
         """
-        counts = dict(self.entries.groupBy("matched").count().collect())
-        limit, lengths = broadcast_limit(windows.sparkSession), sorted(counts.keys() - {0})
-        large = [n for n in lengths if counts[n] * (_ENTRY_BYTES + 16 * n) > limit]
-        matched = windows
-        if large:
-            matched = self._with_long_entries(windows, large[0], keys, sum(counts.values()))
-        for length in range(1, large[0]) if large else lengths:
-            entries = self.entries.where(F.col("matched") == length).select(
-                F.col("pattern").alias("_pattern"), F.struct(*_ENTRY).alias(f"_entry_{length}")
+        slots, context = _slots(self.order), F.col("context").cast("array<long>")
+        ids = [F.try_element_at(context, F.lit(-n)).alias(slot) for n, slot in enumerate(slots, 1)]
+        # Plain columns take less room in a shuffle than arrays and structs.
+        renamed = self.entries.withColumnsRenamed({name: f"_{name}" for name in _ENTRY})
+        rows = windows.select(*ids, "*").unionByName(renamed, allowMissingColumns=True)
+        count = rows.count()
+        partitions = _partitions(rows, count)
+        frequent = _FrequentEndings.of(rows, self.order, count / partitions)
+
+        # A window with only frequent endings needs nothing from its group, and can go anywhere.
+        group = F.coalesce(frequent.group(), F.xxhash64(*keys))
+        matched = self._with_long_entries(rows, group, partitions)
+        common = materialize(self.entries.where(frequent.has_pattern()), "common-ngrams")
+        for length in frequent.lengths:
+            pattern, entry = F.struct(*slots[:length]).alias("_pattern"), f"_entry_{length}"
+            entries = common.where(F.col("matched") == length).select(
+                pattern, F.struct(*_ENTRY).alias("_common")
             )
-            keyed = matched.withColumn("_pattern", _ending(length))
-            matched = keyed.join(F.broadcast(entries), "_pattern", "left").drop("_pattern")
-        unconditional = self.entries.where(F.col("matched") == 0).select(F.struct(*_ENTRY)).scalar()
-        best = F.coalesce(*(f"_entry_{length}" for length in reversed(lengths)), unconditional)
-        predicted = matched.withColumn("_best", best).where(F.lit(bool(counts)))
+            matched = (
+                matched.select("*", pattern)
+                .join(F.broadcast(entries), "_pattern", "left")
+                .withColumn(entry, F.coalesce(entry, "_common"))
+                .drop("_pattern", "_common")
+            )
+        unconditional = common.where(F.col("matched") == 0).select(F.struct(*_ENTRY)).scalar()
+        best = F.coalesce(*(f"_entry_{n}" for n in range(self.order, 0, -1)), unconditional)
+        predicted = matched.withColumn("_best", best).where(unconditional.isNotNull())
         return predicted.select(*windows.columns, "_best.*")
 
-    def _with_long_entries(
-        self, windows: DataFrame, shortest: int, keys: Sequence[str], entry_count: int
-    ) -> DataFrame:
-        """Add `_entry_<length>` for each length from `shortest` on; null for an unseen ending.
+    def _with_long_entries(self, rows: DataFrame, group: Column, partitions: int) -> DataFrame:
+        """The windows among `rows` with `_entry_<length>`; null if their `group` has no such entry.
 
-        Windows and patterns are grouped by their last `shortest` tokens and sorted back to front. A
-        pattern that ends a context is then the last one of its length before that window. A group
-        too large for a partition is split, and each part gets a copy of its patterns.
+        Windows and patterns are sorted back to front. A pattern that ends a context is then the
+        last one of its length before that window.
         """
-        spark, group = windows.sparkSession, F.pmod(F.hash(_ending(shortest)), _ENDING_GROUPS)
-        sizes = materialize(windows.groupBy(group.alias("_group")).count(), "ngram-groups")
-        total = entry_count + (sizes.select(F.sum("count")).first()[0] or 0)
-        partitions = max(shuffle_width(spark), math.ceil(total / _ROWS_PER_PARTITION))
-        parts = F.ceil(F.col("count") / max(rows_per_salt(spark), total / partitions))
-        split = F.broadcast(sizes.select("_group", parts.alias("_parts")).where("_parts > 1"))
-
-        def dealt(rows: DataFrame, part: Column) -> DataFrame:
-            sized = rows.withColumn("_group", group).join(split, "_group", "left")
-            parted = sized.fillna(1, "_parts").withColumn("_part", part)
-            return parted.withColumn("_group", F.expr("_group + _part")).drop("_parts", "_part")
-
-        entries = self.entries.where(F.col("matched") >= shortest).select(
-            F.col("pattern").alias("context"), F.struct(*_ENTRY).alias("_entry")
-        )
-        rows = dealt(windows, F.pmod(F.hash(*keys), "_parts")).unionByName(
-            dealt(entries, F.expr("explode(sequence(0, _parts - 1))")), allowMissingColumns=True
-        )
-        is_window, lengths = F.col("_entry").isNull(), range(shortest, self.order + 1)
+        slots, lengths = _slots(self.order), range(1, self.order + 1)
+        is_window = F.col("_matched").isNull()
         before = (
-            Window.partitionBy("_group")
-            .orderBy(F.reverse("context"), is_window)
+            Window.partitionBy(group)
+            .orderBy(*slots, is_window)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
 
         def latest(length: int) -> Column:
-            candidate = F.when(F.col("_entry.matched") == length, F.struct("context", "_entry"))
+            fields = F.struct(*slots[:length], "_token", "_support", "_probability")
+            candidate = F.when(F.col("_matched") == length, fields)
             return F.last(candidate, ignorenulls=True).over(before).alias(f"_latest_{length}")
 
         def entry(length: int) -> Column:
             found = F.col(f"_latest_{length}")
-            fitting = F.when(found["context"] == _ending(length), found["_entry"])
-            return fitting.alias(f"_entry_{length}")
+            fits = " AND ".join(f"_latest_{length}.{slot} <=> {slot}" for slot in slots[:length])
+            values = found["_token"], F.lit(length), found["_support"], found["_probability"]
+            fields = F.struct(*(value.alias(name) for value, name in zip(values, _ENTRY)))
+            return F.when(F.expr(fits), fields).alias(f"_entry_{length}")
+
+        merged = rows.repartition(partitions, group).select("*", *map(latest, lengths))
+        return merged.where(is_window).select(*rows.columns, *map(entry, lengths))
+
+
+@dataclass(frozen=True)
+class _FrequentEndings:
+    """For each length from 1 on, the `hashes` of the endings that too many rows share.
+
+    They only decide which way a row takes, so a hash collision changes no result.
+    """
+
+    hashes: dict[int, list[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: int, partition_rows: float) -> _FrequentEndings:
+        """Count length by length, since an ending is frequent only if its shorter ones are."""
+        spark, hashes = rows.sparkSession, {length: [] for length in range(1, order + 1)}
+        share = max(rows_per_salt(spark), partition_rows / _ENDINGS_PER_PARTITION)
+        fitting = max(broadcast_limit(spark), 0) // (_ENTRY_BYTES + 16 * order)
+        for length in hashes:
+            counts = rows.groupBy(F.expr(_ending(length)).alias("hash")).count()
+            ranked = counts.where(F.col("count") > share).orderBy(F.desc("count"))
+            hashes[length] = [row.hash for row in ranked.take(min(fitting, _MAX_FREQUENT_ENDINGS))]
+            if not hashes[length]:
+                break
+            rows = rows.where(_ends_in(length, hashes[length]))
+        return cls(hashes)
+
+    @property
+    def lengths(self) -> list[int]:
+        """The lengths that have a frequent ending."""
+        return [length for length, hashes in self.hashes.items() if hashes]
+
+    def has_pattern(self) -> Column:
+        """Whether a row's pattern is empty or a frequent ending."""
+        every = [value for hashes in self.hashes.values() for value in hashes]
+        return (F.col("matched") == 0) | _ends_in(len(self.hashes), every)
+
+    def group(self) -> Column:
+        """The hash of a row's shortest ending that is not frequent; null if all of them are."""
+        choices = [
+            F.when(~_ends_in(length, hashes), F.expr(_ending(length)))
+            for length, hashes in self.hashes.items()
+        ]
+        return F.coalesce(*choices)
+
+
+def _histories(chunks: DataFrame, order: int) -> DataFrame:
+    """Each `token` with the `order` tokens before it in its chunk.
+
+    Its patterns from length `shortest` to `longest` start among the chunk's own tokens.
+    """
+    place = F.col("place")
+    before = [F.get("tokens", place - n).alias(slot) for n, slot in enumerate(_slots(order), 1)]
+    return (
+        chunks.select("*", F.posexplode("tokens").alias("place", "token"))
+        .select(
+            F.greatest(place - F.col("own") + 1, F.lit(0)).alias("shortest"),
+            F.least(place, F.lit(order)).alias("longest"),
+            *before,
+            "token",
+        )
+        .where("shortest <= longest")
+    )
+
+
+def _patterns(histories: DataFrame, order: int) -> DataFrame:
+    """One row for each pattern that a `token` follows, with its length as `matched`."""
+    cut = {
+        slot: F.when(F.col("matched") >= back, F.col(slot))
+        for back, slot in enumerate(_slots(order), 1)
+    }
+    lengths = F.explode(F.sequence("shortest", "longest"))
+    return histories.withColumn("matched", lengths).withColumns(cut)
+
+
+def _entries(patterns: DataFrame, order: int, *dealt_by: str) -> DataFrame:
+    """The entries of `patterns`. Naming the columns that they are `dealt_by` saves the shuffles."""
+    keys = [*dealt_by, *_slots(order), "matched"]
+    followers = patterns.groupBy(*keys, "token").count()
+    # This aggregate sorts, and compares whole rows only where their first keys are equal.
+    entries = followers.groupBy(F.expr(_ending(min(order, 2))).alias("_hash"), *keys).agg(
+        F.min_by("token", F.struct(-F.col("count"), "token")).alias("token"),
+        F.sum("count").alias("support"),
+        (F.max("count") / F.sum("count")).alias("probability"),
+    )
+    return entries.drop("_hash", *dealt_by)
+
+
+def _partitions(rows: DataFrame, count: int) -> int:
+    return max(shuffle_width(rows.sparkSession), math.ceil(count / _ROWS_PER_PARTITION))
+
+
+def _slots(length: int) -> list[str]:
+    return [f"_back_{back}" for back in range(1, length + 1)]
+
 
-        merged = rows.repartition(partitions, "_group").select("*", *map(latest, lengths))
-        return merged.where(is_window).select(*windows.columns, *map(entry, lengths))
+def _ending(length: int) -> str:
+    """SQL for a hash of the last `length` tokens. Nulls that pad a pattern leave it unchanged."""
+    return f"xxhash64({', '.join(_slots(length))})"
 
 
-def _ending(length: int) -> Column:
-    return F.slice(F.col("context").cast("array<long>"), -length, length)
+def _ends_in(length: int, hashes: Sequence[int]) -> Column:
+    """Unlike `isin`, this is built in one call to the JVM however long the list is."""
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_ending(length)} IN ({listed})") if hashes else F.lit(False)
